@@ -1,0 +1,57 @@
+"""The brand-days, or brand-hours, that a job restates."""
+
+from datetime import date
+from functools import cached_property
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storetally.functions.clock import DayRange
+from storetally.operators.tenants import brand_days, restrict_to
+from storetally.runtime import materialize
+
+
+class Scope:
+    """A list of keys that include ``date``. Only its dates are ever brought out of the cluster."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.keys = keys
+
+    @classmethod
+    def of_range(cls, brands: DataFrame, days: DayRange) -> "Scope":
+        """Every day of a range for every given brand."""
+        return cls(brand_days(brands, days))
+
+    @classmethod
+    def of_all_brands(cls, spark: SparkSession, days: DayRange) -> "Scope":
+        """Every day of a range, whatever the brand."""
+        return cls(spark.range(1, numPartitions=1).select(days.each_day().alias("date")))
+
+    @classmethod
+    def touched_by(cls, rows: DataFrame, *keys: str) -> "Scope":
+        """The keys that occur in some rows."""
+        return cls(materialize(rows.select(*keys).distinct()))
+
+    @cached_property
+    def dates(self) -> list[date]:
+        """The distinct dates, in order."""
+        return sorted(row.date for row in self.keys.select("date").distinct().collect())
+
+    @property
+    def ranges(self) -> list[DayRange]:
+        """The dates, as runs of consecutive days."""
+        runs = groupby(enumerate(self.dates), key=lambda numbered: numbered[1].toordinal() - numbered[0])
+        return [DayRange(days[0], days[-1]) for days in ([day for _, day in run] for _, run in runs)]
+
+    def on_dates(self, rows: DataFrame, column: str = "date") -> DataFrame:
+        """The rows of the scope's dates, by a filter that prunes partitions."""
+        return rows.where(F.col(column).isin(self.dates))
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows inside the scope.
+
+        Apply it to an aggregate rather than to its input: Spark moves the date filter down to the scan, and
+        the join too whenever the scope is small enough to broadcast.
+        """
+        return restrict_to(self.on_dates(rows), self.keys)
