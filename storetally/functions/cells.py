@@ -1,24 +1,21 @@
-"""Typed values from the loosely typed cells of analytics responses."""
+"""Typed values from the loosely typed cells of analytics responses, which are given by column name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storetally.functions.columns import as_column
-from storetally.functions.text import non_empty
+# A whole number: one to nine digits, with or without ".0".
+WHOLE_NUMBER = r"\A[0-9]{1,9}(\.0)?\z"
 
 
-def whole_number(cell: Column | str) -> Column:
-    """The value of one to nine digits with an optional ``.0``; null for any other text."""
-    cell = as_column(cell)
-    return F.when(cell.rlike(r"\A[0-9]{1,9}(\.0)?\z"), F.substring_index(cell, ".", 1).try_cast("bigint"))
+def _whole_number(cell: str) -> str:
+    return f"if({cell} RLIKE r'{WHOLE_NUMBER}', try_cast(substring_index({cell}, '.', 1) AS int), NULL)"
 
 
-def to_count(cell: Column | str) -> Column:
+def to_count(cell: str) -> Column:
     """A count: 0 if the cell is null or empty, null if it is junk."""
-    return F.when(non_empty(cell), whole_number(cell)).otherwise(0)
+    return F.expr(f"if({cell} <> '', {_whole_number(cell)}, 0L)")
 
 
-def to_hour(cell: Column | str) -> Column:
+def to_hour(cell: str) -> Column:
     """An hour from 0 to 23, or null. A missing hour is not midnight."""
-    hour = whole_number(cell)
-    return F.when(hour <= 23, hour.cast("int"))
+    return F.expr(f"if({_whole_number(cell)} <= 23, {_whole_number(cell)}, NULL)")

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, where: Column | None = None
 ) -> DataFrame:
-    """Join many rows per key to few, such that adaptive execution can split a hot key.
+    """Join many rows per key to few. The first key must not be null; ``where`` is a further join condition.
 
-    Spark splits skewed partitions only if both sides come straight from a shuffle. A side that was
-    just aggregated on the join keys would keep its partitioning and pin the hot key to one task. A
-    redundant extra key gives each side its own shuffle, and costs nothing once a side is broadcast.
-    ``where`` is a further join condition.
+    Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was just
+    aggregated on the join keys would keep its partitioning and pin a hot key to one task. A redundant extra
+    key gives each side its own shuffle, and costs nothing where ``lookup`` is small enough to broadcast.
     """
-    route = F.hash(F.col(keys[0]).cast("string"))
-    twins = {key: f"_lookup_{key}" for key in (*keys, "_route")}
-    on = [F.col(key) == F.col(twin) for key, twin in twins.items()] + ([] if where is None else [where])
-    renamed = lookup.withColumn("_route", route).withColumnsRenamed(twins)
-    return rows.withColumn("_route", route).join(renamed, on, how).drop("_route", *twins.values())
+    twins = {key: f"_lookup_{key}" for key in keys}
+    first, first_twin = keys[0], twins[keys[0]]
+    equalities = [f"{key} = {twin}" for key, twin in twins.items()]
+    on = F.expr(" AND ".join([*equalities, f"hash(string({first})) = hash(string({first_twin}))"]))
+    on = on if where is None else on & where
+    # As an outer join, an inner one cannot broadcast the rows on the strength of a wrong size estimate.
+    joined = rows.join(lookup.withColumnsRenamed(twins), on, "left" if how == "inner" else how)
+    return (joined.where(f"{first} <=> {first_twin}") if how == "inner" else joined).drop(*twins.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1000) -> DataFrame:
@@ -41,7 +43,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int
     # A stated partition count keeps Spark from merging tiles that are small to read but long to join.
     width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies, shares = (side.drop("_tiles").repartition(width, *tiled) for side in (copies, shares))
-    return copies.join(shares, tiled).drop("_tile")
+    return copies.join(shares.hint("merge"), tiled).drop("_tile")
 
 
 def stack(*frames: DataFrame) -> DataFrame:

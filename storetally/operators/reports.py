@@ -13,7 +13,7 @@ from storetally.functions.text import fill_default, non_empty
 from storetally.operators.attribution import lookup_product
 from storetally.operators.joins import lookup_join
 from storetally.operators.orders import hourly_product_sales, hourly_sales_lines
-from storetally.schemas import BRAND_DAY, CARTS, COUNTS, PATH, PRODUCT_HOUR, UNKNOWN
+from storetally.schemas import BRAND_DAY, BRAND_HOUR, CARTS, COUNTS, PATH, PRODUCT_HOUR, UNKNOWN
 
 
 def daily_by_type(facts: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -56,10 +56,12 @@ def _conversion_report(facts: DataFrame, mapping: DataFrame, daily_orders: DataF
 
 def fill_hours(totals: DataFrame, days: DataFrame) -> DataFrame:
     """Exactly 24 rows for each brand-day in ``days``; every measure of ``totals`` is 0 in the gaps."""
-    keys = [*BRAND_DAY, "hour"]
-    hours = days.select(*BRAND_DAY, each_hour().alias("hour"))
-    measures = [name for name in totals.columns if name not in keys]
-    return hours.join(totals, keys, "left").select(*keys, *zero_filled(*measures))
+    measures = [name for name in totals.columns if name not in BRAND_HOUR]
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*measures))))
+    # Days are joined whole and unfolded afterwards, so the empty hours are never shuffled.
+    known = totals.groupBy(*BRAND_DAY).agg(by_hour.alias("by_hour")).hint("merge")
+    hours = days.select(*BRAND_DAY).join(known, list(BRAND_DAY), "left").withColumn("hour", each_hour())
+    return hours.selectExpr(*BRAND_HOUR, *(f"coalesce(by_hour[hour].{name}, 0) AS {name}" for name in measures))
 
 
 def hourly_summary(totals: DataFrame, days: DataFrame) -> DataFrame:

@@ -42,18 +42,22 @@ def distinct_visits(visits: DataFrame, *columns: Column | str) -> DataFrame:
 def mark_visits(visits: DataFrame, *keys: str, measures: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per brand, keys and ``id_block``, with a mark of the visits that meet each measure's condition."""
     measures = measures or {"sessions": F.lit(True), CARTS: F.col("added_to_cart")}
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("session_id").bitwiseAND(63).cast("int"))
+    bit = F.expr("shiftleft(1L, int(session_id & 63))")
     return visits.groupBy("brand", *keys, F.shiftright("session_id", 6).alias("id_block")).agg(
         *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(f"{name}_mark") for name, condition in measures.items())
     )
 
 
-def count_marks(marks: DataFrame, *keys: str, measures: Iterable[str] = COUNTS) -> DataFrame:
+def count_marks(marks: DataFrame, *keys: str) -> DataFrame:
     """Distinct visits per brand and keys, from marks that may overlap."""
-    merged = marks.groupBy("brand", *keys, "id_block").agg(*(F.bit_or(f"{name}_mark").alias(name) for name in measures))
-    return merged.groupBy("brand", *keys).agg(*(F.sum(F.bit_count(name)).alias(name) for name in measures))
+    merged = (F.bit_or(f"{name}_mark").alias(f"{name}_mark") for name in COUNTS)
+    return _count_bits(marks.groupBy("brand", *keys, "id_block").agg(*merged), keys, COUNTS)
 
 
 def count_visits(visits: DataFrame, *keys: str, measures: Mapping[str, Column] | None = None) -> DataFrame:
     """Distinct visits per brand and keys: all of them and those with a cart, unless other measures are given."""
-    return count_marks(mark_visits(visits, *keys, measures=measures), *keys, measures=measures or COUNTS)
+    return _count_bits(mark_visits(visits, *keys, measures=measures), keys, measures or COUNTS)
+
+
+def _count_bits(marks: DataFrame, keys: Iterable[str], measures: Iterable[str]) -> DataFrame:
+    return marks.groupBy("brand", *keys).agg(*(F.expr(f"sum(bit_count({name}_mark)) AS {name}") for name in measures))

@@ -85,19 +85,21 @@ class Warehouse:
             self._insert("OVERWRITE", table, _laid_out(rows, table, self.shards))
             return
 
-        rows, reached = _laid_out(rows, table, shards), F.lit(True)
+        reached = F.lit(True) if scope is None else _partitions_reached(scope, table, shards)
+        if reached is None:
+            return
+        rows, stored = _laid_out(rows, table, shards), self._stored(table).where(reached)
+        old_files = set(stored.inputFiles())
         if scope is not None:
-            reached = _partitions_reached(scope, table, shards)
-            if reached is None:
-                return
-            kept = lookup_join(self._stored(table).where(reached), scope, scope.columns, "left_anti")
-            rows = _confined(rows, table, reached).unionByName(kept)
+            rows = _confined(rows, table, reached)
+            if old_files:
+                rows = rows.unionByName(lookup_join(stored, scope, scope.columns, "left_anti"))
 
-        before = self._file_fingerprints(table, reached)
         self._insert("OVERWRITE", table, rows)
-        if before:
+        if old_files:
             # An overwrite passes over partitions for which it has no rows. Those still hold their old files.
-            for *partition, _ in before & self._file_fingerprints(table, reached):
+            passed_over = old_files.intersection(self._stored(table).where(reached).inputFiles())
+            for partition in {_partition_of(file, table) for file in passed_over}:
                 self._empty_partition(table, partition)
 
     def _create(self, table: Table) -> None:
@@ -124,10 +126,6 @@ class Warehouse:
             return None
         return int(partition[0].rpartition("-of-")[2]) if SHARD in table.partitioned_by else 1
 
-    def _file_fingerprints(self, table: Table, reached: Column) -> set[tuple]:
-        partitions = self._stored(table).where(reached).groupBy(*table.partitioned_by)
-        return set(partitions.agg(F.max(F.xxhash64("_metadata.file_name"))).collect())
-
     def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         order = [*table.partitioned_by, *(["brand"] if "brand" in table.columns else [])]
@@ -138,8 +136,7 @@ class Warehouse:
             rows=arranged,
         )
 
-    def _empty_partition(self, table: Table, values: Sequence[object]) -> None:
-        partition = ", ".join(f"{name} = {_quoted(value)}" for name, value in zip(table.partitioned_by, values))
+    def _empty_partition(self, table: Table, partition: str) -> None:
         nothing = ", ".join("NULL" for name in table.columns if name not in table.partitioned_by)
         self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nothing} WHERE false")
 
@@ -148,6 +145,11 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_of(file: str, table: Table) -> str:
+    folders = (folder.partition("=") for folder in file.split("/")[-len(table.partitioned_by) - 1 : -1])
+    return ", ".join(f"{name} = {_quoted(value)}" for name, _, value in folders)
+
+
 def _definitions(table: Table, names: Sequence[str]) -> str:
     defaults = {name: f" DEFAULT {_quoted(value)}" for name, value in table.defaults.items()}
     return ", ".join(f"`{name}` {table.columns[name]}{defaults.get(name, '')}" for name in names)

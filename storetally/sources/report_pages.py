@@ -77,23 +77,21 @@ def decode_rows(responses: DataFrame, *, keep_source: bool = False) -> DataFrame
     ]
     rows = F.filter(F.arrays_zip(*forms), lambda row: row["named"].isNotNull() | row["listed"].isNotNull())
     names = field(f"{_TABLE}.columns", "array<struct<name:string>>")["name"]
-    places = F.struct(*((F.array_position("names", name) - 1).cast("int").alias(name) for name in _CELLS))
-
-    def cell(name: str) -> Column:
-        return F.coalesce(F.col(f"row.named.{name}"), F.get("row.listed", F.col(f"places.{name}")))
-
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in _CELLS)
+    cells = (f"coalesce(row.named.{name}, get(row.listed, places.{name})) AS {name}" for name in _CELLS)
     return (
         with_document(responses.where(F.col("status") == 200))
         .where(_response_class() == "ok")
         .withColumn("names", names)
-        .withColumn("places", places)
+        .withColumn("places", F.expr(f"struct({places})"))
         .select(*RESPONSE, "places", F.posexplode(rows).alias("position", "row"))
+        .selectExpr("*", *cells)
         .select(
             *RESPONSE,
             "position",
-            to_hour(cell("hour_of_day")).alias("hour"),
-            *(cell(name).alias(name) for name in DIMENSIONS),
-            *(to_count(cell(name)).alias(name) for name in COUNTS),
+            to_hour("hour_of_day").alias("hour"),
+            *DIMENSIONS,
+            *(to_count(name).alias(name) for name in COUNTS),
             *(["row.source"] if keep_source else []),
         )
     )

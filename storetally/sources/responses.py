@@ -24,8 +24,8 @@ def with_document(responses: DataFrame) -> DataFrame:
 
 def field(path: str, kind: str) -> Column:
     """A value of the body; null if it is absent, is of another kind, or the body is not well-formed JSON."""
-    well_formed = F.try_variant_get("document", "$[1]", "string") == _END
-    return F.when(well_formed, F.try_variant_get("document", f"$[0]{path}", kind))
+    well_formed = f"try_variant_get(document, '$[1]', 'string') = '{_END}'"
+    return F.expr(f"if({well_formed}, try_variant_get(document, '$[0]{path}', '{kind}'), NULL)")
 
 
 def is_object(path: str) -> Column:
