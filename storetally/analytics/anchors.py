@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.analytics.baskets import BASKET, PRODUCT, basket_items
+from storetally.analytics.baskets import BASKET, basket_items
 from storetally.operators.joins import lookup_join, tiled_join
 from storetally.runtime import materialize
+from storetally.schemas import PRODUCT
 
 DAMPING = 0.85
 
@@ -21,32 +22,37 @@ def anchor_rank(
 ) -> DataFrame:
     """The ``score`` and the number of ``neighbours`` of every product that shares a basket with another.
 
-    A brand with at most ``items_per_task`` basket items, as most have, is iterated inside one task. Larger
-    brands are iterated with joins across the cluster. Both ways give the same result.
+    Brands with at most ``items_per_task`` basket items, as most have, are hashed into batches of about that
+    size and iterated inside tasks. Larger brands are iterated with joins across the cluster. Both ways give
+    the same result.
     """
     items = basket_items(order_lines).where(F.col("size") > 1)
-    large = materialize(items.groupBy("brand").count().where(F.col("count") > items_per_task).select("brand"))
-    if large.isEmpty():
-        scores = _scores_within_tasks(items, iterations)
+    sizes = materialize(items.groupBy("brand").count())
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    batches = total // items_per_task + 1
+    if largest <= items_per_task:
+        scores = _scores_within_tasks(items, batches, iterations)
     else:
-        scores = _scores_within_tasks(lookup_join(items, large, ["brand"], "left_anti"), iterations).unionByName(
-            _scores_by_joins(lookup_join(items, large, ["brand"], "left_semi"), iterations)
-        )
+        large = sizes.where(F.col("count") > items_per_task).select("brand")
+        of_small, of_large = (lookup_join(items, large, ["brand"], how) for how in ("left_anti", "left_semi"))
+        scores = _scores_within_tasks(of_small, batches, iterations).unionByName(_scores_by_joins(of_large, iterations))
     return _neighbour_counts(items, wide_basket).join(scores, list(PRODUCT))
 
 
-def _scores_within_tasks(items: DataFrame, iterations: int) -> DataFrame:
-    def iterate(brand: pd.DataFrame) -> pd.DataFrame:
-        product, names = pd.factorize(brand["product_id"])
-        basket, _ = pd.factorize(brand["order_id"])
-        weight = np.bincount(product, brand["size"] - 1)
-        score = np.full(len(names), 1 / len(names))
+def _scores_within_tasks(items: DataFrame, batches: int, iterations: int) -> DataFrame:
+    def iterate(batch: pd.DataFrame) -> pd.DataFrame:
+        product, basket = (batch.groupby(list(keys), sort=False).ngroup().to_numpy() for keys in (PRODUCT, BASKET))
+        products = batch[list(PRODUCT)].drop_duplicates()
+        score = even_share = 1 / products.groupby("brand")["brand"].transform("size").to_numpy()
+        weight = np.bincount(product, batch["size"] - 1)
         for _ in range(iterations):
             sent = (score / weight)[product]
-            score = (1 - DAMPING) / len(names) + DAMPING * np.bincount(product, np.bincount(basket, sent)[basket] - sent)
-        return pd.DataFrame({"brand": brand["brand"].iloc[0], "product_id": names, "score": score})
+            received = np.bincount(product, np.bincount(basket, sent)[basket] - sent)
+            score = (1 - DAMPING) * even_share + DAMPING * received
+        return products.assign(score=score)
 
-    return items.groupBy("brand").applyInPandas(iterate, "brand string, product_id string, score double")
+    batched = items.groupBy(F.pmod(F.xxhash64("brand"), F.lit(batches)))
+    return batched.applyInPandas(iterate, "brand string, product_id string, score double")
 
 
 def _scores_by_joins(items: DataFrame, iterations: int) -> DataFrame:

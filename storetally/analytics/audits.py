@@ -1,13 +1,15 @@
 """Audits of visits, order lines and stored facts: what reports miss, drop or could not hold."""
 
+from collections.abc import Mapping
 from datetime import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import DEFAULT_ZONE, local_micros
+from storetally.functions.clock import DEFAULT_ZONE, local_seconds, slot_of
 from storetally.functions.measures import MONEY, line_net, percent_or_zero, summed
 from storetally.functions.text import non_empty
+from storetally.operators.attribution import lookup_product
 from storetally.operators.joins import lookup_join, stack
 from storetally.operators.visits import count_visits, distinct_visits
 from storetally.runtime import materialize
@@ -18,6 +20,8 @@ PAGE_TYPE_WIDTH = 100
 PATH_WIDTH = 500
 TAG_WIDTH = 255
 PATH_KEY_WIDTH = 200
+# The daily serving tables hold percentages as DECIMAL(7,4), so they stay below this.
+PERCENT_LIMIT = 1000
 
 
 def serving_limit_breaches(visits: DataFrame) -> DataFrame:
@@ -36,15 +40,61 @@ def serving_limit_breaches(visits: DataFrame) -> DataFrame:
     )
     key = [*BRAND_DAY, "stored_key"]
     clashes = suspects.groupBy(*key).agg((F.min(PATH) != F.max(PATH)).alias("path_prefix_clash"))
-    broken = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in (*rules, "path_prefix_clash"))))
     return (
         lookup_join(suspects, clashes, key, "left")
-        .withColumn("rule", F.explode(broken))
+        .withColumn("rule", _each_broken({rule: F.col(rule) for rule in (*rules, "path_prefix_clash")}))
         .groupBy(*BRAND_DAY, "rule")
         .agg(*summed("sessions"), F.count_distinct(PATH).alias("paths"))
     )
 
 
+def report_limit_breaches(by_path: DataFrame, by_campaign: DataFrame) -> DataFrame:
+    """Per brand-day, report and rule, the daily report rows that strictly typed serving tables would refuse.
+
+    Conversion overflows when a rarely used path is credited with all of a best seller's orders. The campaign
+    table's primary key includes the product and the referrer, and a key cannot hold nulls.
+    """
+    rows = stack(by_path.withColumn("report", F.lit("path")), by_campaign.withColumn("report", F.lit("campaign")))
+    is_campaign = F.col("report") == "campaign"
+    rules = {
+        "rate_overflow": F.greatest("add_to_cart_rate_pct", "conversion_rate_pct") >= PERCENT_LIMIT,
+        "no_product": is_campaign & F.col("product_id").isNull(),
+        "no_referrer": is_campaign & F.col("referrer_name").isNull(),
+    }
+    return (
+        rows.withColumn("rule", _each_broken(rules))
+        .groupBy(*BRAND_DAY, "report", "rule")
+        .agg(F.count("*").alias("row_count"), *summed("sessions"))
+    )
+
+
+def _each_broken(rules: Mapping[str, Column]) -> Column:
+    return F.explode(F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items()))))
+
+
+def stale_products(facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per brand-day and ``finding``, the stored facts whose product is not what the mapping says today.
+
+    Daily reports look products up afresh, so these are the rows on which they disagree with the facts.
+    """
+    stored = facts.groupBy(
+        *BRAND_DAY, PATH, F.col("product_id").alias("stored_id"), F.col("product_title").alias("stored_title")
+    ).agg(F.count("*").alias("row_count"), *summed("sessions"))
+    stored_id, current_id = F.col("stored_id"), F.col("product_id")
+    finding = (
+        F.when(current_id.isNull(), F.when(stored_id.isNotNull(), "path_unknown"))
+        .when(stored_id.isNull(), "unattributed")
+        .when(stored_id != current_id, "other_product")
+        .when(~F.col("stored_title").eqNullSafe(F.col("product_title")), "other_title")
+    )
+    return (
+        lookup_product(stored, mapping, "product_id", "product_title")
+        .groupBy(*BRAND_DAY, finding.alias("finding"))
+        .agg(*summed("row_count", "sessions"))
+        .where(F.col("finding").isNotNull())
+    )
+
+
 def snapshot_gaps(snapshot: DataFrame, visits: DataFrame) -> DataFrame:
     """How far each brand-day of the stored snapshot is from the raw visits, path by path."""
     stored = snapshot.select(*BRAND_DAY, PATH, F.zeroifnull("sessions").alias("stored_sessions"))
@@ -68,10 +118,11 @@ def snapshot_gaps(snapshot: DataFrame, visits: DataFrame) -> DataFrame:
 
 def missed_by_last_run(visits: DataFrame, last_run: time = time(23), zone: str = DEFAULT_ZONE) -> DataFrame:
     """The visits of each brand-day that started or arrived after that day's last hourly run."""
-    run_at = F.unix_date("date") * F.lit(86_400_000_000) + (last_run.hour * 60 + last_run.minute) * 60_000_000
+    run_at = slot_of("date", F.lit(last_run.hour)) * 3600 + last_run.minute * 60 + last_run.second
+    still_under_way = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
     timing = (
-        F.when(local_micros("started_at", zone) >= run_at, "after_run")
-        .when(local_micros("received_at", zone) > run_at, "arrived_late")
+        F.when(local_seconds("started_at", zone) >= run_at, "after_run")
+        .when(local_seconds(still_under_way, zone) >= run_at, "arrived_late")
         .otherwise("seen")
     )
     return (

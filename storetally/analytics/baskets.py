@@ -7,13 +7,13 @@ catalogue, so nothing here pairs up all the products of a basket, and no basket
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.measures import percent_or_zero
+from storetally.functions.measures import percent_or_zero, summed
 from storetally.functions.text import non_empty
 from storetally.operators.joins import lookup_join, stack, tiled_join
 from storetally.runtime import materialize
+from storetally.schemas import PRODUCT
 
 BASKET = ("brand", "order_id")
-PRODUCT = ("brand", "product_id")
 
 
 def basket_items(order_lines: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def bought_together(order_lines: DataFrame, min_orders: int = 2, tile: int = 100
         raise ValueError("Pairs must share at least two baskets.")
     items = basket_items(order_lines)
     shared = items.where(F.col("size") > 1)
-    products = items.groupBy(*PRODUCT).agg(F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest"))
+    largest = F.max(F.struct("size", "order_id")).alias("largest")
+    products = items.groupBy(*PRODUCT).agg(F.count("*").alias("orders"), largest)
     prefixes = materialize(
         lookup_join(shared, products.where(F.col("orders") >= min_orders), PRODUCT)
         .where(F.col("order_id") != F.col("largest.order_id"))
@@ -51,8 +52,9 @@ def bought_together(order_lines: DataFrame, min_orders: int = 2, tile: int = 100
     )
 
     # Of the two baskets left out only the smaller can be shared, namely if the other product is in it too.
-    other_product = F.when(F.col("a.largest") <= F.col("b.largest"), F.col("b.product_id")).otherwise(F.col("a.product_id"))
-    probes = candidates.withColumns({"order_id": F.least("a.largest", "b.largest")["order_id"], "product_id": other_product})
+    smaller = F.least("a.largest", "b.largest")
+    other = F.when(F.col("a.largest") == smaller, F.col("b.product_id")).otherwise(F.col("a.product_id"))
+    probes = candidates.withColumns({"order_id": smaller["order_id"], "product_id": other})
     pairs = lookup_join(probes, shared, [*BASKET, "product_id"], "left").select(
         "brand",
         F.col("a.product_id").alias("product_a"),
@@ -98,11 +100,12 @@ def frequent_bundles(
     for size in range(2, max_size + 1):
         rests = materialize(_take_one_more(rests))
         extended = rests.select("brand", "members", F.explode("rest").alias("product_id"), "orders")
-        sets = materialize(frequent(extended.groupBy("brand", "members", "product_id").agg(F.sum("orders").alias("orders"))))
+        sets = materialize(frequent(extended.groupBy("brand", "members", "product_id").agg(*summed("orders"))))
         found.append(sets)
         if size < max_size:
             viable = sets.groupBy("brand", "members").agg(F.collect_list("product_id").alias("viable"))
-            rests = lookup_join(rests, viable, ["brand", "members"]).withColumn("rest", F.array_intersect("rest", "viable"))
+            extensible = lookup_join(rests, viable, ["brand", "members"])
+            rests = extensible.withColumn("rest", F.array_intersect("rest", "viable"))
 
     return stack(*found).select(
         "brand",

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.text import PRODUCT_PREFIX
-from storetally.operators.attribution import lookup_product
+from storetally.operators.attribution import lookup_product, loosely_matching
 from storetally.operators.joins import lookup_join, stack, tiled_join
 from storetally.operators.visits import count_visits
 from storetally.runtime import materialize
-from storetally.schemas import CARTS, PATH
+from storetally.schemas import CARTS, COUNTS, PATH
 
 SEGMENTS = 6
 
@@ -42,14 +42,23 @@ def unmatched_product_paths(visits: DataFrame, mapping: DataFrame, max_distance:
     return suggested.select("brand", PATH, "sessions", "suggested_path", "distance", "product_id")
 
 
+def loose_matches(visits: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Visits per path that match a product only if case and accents are ignored.
+
+    These are the visits on which exact reports differ from those of a case-insensitive database.
+    """
+    unmatched = lookup_product(count_visits(visits, PATH), mapping, how="left_anti")
+    matched = lookup_product(unmatched, loosely_matching(mapping), "product_id", "product_title", how="inner")
+    return matched.select("brand", PATH, "product_id", "product_title", *COUNTS)
+
+
 def _nearest_paths(typed: DataFrame, mapping: DataFrame, edits: int) -> DataFrame:
     known = mapping.select("brand", F.col(PATH).alias("suggested_path"), "product_id")
     growths = [change for change in product(range(-edits, edits + 1), repeat=edits) if sum(map(abs, change)) <= edits]
-    candidates = tiled_join(
-        _signatures(typed, "typed", growths), _signatures(known, "suggested_path", [(0,) * edits]), ["brand", "signature"]
-    )
+    sought, offered = _signatures(typed, "typed", growths), _signatures(known, "suggested_path", [(0,) * edits])
     return (
-        candidates.withColumn("distance", F.levenshtein("typed", "suggested_path", edits))
+        tiled_join(sought, offered, ["brand", "signature"])
+        .withColumn("distance", F.levenshtein("typed", "suggested_path", edits))
         .where(F.col("distance") >= 0)
         .groupBy("brand", "typed")
         .agg(F.min(F.struct("distance", "suggested_path", "product_id")).alias("nearest"))
@@ -60,7 +69,8 @@ def _nearest_paths(typed: DataFrame, mapping: DataFrame, edits: int) -> DataFram
 def _signatures(paths: DataFrame, column: str, growths: Sequence[tuple[int, ...]]) -> DataFrame:
     """One row per path, choice of touched segments, and guess at how much each has grown from the catalogue's."""
     edits = len(growths[0])
-    guesses = [(*touched, *accumulate(growth)) for touched in combinations(range(SEGMENTS), edits) for growth in growths]
+    choices = combinations(range(SEGMENTS), edits)
+    guesses = [(*segments, *accumulate(growth)) for segments in choices for growth in growths]
     touched, shifts = ([f"{name}_{number}" for number in range(edits)] for name in ("touched", "shift"))
     listed = F.expr(f"array({', '.join(f'struct{guess}' for guess in guesses)})")
 

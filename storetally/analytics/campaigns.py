@@ -12,7 +12,7 @@ from storetally.operators.joins import lookup_join, stack
 from storetally.operators.orders import sales_lines, sales_measures
 from storetally.operators.visits import count_visits
 from storetally.runtime import materialize
-from storetally.schemas import BRAND_DAY, COUNTS, NO_TAG, PATH
+from storetally.schemas import BRAND_DAY, COUNTS, NO_TAG, PATH, PRODUCT_DAY
 
 CAMPAIGN = ("brand", "utm_campaign")
 
@@ -22,17 +22,17 @@ def sales_allocation(visits: DataFrame, mapping: DataFrame, order_lines: DataFra
 
     Untagged visits, and sales of products that nobody landed on that day, go to ``(none)``.
     """
-    product_day = [*BRAND_DAY, "product_id"]
     tagged = visits.withColumn("utm_campaign", fill_default("utm_campaign", NO_TAG))
     traffic = materialize(
-        product_visits(tagged, mapping, "date", "utm_campaign").select(*product_day, "utm_campaign", "sessions")
+        product_visits(tagged, mapping, "date", "utm_campaign").select(*PRODUCT_DAY, "utm_campaign", "sessions")
     )
-    landings = traffic.groupBy(*product_day).agg(F.sum("sessions").alias("landings"))
-    sold = sales_lines(order_lines).groupBy(*product_day).agg(*sales_measures()).drop("units_sold")
-    sales = materialize(sold.join(landings, product_day, "left"))
+    landings = traffic.groupBy(*PRODUCT_DAY).agg(F.sum("sessions").alias("landings"))
+    sold = sales_lines(order_lines).groupBy(*PRODUCT_DAY).agg(*sales_measures()).drop("units_sold")
+    sales = materialize(sold.join(landings, list(PRODUCT_DAY), "left"))
 
-    shared = lookup_join(traffic, sales, product_day, "left").withColumn("share", F.col("sessions") / F.col("landings"))
-    unvisited = sales.where(F.col("landings").isNull()).withColumns({"utm_campaign": F.lit(NO_TAG), "share": F.lit(1.0)})
+    shared = lookup_join(traffic, sales, PRODUCT_DAY, "left").withColumn("share", F.col("sessions") / F.col("landings"))
+    all_untagged = {"utm_campaign": F.lit(NO_TAG), "share": F.lit(1.0)}
+    unvisited = sales.where(F.col("landings").isNull()).withColumns(all_untagged)
     allocated = {
         "allocated_orders": F.col("orders") * F.col("share"),
         "allocated_sales": F.col("total_sales").cast("double") * F.col("share"),

@@ -1,21 +1,26 @@
-"""Audits of the analytics API's responses: throttling, disagreement and days to fetch again."""
+"""Audits of the APIs' responses: throttling, disagreement, revisions and what has to be fetched again."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, DayRange, local_date
-from storetally.functions.measures import percent_or_zero
+from storetally.functions.measures import percent_or_null, percent_or_zero
 from storetally.operators.joins import stack
 from storetally.operators.tenants import brand_days
 from storetally.runtime import materialize
-from storetally.schemas import BRAND_DAY
+from storetally.schemas import BRAND_DAY, DIMENSIONS, MARKER_KEY
+from storetally.sources import catalog_pages
 from storetally.sources.paging import LONGEST_PAUSE, MAX_ATTEMPTS, SECONDS_PATTERN, SHORTEST_PAUSE
 from storetally.sources.report_pages import (
     DAILY_DIMS,
+    FETCH,
     HOURLY_DIMS,
     HOURLY_TOTALS,
     REPORT_DAY,
     REPORTS,
+    RESPONSE,
     classify_responses,
     fetches_of,
     latest_complete_fetches,
@@ -23,6 +28,7 @@ from storetally.sources.report_pages import (
     pages_to_load,
     sound_rows,
 )
+from storetally.sources.responses import complete_runs, pages_of
 
 
 def throttle_report(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -52,12 +58,6 @@ def reconcile_report_totals(pages: DataFrame) -> DataFrame:
     The two dimension reports must be equal. The hourly totals may be higher, as they count visits without a path.
     """
     chosen = materialize(pages_to_load(page_headers(classify_responses(pages.where(F.col("report").isin(*REPORTS))))))
-    last_reported = F.max_by("sessions", F.struct("page_offset", "position"))
-    hours = (
-        sound_rows(pages, chosen)
-        .groupBy(*REPORT_DAY, "hour")
-        .agg(F.when(F.col("report") == HOURLY_TOTALS, last_reported).otherwise(F.sum("sessions")).alias("sessions"))
-    )
     names = {"daily_sessions": DAILY_DIMS, "hourly_sessions": HOURLY_DIMS, "summary_sessions": HOURLY_TOTALS}
     daily, hourly, summary = map(F.col, names)
     verdict = (
@@ -66,13 +66,69 @@ def reconcile_report_totals(pages: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        stack(hours, fetches_of(chosen).withColumn("sessions", F.lit(0)))
+        _session_subtotals(pages, chosen)
         .groupBy(*BRAND_DAY)
         .agg(*(F.sum(F.when(F.col("report") == names[name], F.col("sessions"))).alias(name) for name in names))
         .withColumn("verdict", verdict)
     )
 
 
+def fetch_revisions(pages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How each complete fetch changed a day's sessions from the one before, which shows when figures settle."""
+    headers = page_headers(classify_responses(pages))
+    chosen = materialize(pages_of(headers, complete_runs(headers, FETCH), FETCH).select(*RESPONSE))
+    # The window orders one row per fetch of a single day's report.
+    in_order = Window.partitionBy(*REPORT_DAY).orderBy("run_at")
+    previous = F.col("previous_sessions")
+    return (
+        _session_subtotals(pages, chosen)
+        .groupBy(*FETCH)
+        .agg(F.sum("sessions").alias("sessions"))
+        .withColumn("previous_sessions", F.lag("sessions").over(in_order))
+        .where(previous.isNotNull())
+        .withColumn("change_pct", percent_or_null(F.col("sessions") - previous, previous))
+        .withColumn("days_later", F.datediff(local_date("run_at", zone), "date"))
+    )
+
+
+def _session_subtotals(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """At least one row per chosen fetch, whose ``sessions`` add up to what a load of that fetch would count."""
+    last_reported = F.max_by("sessions", F.struct("page_offset", "position"))
+    hours = (
+        sound_rows(pages, chosen)
+        .groupBy(*FETCH, "hour")
+        .agg(F.when(F.col("report") == HOURLY_TOTALS, last_reported).otherwise(F.sum("sessions")).alias("sessions"))
+    )
+    return stack(hours, fetches_of(chosen).withColumn("sessions", F.lit(0)))
+
+
+def repeated_rows(pages: DataFrame) -> DataFrame:
+    """The fetches that loads use in which a group was reported more than once, and the sessions at stake.
+
+    Pages are ordered by sessions alone, so tied rows can slip from one page to the next and be loaded twice.
+    ``surplus_sessions`` is what such groups hold beyond their largest row.
+    """
+    pages = pages.where(F.col("report").isin(DAILY_DIMS, HOURLY_DIMS))
+    chosen = materialize(pages_to_load(page_headers(classify_responses(pages))))
+    return (
+        sound_rows(pages, chosen)
+        .groupBy(*FETCH, "hour", *DIMENSIONS)
+        .agg(
+            (F.count("*") - 1).alias("repeats"),
+            (F.min("page_offset") < F.max("page_offset")).alias("crosses_pages"),
+            (F.sum("sessions") - F.max("sessions")).alias("surplus"),
+        )
+        .where(F.col("repeats") > 0)
+        .groupBy(*FETCH)
+        .agg(
+            F.count("*").alias("repeated_groups"),
+            F.count_if("crosses_pages").alias("groups_across_pages"),
+            F.sum("repeats").alias("surplus_rows"),
+            F.sum("surplus").alias("surplus_sessions"),
+        )
+    )
+
+
 def ranges_to_refetch(pages: DataFrame, brands: DataFrame, days: DayRange, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Runs of days whose report was never fetched, never completely, or last before the day had ended."""
     pages = pages.where(days.covers("date"))
@@ -96,3 +152,24 @@ def ranges_to_refetch(pages: DataFrame, brands: DataFrame, days: DayRange, zone:
         .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").cast("int").alias("days"))
         .select("brand", "report", "start_date", "end_date", "days", "reason")
     )
+
+
+def catalog_freshness(
+    pages: DataFrame, sync_state: DataFrame, brands: DataFrame, today: date, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """How old each brand's last complete catalogue sync is, and whether its marker tells the truth.
+
+    A ``false_marker`` says today although no sync of today is complete, so hourly runs will not try again.
+    """
+    headers = catalog_pages.page_headers(pages.where(local_date("run_at", zone) <= F.lit(today)))
+    synced = complete_runs(headers, catalog_pages.SYNC).groupBy("brand").agg(F.max("run_at").alias("last_complete_at"))
+    markers = sync_state.where(F.col("key_name") == MARKER_KEY).select("brand", F.col("key_value").alias("marker"))
+    age = F.datediff(F.lit(today), local_date("last_complete_at", zone))
+    verdict = (
+        F.when(age == 0, "fresh")
+        .when(F.col("marker") == today.isoformat(), "false_marker")
+        .when(age.isNull(), "never_synced")
+        .otherwise("stale")
+    )
+    known = brands.select("brand").join(markers, "brand", "left").join(synced, "brand", "left")
+    return known.withColumns({"age_days": age, "verdict": verdict})

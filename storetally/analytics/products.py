@@ -10,9 +10,7 @@ from storetally.operators.attribution import newest_mapping_rows, product_visits
 from storetally.operators.joins import stack
 from storetally.operators.orders import sales_lines, sales_measures
 from storetally.operators.ranking import running_total, top_per_group
-from storetally.schemas import CARTS, COUNTS, UNKNOWN
-
-PRODUCT = ("brand", "product_id")
+from storetally.schemas import CARTS, COUNTS, PRODUCT, UNKNOWN
 
 
 def weekly_top_products(visits: DataFrame, mapping: DataFrame, order_lines: DataFrame, count: int = 10) -> DataFrame:
@@ -23,9 +21,8 @@ def weekly_top_products(visits: DataFrame, mapping: DataFrame, order_lines: Data
     compared = sales.withColumn("previous_sales", F.max("total_sales").over(week_before))
     top = top_per_group(compared, ["brand", "week_start"], [F.desc("total_sales"), "product_id"], count)
     traffic = product_visits(visits.withColumn("week_start", week_start("date")), mapping, "week_start")
-    return top.join(traffic, week, "left").select(
-        "brand", "week_start", "position", "product_id", "total_sales", "orders", "previous_sales", *zero_filled("sessions")
-    )
+    figures = ["total_sales", "orders", "previous_sales", *zero_filled("sessions")]
+    return top.join(traffic, week, "left").select("brand", "week_start", "position", "product_id", *figures)
 
 
 def rolling_conversion(visits: DataFrame, mapping: DataFrame, order_lines: DataFrame, days: int = 7) -> DataFrame:
@@ -53,7 +50,11 @@ def rolling_conversion(visits: DataFrame, mapping: DataFrame, order_lines: DataF
     so_far = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("date"))
     trailing = so_far.rangeBetween(1 - days, 0)
     sessions, carts, orders = (f"{name}_{days}d" for name in ("sessions", "carts", "orders"))
-    totals = {sessions: F.sum("sessions").over(trailing), carts: F.sum(CARTS).over(trailing), orders: F.sum("step").over(so_far)}
+    totals = {
+        sessions: F.sum("sessions").over(trailing),
+        carts: F.sum(CARTS).over(trailing),
+        orders: F.sum("step").over(so_far),
+    }
     return (
         timeline.withColumns(totals)
         .where("active")
@@ -91,7 +92,8 @@ def discounts_and_returns(order_lines: DataFrame, mapping: DataFrame) -> DataFra
         "total_sales": F.col("net"),
     }
     lines = sales_lines(order_lines).withColumns(amounts | {"week_start": week_start("date")})
-    types = newest_mapping_rows(mapping, "product_id").select("brand", F.col("product_id").cast("string"), "product_type")
+    described = newest_mapping_rows(mapping, "product_id")
+    types = described.select("brand", F.col("product_id").cast("string"), "product_type")
     return (
         lines.groupBy(*PRODUCT, "week_start")
         .agg(*summed(*amounts))

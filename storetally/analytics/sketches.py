@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetally.functions.clock import seconds_between
 from storetally.functions.measures import MONEY
 from storetally.functions.text import non_empty
 from storetally.operators.joins import lookup_join
@@ -65,13 +66,14 @@ def order_value_quantiles(order_lines: DataFrame, percents: Sequence[int] = (50,
     """Per brand, exact orders and estimated quantiles of their net value."""
     cents = (F.sum("net") * 100).cast("bigint").alias("cents")
     orders = sales_lines(order_lines).groupBy("brand", "order_id").agg(cents)
-    estimates = ((value.cast("decimal(20,0)") / 100).cast(MONEY).alias(name) for name, value in _quantiles("cents", percents))
+    in_cents = _quantiles("cents", percents)
+    estimates = ((value.cast("decimal(20,0)") / 100).cast(MONEY).alias(name) for name, value in in_cents)
     return orders.groupBy("brand").agg(F.count("*").alias("orders"), *estimates)
 
 
 def arrival_delay_quantiles(visits: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per brand-day, the greatest and the estimated quantiles of the seconds that visits took to arrive."""
-    delay = F.greatest(F.timestamp_diff("SECOND", "started_at", "received_at"), F.lit(0)).alias("delay")
+    delay = F.greatest(seconds_between("started_at", "received_at"), F.lit(0)).alias("delay")
     return (
         distinct_visits(visits, "date", delay)
         .groupBy(*BRAND_DAY)

@@ -30,20 +30,23 @@ def load_time() -> Column:
     return instant_literal(datetime.now(UTC))
 
 
-def as_zoned(instant: Column | str) -> Column:
-    """A zoneless UTC timestamp as Spark's zoned type. A cast would apply the session's zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", instant_literal(datetime(1970, 1, 1)), instant))
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds between zoneless timestamps. ``timestamp_diff`` would pass them through the session's zone."""
+    return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
-def local_micros(instant: Column | str, zone: str = DEFAULT_ZONE) -> Column:
-    """Microseconds from 1970-01-01 00:00 on the zone's wall clock."""
-    # Three times as fast as convert_timezone, which looks both zones up again for every row.
-    return F.unix_micros(F.from_utc_timestamp(as_zoned(instant), zone))
+def local_seconds(instant: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """Seconds from 1970-01-01 00:00 on the zone's wall clock to a UTC timestamp, rounded down."""
+    # Counting from the year 1 keeps the difference positive, so cutting off its fraction rounds down.
+    origin = datetime.min.replace(tzinfo=UTC)
+    zoned = F.timestamp_seconds(seconds_between(instant_literal(origin), instant) + int(origin.timestamp()))
+    # Many times as fast as convert_timezone, which looks both zones up again for every row.
+    return F.unix_seconds(F.from_utc_timestamp(zoned, zone))
 
 
 def local_slot(instant: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """The slot of a UTC timestamp. An hour that clocks repeat is one slot."""
-    return F.floor(F.unix_seconds(F.timestamp_micros(local_micros(instant, zone))) / 3600)
+    return F.floor(local_seconds(instant, zone) / 3600)
 
 
 def slot_of(day: Column | str, hour: Column | str) -> Column:

@@ -4,11 +4,11 @@ Every product gets its own baseline: a level, plus a response to the brand's unt
 for weekends and festivals. What is left of its daily sales is regressed on what is left of its campaign
 visits. The data is observational, so a campaign timed to a product's own rise in demand is overrated.
 
-Days without visits or sales add nothing to the sums of products that the regression needs, so the full
-calendar of products and days is never built.
+The regression needs only sums of products of daily series, held in columns named ``<a>_by_<b>``. Days
+without visits or sales add nothing to them, so the full calendar of products and days is never built.
 """
 
-from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,53 +20,36 @@ from storetally.operators.attribution import product_visits
 from storetally.operators.joins import lookup_join, stack
 from storetally.operators.orders import sales_lines
 from storetally.runtime import materialize
-from storetally.schemas import BRAND_DAY, CARTS
+from storetally.schemas import BRAND_DAY, CARTS, PRODUCT, PRODUCT_DAY
 
-PRODUCT_DAY = (*BRAND_DAY, "product_id")
+# Less variation than this is floating-point residue of a series that never changes.
+NO_VARIATION = 1e-6
+
+
+class _Slope(NamedTuple):
+    mean: Column
+    variance: Column
 
 
 def incremental_sales(visits: DataFrame, mapping: DataFrame, order_lines: DataFrame, days: DayRange) -> DataFrame:
     """Per campaign: its visits to products, the sales these are naively credited with, and the sales they caused.
 
     ``sales_per_visit`` is the campaign's own slope, drawn toward its brand's as far as it is uncertain; the
-    brand's is drawn toward 0 likewise. Estimates can be negative, and ``standard_error`` says how far to trust them.
+    brand's is drawn toward 0 likewise. Estimates can be negative; ``standard_error`` says how far to trust them.
     """
     tagged = visits.where(days.covers("date")).withColumn("utm_campaign", blank_to_null("utm_campaign"))
     traffic = materialize(product_visits(tagged, mapping, "date", "utm_campaign").drop(CARTS))
     panel = materialize(_product_days(traffic, sales_lines(order_lines).where(days.covers("date")), days))
-
-    noise = F.greatest("sales_sales", F.lit(0.0)) / max(len(days) - 2, 1)
-    products = materialize(
-        panel.groupBy("brand", "product_id")
-        .agg(*_beyond_baseline(days, "paid", "sales"), *summed("paid", "organic", "sales"))
-        .withColumn("noise", noise)
-    )
-    # Before any evidence, an effect is expected to be about as large as the brand's average sales per visit.
-    prior = F.pow(F.sum("sales") / (F.sum("paid") + F.sum("organic") + 1), 2)
-    brand_slope, brand_variance = _shrunk_slope(F.col("paid_sales"), F.col("paid_paid"), prior)
-    brands = products.groupBy("brand").agg(
-        prior.alias("prior"), brand_slope.alias("brand_slope"), brand_variance.alias("brand_variance")
-    )
-
-    credited = F.col("sales") * F.col("sessions") / (F.col("paid") + F.col("organic"))
-    exposures = (
-        lookup_join(traffic.where(F.col("utm_campaign").isNotNull()), panel, PRODUCT_DAY)
-        .groupBy("brand", "product_id", "utm_campaign")
-        .agg(
-            *summed("sessions"),
-            F.sum(credited).alias("credited"),
-            *(F.sum(F.col("sessions").cast("double") * F.col(name)).alias(f"with_{name}") for name in ("sessions", "paid", "sales", "demand")),
-        )
-    )
-
-    def net_of_baseline(name: str, demand: str) -> Column:
-        return F.col(f"with_{name}") - F.col("sessions") / len(days) * F.col(name) - F.col("with_demand") * F.col(demand)
-
-    unexplained = net_of_baseline("sales", "sales_demand") - F.col("brand_slope") * net_of_baseline("paid", "paid_demand")
-    own_slope, own_variance = _shrunk_slope(unexplained, net_of_baseline("sessions", "with_demand"), F.max("prior"))
-    slope, sessions = F.max("brand_slope") + own_slope, F.sum("sessions")
+    products = materialize(_product_sums(panel, days))
+    exposures = lookup_join(_campaign_sums(traffic, panel), products, PRODUCT)
+
+    explained = F.col("brand_slope") * _beyond_baseline("sessions", "paid", days)
+    unexplained = _beyond_baseline("sessions", "sales", days) - explained
+    own = _shrunk_slope(unexplained, _beyond_baseline("sessions", "sessions", days), F.max("prior"))
+    slope, sessions = F.max("brand_slope") + own.mean, F.sum("sessions")
+    uncertainty = F.sqrt(F.greatest(own.variance, F.max("brand_variance")))
     return (
-        lookup_join(lookup_join(exposures, products, ["brand", "product_id"]), brands, ["brand"])
+        lookup_join(exposures, _brand_slopes(products, days), ["brand"])
         .groupBy("brand", "utm_campaign")
         .agg(
             F.count("*").alias("products"),
@@ -74,42 +57,79 @@ def incremental_sales(visits: DataFrame, mapping: DataFrame, order_lines: DataFr
             F.round(F.sum("credited"), 2).alias("attributed_sales"),
             F.round(slope, 4).alias("sales_per_visit"),
             F.round(slope * sessions, 2).alias("incremental_sales"),
-            F.round(F.sqrt(F.greatest(own_variance, F.max("brand_variance"))) * sessions, 2).alias("standard_error"),
+            F.round(uncertainty * sessions, 2).alias("standard_error"),
         )
     )
 
 
 def _product_days(traffic: DataFrame, lines: DataFrame, days: DayRange) -> DataFrame:
-    """Paid visits, organic visits and sales per active product-day, with the brand's ``demand`` that day.
+    """``paid`` visits, ``organic`` visits and ``sales`` per active product-day, with the brand's ``demand`` that day.
 
     Demand is the brand's organic traffic, centred and scaled to length 1 over the range.
     """
-    is_paid = F.col("utm_campaign").isNotNull()
-    sessions = F.col("sessions").cast("double")
-    visits = traffic.select(*PRODUCT_DAY, F.when(is_paid, sessions).alias("paid"), F.when(~is_paid, sessions).alias("organic"))
+    is_paid, sessions = F.col("utm_campaign").isNotNull(), F.col("sessions").cast("double")
+    visits = traffic.withColumns({"paid": F.when(is_paid, sessions), "organic": F.when(~is_paid, sessions)})
     sales = lines.select(*PRODUCT_DAY, F.col("net").alias("sales"))
     panel = materialize(stack(visits, sales).groupBy(*PRODUCT_DAY).agg(*summed("paid", "organic", "sales")))
 
+    # The window holds one row per day of the range.
     brand, organic = Window.partitionBy("brand"), F.col("organic")
     mean = F.sum(organic).over(brand) / len(days)
     variation = F.sum(organic * organic).over(brand) - len(days) * mean * mean
-    demand = F.when(variation > 1e-6, (organic - mean) / F.sqrt(variation)).otherwise(0.0)
+    demand = F.when(variation > NO_VARIATION, (organic - mean) / F.sqrt(variation)).otherwise(0.0)
     brand_days = panel.groupBy(*BRAND_DAY).agg(*summed("organic")).select(*BRAND_DAY, demand.alias("demand"))
     return lookup_join(panel.withColumn("sales", F.col("sales").cast("double")), brand_days, BRAND_DAY)
 
 
-def _beyond_baseline(days: DayRange, *names: str) -> list[Column]:
-    """Sums of products of the named series with demand, and with each other once their baselines are taken out."""
-    with_demand = {name: F.sum(F.col(name) * F.col("demand")) for name in names}
-    return [total.alias(f"{name}_demand") for name, total in with_demand.items()] + [
-        (F.sum(F.col(a) * F.col(b)) - F.sum(a) * F.sum(b) / len(days) - with_demand[a] * with_demand[b]).alias(f"{a}_{b}")
-        for a, b in combinations_with_replacement(names, 2)
-    ]
+def _product_sums(panel: DataFrame, days: DayRange) -> DataFrame:
+    """Each product's sums, and the ``noise``: the variance of its daily sales about their baseline."""
+    sums = panel.groupBy(*PRODUCT).agg(
+        *summed("paid", "organic", "sales"),
+        *_sums_of_products("paid", "paid", "sales", "demand"),
+        *_sums_of_products("sales", "sales", "demand"),
+    )
+    scatter = F.greatest(_beyond_baseline("sales", "sales", days), F.lit(0.0))
+    return sums.withColumn("noise", scatter / max(len(days) - 2, 1))
+
+
+def _campaign_sums(traffic: DataFrame, panel: DataFrame) -> DataFrame:
+    """The sums for each campaign's visits to a product, and the sales ``credited`` to it by share of visits."""
+    credited = F.col("sales") * F.col("sessions") / (F.col("paid") + F.col("organic"))
+    return (
+        lookup_join(traffic.where(F.col("utm_campaign").isNotNull()), panel, PRODUCT_DAY)
+        .groupBy(*PRODUCT, "utm_campaign")
+        .agg(
+            *summed("sessions"),
+            *_sums_of_products("sessions", "sessions", "paid", "sales", "demand"),
+            F.sum(credited).alias("credited"),
+        )
+    )
+
+
+def _brand_slopes(products: DataFrame, days: DayRange) -> DataFrame:
+    """Sales per campaign visit over all of a brand's campaigns."""
+    # Before any evidence, an effect is expected to be about as large as the brand's average sales per visit.
+    prior = F.pow(F.sum("sales") / (F.sum("paid") + F.sum("organic") + 1), 2)
+    slope = _shrunk_slope(_beyond_baseline("paid", "sales", days), _beyond_baseline("paid", "paid", days), prior)
+    return products.groupBy("brand").agg(
+        prior.alias("prior"), slope.mean.alias("brand_slope"), slope.variance.alias("brand_variance")
+    )
+
+
+def _sums_of_products(series: str, *others: str) -> list[Column]:
+    return [F.sum(F.col(series).cast("double") * F.col(other)).alias(f"{series}_by_{other}") for other in others]
+
+
+def _beyond_baseline(first: str, second: str, days: DayRange) -> Column:
+    """The sum of products of two series, once the level and the response to demand are taken out of both."""
+    from_level = F.col(first) / len(days) * F.col(second)
+    from_demand = F.col(f"{first}_by_demand") * F.col(f"{second}_by_demand")
+    return F.col(f"{first}_by_{second}") - from_level - from_demand
 
 
-def _shrunk_slope(covariation: Column, variation: Column, prior: Column) -> tuple[Column, Column]:
-    """Aggregates for the posterior mean and variance of a slope pooled over products, under a prior around 0."""
-    spread = F.when(F.sum(variation) > 1e-6, F.sum(variation))
+def _shrunk_slope(covariation: Column, variation: Column, prior: Column) -> _Slope:
+    """Aggregates for the posterior of a slope pooled over products, under a prior around 0 with the given variance."""
+    spread = F.when(F.sum(variation) > NO_VARIATION, F.sum(variation))
     variance = F.greatest(F.sum(F.col("noise") * variation), F.lit(0.0)) / (spread * spread)
     trust = F.zeroifnull(F.try_divide(prior, prior + variance))
-    return F.zeroifnull(trust * F.sum(covariation) / spread), (1 - trust) * prior
+    return _Slope(F.zeroifnull(trust * F.sum(covariation) / spread), (1 - trust) * prior)

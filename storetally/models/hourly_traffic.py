@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DayRange, each_hour
@@ -24,6 +24,8 @@ ORDER_PRIOR = 10
 # By chance, exp(-12) and exp(-8) of such stretches stay empty.
 OUTAGE_VISITS = 12
 OUTAGE_VISITS_WITH_ORDERS = 8
+# A rush is taken as real if that makes the hour's orders more likely by at least this log-likelihood.
+REAL_RUSH_EVIDENCE = 2
 
 
 def usual_week(counts: DataFrame, days: DayRange) -> DataFrame:
@@ -35,10 +37,8 @@ def usual_week(counts: DataFrame, days: DayRange) -> DataFrame:
     if len(days) < 7:
         raise ValueError("A weekly rhythm needs at least seven days to learn from.")
     counts = counts.where(days.covers("date") & (F.col("sessions") > 0)).withColumn("weekday", F.weekday("date"))
-    trimmed = counts.join(_fit_week(counts, days), list(WEEK_HOUR)).withColumn(
-        "sessions", F.least("sessions", _spike_level(F.col("usual")))
-    )
-    return _fit_week(trimmed, days)
+    trimmed = F.least("sessions", _spike_level(F.col("usual")))
+    return _fit_week(counts.join(_fit_week(counts, days), list(WEEK_HOUR)).withColumn("sessions", trimmed), days)
 
 
 def _spike_level(expected: Column) -> Column:
@@ -48,14 +48,16 @@ def _spike_level(expected: Column) -> Column:
 
 def _fit_week(counts: DataFrame, days: DayRange) -> DataFrame:
     def tally(period: str, length: int) -> Column:
-        return F.array(*(F.sum(F.when(F.col(period) == value, F.col("sessions")).otherwise(0)) for value in range(length)))
+        sums = ", ".join(f"sum(if({period} = {value}, sessions, 0))" for value in range(length))
+        return F.expr(f"array({sums})").alias(f"by_{period}")
 
-    tallies = [tally("weekday", 7).alias("by_weekday"), tally("hour", 24).alias("by_hour"), F.sum("sessions").alias("total")]
+    tallies = [tally("weekday", 7), tally("hour", 24), F.sum("sessions").alias("total")]
     cells = materialize(counts.groupBy(*WEEK_HOUR).agg(F.sum("sessions").cast("double").alias("sessions")))
-    common = cells.agg(*tallies).first()
+    of_all_brands = cells.agg(*tallies).first()
 
     def share(period: str) -> Column:
-        prior = F.lit([RHYTHM_PRIOR * (count or 0) / (common.total or 1) for count in common[f"by_{period}"]])
+        shares = ((count or 0) / (of_all_brands.total or 1) for count in of_all_brands[f"by_{period}"])
+        prior = F.lit([RHYTHM_PRIOR * common for common in shares])
         return (F.get(f"by_{period}", period) + F.get(prior, period)) / (F.col("total") + RHYTHM_PRIOR)
 
     weekdays = [(days.start + timedelta(days=offset)).weekday() for offset in range(len(days))]
@@ -79,7 +81,7 @@ def forecast_week(visits: DataFrame, learning: DayRange) -> DataFrame:
     week = week_after(learning)
     counts = materialize(count_visits(visits, "date", "hour").drop(CARTS))
     brands = counts.where(learning.covers("date")).select("brand").distinct()
-    week_before = counts.select("brand", F.date_add("date", 7).alias("date"), "hour", F.col("sessions").alias("last_week_sessions"))
+    week_before = counts.withColumn("date", F.date_add("date", 7)).withColumnRenamed("sessions", "last_week_sessions")
     known = counts.where(week.covers("date")).join(week_before.where(week.covers("date")), list(BRAND_HOUR), "full")
     return (
         fill_hours(known, brand_days(brands, week))
@@ -96,49 +98,56 @@ def adjust_summary(summary: DataFrame, order_lines: DataFrame, days: DayRange) -
     expectation whose orders did not follow. Both get the expected visits, scaled by how the orders of that
     hour compare with usual ones. All other hours keep their count.
     """
-    sessions, usual, expected, orders = map(F.col, ("sessions", "usual", "expected_sessions", "orders"))
     counts = materialize(summary.where(days.covers("date")).withColumnRenamed("number_of_sessions", "sessions"))
-    sales = hourly_sales_lines(order_lines).where(days.covers("date"))
+    lines = hourly_sales_lines(order_lines).where(days.covers("date"))
+    sales = lines.groupBy(*BRAND_HOUR).agg(F.count_distinct("order_id").alias("orders"))
     hours = (
-        counts.join(sales.groupBy(*BRAND_HOUR).agg(F.count_distinct("order_id").alias("orders")), list(BRAND_HOUR), "left")
+        counts.join(sales, list(BRAND_HOUR), "left")
         .withColumn("weekday", F.weekday("date"))
         .join(usual_week(counts, days), list(WEEK_HOUR), "left")
         .fillna({"orders": 0, "usual": 0.0})
-        # A brand has at most 24 rows per day here, so one even shuffle serves all the windows below.
+        # A brand has at most 24 rows per day here, so one even shuffle serves all the windows that follow.
         .repartition("brand")
+        .transform(_with_outages)
+        .transform(_with_expectations)
     )
 
-    brand, day = Window.partitionBy("brand"), Window.partitionBy(*BRAND_DAY)
-    silence = Window.partitionBy("brand", "visits_so_far", sessions == 0)
-    due = F.sum(usual).over(silence)
-    too_quiet = (due >= OUTAGE_VISITS) | ((due >= OUTAGE_VISITS_WITH_ORDERS) & (F.sum(orders).over(silence) > 0))
-    ordinary = ~F.col("is_outage") & (sessions <= _spike_level(usual))
-
-    def ordinary_total(value: Column, window: Window) -> Column:
-        return F.sum(F.when(ordinary, value).otherwise(0)).over(window)
-
-    conversion = F.col("conversion")
+    sessions, expected, orders, conversion = map(F.col, ("sessions", "expected", "orders", "conversion"))
     # The Poisson log-likelihood ratio of the hour's orders, had the visits been real rather than the expected ones.
-    orders_followed = orders * F.log(F.try_divide(sessions, expected)) - conversion * (sessions - expected) > 2
-    is_spike = (sessions > _spike_level(expected)) & ~orders_followed
+    evidence = orders * F.log(F.try_divide(sessions, expected)) - conversion * (sessions - expected)
+    is_spike = (sessions > _spike_level(expected)) & (evidence <= REAL_RUSH_EVIDENCE)
+    adjustment = F.when(F.col("is_outage"), "outage").when(is_spike, "spike")
     estimate = F.round(expected * (orders + ORDER_PRIOR) / (conversion * expected + ORDER_PRIOR)).cast("bigint")
-    return (
-        hours.withColumn("visits_so_far", F.sum(sessions).over(brand.orderBy("date", "hour")))
-        .withColumn("is_outage", (sessions == 0) & too_quiet)
-        .withColumns(
-            {
-                "expected_sessions": usual * (ordinary_total(sessions, day) + DAY_PRIOR) / (ordinary_total(usual, day) + DAY_PRIOR),
-                "conversion": ordinary_total(orders, brand) / (ordinary_total(sessions, brand) + 1),
-            }
-        )
-        .withColumn("adjustment", F.when(F.col("is_outage"), "outage").when(is_spike, "spike"))
-        .select(
-            *BRAND_HOUR,
-            sessions.alias("number_of_sessions"),
-            "number_of_atc_sessions",
-            F.when(F.col("adjustment").isNull(), sessions).otherwise(estimate).alias("adjusted_number_of_sessions"),
-            "adjustment",
-            F.round(expected, 2).alias("expected_sessions"),
-            orders,
-        )
+    return hours.select(
+        *BRAND_HOUR,
+        sessions.alias("number_of_sessions"),
+        "number_of_atc_sessions",
+        F.when(adjustment.isNull(), sessions).otherwise(estimate).alias("adjusted_number_of_sessions"),
+        adjustment.alias("adjustment"),
+        F.round(expected, 2).alias("expected_sessions"),
+        orders,
     )
+
+
+def _with_outages(hours: DataFrame) -> DataFrame:
+    """Flag the hours of stretches that are too silent to be chance, as ``is_outage``."""
+    is_silent = F.col("sessions") == 0
+    # The running total stands still during a silence, which makes it the name of that stretch.
+    so_far = F.sum("sessions").over(Window.partitionBy("brand").orderBy("date", "hour"))
+    stretch = Window.partitionBy("brand", "so_far", is_silent)
+    needed = F.when(F.sum("orders").over(stretch) > 0, OUTAGE_VISITS_WITH_ORDERS).otherwise(OUTAGE_VISITS)
+    is_outage = is_silent & (F.sum("usual").over(stretch) >= needed)
+    return hours.withColumn("so_far", so_far).withColumn("is_outage", is_outage)
+
+
+def _with_expectations(hours: DataFrame) -> DataFrame:
+    """Add the visits ``expected`` given how the rest of the day went, and the brand's ordinary ``conversion``."""
+    is_ordinary = ~F.col("is_outage") & (F.col("sessions") <= _spike_level(F.col("usual")))
+
+    def ordinary(name: str, window: WindowSpec) -> Column:
+        return F.sum(F.when(is_ordinary, F.col(name)).otherwise(0)).over(window)
+
+    brand, day = Window.partitionBy("brand"), Window.partitionBy(*BRAND_DAY)
+    level = (ordinary("sessions", day) + DAY_PRIOR) / (ordinary("usual", day) + DAY_PRIOR)
+    conversion = ordinary("orders", brand) / (ordinary("sessions", brand) + 1)
+    return hours.withColumns({"expected": F.col("usual") * level, "conversion": conversion})

@@ -13,6 +13,7 @@ from storetally.operators.joins import lookup_join
 from storetally.runtime import materialize
 from storetally.schemas import UNKNOWN
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Imagined counter-examples of every word, so that one seen once is not trusted.
 DOUBT = 1.0
 # Raising reliability to this power lets one telling noun outvote several vague adjectives.
@@ -23,13 +24,14 @@ def infer_product_types(mapping: DataFrame, held_out: Column | None = None) -> D
     """A ``predicted_type`` for every product that has no type, or is ``held_out`` to measure accuracy."""
     product = ["brand", "product_id", "known_type"]
     is_scored = F.col("known_type").isNull() | (F.lit(False) if held_out is None else held_out)
-    title_words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("title", F.lit("")))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    title_words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("title", F.lit("")))), F.lit(WORD), 0)
     # The brand counts as a word, and so does the empty one that all products have. They decide when titles cannot.
     words = F.array_union(title_words, F.array(F.concat(F.lit("@"), "brand"), F.lit("")))
     products = newest_mapping_rows(mapping, "product_id").withColumn(
         "known_type", F.nullif(blank_to_null("product_type"), F.lit(UNKNOWN))
     )
-    uses = materialize(products.select(*product, words.alias("words"))).select(*product, F.explode("words").alias("word"))
+    worded = materialize(products.select(*product, words.alias("words")))
+    uses = worded.select(*product, F.explode("words").alias("word"))
 
     votes = (
         uses.where(~is_scored)

@@ -34,8 +34,8 @@ def segment_products(
     count, *moments = products.agg(F.count("*"), *(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     if count == 0:
         return products.withColumn("segment", F.lit(0))
-    standardised = ((axis - mean) / spread if spread > 1e-12 else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments))
-    points = products.withColumn("features", array_to_vector(F.array(*standardised)))
+    scaled = ((axis - mean) / spread if spread > 1e-12 else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments))
+    points = products.withColumn("features", array_to_vector(F.array(*scaled)))
 
     fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit for seed in range(starts))
     models = run_together(visits.sparkSession, *(partial(fit, points) for fit in fits))

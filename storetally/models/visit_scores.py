@@ -71,7 +71,8 @@ def _score(visits: DataFrame, label: str, learn_from: Column, traits: Mapping[st
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        scored = regression.fit(examples).setPredictionCol("").setRawPredictionCol("").transform(hasher.transform(scored))
+        model = regression.fit(examples).setPredictionCol("").setRawPredictionCol("")
+        scored = model.transform(hasher.transform(scored))
         # The order in which tasks finish moves the last digits of a fit.
         chance = F.round(vector_to_array("probability")[1], 6)
     return scored.select("brand", "session_id", label, chance.alias(output))

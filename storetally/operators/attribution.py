@@ -21,6 +21,11 @@ def newest_mapping_rows(mapping: DataFrame, key: str) -> DataFrame:
     return last_row_per_key(mapping, ["brand", key], ["last_synced_at", _smallest_id(mapping)])
 
 
+def loosely_matching(mapping: DataFrame) -> DataFrame:
+    """The same mapping, but one whose lookups ignore case and accents, as many relational databases do."""
+    return mapping.withColumn(PATH, F.collate(PATH, "UNICODE_CI_AI"))
+
+
 def lookup_product(rows: DataFrame, mapping: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add facts about the product that each row's landing path matches.
 
@@ -35,15 +40,15 @@ def lookup_product(rows: DataFrame, mapping: DataFrame, *columns: str, how: str
         "product_type": F.col("product_type"),
         "status": F.col("status"),
     }
+    path_key = normalize_path(F.collate(PATH, "UTF8_BINARY")).cast(mapping.schema[PATH].dataType)
     candidates = mapping.select(
         "brand",
-        normalize_path(PATH).alias("_path_key"),
+        path_key.alias("_path_key"),
         F.struct("last_synced_at", -F.length(PATH), _smallest_id(mapping)).alias("_rank"),
         *(offered[name].alias(name) for name in columns),
     )
     index = last_row_per_key(candidates, ["brand", "_path_key"], ["_rank"]).drop("_rank")
-    keyed = rows.withColumn("_path_key", normalize_path(PATH))
-    return lookup_join(keyed, index, ["brand", "_path_key"], how).drop("_path_key")
+    return lookup_join(rows.withColumn("_path_key", path_key), index, ["brand", "_path_key"], how).drop("_path_key")
 
 
 def product_visits(visits: DataFrame, mapping: DataFrame, *keys: str, id_column: str = "product_id") -> DataFrame:

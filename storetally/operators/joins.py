@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None forces a broadcast. Spark broadcasts a side only when its size is under the session's threshold.
+No table is ever forced into a broadcast: Spark broadcasts a side only when its size is under the session's
+threshold. The one hinted broadcast is a list of at most ``HOT_KEYS`` keys.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetally.runtime import materialize
+
+HOT_KEYS = 1000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, where: Column | None = None
@@ -29,6 +34,29 @@ def lookup_join(
     return (joined.where(f"{first} <=> {first_twin}") if how == "inner" else joined).drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    where: Column | None = None,
+    rows_per_salt: int = 100_000,
+) -> DataFrame:
+    """A ``lookup_join`` for raw rows, which cannot be aggregated first. The busiest keys are cut into slices.
+
+    Only their lookup rows are repeated. Any other key holds less than one in ``HOT_KEYS`` of the rows.
+    """
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * _shuffle_width(rows))).alias("_salts")
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
+    busiest = F.broadcast(materialize(crowded.orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys, salts)))
+    rows, lookup = (side.join(busiest, list(keys), "left").fillna({"_salts": 1}) for side in (rows, lookup))
+    # Salting by input split spreads even exact copies of one row, and a retried task salts the same way.
+    slices = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return lookup_join(slices, copies, [*keys, "_salt"], how, where=where).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1000) -> DataFrame:
     """Inner join with many rows per key on both sides, computed in tiles.
 
@@ -41,8 +69,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int
     copies = lookup_join(left, crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     shares = lookup_join(right, crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     # A stated partition count keeps Spark from merging tiles that are small to read but long to join.
-    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies, shares = (side.drop("_tiles").repartition(width, *tiled) for side in (copies, shares))
+    copies, shares = (side.drop("_tiles").repartition(_shuffle_width(left), *tiled) for side in (copies, shares))
     return copies.join(shares.hint("merge"), tiled).drop("_tile")
 
 
@@ -52,3 +79,7 @@ def stack(*frames: DataFrame) -> DataFrame:
     Aggregating the result does the work of a many-way full join in one shuffle.
     """
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,9 @@ Facts are summed to a report's grain before any join, so a hot landing page reac
 orders as a few rows. Daily reports look products up afresh instead of trusting the ids stored with facts.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import each_hour
@@ -13,45 +15,82 @@ from storetally.functions.text import fill_default, non_empty
 from storetally.operators.attribution import lookup_product
 from storetally.operators.joins import lookup_join
 from storetally.operators.orders import hourly_product_sales, hourly_sales_lines
-from storetally.schemas import BRAND_DAY, BRAND_HOUR, CARTS, COUNTS, PATH, PRODUCT_HOUR, UNKNOWN
+from storetally.operators.scope import Scope
+from storetally.runtime import materialize
+from storetally.schemas import BRAND_DAY, BRAND_HOUR, CARTS, COUNTS, PATH, PRODUCT_DAY, PRODUCT_HOUR, UNKNOWN
+
+CAMPAIGN_KEYS = (PATH, "utm_campaign", "referrer_name")
+
+
+class DailyReports(NamedTuple):
+    """The three reports that are built on the daily snapshot."""
+
+    by_type: DataFrame
+    by_path: DataFrame
+    by_campaign: DataFrame
 
 
 def daily_by_type(facts: DataFrame, mapping: DataFrame) -> DataFrame:
     """Sessions and cart rate, as a fraction, by day, landing page type and product type."""
-    paths = facts.groupBy(*BRAND_DAY, "landing_page_type", PATH).agg(*summed(*COUNTS))
-    return (
-        lookup_product(paths, mapping, "product_type")
-        .withColumn("product_type", fill_default("product_type", UNKNOWN, blank=False))
-        .groupBy(*BRAND_DAY, "landing_page_type", "product_type")
-        .agg(*summed(*COUNTS))
-        .withColumn("add_to_cart_rate", fraction_or_zero(CARTS, "sessions"))
-    )
+    return _type_report(lookup_product(_daily_sums(facts, "landing_page_type", PATH), mapping, "product_type"))
 
 
 def daily_by_path(facts: DataFrame, mapping: DataFrame, daily_orders: DataFrame) -> DataFrame:
     """Sessions, cart rate and conversion rate by day and landing path."""
-    return _conversion_report(facts, mapping, daily_orders, PATH)
+    return _path_report(_with_orders(_daily_sums(facts, PATH), mapping, daily_orders))
 
 
 def daily_by_campaign(facts: DataFrame, mapping: DataFrame, daily_orders: DataFrame) -> DataFrame:
     """Sessions, cart rate and conversion rate of campaign traffic by day, path, campaign and referrer."""
-    tagged = facts.where(F.col("utm_campaign").isNotNull())
-    report = _conversion_report(tagged, mapping, daily_orders, PATH, "utm_campaign", "referrer_name")
-    return report.drop("add_to_cart_rate")
+    return _campaign_report(_with_orders(_daily_sums(facts, *CAMPAIGN_KEYS), mapping, daily_orders))
+
+
+def daily_reports(
+    facts: DataFrame, mapping: DataFrame, daily_orders: DataFrame, scope: Scope | None = None
+) -> DailyReports:
+    """All three daily reports, or their part inside a scope, from one pass over facts, mapping and orders."""
+    traffic = _daily_sums(facts, "landing_page_type", *CAMPAIGN_KEYS)
+    if scope is not None:
+        traffic, daily_orders = scope.select(traffic), scope.on_dates(daily_orders)
+    credited = materialize(_with_orders(traffic, mapping, daily_orders, "product_type"))
+    return DailyReports(
+        _type_report(credited),
+        _path_report(_daily_sums(credited, PATH, "product_id", "orders")),
+        _campaign_report(_daily_sums(credited, *CAMPAIGN_KEYS, "product_id", "orders")),
+    )
 
 
-def _conversion_report(facts: DataFrame, mapping: DataFrame, daily_orders: DataFrame, *keys: str) -> DataFrame:
-    """Every row is credited with all of its product's orders that day, so conversion can pass 100%."""
-    traffic = lookup_product(facts.groupBy(*BRAND_DAY, *keys).agg(*summed(*COUNTS)), mapping, "product_id")
-    return lookup_join(traffic, daily_orders, [*BRAND_DAY, "product_id"], "left").select(
-        *BRAND_DAY,
-        *keys,
-        "product_id",
-        *COUNTS,
-        fraction_or_zero(CARTS, "sessions").alias("add_to_cart_rate"),
+def _daily_sums(facts: DataFrame, *keys: Column | str) -> DataFrame:
+    return facts.groupBy(*BRAND_DAY, *keys).agg(*summed(*COUNTS))
+
+
+def _with_orders(traffic: DataFrame, mapping: DataFrame, daily_orders: DataFrame, *details: str) -> DataFrame:
+    """Credit every row with all of its product's orders that day, which lets conversion pass 100%."""
+    attributed = lookup_product(traffic, mapping, "product_id", *details)
+    return lookup_join(attributed, daily_orders, PRODUCT_DAY, "left")
+
+
+def _type_report(traffic: DataFrame) -> DataFrame:
+    product_type = fill_default("product_type", UNKNOWN, blank=False).alias("product_type")
+    by_type = _daily_sums(traffic, "landing_page_type", product_type)
+    return by_type.withColumn("add_to_cart_rate", fraction_or_zero(CARTS, "sessions"))
+
+
+def _path_report(credited: DataFrame) -> DataFrame:
+    fraction = fraction_or_zero(CARTS, "sessions").alias("add_to_cart_rate")
+    return credited.select(*BRAND_DAY, PATH, "product_id", *COUNTS, fraction, *_percentages())
+
+
+def _campaign_report(credited: DataFrame) -> DataFrame:
+    tagged = credited.where(F.col("utm_campaign").isNotNull())
+    return tagged.select(*BRAND_DAY, *CAMPAIGN_KEYS, "product_id", *COUNTS, *_percentages())
+
+
+def _percentages() -> list[Column]:
+    return [
         percent_or_zero(CARTS, "sessions").alias("add_to_cart_rate_pct"),
         percent_or_zero(F.zeroifnull("orders"), "sessions").alias("conversion_rate_pct"),
-    )
+    ]
 
 
 def fill_hours(totals: DataFrame, days: DataFrame) -> DataFrame:

@@ -1,22 +1,26 @@
-"""The brand-days, or brand-hours, that a job restates."""
+"""The part of a table that a job restates, such as some brand-days or brand-hours."""
 
 from datetime import date
-from functools import cached_property
+from functools import reduce
 from itertools import groupby
+from operator import or_
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import DayRange
+from storetally.functions.clock import DEFAULT_ZONE, DayRange
 from storetally.operators.tenants import brand_days, restrict_to
 from storetally.runtime import materialize
 
 
 class Scope:
-    """A list of keys that include ``date``. Only its dates are ever brought out of the cluster."""
+    """A list of keys of any length. Only the partitions it reaches are ever brought out of the cluster."""
 
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
+        self._partitions: dict[str, list] = {}
+        self._lock = Lock()
 
     @classmethod
     def of_range(cls, brands: DataFrame, days: DayRange) -> "Scope":
@@ -33,20 +37,30 @@ class Scope:
         """The keys that occur in some rows."""
         return cls(materialize(rows.select(*keys).distinct()))
 
-    @cached_property
+    def partitions(self, expression: str) -> list:
+        """The values that a table's partitioning expression takes, in order. Concurrent writes share one lookup."""
+        with self._lock:
+            if expression not in self._partitions:
+                values = self.keys.selectExpr(expression).distinct().collect()
+                self._partitions[expression] = sorted(row[0] for row in values)
+        return self._partitions[expression]
+
+    @property
     def dates(self) -> list[date]:
         """The distinct dates, in order."""
-        return sorted(row.date for row in self.keys.select("date").distinct().collect())
+        return self.partitions("date")
 
-    @property
-    def ranges(self) -> list[DayRange]:
-        """The dates, as runs of consecutive days."""
+    def covers_instant(self, instant: str, zone: str = DEFAULT_ZONE) -> Column:
+        """Whether a UTC timestamp lies on one of the dates, as ranges that a scan can push down."""
         runs = groupby(enumerate(self.dates), key=lambda numbered: numbered[1].toordinal() - numbered[0])
-        return [DayRange(days[0], days[-1]) for days in ([day for _, day in run] for _, run in runs)]
+        consecutive = ([day for _, day in run] for _, run in runs)
+        ranges = (DayRange(days[0], days[-1]).covers_instant(instant, zone) for days in consecutive)
+        return reduce(or_, ranges, F.lit(False))
 
     def on_dates(self, rows: DataFrame, column: str = "date") -> DataFrame:
         """The rows of the scope's dates, by a filter that prunes partitions."""
-        return rows.where(F.col(column).isin(self.dates))
+        listed = ", ".join(f"DATE '{day}'" for day in self.dates)
+        return rows.where(f"{column} IN ({listed})" if listed else "false")
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows inside the scope.

@@ -1,6 +1,5 @@
 """Which brands a run covers."""
 
-import logging
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,6 @@ from storetally.operators.joins import lookup_join
 
 REQUIRED_SETTINGS = ("shop_name", "api_version", "db_database")
 
-log = logging.getLogger(__name__)
-
 
 def _missing_settings() -> Column:
     return F.concat_ws(",", *(F.when(~non_empty(name), name) for name in REQUIRED_SETTINGS))
@@ -32,22 +29,17 @@ def skipped_brands(brands: DataFrame) -> DataFrame:
 
 
 def select_brands(brands: DataFrame, tag: str | None = None, index: int | str | None = None) -> DataFrame:
-    """The configured brands that match the tag and the index, where given. Matching none is an error."""
-    wanted = F.lit(True)
+    """The configured brands with the tag and the index, where given. A filter that matches none is an error."""
+    selected = configured_brands(brands)
     if tag is not None:
-        wanted &= F.col("brand") == tag
+        selected = selected.where(F.col("brand") == tag)
     if index is not None:
         if not re.fullmatch(r"[+-]?[0-9]+", str(index).strip()):
             raise ValueError(f"A brand index must be an integer, got {index!r}.")
-        wanted &= F.col("brand_index") == int(index)
-
-    candidates = brands.where(wanted)
-    matched, skipped = candidates.agg(F.count("*"), F.count_if(_missing_settings() != "")).first()
-    if matched == skipped:
-        raise LookupError(f"No configured brand to run for (tag={tag!r}, index={index!r}).")
-    if skipped:
-        log.info("Skipping %d brands that lack settings; skipped_brands lists them.", skipped)
-    return configured_brands(candidates)
+        selected = selected.where(F.col("brand_index") == int(index))
+    if (tag is not None or index is not None) and selected.isEmpty():
+        raise LookupError(f"No configured brand has tag={tag!r} and index={index!r}.")
+    return selected
 
 
 def restrict_to(rows: DataFrame, scope: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from storetally.plans import steps
 from storetally.plans.catalog import sync_catalog
 from storetally.plans.journal import Journal
 from storetally.plans.loads import LoadPlan, load_hourly_facts, load_hourly_summary, load_snapshot
+from storetally.plans.maintenance import list_skipped_brands
 from storetally.runtime import run_together
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
@@ -55,8 +56,13 @@ class _Run:
         return self.of_tenant(sync_catalog(self.warehouse, self.brands, pages, self.options.today, self.options.zone))
 
     def plan(self, *reports: str) -> LoadPlan:
-        pages = self.of_tenant(self.inputs.report_pages)
-        return LoadPlan.of_request(self.journal, pages, self.brands, self.days, *reports, page_size=self.options.page_size)
+        pages, page_size = self.of_tenant(self.inputs.report_pages), self.options.page_size
+        plan, _ = run_together(
+            self.warehouse.spark,
+            lambda: LoadPlan.of_request(self.journal, pages, self.brands, self.days, *reports, page_size=page_size),
+            lambda: list_skipped_brands(self.warehouse, self.inputs.brands),
+        )
+        return plan
 
 
 def refresh_today(inputs: Inputs, warehouse: Warehouse, options: RunOptions = RunOptions()) -> LoadPlan:
@@ -112,6 +118,8 @@ def backfill_product_performance(
 ) -> LoadPlan:
     """Sync catalogues, then replace the fetched days in the hourly facts and the product-hour report."""
     run = _Run("performance", inputs, warehouse, DayRange.parse(start, end), options)
+    if run.brands.isEmpty():
+        raise LookupError("No brand is configured.")
     mapping, plan = run_together(warehouse.spark, run.synced_mapping, lambda: run.plan(HOURLY_DIMS))
 
     def performance() -> None:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, Day, DayRange, business_day
+from storetally.operators.scope import Scope
 from storetally.runtime import materialize
-from storetally.schemas import PATH
+from storetally.schemas import MARKER_KEY, PATH
 from storetally.sinks.tables import PRODUCT_MAPPING, SYNC_STATE
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.catalog_pages import all_products, complete_syncs, mapping_rows, usable
 
-MARKER_KEY = "last_product_sync_date"
 MAPPING_KEY = ("brand", PATH)
 
 
@@ -44,7 +44,7 @@ def latest_syncs_of_day(
 def advance_markers(warehouse: Warehouse, synced: DataFrame, today: date) -> None:
     """Record that the given brands were synced today."""
     markers = synced.select("brand", F.lit(MARKER_KEY).alias("key_name"), F.lit(today.isoformat()).alias("key_value"))
-    warehouse.replace(SYNC_STATE, markers, markers.select("brand", "key_name"))
+    warehouse.replace(SYNC_STATE, markers, Scope(markers.select("brand", "key_name")))
 
 
 def merge_catalog_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def merge_catalog_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     stored = warehouse.read(PRODUCT_MAPPING).select(*MAPPING_KEY, F.lit("updated").alias("action"))
     incoming = mapping_rows(usable(all_products(pages)))
     changes = materialize(incoming.join(stored, list(MAPPING_KEY), "left").fillna({"action": "inserted"}))
-    warehouse.replace(PRODUCT_MAPPING, changes, changes.select(*MAPPING_KEY))
+    warehouse.replace(PRODUCT_MAPPING, changes, Scope(changes.select(*MAPPING_KEY)))
     return changes.select(*MAPPING_KEY, "action")
 
 

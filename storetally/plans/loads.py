@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DayRange
+from storetally.operators.scope import Scope
 from storetally.operators.tenants import brand_days
 from storetally.plans import steps
 from storetally.plans.journal import Journal
-from storetally.plans.scope import Scope
 from storetally.runtime import materialize
 from storetally.schemas import BRAND_DAY
 from storetally.sinks.tables import LOAD_PLANS

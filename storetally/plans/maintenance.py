@@ -1,20 +1,33 @@
 """Setting a warehouse up, upgrading it, repairing it and checking that its tables agree."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetally.functions.clock import DayRange
 from storetally.functions.measures import zero_filled
+from storetally.models.hourly_traffic import adjust_summary
 from storetally.operators.attribution import enrich_with_product, newest_mapping_rows
-from storetally.plans.scope import Scope
+from storetally.operators.scope import Scope
+from storetally.operators.tenants import skipped_brands
 from storetally.runtime import materialize, run_together
 from storetally.schemas import BRAND_DAY, PATH
-from storetally.sinks.tables import CORE_TABLES, PRODUCT_MAPPING, SESSION_SNAPSHOT, Table
+from storetally.sinks.tables import (
+    CORE_TABLES,
+    HOURLY_SUMMARY,
+    PRODUCT_MAPPING,
+    SESSION_SNAPSHOT,
+    SKIPPED_BRANDS,
+    Table,
+)
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.inputs import Inputs
 
+log = logging.getLogger(__name__)
+
 
 def import_tables(inputs: Inputs, warehouse: Warehouse, *tables: Table) -> None:
     """Start the mapping, the sync state or the snapshot from the input table of the same name."""
@@ -34,6 +47,13 @@ def migrate(warehouse: Warehouse) -> dict[str, list[str]]:
     return {name: columns for name, columns in added.items() if columns}
 
 
+def list_skipped_brands(warehouse: Warehouse, brands: DataFrame) -> DataFrame:
+    """Store and return the brands that runs pass over for missing settings, so that somebody can fix them."""
+    warehouse.replace(SKIPPED_BRANDS, skipped_brands(brands))
+    log.info("Brands that lack settings are listed in %s.", warehouse.name_of(SKIPPED_BRANDS))
+    return warehouse.read(SKIPPED_BRANDS)
+
+
 def repair_products(warehouse: Warehouse, mapping: DataFrame, table: Table = SESSION_SNAPSHOT) -> DataFrame:
     """Fill in missing product ids and titles in a fact table, rewriting only days that have a row to fill.
 
@@ -45,10 +65,17 @@ def repair_products(warehouse: Warehouse, mapping: DataFrame, table: Table = SES
     repaired = examined.where("overwritten")
     scope = Scope.touched_by(repaired, *BRAND_DAY)
     rows = facts.where(~incomplete).unionByName(examined.drop("overwritten"))
-    warehouse.replace(table, scope.select(rows), scope.keys)
+    warehouse.replace(table, scope.select(rows), scope)
     return repaired
 
 
+def fill_adjusted_sessions(warehouse: Warehouse, order_lines: DataFrame, days: DayRange) -> DataFrame:
+    """Fill the stored summary's adjusted count for some days. Returns their hours with the ``adjustment`` made."""
+    adjusted = materialize(adjust_summary(warehouse.read(HOURLY_SUMMARY, days), order_lines, days))
+    warehouse.replace(HOURLY_SUMMARY, adjusted, Scope.of_all_brands(warehouse.spark, days))
+    return adjusted
+
+
 def control_totals(warehouse: Warehouse, scope: Scope, checks: Mapping[Table, Mapping[str, Column]]) -> DataFrame:
     """Named aggregates of several tables side by side for each brand-day of a scope, 0 where a table is empty."""
     totals = (

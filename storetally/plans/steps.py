@@ -10,9 +10,9 @@ from storetally.functions.measures import summed
 from storetally.operators import reports
 from storetally.operators.facts import session_facts
 from storetally.operators.orders import daily_product_orders
+from storetally.operators.scope import Scope
 from storetally.plans.journal import Journal
-from storetally.plans.scope import Scope
-from storetally.runtime import materialize, run_together
+from storetally.runtime import run_together
 from storetally.schemas import BRAND_DAY, COUNTS, DIMENSIONS
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
@@ -21,13 +21,13 @@ from storetally.sinks.warehouse import Warehouse
 def write_snapshot(warehouse: Warehouse, scope: Scope, counts: DataFrame, mapping: DataFrame) -> None:
     """Store daily counts as cleaned, attributed facts."""
     facts = session_facts(counts, mapping).withColumns({"created_at": load_time(), "snapshot_id": F.lit(None)})
-    warehouse.replace(tables.SESSION_SNAPSHOT, facts, scope.keys)
+    warehouse.replace(tables.SESSION_SNAPSHOT, facts, scope)
 
 
 def write_hourly_facts(warehouse: Warehouse, scope: Scope, counts: DataFrame, mapping: DataFrame) -> None:
     """Store hourly counts as cleaned, attributed facts."""
     facts = session_facts(counts, mapping, hourly=True).withColumn("created_at", load_time())
-    warehouse.replace(tables.HOURLY_FACTS, facts, scope.keys)
+    warehouse.replace(tables.HOURLY_FACTS, facts, scope)
 
 
 def write_daily_reports(
@@ -35,23 +35,18 @@ def write_daily_reports(
 ) -> None:
     """Rebuild the type, path and campaign reports from the stored snapshot."""
     journal = journal or Journal(warehouse)
-    facts = scope.on_dates(warehouse.read(tables.SESSION_SNAPSHOT))
-    orders = materialize(scope.select(daily_product_orders(order_lines)))
-    contents = {
-        tables.TYPE_REPORT: reports.daily_by_type(facts, mapping),
-        tables.PATH_REPORT: reports.daily_by_path(facts, mapping, orders),
-        tables.CAMPAIGN_REPORT: reports.daily_by_campaign(facts, mapping, orders),
-    }
+    facts = warehouse.read(tables.SESSION_SNAPSHOT)
+    contents = reports.daily_reports(facts, mapping, daily_product_orders(order_lines), scope)
 
-    def write(table: tables.Table) -> None:
-        journal.once(table.name, lambda: warehouse.replace(table, scope.select(contents[table]), scope.keys))
+    def write(table: tables.Table, rows: DataFrame) -> None:
+        journal.once(table.name, lambda: warehouse.replace(table, rows, scope))
 
-    run_together(warehouse.spark, *(partial(write, table) for table in contents))
+    run_together(warehouse.spark, *(partial(write, *report) for report in zip(tables.DAILY_REPORTS, contents)))
 
 
 def write_hourly_summary(warehouse: Warehouse, scope: Scope, totals: DataFrame) -> None:
     """Store 24 summary rows for every brand-day of the scope."""
-    warehouse.replace(tables.HOURLY_SUMMARY, reports.hourly_summary(totals, scope.keys), scope.keys)
+    warehouse.replace(tables.HOURLY_SUMMARY, reports.hourly_summary(totals, scope.keys), scope)
 
 
 def write_product_performance(
@@ -60,7 +55,7 @@ def write_product_performance(
     """Rebuild the product-hour report."""
     report = reports.hourly_product_performance(scope.on_dates(hourly_facts), scope.on_dates(order_lines, "created_dt"))
     stamped = scope.select(report).withColumn("updated_at", load_time())
-    warehouse.replace(tables.PRODUCT_PERFORMANCE, stamped, scope.keys)
+    warehouse.replace(tables.PRODUCT_PERFORMANCE, stamped, scope)
 
 
 def write_days_from_counts(

@@ -2,3 +2,21 @@
 
 Queries that write use a new warehouse in the session's shared folder and return what they read back.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("jobs", "ingestion", "catalog", "reports", "traffic", "products", "audits", "estimates")
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    return {
+        name: query
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,12 +1,16 @@
 """Checks on the feeds and on what has been stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storetally.analytics import audits, fetch_audits
 from storetally.functions.clock import DayRange
+from storetally.operators.orders import daily_product_orders
+from storetally.operators.reports import daily_reports
 from storetally.operators.tenants import configured_brands
 from storetally.operators.visits import counted_visits
-from storetally.queries.defaults import SEASON
+from storetally.queries.defaults import SEASON, TODAY
 from storetally.sources.inputs import Inputs
 
 
@@ -15,6 +19,19 @@ def check_serving_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.serving_limit_breaches(counted_visits(Inputs(spark, data_dir).store_sessions))
 
 
+def check_report_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report rows whose rates are too large or whose keys are incomplete for the serving tables."""
+    inputs = Inputs(spark, data_dir)
+    reports = daily_reports(inputs.session_snapshot, inputs.product_mapping, daily_product_orders(inputs.order_lines))
+    return audits.report_limit_breaches(reports.by_path, reports.by_campaign)
+
+
+def stale_snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows and sessions of each day name another product or title than today's mapping."""
+    inputs = Inputs(spark, data_dir)
+    return audits.stale_products(inputs.session_snapshot, inputs.product_mapping)
+
+
 def reconcile_snapshot_with_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored day is from the raw visits, to see which days need a backfill."""
     inputs = Inputs(spark, data_dir)
@@ -31,6 +48,16 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_audits.reconcile_report_totals(Inputs(spark, data_dir).report_pages)
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a day's sessions moved each time its report was fetched again."""
+    return fetch_audits.fetch_revisions(Inputs(spark, data_dir).report_pages)
+
+
+def repeated_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that list the same group of visits more than once, which a load would count twice."""
+    return fetch_audits.repeated_rows(Inputs(spark, data_dir).report_pages)
+
+
 def api_throttle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttled requests and the seconds spent waiting, per shop, report and day."""
     return fetch_audits.throttle_report(Inputs(spark, data_dir).report_pages)
@@ -40,3 +67,10 @@ def plan_backfill_ranges(spark: SparkSession, data_dir: str, days: DayRange = SE
     """The date ranges that each configured brand has to fetch again, and why."""
     inputs = Inputs(spark, data_dir)
     return fetch_audits.ranges_to_refetch(inputs.report_pages, configured_brands(inputs.brands), days)
+
+
+def catalog_freshness(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The age of each configured brand's catalogue, and the markers that hide a failed sync."""
+    inputs = Inputs(spark, data_dir)
+    brands = configured_brands(inputs.brands)
+    return fetch_audits.catalog_freshness(inputs.catalog_pages, inputs.sync_state, brands, today)

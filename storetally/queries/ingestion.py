@@ -9,7 +9,7 @@ from storetally.functions.measures import zero_filled
 from storetally.operators import tenants
 from storetally.operators.joins import stack
 from storetally.operators.orders import lines_of_days
-from storetally.plans import landing
+from storetally.plans import landing, maintenance
 from storetally.queries.defaults import new_warehouse
 from storetally.sinks import tables
 from storetally.sources import catalog_pages, report_pages
@@ -69,7 +69,8 @@ def select_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands and input rows covered by a run for ``all`` tenants, and by a run for the last ``one``."""
     inputs = Inputs(spark, data_dir)
     everyone = tenants.select_brands(inputs.brands)
-    index, tag = everyone.agg(F.max(F.struct("brand_index", "brand"))).first()[0]
+    maintenance.list_skipped_brands(new_warehouse(inputs), inputs.brands)
+    index, tag = everyone.agg(F.max(F.struct("brand_index", "brand"))).first()[0] or (None, None)
     selections = {"all": everyone, "one": tenants.select_brands(inputs.brands, tag, index)}
     covered = stack(*(brands.withColumn("selection", F.lit(name)) for name, brands in selections.items()))
     sizes = {"session_rows": inputs.store_sessions, "order_line_rows": inputs.order_lines}

@@ -8,4 +8,4 @@ WITH incoming AS (
 SELECT * FROM incoming
 UNION ALL
 SELECT brand, landing_page_path, product_id, status, title, product_type, last_synced_at
-FROM product_mapping ANTI JOIN incoming USING (brand, landing_page_path)
+FROM stored_mapping ANTI JOIN incoming USING (brand, landing_page_path)

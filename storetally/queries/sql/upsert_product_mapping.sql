@@ -5,7 +5,7 @@ WITH incoming AS (
         PARTITION BY brand, landing_page_path ORDER BY run_at DESC, page DESC, attempt DESC, position DESC) = 1
 )
 SELECT incoming.*, if(mapping_id IS NULL, 'inserted', 'updated') AS action
-FROM incoming LEFT JOIN product_mapping USING (brand, landing_page_path)
+FROM incoming LEFT JOIN stored_mapping USING (brand, landing_page_path)
 UNION ALL
 SELECT brand, landing_page_path, product_id, status, title, product_type, last_synced_at, 'kept'
-FROM product_mapping ANTI JOIN incoming USING (brand, landing_page_path)
+FROM stored_mapping ANTI JOIN incoming USING (brand, landing_page_path)

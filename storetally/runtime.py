@@ -10,12 +10,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
+    # Jobs run unattended, so nothing is spent on describing each plan and each Python call site.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Response bodies compress about fifteen-fold, so even small shuffles are worth spreading.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Response bodies compress about fifteen-fold, so even small scans and shuffles are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.files.openCostInBytes": "256k",
+    # A season of date partitions is listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A job generates more classes than the default cache holds, and a stream needs them again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams checkpoint every batch; without this the shared folder would grow for as long as they run.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -52,10 +61,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists, on any file system that the session can read."""
+def create_folder(spark: SparkSession, folder: str) -> bool:
+    """Create a folder on any file system that the session can reach. Returns False if it was there already."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not files.exists(path) and files.mkdirs(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Timestamps are UTC and carry no zone. Dates and hours are local to the business.
 
 BRAND_DAY = ("brand", "date")
 BRAND_HOUR = ("brand", "date", "hour")
+PRODUCT = ("brand", "product_id")
+PRODUCT_DAY = ("brand", "date", "product_id")
 PRODUCT_HOUR = ("brand", "date", "hour", "product_id")
 
 PATH = "landing_page_path"
@@ -18,6 +20,9 @@ COUNTS = ("sessions", CARTS)
 UNKNOWN = "Unknown"
 NO_TAG = "(none)"
 
+# The key under which the job state holds the day of a brand's last catalogue sync, its *marker*.
+MARKER_KEY = "last_product_sync_date"
+
 DIMENSION_COLUMNS = dict.fromkeys(DIMENSIONS, "string")
 
 INPUT_COLUMNS = {

@@ -127,15 +127,14 @@ FINISHED_STEPS = Table(
     {"finished_at": "timestamp_ntz", "run_id": "string", "step": "string"},
     partitioned_by=("run_id", "step"),
 )
+SKIPPED_BRANDS = Table(
+    "skipped_brands",
+    {"brand": "string", "brand_index": "bigint", "missing_settings": "string"},
+    partitioned_by=(SHARD,),
+)
 ARRIVAL_CUTOFFS = Table("arrival_cutoffs", {"cutoff": "timestamp_ntz", "source": "string"}, partitioned_by=("source",))
 
 DAILY_REPORTS = (TYPE_REPORT, PATH_REPORT, CAMPAIGN_REPORT)
-CORE_TABLES = (
-    PRODUCT_MAPPING,
-    SYNC_STATE,
-    SESSION_SNAPSHOT,
-    HOURLY_FACTS,
-    *DAILY_REPORTS,
-    HOURLY_SUMMARY,
-    PRODUCT_PERFORMANCE,
-)
+IMPORTED_TABLES = (PRODUCT_MAPPING, SYNC_STATE, SESSION_SNAPSHOT)
+SERVED_TABLES = (SESSION_SNAPSHOT, HOURLY_FACTS, *DAILY_REPORTS, HOURLY_SUMMARY, PRODUCT_PERFORMANCE)
+CORE_TABLES = (PRODUCT_MAPPING, SYNC_STATE, *SERVED_TABLES)

@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetally.functions.clock import DayRange
 from storetally.operators.joins import lookup_join
-from storetally.runtime import folder_exists, materialize
+from storetally.operators.scope import Scope
+from storetally.runtime import create_folder, materialize
 from storetally.sinks.tables import SHARD, Table
 
 CORES_PER_SHARD = 32
@@ -57,32 +59,33 @@ class Warehouse:
         self._ensured.add(table)
         return missing
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's current rows. Read it again after writing to it."""
-        return self._stored(table).select(*table.columns)
+    def read(self, table: Table, days: DayRange | None = None) -> DataFrame:
+        """A table's current rows, or only the partitions of some days. Read it again after writing to it."""
+        rows = self._stored(table).select(*table.columns)
+        return rows if days is None else rows.where(days.covers("date"))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._insert("INTO", table, _laid_out(rows, table, self._stored_shards(table) or self.shards))
+        self._insert(table, _laid_out(rows, table, self._stored_shards(table) or self.shards), overwrite=False)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in place of the whole partitions that they fall into."""
-        self._insert("OVERWRITE", table, _laid_out(rows, table, self._stored_shards(table) or self.shards))
+        self._insert(table, _laid_out(rows, table, self._stored_shards(table) or self.shards))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows that are unique on ``key``, in place of stored rows with the same key."""
         rows = materialize(rows)
-        self.replace(table, rows, rows.select(*key))
+        self.replace(table, rows, Scope(rows.select(*key)))
 
-    def replace(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows that agree with a row of ``scope``, or of all rows.
+    def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> None:
+        """Put ``rows`` in place of the stored rows inside ``scope``, or of all rows.
 
         A scope lists, for example, dates or brand-days, and ``rows`` must lie inside it. Its stored rows go
         even where nothing replaces them. Only the partitions that it reaches are read and rewritten.
         """
         shards = self._stored_shards(table)
         if shards is None:
-            self._insert("OVERWRITE", table, _laid_out(rows, table, self.shards))
+            self._insert(table, _laid_out(rows, table, self.shards))
             return
 
         reached = F.lit(True) if scope is None else _partitions_reached(scope, table, shards)
@@ -93,9 +96,9 @@ class Warehouse:
         if scope is not None:
             rows = _confined(rows, table, reached)
             if old_files:
-                rows = rows.unionByName(lookup_join(stored, scope, scope.columns, "left_anti"))
+                rows = rows.unionByName(lookup_join(stored, scope.keys, scope.keys.columns, "left_anti"))
 
-        self._insert("OVERWRITE", table, rows)
+        self._insert(table, rows)
         if old_files:
             # An overwrite passes over partitions for which it has no rows. Those still hold their old files.
             passed_over = old_files.intersection(self._stored(table).where(reached).inputFiles())
@@ -104,13 +107,14 @@ class Warehouse:
 
     def _create(self, table: Table) -> None:
         folder = f"{self.location}/{table.name}"
+        is_new = create_folder(self.spark, folder)
         shard = f", {SHARD} string" if SHARD in table.partitioned_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_definitions(table, list(table.columns))}{shard}) "
             f"USING parquet PARTITIONED BY ({', '.join(table.partitioned_by)}) LOCATION {_quoted(folder)}"
         )
         # Without a lasting metastore, every session meets the files of earlier ones anew.
-        if folder_exists(self.spark, folder):
+        if not is_new:
             self.spark.catalog.recoverPartitions(self.name_of(table))
 
     def _stored(self, table: Table) -> DataFrame:
@@ -126,13 +130,13 @@ class Warehouse:
             return None
         return int(partition[0].rpartition("-of-")[2]) if SHARD in table.partitioned_by else 1
 
-    def _insert(self, mode: str, table: Table, rows: DataFrame) -> None:
+    def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool = True) -> None:
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         order = [*table.partitioned_by, *(["brand"] if "brand" in table.columns else [])]
         arranged = rows.hint("rebalance", *table.partitioned_by).sortWithinPartitions(*order)
         rows.sparkSession.sql(
-            f"INSERT {mode} {self.name_of(table)} WITH (partitionOverwriteMode = 'dynamic') "
-            "BY NAME SELECT * FROM {rows}",
+            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.name_of(table)} "
+            "WITH (partitionOverwriteMode = 'dynamic') BY NAME SELECT * FROM {rows}",
             rows=arranged,
         )
 
@@ -155,16 +159,14 @@ def _definitions(table: Table, names: Sequence[str]) -> str:
     return ", ".join(f"`{name}` {table.columns[name]}{defaults.get(name, '')}" for name in names)
 
 
-def _with_shard(rows: DataFrame, table: Table, shards: int) -> DataFrame:
-    if SHARD not in table.partitioned_by or "brand" not in rows.columns:
-        return rows
-    number = F.pmod(F.xxhash64("brand"), F.lit(shards)).cast("string")
-    return rows.withColumn(SHARD, F.concat(number, F.lit(f"-of-{shards}")))
+def _shard_of_brand(shards: int) -> str:
+    return f"concat(pmod(xxhash64(brand), {shards}), '-of-{shards}')"
 
 
 def _laid_out(rows: DataFrame, table: Table, shards: int) -> DataFrame:
-    typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
-    return _with_shard(typed, table, shards)
+    typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+    shard = [f"{_shard_of_brand(shards)} AS {SHARD}"] if SHARD in table.partitioned_by else []
+    return rows.selectExpr(*typed, *shard)
 
 
 def _confined(rows: DataFrame, table: Table, reached: Column) -> DataFrame:
@@ -174,9 +176,15 @@ def _confined(rows: DataFrame, table: Table, reached: Column) -> DataFrame:
     return rows.withColumn(column, F.when(reached, F.col(column)).otherwise(stray))
 
 
-def _partitions_reached(scope: DataFrame, table: Table, shards: int) -> Column | None:
+def _partitions_reached(scope: Scope, table: Table, shards: int) -> Column | None:
     """A filter for the partitions that a scope reaches (at most days times shards), or None if it is empty."""
-    scope = _with_shard(scope, table, shards)
-    label = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partitioned_by if name in scope.columns))
-    labels = [row[0] for row in scope.select(label).distinct().collect()]
-    return label.isin(labels) if labels else None
+    known = {name: name for name in scope.keys.columns}
+    if "brand" in known:
+        known[SHARD] = _shard_of_brand(shards)
+    names = [name for name in table.partitioned_by if name in known]
+    labels = scope.partitions(_label([known[name] for name in names]))
+    return F.expr(f"{_label(names)} IN ({', '.join(map(_quoted, labels))})") if labels else None
+
+
+def _label(parts: Sequence[str]) -> str:
+    return f"concat_ws('/', array({', '.join(f'string({part})' for part in parts)}))"

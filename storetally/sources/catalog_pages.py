@@ -12,6 +12,7 @@ from storetally.operators.tenants import restrict_to
 from storetally.runtime import materialize
 from storetally.schemas import PATH
 from storetally.sources.responses import (
+    ANY_OBJECT,
     bodies_of,
     complete_runs,
     entry_count,
@@ -48,7 +49,7 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     return with_document(pages).select(
         *pages.columns,
         response_class.alias("response_class"),
-        entry_count(field(".products", "array<struct<any:int>>")).alias("entries"),
+        entry_count(field(".products", f"array<{ANY_OBJECT}>")).alias("entries"),
         _next_link().alias("next_link"),
     )
 
@@ -76,7 +77,7 @@ def usable(products: DataFrame) -> DataFrame:
 
 def all_products(pages: DataFrame) -> DataFrame:
     """The products of every distinct ok response, whether or not its sync is complete."""
-    return decode_products(pages.select(*RESPONSE, "status", "body").distinct())
+    return decode_products(pages.dropDuplicates(list(RESPONSE)))
 
 
 def page_headers(pages: DataFrame) -> DataFrame:
@@ -106,8 +107,8 @@ def complete_syncs(
     if latest_only:
         syncs = last_row_per_key(syncs, ["brand"], ["run_at"])
     chosen = materialize(pages_of(headers, syncs, SYNC).select(*RESPONSE))
-    responses = bodies_of(pages.select(*RESPONSE, "status", "body"), chosen, RESPONSE)
-    return chosen.where(F.col("page") == 1).select(*SYNC), usable(decode_products(responses))
+    products = decode_products(bodies_of(pages, chosen, RESPONSE))
+    return chosen.where(F.col("page") == 1).select(*SYNC), usable(products)
 
 
 def mapping_rows(products: DataFrame) -> DataFrame:

@@ -21,18 +21,22 @@ class Inputs:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUT_COLUMNS:
             raise AttributeError(f"There is no input table named {name!r}.")
-        if self.folder is None:
-            raise LookupError(f"The input table {name!r} was not given, nor a folder to read it from.")
-        table = read_table(self.spark, f"{str(self.folder).rstrip('/')}/{name}.parquet", name)
+        table = read_table(self.spark, self.path_of(name), name)
         setattr(self, name, table)
         return table
 
+    def path_of(self, name: str) -> str:
+        """The Parquet file or folder of an input table."""
+        if self.folder is None:
+            raise LookupError(f"The input table {name!r} was not given, nor a folder to read it from.")
+        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+
 
 def conform(source: DataFrame, name: str) -> DataFrame:
     """The declared columns of an input table, with their declared types. A missing column is an error."""
     _require_columns(source, name)
-    typed = source.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in INPUT_COLUMNS[name].items()))
-    return typed.withColumnRenamed("report_date", "date")
+    typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in INPUT_COLUMNS[name].items())
+    return source.selectExpr(*typed).withColumnRenamed("report_date", "date")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -103,7 +103,8 @@ class CatalogPaging:
             return {"response_class": "throttled" if response["status"] == 429 else "failed"}
         entries = (entry for entry in (response.get("link") or "").split(",") if NEXT_RELATION in entry)
         target = re.search(LINK_TARGET, next(entries, ""))
-        return {"response_class": "ok", "entries": len(_list_at(document, "products")), "next_link": target and target[1]}
+        products = _list_at(document, "products")
+        return {"response_class": "ok", "entries": len(products), "next_link": target and target[1]}
 
     def replay(self, recorded: Iterable[Record]) -> Iterator[Record]:
         """Walk a sync against its recorded replies; a URL answers with its next unused one."""

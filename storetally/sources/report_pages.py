@@ -14,6 +14,8 @@ from storetally.operators.ranking import last_row_per_key
 from storetally.runtime import materialize
 from storetally.schemas import BRAND_DAY, CARTS, COUNTS, DIMENSIONS, PATH
 from storetally.sources.responses import (
+    ANY_ARRAY,
+    ANY_OBJECT,
     bodies_of,
     complete_runs,
     entry_count,
@@ -42,7 +44,7 @@ _CELLS = ("hour_of_day", *DIMENSIONS, *COUNTS)
 
 def _response_class() -> Column:
     errors = field(".errors", "array<struct<extensions:struct<code:string>>>")
-    has_table = is_object(_TABLE) & (entry_count(field(f"{_QUERY}.parseErrors", "array<variant>")) == 0)
+    has_table = is_object(_TABLE) & (entry_count(field(f"{_QUERY}.parseErrors", ANY_ARRAY)) == 0)
     return (
         F.when((F.col("status") == 429) | F.array_contains(errors["extensions"]["code"], "THROTTLED"), "throttled")
         .when(~F.col("status").eqNullSafe(200) | (entry_count(errors) > 0), "failed")
@@ -58,7 +60,7 @@ def _entries_as(kind: str) -> Column:
 
 def classify_responses(pages: DataFrame) -> DataFrame:
     """Add each response's ``response_class`` and, as ``entries``, the number of its rows."""
-    objects, arrays = (entry_count(F.array_compact(_entries_as(kind))) for kind in ("struct<any:int>", "array<variant>"))
+    objects, arrays = (entry_count(F.array_compact(_entries_as(kind))) for kind in (ANY_OBJECT, ANY_ARRAY))
     return with_document(pages).select(
         *pages.columns, _response_class().alias("response_class"), (objects + arrays).alias("entries")
     )
@@ -99,7 +101,7 @@ def decode_rows(responses: DataFrame, *, keep_source: bool = False) -> DataFrame
 
 def decode_report_pages(pages: DataFrame) -> DataFrame:
     """The rows of every distinct ok response, whether or not its fetch is complete."""
-    return decode_rows(pages.distinct())
+    return decode_rows(pages.dropDuplicates(list(RESPONSE)))
 
 
 def unsound_reason() -> Column:

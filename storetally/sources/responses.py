@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from storetally.functions.columns import once
 from storetally.operators.joins import lookup_join
 
+# Types that any JSON object and any JSON array can be read as.
+ANY_OBJECT = "struct<any:int>"
+ANY_ARRAY = "array<variant>"
+
 _END = "end of body"
 
 
@@ -30,7 +34,7 @@ def field(path: str, kind: str) -> Column:
 
 def is_object(path: str) -> Column:
     """Whether the body holds a JSON object at the path."""
-    return field(path, "struct<any:int>").isNotNull()
+    return field(path, ANY_OBJECT).isNotNull()
 
 
 def entry_count(entries: Column) -> Column:
@@ -60,5 +64,5 @@ def pages_of(headers: DataFrame, runs: DataFrame, run: Sequence[str]) -> DataFra
 
 
 def bodies_of(responses: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One copy of each wanted response."""
-    return responses.distinct().join(wanted.select(*key), list(key), "left_semi")
+    """One copy of each wanted response. Copies go before the shuffle, which then serves the join too."""
+    return responses.dropDuplicates(list(key)).join(wanted.select(*key), list(key), "left_semi")

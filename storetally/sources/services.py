@@ -97,7 +97,8 @@ class RemoteService:
     def read(self, api: Api) -> Reading:
         """Page through every run once; using the result again sends nothing."""
         schema = StructType.fromDDL(ddl(api.columns | _STEP_COLUMNS))
-        task = partial(request_runs, paging=api.paging, send=self.send, sleep=self.sleep, schema=to_arrow_schema(schema))
+        layout = to_arrow_schema(schema)
+        task = partial(request_runs, paging=api.paging, send=self.send, sleep=self.sleep, schema=layout)
         steps = materialize(self.runs.repartition(self.connections, *api.run).mapInArrow(task, schema))
         return Reading(steps.where(F.col("outcome").isNull()).select(*api.columns), _outcomes(steps, api))
 

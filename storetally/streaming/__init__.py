@@ -3,5 +3,5 @@
 Visits arrive days late and more than once, and none may be dropped, so no watermark could ever close a
 window. The jobs therefore keep what they have seen in tables partitioned by date instead of in streaming
 state, and each batch restates what it touches. Every step can be repeated, so a batch that is replayed
-after a stop neither loses nor doubles a row.
+after a stop neither loses nor doubles a row. Only ``live`` trades that guarantee for latency.
 """

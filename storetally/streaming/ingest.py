@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetally.functions.clock import DEFAULT_ZONE
+from storetally.operators.scope import Scope
 from storetally.operators.tenants import restrict_to
 from storetally.operators.visits import is_counted, with_local_time
 from storetally.plans.catalog import apply_newer_pages
-from storetally.plans.scope import Scope
 from storetally.runtime import materialize, run_together
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
@@ -33,10 +33,10 @@ def land_visits(
     def handle(batch: DataFrame, _: int) -> None:
         visits = with_local_time(batch, zone).select(*tables.ACCEPTED_VISITS.columns)
         # Copies share their start, so an earlier copy can only be stored under one of this batch's dates.
-        on_dates = F.col("date").isin(Scope(visits).dates)
+        days = Scope(visits.select("date"))
 
         def add_unseen(table: tables.Table, rows: DataFrame) -> None:
-            stored = warehouse.read(table).where(on_dates)
+            stored = days.on_dates(warehouse.read(table))
             warehouse.append(table, rows.distinct().join(stored, ["brand", "session_id"], "left_anti"))
 
         run_together(
@@ -58,13 +58,20 @@ def load_report_pages(
 
     def handle(batch: DataFrame, _: int) -> None:
         arrived = materialize(classify_responses(batch).where(F.col("response_class") == "ok"))
-        warehouse.append(tables.HELD_PAGES, arrived)
-        touched = Scope.touched_by(arrived, *FETCH)
+        touched, _ = run_together(
+            warehouse.spark,
+            lambda: Scope.touched_by(arrived, *FETCH),
+            lambda: warehouse.append(tables.HELD_PAGES, arrived),
+        )
         held = touched.on_dates(warehouse.read(tables.HELD_PAGES))
         chosen = materialize(restrict_to(pages_to_load(page_headers(held, page_size)), touched.keys))
         fetches = fetches_of(chosen)
-        warehouse.replace(tables.REPORT_ROWS, sound_rows(held, chosen), fetches.select(*REPORT_DAY))
-        warehouse.replace(tables.LOADED_FETCHES, fetches, fetches.select(*REPORT_DAY))
+        reloaded = Scope(fetches.select(*REPORT_DAY))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(tables.REPORT_ROWS, sound_rows(held, chosen), reloaded),
+            lambda: warehouse.replace(tables.LOADED_FETCHES, fetches, reloaded),
+        )
 
     return start_job(warehouse, "report_loads", pages, handle, every)
 

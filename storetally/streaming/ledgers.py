@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetally.operators.scope import Scope
 from storetally.operators.visits import count_marks, mark_visits
-from storetally.plans.scope import Scope
 from storetally.schemas import COUNTS, INPUT_COLUMNS
 from storetally.sinks.tables import Table
 from storetally.sinks.warehouse import Warehouse

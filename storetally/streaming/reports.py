@@ -9,9 +9,9 @@ from storetally.functions.measures import summed
 from storetally.operators.attribution import lookup_product
 from storetally.operators.orders import hourly_sales_lines
 from storetally.operators.ranking import top_per_group
+from storetally.operators.scope import Scope
 from storetally.operators.visits import counted_visits
 from storetally.plans import steps
-from storetally.plans.scope import Scope
 from storetally.runtime import materialize, run_together
 from storetally.schemas import BRAND_DAY, BRAND_HOUR, COUNTS, DIMENSIONS, PATH
 from storetally.sinks import tables
@@ -86,7 +86,7 @@ def refresh_hourly_totals(
         scope, _ = run_together(
             warehouse.spark, lambda: Scope.touched_by(visits, *BRAND_HOUR), lambda: seen_visits.record(visits)
         )
-        warehouse.replace(tables.HOURLY_TOTALS, seen_visits.counts(scope), scope.keys)
+        warehouse.replace(tables.HOURLY_TOTALS, seen_visits.counts(scope), scope)
 
     return start_job(warehouse, job, sessions, handle, every)
 
@@ -119,7 +119,7 @@ def refresh_trending_products(
             .agg(*summed(*COUNTS))
         )
         top = top_per_group(windows.select(totals), BRAND_HOUR, [F.desc("sessions"), "product_id"], leaders)
-        warehouse.replace(tables.TRENDING_PRODUCTS, top, windows.keys)
+        warehouse.replace(tables.TRENDING_PRODUCTS, top, windows)
 
     return start_job(warehouse, job, sessions, handle, every)
 

@@ -7,13 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetally.sinks.warehouse import Warehouse
 
-HOURLY = "1 hour"
-
 
 def start_job(
     warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Handle batches at the interval ``every``, or without one, handle what has arrived and end.
+    """Handle batches at the interval ``every``, such as ``"1 hour"``; without one, handle what has arrived and end.
 
     Progress is stored beside the tables, so the two cannot be separated. Batches run one after another, and
     a job that is still running is returned instead of being started a second time.

@@ -1,10 +1,13 @@
-"""Comparing a Spark result with SQL that DuckDB runs over the same Parquet tables."""
+"""Comparing Spark results with SQL that DuckDB runs over the same Parquet tables."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from storetally.queries.definitions import with_common_steps
@@ -32,9 +35,20 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def start_cases(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """The body of a fixture that starts ``check`` for each selected test using it, and gives the outcomes by test.
+
+    A small query spends its time planning on one core, so several run side by side.
+    """
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case.name: pool.submit(check, **case.callspec.params) for case in cases if case.module is request.module}
+        pool.shutdown(cancel_futures=True)
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
