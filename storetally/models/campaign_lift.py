@@ -29,6 +29,7 @@ NO_VARIATION = 1e-6
 class _Slope(NamedTuple):
     mean: Column
     variance: Column
+    trust: Column
 
 
 def incremental_sales(visits: DataFrame, mapping: DataFrame, order_lines: DataFrame, days: DayRange) -> DataFrame:
@@ -47,7 +48,7 @@ def incremental_sales(visits: DataFrame, mapping: DataFrame, order_lines: DataFr
     unexplained = _beyond_baseline("sessions", "sales", days) - explained
     own = _shrunk_slope(unexplained, _beyond_baseline("sessions", "sessions", days), F.max("prior"))
     slope, sessions = F.max("brand_slope") + own.mean, F.sum("sessions")
-    uncertainty = F.sqrt(F.greatest(own.variance, F.max("brand_variance")))
+    uncertainty = F.sqrt(own.variance + F.pow(1 - own.trust, 2) * F.max("brand_variance"))
     return (
         lookup_join(exposures, _brand_slopes(products, days), ["brand"])
         .groupBy("brand", "utm_campaign")
@@ -132,4 +133,4 @@ def _shrunk_slope(covariation: Column, variation: Column, prior: Column) -> _Slo
     spread = F.when(F.sum(variation) > NO_VARIATION, F.sum(variation))
     variance = F.greatest(F.sum(F.col("noise") * variation), F.lit(0.0)) / (spread * spread)
     trust = F.zeroifnull(F.try_divide(prior, prior + variance))
-    return _Slope(F.zeroifnull(trust * F.sum(covariation) / spread), (1 - trust) * prior)
+    return _Slope(F.zeroifnull(trust * F.sum(covariation) / spread), (1 - trust) * prior, trust)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DayRange, each_hour
+from storetally.functions.measures import summed
 from storetally.operators.orders import hourly_sales_lines
 from storetally.operators.reports import fill_hours
 from storetally.operators.tenants import brand_days
@@ -32,42 +33,49 @@ def usual_week(counts: DataFrame, days: DayRange) -> DataFrame:
     """The ``usual`` visits in each of the 168 hours of every brand's week, from hourly counts.
 
     It is the brand's volume times a weekday share times an hour share. A first fit finds the spikes; the
-    second sees them trimmed.
+    second leaves them out.
     """
     if len(days) < 7:
         raise ValueError("A weekly rhythm needs at least seven days to learn from.")
     counts = counts.where(days.covers("date") & (F.col("sessions") > 0)).withColumn("weekday", F.weekday("date"))
-    trimmed = F.least("sessions", _spike_level(F.col("usual")))
-    return _fit_week(counts.join(_fit_week(counts, days), list(WEEK_HOUR)).withColumn("sessions", trimmed), days)
+    rough = _fit_week(counts, days, is_odd=F.lit(False))
+    return _fit_week(counts.join(rough, list(WEEK_HOUR)), days, is_odd=_far_above("usual"))
 
 
-def _spike_level(expected: Column) -> Column:
-    """A count that neither a busy day nor chance explains."""
-    return 2 * expected + 5 * F.sqrt(expected) + 4
+def _far_above(expected: str) -> Column:
+    """Whether an hour has more visits than a busy day and chance together explain."""
+    return F.col("sessions") > 2 * F.col(expected) + 5 * F.sqrt(expected) + 4
 
 
-def _fit_week(counts: DataFrame, days: DayRange) -> DataFrame:
-    def tally(period: str, length: int) -> Column:
-        sums = ", ".join(f"sum(if({period} = {value}, sessions, 0))" for value in range(length))
-        return F.expr(f"array({sums})").alias(f"by_{period}")
-
-    tallies = [tally("weekday", 7), tally("hour", 24), F.sum("sessions").alias("total")]
-    cells = materialize(counts.groupBy(*WEEK_HOUR).agg(F.sum("sessions").cast("double").alias("sessions")))
-    of_all_brands = cells.agg(*tallies).first()
+def _fit_week(counts: DataFrame, days: DayRange, is_odd: Column) -> DataFrame:
+    """Fit to the ordinary hours, whose totals are scaled up to stand for the odd ones too."""
+    weekdays = [(days.start + timedelta(days=offset)).weekday() for offset in range(len(days))]
+    occurrences = [weekdays.count(weekday) for weekday in range(7)]
+    hours_in = {"weekday": [24 * times for times in occurrences], "hour": [len(days)] * 24}
+    ordinary = F.sum(F.when(is_odd, 0.0).otherwise(F.col("sessions"))).alias("ordinary")
+    cells = counts.groupBy(*WEEK_HOUR).agg(ordinary, F.count_if(is_odd).alias("odd"))
+
+    def tally(period: str, value: int) -> Column:
+        visits, odd = (f"sum(if({period} = {value}, {name}, 0))" for name in ("ordinary", "odd"))
+        hours = hours_in[period][value]
+        return F.expr(f"{visits} * {hours} / greatest({hours} - {odd}, 1)").alias(f"{period}_{value}")
+
+    tallies = (tally(period, value) for period in hours_in for value in range(len(hours_in[period])))
+    brands = materialize(cells.groupBy("brand").agg(*tallies))
+    of_all_brands = brands.agg(*summed(*brands.columns[1:])).first()
+    names = {period: [name for name in brands.columns if name.startswith(period)] for period in hours_in}
+    totals = {period: F.expr(" + ".join(names[period])) for period in hours_in}
 
     def share(period: str) -> Column:
-        shares = ((count or 0) / (of_all_brands.total or 1) for count in of_all_brands[f"by_{period}"])
-        prior = F.lit([RHYTHM_PRIOR * common for common in shares])
-        return (F.get(f"by_{period}", period) + F.get(prior, period)) / (F.col("total") + RHYTHM_PRIOR)
+        common = [of_all_brands[name] for name in names[period]]
+        prior = F.lit([RHYTHM_PRIOR * visits / (sum(common) or 1) for visits in common])
+        return (F.get(F.array(*names[period]), period) + F.get(prior, period)) / (totals[period] + RHYTHM_PRIOR)
 
-    weekdays = [(days.start + timedelta(days=offset)).weekday() for offset in range(len(days))]
-    occurrences = F.lit([weekdays.count(weekday) for weekday in range(7)])
+    usual = totals["hour"] * share("weekday") * share("hour") / F.col("occurrences")
     return (
-        cells.groupBy("brand")
-        .agg(*tallies)
-        .select("*", F.posexplode(occurrences).alias("weekday", "occurrences"))
+        brands.select("*", F.posexplode(F.lit(occurrences)).alias("weekday", "occurrences"))
         .withColumn("hour", each_hour())
-        .select(*WEEK_HOUR, (F.col("total") * share("weekday") * share("hour") / F.col("occurrences")).alias("usual"))
+        .select(*WEEK_HOUR, usual.alias("usual"))
     )
 
 
@@ -101,21 +109,22 @@ def adjust_summary(summary: DataFrame, order_lines: DataFrame, days: DayRange) -
     counts = materialize(summary.where(days.covers("date")).withColumnRenamed("number_of_sessions", "sessions"))
     lines = hourly_sales_lines(order_lines).where(days.covers("date"))
     sales = lines.groupBy(*BRAND_HOUR).agg(F.count_distinct("order_id").alias("orders"))
-    hours = (
+    # A brand has 24 rows per day here, however busy it is, so windows over a brand are even.
+    flagged = materialize(
         counts.join(sales, list(BRAND_HOUR), "left")
+        .fillna({"orders": 0})
         .withColumn("weekday", F.weekday("date"))
-        .join(usual_week(counts, days), list(WEEK_HOUR), "left")
-        .fillna({"orders": 0, "usual": 0.0})
-        # A brand has at most 24 rows per day here, so one even shuffle serves all the windows that follow.
-        .repartition("brand")
+        .transform(_with_usual, usual_week(counts, days))
         .transform(_with_outages)
-        .transform(_with_expectations)
+        .withColumn("is_odd", F.col("is_outage") | _far_above("usual"))
+        .drop("usual")
     )
+    hours = _with_expectations(_with_usual(flagged, _fit_week(flagged, days, F.col("is_odd"))))
 
     sessions, expected, orders, conversion = map(F.col, ("sessions", "expected", "orders", "conversion"))
     # The Poisson log-likelihood ratio of the hour's orders, had the visits been real rather than the expected ones.
     evidence = orders * F.log(F.try_divide(sessions, expected)) - conversion * (sessions - expected)
-    is_spike = (sessions > _spike_level(expected)) & (evidence <= REAL_RUSH_EVIDENCE)
+    is_spike = _far_above("expected") & (evidence <= REAL_RUSH_EVIDENCE)
     adjustment = F.when(F.col("is_outage"), "outage").when(is_spike, "spike")
     estimate = F.round(expected * (orders + ORDER_PRIOR) / (conversion * expected + ORDER_PRIOR)).cast("bigint")
     return hours.select(
@@ -129,6 +138,10 @@ def adjust_summary(summary: DataFrame, order_lines: DataFrame, days: DayRange) -
     )
 
 
+def _with_usual(hours: DataFrame, week: DataFrame) -> DataFrame:
+    return hours.join(week, list(WEEK_HOUR), "left").fillna({"usual": 0.0})
+
+
 def _with_outages(hours: DataFrame) -> DataFrame:
     """Flag the hours of stretches that are too silent to be chance, as ``is_outage``."""
     is_silent = F.col("sessions") == 0
@@ -142,10 +155,9 @@ def _with_outages(hours: DataFrame) -> DataFrame:
 
 def _with_expectations(hours: DataFrame) -> DataFrame:
     """Add the visits ``expected`` given how the rest of the day went, and the brand's ordinary ``conversion``."""
-    is_ordinary = ~F.col("is_outage") & (F.col("sessions") <= _spike_level(F.col("usual")))
 
     def ordinary(name: str, window: WindowSpec) -> Column:
-        return F.sum(F.when(is_ordinary, F.col(name)).otherwise(0)).over(window)
+        return F.sum(F.when(F.col("is_odd"), 0).otherwise(F.col(name))).over(window)
 
     brand, day = Window.partitionBy("brand"), Window.partitionBy(*BRAND_DAY)
     level = (ordinary("sessions", day) + DAY_PRIOR) / (ordinary("usual", day) + DAY_PRIOR)

@@ -34,9 +34,7 @@ def import_tables(inputs: Inputs, warehouse: Warehouse, *tables: Table) -> None:
 
     def load(table: Table) -> None:
         rows = getattr(inputs, table.name)
-        if table is PRODUCT_MAPPING:
-            rows = newest_mapping_rows(rows, PATH).withColumn("listing", F.lit(None))
-        warehouse.replace(table, rows)
+        warehouse.replace(table, newest_mapping_rows(rows, PATH) if table is PRODUCT_MAPPING else rows)
 
     run_together(warehouse.spark, *(partial(load, table) for table in tables))
 

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storetally.functions.clock import load_time
 from storetally.functions.measures import summed
@@ -20,7 +19,7 @@ from storetally.sinks.warehouse import Warehouse
 
 def write_snapshot(warehouse: Warehouse, scope: Scope, counts: DataFrame, mapping: DataFrame) -> None:
     """Store daily counts as cleaned, attributed facts."""
-    facts = session_facts(counts, mapping).withColumns({"created_at": load_time(), "snapshot_id": F.lit(None)})
+    facts = session_facts(counts, mapping).withColumn("created_at", load_time())
     warehouse.replace(tables.SESSION_SNAPSHOT, facts, scope)
 
 

@@ -9,12 +9,17 @@ SHARD = "shard"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table. ``defaults`` are what rows older than a text column read as, instead of null."""
+    """A warehouse table.
+
+    ``defaults`` are what rows older than a text column read as, instead of null. Rows that are written
+    must have every column but the ``optional`` ones.
+    """
 
     name: str
     columns: dict[str, str]
     partitioned_by: tuple[str, ...] = ("date", SHARD)
     defaults: dict[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
 
     def without(self, *names: str) -> "Table":
         """The layout from before the given columns were added."""
@@ -31,7 +36,7 @@ _FETCH = _DAY | {"report": "string", "run_at": "timestamp_ntz"}
 _RESPONSE = _FETCH | {"page_offset": "int", "attempt": "int"}
 _REPORT_ROW = _FETCH | {"page_offset": "int", "position": "int"}
 
-# Catalogue
+# Catalogue. A mapping row's listing is its place in the sync that wrote it; imported rows have none.
 
 PRODUCT_MAPPING = Table(
     "product_mapping",
@@ -46,6 +51,7 @@ PRODUCT_MAPPING = Table(
         "listing": "struct<page:int,attempt:int,position:int>",
     },
     partitioned_by=(SHARD,),
+    optional=("listing",),
 )
 SYNC_STATE = Table("sync_state", INPUT_COLUMNS["sync_state"], partitioned_by=(SHARD,))
 PATH_HISTORY = Table(
@@ -63,7 +69,7 @@ PATH_HISTORY = Table(
 
 # Facts. Only imported snapshot rows have a snapshot_id.
 
-SESSION_SNAPSHOT = Table("session_snapshot", _DAY | _FACT | {"snapshot_id": "bigint"})
+SESSION_SNAPSHOT = Table("session_snapshot", _DAY | _FACT | {"snapshot_id": "bigint"}, optional=("snapshot_id",))
 HOURLY_FACTS = Table("hourly_facts", _HOUR | _FACT)
 
 # Reports

@@ -164,7 +164,8 @@ def _shard_of_brand(shards: int) -> str:
 
 
 def _laid_out(rows: DataFrame, table: Table, shards: int) -> DataFrame:
-    typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+    absent = {name: "NULL" for name in table.optional if name not in rows.columns}
+    typed = [f"CAST({absent.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()]
     shard = [f"{_shard_of_brand(shards)} AS {SHARD}"] if SHARD in table.partitioned_by else []
     return rows.selectExpr(*typed, *shard)
 

@@ -35,7 +35,8 @@ class Inputs:
 def conform(source: DataFrame, name: str) -> DataFrame:
     """The declared columns of an input table, with their declared types. A missing column is an error."""
     _require_columns(source, name)
-    typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in INPUT_COLUMNS[name].items())
+    given = dict(source.dtypes)
+    typed = (f"{_converted(column, given[column], kind)} AS {column}" for column, kind in INPUT_COLUMNS[name].items())
     return source.selectExpr(*typed).withColumnRenamed("report_date", "date")
 
 
@@ -43,7 +44,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read an input table from Parquet."""
     source = spark.read.parquet(path)
     if not INPUT_COLUMNS[name].items() <= dict(source.dtypes).items():
-        # The reader converts types without involving the session's zone, but would read a missing column as null.
+        # If the reader converts types, filters still reach the scan. But it would read a missing column as null.
         _require_columns(source, name)
         source = spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(path)
     return conform(source, name)
@@ -57,6 +58,13 @@ def stream_table(spark: SparkSession, path: str, name: str, max_bytes_per_batch:
     return conform(reader.parquet(path), name)
 
 
+def _converted(column: str, given: str, declared: str) -> str:
+    if (given, declared) == ("timestamp", "timestamp_ntz"):
+        # A cast would give the wall clock of the session's zone instead of UTC.
+        return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL 1 MICROSECOND"
+    return f"CAST({column} AS {declared})"
+
+
 def _require_columns(source: DataFrame, name: str) -> None:
     missing = [column for column in INPUT_COLUMNS[name] if column not in source.columns]
     if missing:
