@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.analytics.baskets import BASKET, basket_items
-from storetally.operators.joins import lookup_join, tiled_join
+from storetally.analytics.baskets import BASKET, basket_items, largest_basket
+from storetally.operators.joins import lookup_join, stack, tiled_join
 from storetally.runtime import materialize
 from storetally.schemas import PRODUCT
 
@@ -72,22 +72,27 @@ def _scores_by_joins(items: DataFrame, iterations: int) -> DataFrame:
 def _neighbour_counts(items: DataFrame, wide_basket: int) -> DataFrame:
     """How many other products share a basket with each product.
 
-    Products that lie in exactly the same wide baskets form a *circle*, named by two hashes of those baskets,
-    and what a circle reaches is listed once for all its products. Only baskets of at most ``wide_basket``
-    products are looked through product by product, for neighbours outside that reach.
+    A product's largest basket counts by its size and is never looked through; the others add only what it
+    lacks. Products that lie in exactly the same wide baskets form a *circle*, named by two hashes of those
+    baskets, and what they add is listed once for the whole circle. Only baskets of at most ``wide_basket``
+    products are looked through product by product.
     """
-    wide = items.where(F.col("size") > wide_basket).drop("size")
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2))
-    circles = materialize(wide.groupBy(*PRODUCT).agg(F.concat_ws("/", *hashes).alias("circle")))
-    circle_baskets = lookup_join(wide, circles, PRODUCT).select(*BASKET, "circle").distinct()
-    reach = materialize(
-        tiled_join(circle_baskets, wide.withColumnRenamed("product_id", "other"), BASKET).drop("order_id").distinct()
+    is_wide = F.col("size") > wide_basket
+    hashes = (F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(seed), "order_id"))) for seed in (1, 2))
+    products = materialize(items.groupBy(*PRODUCT).agg(largest_basket(), F.concat_ws("/", *hashes).alias("circle")))
+    further = lookup_join(items, products, PRODUCT).where(F.col("order_id") != F.col("largest.order_id"))
+    members = items.select(*BASKET, F.col("product_id").alias("other"))
+
+    def met_beyond_largest(holders: DataFrame) -> DataFrame:
+        met = tiled_join(holders, members, BASKET).withColumn("order_id", F.col("largest.order_id")).distinct()
+        return lookup_join(met, members, [*BASKET, "other"], "left_anti").drop("order_id", "largest")
+
+    by_circle = materialize(met_beyond_largest(further.where(is_wide).select(*BASKET, "circle", "largest").distinct()))
+    by_product = met_beyond_largest(further.where(~is_wide).drop("size"))
+    circle = ["brand", "circle"]
+    reached = stack(
+        products.select(*PRODUCT, (F.col("largest.size") - 1).alias("count")),
+        lookup_join(products, by_circle.groupBy(*circle).count(), circle),
+        lookup_join(by_product, by_circle, [*circle, "other"], "left_anti").withColumn("count", F.lit(1)),
     )
-    far = lookup_join(circles, reach.groupBy("brand", "circle").count(), ["brand", "circle"])
-
-    narrow = items.where(F.col("size") <= wide_basket).groupBy(*BASKET).agg(F.collect_list("product_id").alias("ids"))
-    met = narrow.withColumn("product_id", F.explode("ids")).select(*PRODUCT, F.explode("ids").alias("other")).distinct()
-    near = lookup_join(lookup_join(met, circles, PRODUCT, "left"), reach, ["brand", "circle", "other"], "left_anti")
-
-    reached = far.select(*PRODUCT, "count").union(near.select(*PRODUCT, F.lit(1)))
-    return reached.groupBy(*PRODUCT).agg((F.sum("count") - 1).alias("neighbours"))
+    return reached.groupBy(*PRODUCT).agg(F.sum("count").alias("neighbours"))

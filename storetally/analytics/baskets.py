@@ -4,7 +4,7 @@ A *basket* is the distinct products that one order bought. A wholesale or test o
 catalogue, so nothing here pairs up all the products of a basket, and no basket is left out either.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.measures import percent_or_zero, summed
@@ -23,6 +23,11 @@ def basket_items(order_lines: DataFrame) -> DataFrame:
     return materialize(lookup_join(items, items.groupBy(*BASKET).agg(F.count("*").alias("size")), BASKET))
 
 
+def largest_basket() -> Column:
+    """An aggregate of basket items: the ``size`` and ``order_id`` of the ``largest`` basket among them."""
+    return F.max(F.struct("size", "order_id")).alias("largest")
+
+
 def _basket_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("brand").agg(F.count_distinct("order_id").alias("baskets"))
 
@@ -37,8 +42,7 @@ def bought_together(order_lines: DataFrame, min_orders: int = 2, tile: int = 100
         raise ValueError("Pairs must share at least two baskets.")
     items = basket_items(order_lines)
     shared = items.where(F.col("size") > 1)
-    largest = F.max(F.struct("size", "order_id")).alias("largest")
-    products = items.groupBy(*PRODUCT).agg(F.count("*").alias("orders"), largest)
+    products = items.groupBy(*PRODUCT).agg(F.count("*").alias("orders"), largest_basket())
     prefixes = materialize(
         lookup_join(shared, products.where(F.col("orders") >= min_orders), PRODUCT)
         .where(F.col("order_id") != F.col("largest.order_id"))

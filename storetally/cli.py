@@ -36,6 +36,7 @@ STREAMS = {
 OPTIONS = {
     "inputs": {"required": True, "help": "folder that holds <table>.parquet for each input table"},
     "warehouse": {"required": True, "help": "folder of the tables that jobs write"},
+    "shards": {"type": int, "help": "partitions per day in new tables; by default one for every 32 cores"},
     "start": {"required": True, "type": parse_day, "help": "first local day, YYYY-MM-DD"},
     "end": {"required": True, "type": parse_day, "help": "last local day, included"},
     "tag": {"help": "run only for the brand with this tag"},
@@ -128,12 +129,12 @@ def _query(inputs: Inputs, args: Namespace) -> None:
 
 
 def _warehouse(inputs: Inputs, args: Namespace) -> Warehouse:
-    return Warehouse(inputs.spark, args.warehouse)
+    return Warehouse(inputs.spark, args.warehouse, shards=args.shards)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("storetally", description="Traffic and conversion reports for online shops.")
-    parser.set_defaults(inputs=None)
+    parser.set_defaults(inputs=None, shards=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable[[Inputs, Namespace], None], options: str, choices: Sequence[str] = ()) -> None:
@@ -145,17 +146,17 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **OPTIONS[option])
 
     served = [table.name for table in tables.SERVED_TABLES]
-    add("init", _init, "inputs warehouse")
+    add("init", _init, "inputs warehouse shards")
     add("migrate", _migrate, "warehouse")
-    add("sync-catalog", _sync_catalog, "inputs warehouse tag index today zone")
-    add("refresh", _refresh, "inputs warehouse tag index today zone")
-    add("backfill", _backfill, "inputs warehouse start end tag index today zone name", list(BACKFILLS))
-    add("rebuild", _rebuild, "inputs warehouse start end zone")
-    add("restate", _restate, "inputs warehouse zone")
+    add("sync-catalog", _sync_catalog, "inputs warehouse shards tag index today zone")
+    add("refresh", _refresh, "inputs warehouse shards tag index today zone")
+    add("backfill", _backfill, "inputs warehouse shards start end tag index today zone name", list(BACKFILLS))
+    add("rebuild", _rebuild, "inputs warehouse shards start end zone")
+    add("restate", _restate, "inputs warehouse shards zone")
     add("repair", _repair, "warehouse")
     add("adjust", _adjust, "inputs warehouse start end")
     add("publish", _publish, "inputs warehouse start end tag index jdbc-url jdbc-properties", served)
-    add("stream", _stream, "inputs warehouse every zone", list(STREAMS))
+    add("stream", _stream, "inputs warehouse shards every zone", list(STREAMS))
     add("query", _query, "inputs output", list(ready_made()))
     return parser
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, Day, DayRange, business_day
-from storetally.operators.scope import Scope
 from storetally.runtime import materialize
-from storetally.schemas import MARKER_KEY, PATH
+from storetally.schemas import MARKER_KEY
 from storetally.sinks.tables import PRODUCT_MAPPING, SYNC_STATE
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.catalog_pages import all_products, complete_syncs, mapping_rows, usable
 
-MAPPING_KEY = ("brand", PATH)
+MAPPING_KEY = list(PRODUCT_MAPPING.key)
 
 
 def sync_catalog(
@@ -28,7 +27,7 @@ def sync_catalog(
     is_current = (F.col("key_name") == MARKER_KEY) & (F.col("key_value") == today.isoformat())
     due = brands.select("brand").join(warehouse.read(SYNC_STATE).where(is_current), "brand", "left_anti")
     synced, products = latest_syncs_of_day(pages, due, today, zone)
-    warehouse.upsert(PRODUCT_MAPPING, mapping_rows(products), MAPPING_KEY)
+    warehouse.upsert(PRODUCT_MAPPING, mapping_rows(products))
     advance_markers(warehouse, synced, today)
     return warehouse.read(PRODUCT_MAPPING)
 
@@ -44,7 +43,7 @@ def latest_syncs_of_day(
 def advance_markers(warehouse: Warehouse, synced: DataFrame, today: date) -> None:
     """Record that the given brands were synced today."""
     markers = synced.select("brand", F.lit(MARKER_KEY).alias("key_name"), F.lit(today.isoformat()).alias("key_value"))
-    warehouse.replace(SYNC_STATE, markers, Scope(markers.select("brand", "key_name")))
+    warehouse.upsert(SYNC_STATE, markers)
 
 
 def merge_catalog_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -54,8 +53,8 @@ def merge_catalog_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """
     stored = warehouse.read(PRODUCT_MAPPING).select(*MAPPING_KEY, F.lit("updated").alias("action"))
     incoming = mapping_rows(usable(all_products(pages)))
-    changes = materialize(incoming.join(stored, list(MAPPING_KEY), "left").fillna({"action": "inserted"}))
-    warehouse.replace(PRODUCT_MAPPING, changes, Scope(changes.select(*MAPPING_KEY)))
+    changes = materialize(incoming.join(stored, MAPPING_KEY, "left").fillna({"action": "inserted"}))
+    warehouse.upsert(PRODUCT_MAPPING, changes)
     return changes.select(*MAPPING_KEY, "action")
 
 
@@ -63,6 +62,6 @@ def apply_newer_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Write the products of ok pages to the mapping, except where a stored row was listed later."""
     listed_at = F.struct("last_synced_at", "listing")
     stored = warehouse.read(PRODUCT_MAPPING).select(*MAPPING_KEY, listed_at.alias("stored_at"))
-    candidates = mapping_rows(usable(all_products(pages))).join(stored, list(MAPPING_KEY), "left")
+    candidates = mapping_rows(usable(all_products(pages))).join(stored, MAPPING_KEY, "left")
     newer = candidates.where(F.col("stored_at").isNull() | (listed_at > F.col("stored_at")))
-    warehouse.upsert(PRODUCT_MAPPING, newer, MAPPING_KEY)
+    warehouse.upsert(PRODUCT_MAPPING, newer)

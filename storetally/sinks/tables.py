@@ -4,7 +4,10 @@ from dataclasses import dataclass, field, replace
 
 from storetally.schemas import CARTS, DIMENSION_COLUMNS, INPUT_COLUMNS, PATH, UNKNOWN
 
+# Columns that the warehouse fills in itself.
 SHARD = "shard"
+COPY = "copy"
+GENERATION = "generation"
 
 
 @dataclass(frozen=True, eq=False)
@@ -12,7 +15,8 @@ class Table:
     """A warehouse table.
 
     ``defaults`` are what rows older than a text column read as, instead of null. Rows that are written
-    must have every column but the ``optional`` ones.
+    must have every column but the ``optional`` ones. A table with a ``key`` is changed by upserts, and is
+    partitioned by ``SHARD`` and ``COPY``.
     """
 
     name: str
@@ -20,6 +24,13 @@ class Table:
     partitioned_by: tuple[str, ...] = ("date", SHARD)
     defaults: dict[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The table's own columns, and those that the warehouse adds."""
+        shard = {SHARD: "string"} if SHARD in self.partitioned_by else {}
+        return self.columns | shard | ({COPY: "int", GENERATION: "int"} if self.key else {})
 
     def without(self, *names: str) -> "Table":
         """The layout from before the given columns were added."""
@@ -50,10 +61,11 @@ PRODUCT_MAPPING = Table(
         "last_synced_at": "timestamp_ntz",
         "listing": "struct<page:int,attempt:int,position:int>",
     },
-    partitioned_by=(SHARD,),
+    partitioned_by=(SHARD, COPY),
     optional=("listing",),
+    key=("brand", PATH),
 )
-SYNC_STATE = Table("sync_state", INPUT_COLUMNS["sync_state"], partitioned_by=(SHARD,))
+SYNC_STATE = Table("sync_state", INPUT_COLUMNS["sync_state"], partitioned_by=(SHARD, COPY), key=("brand", "key_name"))
 PATH_HISTORY = Table(
     "path_history",
     {

@@ -9,7 +9,7 @@ lost executor leaves a table as it was. Each table must have one writer at a tim
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from storetally.functions.clock import DayRange
 from storetally.operators.joins import lookup_join
 from storetally.operators.scope import Scope
 from storetally.runtime import create_folder, materialize
-from storetally.sinks.tables import SHARD, Table
+from storetally.sinks.tables import COPY, GENERATION, SHARD, Table
 
 CORES_PER_SHARD = 32
 
@@ -61,21 +61,38 @@ class Warehouse:
 
     def read(self, table: Table, days: DayRange | None = None) -> DataFrame:
         """A table's current rows, or only the partitions of some days. Read it again after writing to it."""
-        rows = self._stored(table).select(*table.columns)
-        return rows if days is None else rows.where(days.covers("date"))
+        rows = self._stored(table)
+        if table.key:
+            rows = rows.where(_is_current(self._generations(table)))
+        if days is not None:
+            rows = rows.where(days.covers("date"))
+        return rows.select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._insert(table, _laid_out(rows, table, self._stored_shards(table) or self.shards), overwrite=False)
+        self._insert(table, _laid_out(rows, table, self._shards_of(table)), overwrite=False)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in place of the whole partitions that they fall into."""
-        self._insert(table, _laid_out(rows, table, self._stored_shards(table) or self.shards))
+        self._insert(table, _laid_out(rows, table, self._shards_of(table)))
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows that are unique on ``key``, in place of stored rows with the same key."""
-        rows = materialize(rows)
-        self.replace(table, rows, Scope(rows.select(*key)))
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that are unique on the table's key, in place of stored rows with the same key.
+
+        Such a table gathers its rows over years and cannot be reloaded, so each shard is kept in two copies.
+        The merged shard goes into the spare one and takes over by its higher generation. The copy in use is
+        not touched: it outlasts a stop at any point, and a job that is reading it can finish.
+        """
+        rows = materialize(_laid_out(rows, table, self._shards_of(table)))
+        reached = Scope(rows).partitions(SHARD)
+        if not reached:
+            return
+        stored = self._generations(table)
+        generations = {shard: stored.get(shard, -1) for shard in reached}
+        kept = self._stored(table).where(_is_current(generations)).join(rows, list(table.key), "left_anti")
+        following = ", ".join(f"{_quoted(shard)}, {number + 1}" for shard, number in generations.items())
+        generation = F.expr(f"map({following})[{SHARD}]")
+        self._insert(table, kept.unionByName(rows).withColumns({GENERATION: generation, COPY: generation % 2}))
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> None:
         """Put ``rows`` in place of the stored rows inside ``scope``, or of all rows.
@@ -83,11 +100,13 @@ class Warehouse:
         A scope lists, for example, dates or brand-days, and ``rows`` must lie inside it. Its stored rows go
         even where nothing replaces them. Only the partitions that it reaches are read and rewritten.
         """
-        shards = self._stored_shards(table)
-        if shards is None:
+        if table.key and scope is not None:
+            raise ValueError(f"{table.name} has a key, so it is upserted or replaced as a whole.")
+        if not self._partition_names(table).take(1):
             self._insert(table, _laid_out(rows, table, self.shards))
             return
 
+        shards = self._shards_of(table)
         reached = F.lit(True) if scope is None else _partitions_reached(scope, table, shards)
         if reached is None:
             return
@@ -108,9 +127,8 @@ class Warehouse:
     def _create(self, table: Table) -> None:
         folder = f"{self.location}/{table.name}"
         is_new = create_folder(self.spark, folder)
-        shard = f", {SHARD} string" if SHARD in table.partitioned_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_definitions(table, list(table.columns))}{shard}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_definitions(table, table.stored_columns)}) "
             f"USING parquet PARTITIONED BY ({', '.join(table.partitioned_by)}) LOCATION {_quoted(folder)}"
         )
         # Without a lasting metastore, every session meets the files of earlier ones anew.
@@ -122,13 +140,23 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
-    def _stored_shards(self, table: Table) -> int | None:
-        """Into how many shards a table is cut, or None while it has no partition."""
+    def _partition_names(self, table: Table) -> DataFrame:
         self.ensure(table)
-        partition = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").first()
-        if partition is None:
-            return None
-        return int(partition[0].rpartition("-of-")[2]) if SHARD in table.partitioned_by else 1
+        return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}")
+
+    def _shards_of(self, table: Table) -> int:
+        """Into how many shards a table is cut, or will be once it has rows."""
+        any_partition = self._partition_names(table).first()
+        if any_partition is None or SHARD not in table.partitioned_by:
+            return self.shards
+        return int(_partition_values(any_partition[0])[SHARD].rpartition("-of-")[2])
+
+    def _generations(self, table: Table) -> dict[str, int]:
+        """The newest generation of each shard of a keyed table."""
+        partitions = [_partition_values(name) for (name,) in self._partition_names(table).collect()]
+        if all(partition[COPY] == "0" for partition in partitions):
+            return {partition[SHARD]: 0 for partition in partitions}
+        return dict(self._stored(table).groupBy(SHARD).max(GENERATION).collect())
 
     def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool = True) -> None:
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
@@ -141,7 +169,7 @@ class Warehouse:
         )
 
     def _empty_partition(self, table: Table, partition: str) -> None:
-        nothing = ", ".join("NULL" for name in table.columns if name not in table.partitioned_by)
+        nothing = ", ".join("NULL" for name in table.stored_columns if name not in table.partitioned_by)
         self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nothing} WHERE false")
 
 
@@ -149,14 +177,18 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_values(path: str) -> dict[str, str]:
+    return dict(folder.split("=", 1) for folder in path.split("/") if "=" in folder)
+
+
 def _partition_of(file: str, table: Table) -> str:
-    folders = (folder.partition("=") for folder in file.split("/")[-len(table.partitioned_by) - 1 : -1])
-    return ", ".join(f"{name} = {_quoted(value)}" for name, _, value in folders)
+    values = _partition_values(file)
+    return ", ".join(f"{name} = {_quoted(values[name])}" for name in table.partitioned_by)
 
 
-def _definitions(table: Table, names: Sequence[str]) -> str:
+def _definitions(table: Table, names: Iterable[str]) -> str:
     defaults = {name: f" DEFAULT {_quoted(value)}" for name, value in table.defaults.items()}
-    return ", ".join(f"`{name}` {table.columns[name]}{defaults.get(name, '')}" for name in names)
+    return ", ".join(f"`{name}` {table.stored_columns[name]}{defaults.get(name, '')}" for name in names)
 
 
 def _shard_of_brand(shards: int) -> str:
@@ -164,10 +196,15 @@ def _shard_of_brand(shards: int) -> str:
 
 
 def _laid_out(rows: DataFrame, table: Table, shards: int) -> DataFrame:
-    absent = {name: "NULL" for name in table.optional if name not in rows.columns}
-    typed = [f"CAST({absent.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-    shard = [f"{_shard_of_brand(shards)} AS {SHARD}"] if SHARD in table.partitioned_by else []
-    return rows.selectExpr(*typed, *shard)
+    filled_in = {name: "NULL" for name in table.optional if name not in rows.columns}
+    filled_in |= {SHARD: _shard_of_brand(shards), COPY: "0", GENERATION: "0"}
+    columns = table.stored_columns.items()
+    return rows.selectExpr(*(f"CAST({filled_in.get(name, name)} AS {kind}) AS {name}" for name, kind in columns))
+
+
+def _is_current(generations: Mapping[str, int]) -> Column:
+    """A filter for the partitions that hold the given generation of each shard."""
+    return F.expr(_label([SHARD, COPY])).isin([f"{shard}/{number % 2}" for shard, number in generations.items()])
 
 
 def _confined(rows: DataFrame, table: Table, reached: Column) -> DataFrame:

@@ -25,13 +25,16 @@ def lost_once(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def stopped_at(warehouse: Warehouse, *stops: Table) -> Iterator[None]:
-    """Expect the enclosed job to fail, because it cannot replace rows in the given tables."""
-    replace = warehouse.replace
+    """Expect the enclosed job to fail, because it cannot change the given tables."""
 
-    def replace_or_stop(table, *args):
-        if table in stops:
-            raise OSError(f"stopped at {table.name}")
-        replace(table, *args)
+    def stopping(write):
+        def write_or_stop(table, *args):
+            if table in stops:
+                raise OSError(f"stopped at {table.name}")
+            write(table, *args)
 
-    with patch.object(warehouse, "replace", replace_or_stop), pytest.raises(Exception, match="stopped at"):
+        return write_or_stop
+
+    writes = {name: stopping(getattr(warehouse, name)) for name in ("replace", "upsert", "append")}
+    with patch.multiple(warehouse, **writes), pytest.raises(Exception, match="stopped at"):
         yield

@@ -82,6 +82,7 @@ def test_anchor_rank(baskets, order_lines, iterations, limits):
 
 def test_an_order_of_the_whole_catalogue_is_counted_without_pairing_it_up(spark):
     size = 30_000
-    lines = table(spark, "order_lines", [line("all", str(number)) for number in range(size)] + [line(), line("A", "2")])
-    assert_rows(bought_together(lines), "product_a product_b pair_orders", [("1", "2", 2)])
-    assert_rows(anchor_rank(lines).groupBy("neighbours").count(), "neighbours count", [(size - 1, size)])
+    orders = [line(order, str(number)) for number in range(size) for order in ("all", f"trio {number // 3}")]
+    lines = table(spark, "order_lines", orders)
+    assert_rows(bought_together(lines).groupBy("pair_orders").count(), "*", [(2, size)])
+    assert_rows(anchor_rank(lines, wide_basket=2).groupBy("neighbours").count(), "*", [(size - 1, size)])

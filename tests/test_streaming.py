@@ -113,7 +113,8 @@ def test_late_visits_reorder_the_windows_around_midnight(catalogued, run):
 
 def test_each_visit_lands_once(warehouse, run):
     visits = [visit(session_id=1), visit(session_id=2, human_or_bot_session=None)]
-    run(ingest.land_visits, store_sessions=visits * 2)
+    with stopped_at(warehouse, tables.REFUSED_VISITS):
+        run(ingest.land_visits, store_sessions=visits * 2)
     run(ingest.land_visits, store_sessions=[*visits, visit(session_id=1, brand="b")])
     assert_rows(warehouse.read(tables.ACCEPTED_VISITS), "brand session_id date", [("a", 1, TODAY), ("b", 1, TODAY)])
     assert_rows(warehouse.read(tables.REFUSED_VISITS), "brand session_id", [("a", 2)])

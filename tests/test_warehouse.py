@@ -84,11 +84,30 @@ def test_reading_some_days_opens_only_their_files(filled):
 def test_an_upsert_adds_and_overwrites_but_never_deletes(spark, warehouse):
     import_tables(inputs(spark, product_mapping=[mapped(1, RING), mapped(2, "/old")]), warehouse, PRODUCT_MAPPING)
     incoming = table(spark, "product_mapping", [mapped(3, RING, None), mapped(2, BOLT, "Bolt")])
-    warehouse.upsert(PRODUCT_MAPPING, incoming, ["brand", PATH])
+    warehouse.upsert(PRODUCT_MAPPING, incoming)
     expected = [(RING, 3, None), ("/old", 2, "Ring"), (BOLT, 2, "Bolt")]
     assert_rows(warehouse.read(PRODUCT_MAPPING), f"{PATH} product_id title", expected)
 
 
+def test_an_upsert_leaves_the_copy_in_use_untouched(spark, warehouse):
+    def upsert(product, *tags):
+        warehouse.upsert(PRODUCT_MAPPING, table(spark, "product_mapping", [mapped(product, brand=tag) for tag in tags]))
+
+    upsert(0, *TAGS)
+    for product in (1, 2, 3):
+        in_use = warehouse.read(PRODUCT_MAPPING)
+        files = in_use.inputFiles()
+        upsert(product, "a")
+        assert spark.read.parquet(*files).count() == len(TAGS)
+        for mapping, of_a in ((in_use, product - 1), (warehouse.read(PRODUCT_MAPPING), product)):
+            assert_rows(mapping, "brand product_id", [(tag, of_a if tag == "a" else 0) for tag in TAGS])
+
+    import_tables(inputs(spark, product_mapping=[mapped(9)]), warehouse, PRODUCT_MAPPING)
+    assert_rows(warehouse.read(PRODUCT_MAPPING), "brand product_id", [("a", 9)])
+    upsert(4, *TAGS[1:])
+    assert_rows(warehouse.read(PRODUCT_MAPPING), "product_id", [(9,), (4,), (4,), (4,), (4,)])
+
+
 def test_migrating_an_empty_warehouse_creates_the_tables(spark, warehouse):
     assert migrate(warehouse) == {}
     assert all(spark.catalog.tableExists(warehouse.name_of(core)) for core in CORE_TABLES)
