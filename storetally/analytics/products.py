@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import week_start
+from storetally.functions.clock import slot_date, slot_hour, slot_of, week_start
 from storetally.functions.measures import MONEY, line_gross, percent_or_null, summed, zero_filled
 from storetally.functions.text import fill_default
-from storetally.operators.attribution import newest_mapping_rows, product_visits
+from storetally.operators.attribution import lookup_product, newest_mapping_rows, product_visits
 from storetally.operators.joins import stack
 from storetally.operators.orders import sales_lines, sales_measures
 from storetally.operators.ranking import running_total, top_per_group
-from storetally.schemas import CARTS, COUNTS, PRODUCT, UNKNOWN
+from storetally.schemas import BRAND_HOUR, CARTS, COUNTS, PRODUCT, PRODUCT_HOUR, UNKNOWN
 
 
 def weekly_top_products(visits: DataFrame, mapping: DataFrame, order_lines: DataFrame, count: int = 10) -> DataFrame:
@@ -25,6 +25,22 @@ def weekly_top_products(visits: DataFrame, mapping: DataFrame, order_lines: Data
     return top.join(traffic, week, "left").select("brand", "week_start", "position", "product_id", *figures)
 
 
+def trending_products(path_counts: DataFrame, mapping: DataFrame, hours: int = 3, count: int = 3) -> DataFrame:
+    """Each brand's most visited products in the window of ``hours`` that starts at every ``date`` and ``hour``.
+
+    Windows are summed from counts by local hour and path, so no single visit is repeated for each of its windows.
+    """
+    slot = slot_of("date", "hour")
+    totals = (
+        lookup_product(path_counts, mapping, "catalog_id", how="inner")
+        .withColumn("start", F.explode(F.sequence(slot - (hours - 1), slot)))
+        .withColumns({"date": slot_date("start"), "hour": slot_hour("start"), "product_id": F.col("catalog_id")})
+        .groupBy(*PRODUCT_HOUR)
+        .agg(*summed(*COUNTS))
+    )
+    return top_per_group(totals, BRAND_HOUR, [F.desc("sessions"), "product_id"], count)
+
+
 def rolling_conversion(visits: DataFrame, mapping: DataFrame, order_lines: DataFrame, days: int = 7) -> DataFrame:
     """Cart and conversion rates of each active product-day over the trailing ``days`` days.
 

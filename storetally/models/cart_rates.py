@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.operators.attribution import product_visits
-from storetally.operators.joins import lookup_join
+from storetally.operators.joins import lookup_join, spread
 from storetally.runtime import materialize
 from storetally.schemas import CARTS
 
@@ -26,39 +26,46 @@ def smoothed_cart_rates(visits: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each visited product's cart rate, pulled toward its brand's by a strength from 1 to 10,000 visits."""
     products = materialize(product_visits(visits, mapping, id_column="catalog_id").withColumnRenamed(CARTS, "carts"))
     rates = products.groupBy("brand").agg((F.sum("carts") / F.sum("sessions")).alias("brand_rate"))
-    alike = lookup_join(products.groupBy("brand", "sessions", "carts").count(), rates, ["brand"])
-
-    strength, rate = F.col("strength"), F.col("brand_rate")
-    likelihood = (
-        _log_rising_factorial(strength * rate, F.col("carts"))
-        + _log_rising_factorial(strength * (1 - rate), F.col("sessions") - F.col("carts"))
-        - _log_rising_factorial(strength, F.col("sessions"))
-    )
     priors = (
-        alike.withColumn("strength", F.explode(F.lit([MAX_STRENGTH ** ((point + 1) / 2) for point in POINTS.tolist()])))
-        .groupBy("brand", "brand_rate", "strength")
-        .agg(F.sum(F.col("count") * likelihood).alias("likelihood"))
+        _likelihoods(products, rates)
         .groupBy("brand", "brand_rate")
         .agg(F.sort_array(F.collect_list(F.struct("strength", "likelihood"))).alias("curve"))
         .select("brand", "brand_rate", _best_strength(F.col("curve.likelihood")).alias("prior_strength"))
     )
     prior = F.col("prior_strength")
-    smoothed = (F.col("carts") + prior * rate) / (F.col("sessions") + prior)
+    smoothed = (F.col("carts") + prior * F.col("brand_rate")) / (F.col("sessions") + prior)
     return lookup_join(products, priors, ["brand"]).withColumn("smoothed_rate", smoothed)
 
 
+def _likelihoods(products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each brand's log-``likelihood`` at every ``strength`` of the grid, up to a constant.
+
+    A product adds one rising factorial each for its carts, its other visits and all its visits. A term depends
+    on that count alone, so products that share it are evaluated together.
+    """
+    counts = F.expr("explode(map('carts', carts, 'others', sessions - carts, 'all', sessions)) AS (kind, steps)")
+    terms = products.select("brand", counts).where(F.col("steps") > 0).groupBy("brand", "kind", "steps").count()
+    kind, rate = F.col("kind"), F.col("brand_rate")
+    share = F.when(kind == "carts", rate).when(kind == "others", 1 - rate).otherwise(1.0)
+    sign = F.when(kind == "all", -1).otherwise(1)
+    log_rising_factorial = _log_gamma(F.col("shape") + F.col("steps")) - _log_gamma(F.col("shape"))
+    return (
+        spread(lookup_join(terms, rates, ["brand"]), "brand", "steps")
+        .withColumn("strength", F.explode(F.lit([MAX_STRENGTH ** ((point + 1) / 2) for point in POINTS.tolist()])))
+        .withColumn("shape", F.col("strength") * share)
+        .groupBy("brand", "brand_rate", "strength")
+        .agg(F.sum(sign * F.col("count") * log_rising_factorial).alias("likelihood"))
+    )
+
+
 def _log_gamma(x: Column) -> Column:
-    """Stirling's series, taken six steps up where it is accurate to 1e-10, and brought down by recurrence."""
+    """Stirling's series without its constant, taken six steps up where it is accurate to 1e-10."""
     z = x + 6
     inverse_square = 1 / (z * z)
     series = (1 / 12 - inverse_square * (1 / 360 - inverse_square * (1 / 1260 - inverse_square / 1680))) / z
     return (z - 0.5) * F.log(z) - z + series - F.log(math.prod((x + step for step in range(1, 6)), start=x))
 
 
-def _log_rising_factorial(x: Column, steps: Column) -> Column:
-    return F.when(steps > 0, _log_gamma(x + steps) - _log_gamma(x)).otherwise(0.0)
-
-
 def _best_strength(likelihoods: Column) -> Column:
     def search(curves: pd.Series) -> pd.Series:
         coefficients = chebyshev.chebfit(POINTS, np.stack(curves, axis=1), len(POINTS) - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storetally.functions.measures import summed
 from storetally.functions.text import normalize_path
-from storetally.operators.joins import lookup_join
+from storetally.operators.joins import lookup_join, salted_join
 from storetally.operators.ranking import last_row_per_key
 from storetally.operators.visits import count_visits
 from storetally.schemas import COUNTS, PATH
@@ -26,12 +26,15 @@ def loosely_matching(mapping: DataFrame) -> DataFrame:
     return mapping.withColumn(PATH, F.collate(PATH, "UNICODE_CI_AI"))
 
 
-def lookup_product(rows: DataFrame, mapping: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+def lookup_product(
+    rows: DataFrame, mapping: DataFrame, *columns: str, how: str = "left", salted: bool = False
+) -> DataFrame:
     """Add facts about the product that each row's landing path matches.
 
     ``columns`` are any of ``product_id`` (text, as in orders), ``catalog_id`` (the same as a number),
     ``product_title``, ``product_type`` and ``status``. Paths match without their trailing slashes. Where
     that leaves several mapping rows, the newest and then the shortest wins, so no row is ever doubled.
+    ``salted`` is for stored rows that were not summed by path first; it reads their paths twice.
     """
     offered = {
         "product_id": F.col("product_id").cast("string"),
@@ -48,7 +51,8 @@ def lookup_product(rows: DataFrame, mapping: DataFrame, *columns: str, how: str
         *(offered[name].alias(name) for name in columns),
     )
     index = last_row_per_key(candidates, ["brand", "_path_key"], ["_rank"]).drop("_rank")
-    return lookup_join(rows.withColumn("_path_key", path_key), index, ["brand", "_path_key"], how).drop("_path_key")
+    join = salted_join if salted else lookup_join
+    return join(rows.withColumn("_path_key", path_key), index, ["brand", "_path_key"], how).drop("_path_key")
 
 
 def product_visits(visits: DataFrame, mapping: DataFrame, *keys: str, id_column: str = "product_id") -> DataFrame:
@@ -65,7 +69,7 @@ def enrich_with_product(facts: DataFrame, mapping: DataFrame) -> DataFrame:
     stored = facts.withColumnsRenamed({"product_id": "_stored_id", "product_title": "_stored_title"})
     incomplete = F.col("_stored_id").isNull() | F.col("_stored_title").isNull()
     overwritten = incomplete & F.col("product_id").isNotNull()
-    filled = lookup_product(stored, mapping, "product_id", "product_title").withColumns(
+    filled = lookup_product(stored, mapping, "product_id", "product_title", salted=True).withColumns(
         {
             "overwritten": overwritten,
             "product_id": F.when(overwritten, F.col("product_id")).otherwise(F.col("_stored_id")),

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 No table is ever forced into a broadcast: Spark broadcasts a side only when its size is under the session's
-threshold. The one hinted broadcast is a list of at most ``HOT_KEYS`` keys.
+threshold. The one hinted broadcast here is a list of at most ``HOT_KEYS`` keys.
 """
 
 from collections.abc import Sequence
@@ -68,8 +68,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int
     tiles = F.coalesce("_tiles", F.lit(1))
     copies = lookup_join(left, crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     shares = lookup_join(right, crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    # A stated partition count keeps Spark from merging tiles that are small to read but long to join.
-    copies, shares = (side.drop("_tiles").repartition(_shuffle_width(left), *tiled) for side in (copies, shares))
+    copies, shares = (spread(side.drop("_tiles"), *tiled) for side in (copies, shares))
     return copies.join(shares.hint("merge"), tiled).drop("_tile")
 
 
@@ -81,5 +80,10 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that are small to read but long to process, which Spark would merge into a few tasks."""
+    return rows.repartition(_shuffle_width(rows), *keys)
+
+
 def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,16 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, DayRange
+from storetally.operators.joins import lookup_join
 from storetally.operators.tenants import brand_days, restrict_to
 from storetally.runtime import materialize
 
 
+# A scope is broadcast only after it was measured to be no larger than this.
+BROADCAST_BYTES = 32 * 2**20
+
+
 class Scope:
     """A list of keys of any length. Only the partitions it reaches are ever brought out of the cluster."""
 
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
-        self._partitions: dict[str, list] = {}
+        self._sizes: dict[str, dict] = {}
         self._lock = Lock()
 
     @classmethod
@@ -38,12 +43,15 @@ class Scope:
         return cls(materialize(rows.select(*keys).distinct()))
 
     def partitions(self, expression: str) -> list:
-        """The values that a table's partitioning expression takes, in order. Concurrent writes share one lookup."""
+        """The values that a table's partitioning expression takes, in order.
+
+        The same pass measures the keys' bytes. Concurrent writes share it.
+        """
         with self._lock:
-            if expression not in self._partitions:
-                values = self.keys.selectExpr(expression).distinct().collect()
-                self._partitions[expression] = sorted(row[0] for row in values)
-        return self._partitions[expression]
+            if expression not in self._sizes:
+                size = F.sum(F.octet_length(F.concat_ws("", *self.keys.columns)) + 64)
+                self._sizes[expression] = dict(self.keys.groupBy(F.expr(expression)).agg(size).collect())
+        return sorted(self._sizes[expression])
 
     @property
     def dates(self) -> list[date]:
@@ -68,4 +76,15 @@ class Scope:
         Apply it to an aggregate rather than to its input: Spark moves the date filter down to the scan, and
         the join too whenever the scope is small enough to broadcast.
         """
-        return restrict_to(self.on_dates(rows), self.keys)
+        return restrict_to(self.on_dates(rows), self._for_join())
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows outside the scope."""
+        return lookup_join(rows, self._for_join(), self.keys.columns, "left_anti")
+
+    def _for_join(self) -> DataFrame:
+        """Spark overestimates a derived list, and would shuffle a whole table before finding out."""
+        with self._lock:
+            is_small = any(sum(sizes.values()) <= BROADCAST_BYTES for sizes in self._sizes.values())
+        is_allowed = not self.keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return F.broadcast(self.keys) if is_small and is_allowed else self.keys

@@ -24,14 +24,18 @@ def sync_catalog(
     mapping is stored, so a failed or interrupted sync is tried again by the next run.
     """
     today = business_day(today, zone)
-    is_current = (F.col("key_name") == MARKER_KEY) & (F.col("key_value") == today.isoformat())
-    due = brands.select("brand").join(warehouse.read(SYNC_STATE).where(is_current), "brand", "left_anti")
-    synced, products = latest_syncs_of_day(pages, due, today, zone)
+    synced, products = latest_syncs_of_day(pages, due_brands(warehouse, brands, today), today, zone)
     warehouse.upsert(PRODUCT_MAPPING, mapping_rows(products))
     advance_markers(warehouse, synced, today)
     return warehouse.read(PRODUCT_MAPPING)
 
 
+def due_brands(warehouse: Warehouse, brands: DataFrame, today: date) -> DataFrame:
+    """The brands whose marker is anything but today's date."""
+    is_current = (F.col("key_name") == MARKER_KEY) & (F.col("key_value") == today.isoformat())
+    return brands.join(warehouse.read(SYNC_STATE).where(is_current), "brand", "left_anti")
+
+
 def latest_syncs_of_day(
     pages: DataFrame, brands: DataFrame, day: date, zone: str = DEFAULT_ZONE
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DayRange
-from storetally.operators.joins import lookup_join
 from storetally.operators.scope import Scope
 from storetally.runtime import create_folder, materialize
 from storetally.sinks.tables import COPY, GENERATION, SHARD, Table
@@ -84,7 +83,7 @@ class Warehouse:
         not touched: it outlasts a stop at any point, and a job that is reading it can finish.
         """
         rows = materialize(_laid_out(rows, table, self._shards_of(table)))
-        reached = Scope(rows).partitions(SHARD)
+        reached = Scope(rows.select(SHARD)).partitions(SHARD)
         if not reached:
             return
         stored = self._generations(table)
@@ -115,7 +114,7 @@ class Warehouse:
         if scope is not None:
             rows = _confined(rows, table, reached)
             if old_files:
-                rows = rows.unionByName(lookup_join(stored, scope.keys, scope.keys.columns, "left_anti"))
+                rows = rows.unionByName(scope.exclude(stored))
 
         self._insert(table, rows)
         if old_files:

@@ -9,6 +9,7 @@ import sys
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -27,6 +28,7 @@ MAX_ATTEMPTS = 8
 SHORTEST_PAUSE = 2
 LONGEST_PAUSE = 30
 CATALOG_PAUSE = 3
+LONGEST_BUDGET_PAUSE = 60
 SECONDS_PATTERN = r"[0-9]+(\.[0-9]+)?"
 
 
@@ -76,6 +78,20 @@ class ReportPaging:
         return walk(self, self.first_request({}), ask)
 
 
+@dataclass(frozen=True)
+class PatientReportPaging(ReportPaging):
+    """For long backfills: never give up, and wait for the query budget to be renewed where a reply says when."""
+
+    max_attempts: int | None = None
+
+    def pause(self, reply: Record) -> float:
+        """Seconds to wait after a throttled reply."""
+        for error in _list_at(_document(reply["body"]), "errors"):
+            if (remaining := _seconds_until(_value_at(error, "extensions", "cost", "windowResetAt"))) > 0:
+                return min(remaining + 1, LONGEST_BUDGET_PAUSE)
+        return super().pause(reply)
+
+
 @dataclass(frozen=True)
 class CatalogPaging:
     """Catalogues are paged by next links until a page is empty. Rate limits are waited out."""
@@ -187,6 +203,7 @@ def _batches(records: Iterable[Record], schema: pa.Schema, size: int) -> Iterato
 
 def _document(body: str | None) -> Any:
     try:
+        # NaN and Infinity are not JSON, and int refuses them.
         return json.loads(body or "", parse_constant=int)
     except ValueError:
         return None
@@ -203,6 +220,13 @@ def _list_at(value: Any, *keys: str) -> list:
     return value if isinstance(value, list) else []
 
 
+def _seconds_until(moment: Any) -> float:
+    try:
+        return (datetime.fromisoformat(moment) - datetime.now(UTC)).total_seconds()
+    except (TypeError, ValueError):
+        return 0.0
+
+
 def _retry_after(reply: Record) -> float:
     header = reply.get("retry_after") or ""
     return float(header) if re.fullmatch(SECONDS_PATTERN, header) else 0.0

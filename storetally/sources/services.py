@@ -21,6 +21,8 @@ from storetally.sources import catalog_pages, report_pages
 from storetally.sources.paging import CatalogPaging, Paging, Record, ReportPaging, replay_runs, request_runs
 from storetally.sources.responses import bodies_of
 
+CONNECTIONS = 6
+
 _STEP_COLUMNS = {"response_class": "string", "entries": "int", "outcome": "string"}
 
 
@@ -91,7 +93,7 @@ class RemoteService:
 
     runs: DataFrame
     send: Callable[[Record], Record]
-    connections: int = 6
+    connections: int = CONNECTIONS
     sleep: Callable[[float], None] = time.sleep
 
     def read(self, api: Api) -> Reading:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetally.functions.clock import DEFAULT_ZONE
 from storetally.operators.scope import Scope
-from storetally.operators.tenants import restrict_to
 from storetally.operators.visits import is_counted, with_local_time
 from storetally.plans.catalog import apply_newer_pages
 from storetally.runtime import materialize, run_together
@@ -64,7 +63,8 @@ def load_report_pages(
             lambda: warehouse.append(tables.HELD_PAGES, arrived),
         )
         held = touched.on_dates(warehouse.read(tables.HELD_PAGES))
-        chosen = materialize(restrict_to(pages_to_load(page_headers(held, page_size)), touched.keys))
+        # All held fetches compete for a day; the winner needs loading only if this batch added to it.
+        chosen = materialize(touched.select(pages_to_load(page_headers(held, page_size))))
         fetches = fetches_of(chosen)
         reloaded = Scope(fetches.select(*REPORT_DAY))
         run_together(

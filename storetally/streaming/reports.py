@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storetally.functions.clock import DEFAULT_ZONE, slot_date, slot_hour, slot_of
-from storetally.functions.measures import summed
+from storetally.analytics.products import trending_products
+from storetally.functions.clock import DEFAULT_ZONE, slot_date, slot_of
 from storetally.operators.attribution import lookup_product
 from storetally.operators.orders import hourly_sales_lines
-from storetally.operators.ranking import top_per_group
 from storetally.operators.scope import Scope
 from storetally.operators.visits import counted_visits
 from storetally.plans import steps
 from storetally.runtime import materialize, run_together
-from storetally.schemas import BRAND_DAY, BRAND_HOUR, COUNTS, DIMENSIONS, PATH
+from storetally.schemas import BRAND_DAY, BRAND_HOUR, DIMENSIONS, PATH
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
 from storetally.streaming.ledgers import LineLedger, VisitLedger
@@ -103,23 +102,17 @@ def refresh_trending_products(
     """Keep each brand's most visited products for the window that starts at every local hour."""
     job = "trending"
     seen_visits = VisitLedger(warehouse, job, PATH)
-    reach = window_hours - 1
 
     def handle(batch: DataFrame, _: int) -> None:
         visits = counted_visits(batch, zone)
-        hours, _ = run_together(
-            warehouse.spark, lambda: Scope.touched_by(visits, *BRAND_HOUR), lambda: seen_visits.record(visits)
-        )
-        windows = Scope(_repeated_over_hours(hours.keys, -reach, 0))
-        counts = seen_visits.counts(Scope(_repeated_over_hours(hours.keys, -reach, reach)))
-        matched = lookup_product(counts, warehouse.read(tables.PRODUCT_MAPPING), "catalog_id", how="inner")
-        totals = (
-            _repeated_over_hours(matched, -reach, 0)
-            .groupBy(*BRAND_HOUR, F.col("catalog_id").alias("product_id"))
-            .agg(*summed(*COUNTS))
+        # Windows cross midnight: a visit can change the day before its own, and a day needs the next one's visits.
+        changed, _ = run_together(
+            warehouse.spark, lambda: _days_around(visits, window_hours - 1, 0), lambda: seen_visits.record(visits)
         )
-        top = top_per_group(windows.select(totals), BRAND_HOUR, [F.desc("sessions"), "product_id"], leaders)
-        warehouse.replace(tables.TRENDING_PRODUCTS, top, windows)
+        day_ends = changed.keys.select("brand", slot_of("date", F.lit(23)).alias("slot"))
+        counts = seen_visits.counts(_days_around(day_ends, 0, window_hours - 1))
+        top = trending_products(counts, warehouse.read(tables.PRODUCT_MAPPING), window_hours, leaders)
+        warehouse.replace(tables.TRENDING_PRODUCTS, changed.select(top), changed)
 
     return start_job(warehouse, job, sessions, handle, every)
 
@@ -129,8 +122,8 @@ def _interleaved(sessions: DataFrame, order_lines: DataFrame) -> DataFrame:
     return sessions.unionByName(order_lines, allowMissingColumns=True)
 
 
-def _repeated_over_hours(rows: DataFrame, first: int, last: int) -> DataFrame:
-    """Each row once for every hour from ``first`` to ``last`` hours after its own."""
-    slot = slot_of("date", "hour")
-    moved = rows.withColumn("slot", F.explode(F.sequence(slot + first, slot + last)))
-    return moved.withColumns({"date": slot_date("slot"), "hour": slot_hour("slot")}).drop("slot")
+def _days_around(rows: DataFrame, hours_before: int, hours_after: int) -> Scope:
+    """The brand-days that lie within some hours of a row's ``slot``."""
+    first, last = (F.unix_date(slot_date(F.col("slot") + hours)) for hours in (-hours_before, hours_after))
+    days = rows.select("brand", F.explode(F.sequence(first, last)).alias("day"))
+    return Scope.touched_by(days.withColumn("date", F.date_from_unix_date("day")), *BRAND_DAY)

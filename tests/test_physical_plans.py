@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storetally.operators.attribution import lookup_product
 from storetally.operators.joins import salted_join
+from storetally.operators.scope import Scope
 from storetally.operators.visits import mark_visits
 from storetally.queries import ingestion, reports
 from storetally.schemas import PATH
@@ -102,6 +103,17 @@ def test_response_bodies_are_shuffled_once(spark, folders):
     assert len(re.findall(r"\) Exchange\n", plan)) == 2
 
 
+def test_a_scope_is_broadcast_only_once_it_was_measured_to_be_small(spark, folders, monkeypatch):
+    snapshot = Inputs(spark, folders["sample"]).session_snapshot
+    scope = Scope.touched_by(snapshot, "brand", "date")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "BroadcastExchange" not in steps_of(scope.exclude(snapshot))
+        assert "BroadcastExchange" in steps_of(scope.select(snapshot))
+        monkeypatch.setattr("storetally.operators.scope.BROADCAST_BYTES", 100)
+        assert "BroadcastExchange" not in steps_of(scope.select(snapshot))
+        assert scope.select(snapshot).count() == snapshot.count()
+
+
 def test_counting_spreads_a_hot_page_over_tasks(hot_visits):
     assert largest_share(mark_visits(hot_visits.where(F.col(PATH) == RING), PATH)) < 0.15
 

@@ -1,20 +1,38 @@
 """Paging through the two APIs. The services, their answers and the token are made up; nothing uses a network."""
 
 import io
+import json
 from collections import Counter
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from http.client import IncompleteRead
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
-from storetally.plans import landing
+from storetally.functions.clock import DayRange
+from storetally.plans import backfill, fetch, landing
 from storetally.sinks import tables
 from storetally.sources import http
 from storetally.sources.inputs import Inputs
-from storetally.sources.paging import CatalogPaging, ReportPaging
+from storetally.sources.paging import CatalogPaging, PatientReportPaging, ReportPaging
 from storetally.sources.services import CATALOG_API, REPORT_API, RecordedService, RemoteService
-from tests.rows import THROTTLED, assert_rows, catalog_page, counted, listed, page_url, report_page, rows_of, table
+from tests.rows import (
+    THROTTLED,
+    TODAY,
+    YESTERDAY,
+    assert_rows,
+    brand,
+    catalog_page,
+    counted,
+    line,
+    listed,
+    page_url,
+    report_page,
+    rows_of,
+    table,
+)
 
 SHORT_PAGES = replace(REPORT_API, paging=ReportPaging(page_size=2))
 
@@ -62,6 +80,26 @@ def test_catalogues_follow_next_links_and_wait_out_rate_limits(spark, warehouse,
     assert pauses.read_text().split() == ["0.5"] * 10
 
 
+def test_fetched_responses_feed_a_backfill_and_a_catalogue_is_fetched_once_a_day(spark, warehouse):
+    bodies = {"https://shop.example": catalog_page([listed(1)])["body"], "shop": report_page([counted()])["body"]}
+
+    def send(request):
+        return {"status": 200, "body": bodies[request.get("request_url", request["shop_name"])]}
+
+    brands, url = table(spark, "brands", [brand()]), F.format_string("https://%s.example", "shop_name")
+    fetched = Inputs(
+        spark,
+        brands=brands,
+        order_lines=table(spark, "order_lines", [line()]),
+        catalog_pages=fetch.fetch_catalogs(warehouse, brands, url, send=send),
+        report_pages=fetch.fetch_reports(warehouse, brands, DayRange(YESTERDAY, TODAY), "daily_dims", send=send),
+    )
+    backfill.backfill_daily(fetched, warehouse, YESTERDAY, TODAY)
+    expected = [(YESTERDAY, "1", 0), (TODAY, "1", 100)]
+    assert_rows(warehouse.read(tables.PATH_REPORT), "date product_id conversion_rate_pct", expected)
+    assert fetch.fetch_catalogs(warehouse, brands, url, send=send).count() == 1
+
+
 def test_a_recording_lands_only_the_responses_that_were_asked_for(spark, warehouse):
     recording = [
         report_page([counted()] * 2),
@@ -89,6 +127,13 @@ def test_pauses_double_unless_the_service_names_one():
     assert CatalogPaging().pause({"attempt": 7}) == 3
 
 
+@pytest.mark.parametrize(("renewed_in", "pause"), [(20, 21), (600, 60), (-5, 4), (None, 4)])
+def test_patient_paging_waits_for_the_budget(renewed_in, pause):
+    renewal = renewed_in and (datetime.now(UTC) + timedelta(seconds=renewed_in)).isoformat()
+    body = json.dumps({"errors": [{"extensions": {"code": "THROTTLED", "cost": {"windowResetAt": renewal}}}]})
+    assert PatientReportPaging().pause({"attempt": 3, "body": body}) == pytest.approx(pause, abs=0.5)
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     def urlopen(request, timeout):
         assert (request.get_method(), request.data, request.get_header("Token")) == ("POST", b'{"q": 1}', "made-up")
