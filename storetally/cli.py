@@ -5,10 +5,12 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 from pathlib import Path
 
 from storetally.functions.clock import DEFAULT_ZONE, DayRange, parse_day
-from storetally.operators.tenants import brand_days, select_brands
+from storetally.operators.scope import Scope
+from storetally.operators.tenants import select_brands
 from storetally.plans import backfill, catalog, maintenance, rebuild
 from storetally.queries import ready_made
 from storetally.runtime import build_session
@@ -39,12 +41,14 @@ OPTIONS = {
     "shards": {"type": int, "help": "partitions per day in new tables; by default one for every 32 cores"},
     "start": {"required": True, "type": parse_day, "help": "first local day, YYYY-MM-DD"},
     "end": {"required": True, "type": parse_day, "help": "last local day, included"},
+    "days": {"type": DayRange.from_text, "help": "the period to cover, as YYYY-MM-DD..YYYY-MM-DD"},
     "tag": {"help": "run only for the brand with this tag"},
     "index": {"type": int, "help": "run only for the brand with this index"},
     "today": {"type": parse_day, "help": "the current local day, if not the clock's"},
     "zone": {"default": DEFAULT_ZONE, "help": "time zone of the business day (default: %(default)s)"},
     "name": {"help": "record progress under this name, and resume a stopped run that had it"},
     "every": {"help": "keep running at this interval, such as '1 hour'; by default stop when caught up"},
+    "batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
     "jdbc-url": {"required": True, "help": "the serving database"},
     "jdbc-properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
     "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -108,20 +112,24 @@ def _publish(inputs: Inputs, args: Namespace) -> None:
     days, brands = DayRange(args.start, args.end), select_brands(inputs.brands, args.tag, args.index)
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
     rows = _warehouse(inputs, args).read(table, days)
-    ServingDatabase(args.jdbc_url, properties).publish(rows, table.name, brand_days(brands, days))
+    ServingDatabase(inputs.spark, args.jdbc_url, properties).publish(rows, table.name, Scope.of_range(brands, days))
 
 
 def _stream(inputs: Inputs, args: Namespace) -> None:
     """Follow input folders as files arrive in them, resuming where the job last stopped."""
     job, *feeds = STREAMS[args.which]
-    streams = (stream_table(inputs.spark, inputs.path_of(name), name) for name in feeds)
+    streams = (stream_table(inputs.spark, inputs.path_of(name), name, args.batch_bytes) for name in feeds)
     zone = {"zone": args.zone} if "store_sessions" in feeds else {}
     job(_warehouse(inputs, args), *streams, every=args.every, **zone).awaitTermination()
 
 
 def _query(inputs: Inputs, args: Namespace) -> None:
     """Run a ready-made query."""
-    result = ready_made()[args.which](inputs.spark, args.inputs)
+    query, period = ready_made()[args.which], {"days": args.days, "today": args.today}
+    given = {name: value for name, value in period.items() if value is not None}
+    if unknown := given.keys() - signature(query).parameters.keys():
+        raise SystemExit(f"{args.which} does not take --{unknown.pop()}.")
+    result = query(inputs.spark, args.inputs, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -156,8 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     add("repair", _repair, "warehouse")
     add("adjust", _adjust, "inputs warehouse start end")
     add("publish", _publish, "inputs warehouse start end tag index jdbc-url jdbc-properties", served)
-    add("stream", _stream, "inputs warehouse shards every zone", list(STREAMS))
-    add("query", _query, "inputs output", list(ready_made()))
+    add("stream", _stream, "inputs warehouse shards every batch-bytes zone", list(STREAMS))
+    add("query", _query, "inputs days today output", list(ready_made()))
     return parser
 
 

@@ -111,6 +111,12 @@ class DayRange:
         """Validate a range given by a user."""
         return cls(parse_day(start), parse_day(end))
 
+    @classmethod
+    def from_text(cls, text: str) -> "DayRange":
+        """Read ``start..end``."""
+        start, _, end = text.partition("..")
+        return cls.parse(start, end)
+
     def __len__(self) -> int:
         return (self.end - self.start).days + 1
 

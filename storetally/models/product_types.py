@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storetally.functions.text import blank_to_null
 from storetally.operators.attribution import newest_mapping_rows
-from storetally.operators.joins import lookup_join
+from storetally.operators.joins import salted_join
 from storetally.runtime import materialize
 from storetally.schemas import UNKNOWN
 
@@ -45,7 +45,7 @@ def infer_product_types(mapping: DataFrame, held_out: Column | None = None) -> D
     )
     winner = F.max_by("candidate", F.struct("support", "candidate"))
     return (
-        lookup_join(uses.where(is_scored), votes, ["word"], "left")
+        salted_join(uses.where(is_scored), votes, ["word"], "left")
         .groupBy(*product, "candidate")
         .agg(F.sum("weight").alias("support"))
         .groupBy(*product)

@@ -21,17 +21,21 @@ def lookup_join(
     """Join many rows per key to few. The first key must not be null; ``where`` is a further join condition.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was just
-    aggregated on the join keys would keep its partitioning and pin a hot key to one task. A redundant extra
-    key gives each side its own shuffle, and costs nothing where ``lookup`` is small enough to broadcast.
+    aggregated on the join keys would keep its partitioning and pin a hot key to one task. Joining on a hash of
+    the keys as well gives each side its own shuffle, and sorts faster than a leading brand does.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
-    first, first_twin = keys[0], twins[keys[0]]
-    equalities = [f"{key} = {twin}" for key, twin in twins.items()]
-    on = F.expr(" AND ".join([*equalities, f"hash(string({first})) = hash(string({first_twin}))"]))
+    # Equal values hash alike only within one type, and only under exact comparison.
+    exact = {name for name, kind in set(rows.dtypes) & set(lookup.dtypes) if "collate" not in kind}
+    hashed = [key for key in keys if key in exact]
+    same_hash = f"xxhash64({', '.join(hashed)}) = xxhash64({', '.join(map(twins.get, hashed))})"
+    on = F.expr(" AND ".join([same_hash, *(f"{key} = {twin}" for key, twin in twins.items())]))
     on = on if where is None else on & where
-    # As an outer join, an inner one cannot broadcast the rows on the strength of a wrong size estimate.
+    # An inner join is run as an outer one, which cannot broadcast ``rows`` on the strength of a wrong estimate.
     joined = rows.join(lookup.withColumnsRenamed(twins), on, "left" if how == "inner" else how)
-    return (joined.where(f"{first} <=> {first_twin}") if how == "inner" else joined).drop(*twins.values())
+    if how == "inner":
+        joined = joined.where(f"{twins[keys[0]]} IS NOT NULL OR {keys[0]} IS NULL")
+    return joined.drop(*twins.values())
 
 
 def salted_join(

@@ -1,18 +1,18 @@
 """The table writes that batch and streaming jobs are made of. Each replaces exactly its scope."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from storetally.functions.clock import load_time
-from storetally.functions.measures import summed
 from storetally.operators import reports
 from storetally.operators.facts import session_facts
 from storetally.operators.orders import daily_product_orders
 from storetally.operators.scope import Scope
 from storetally.plans.journal import Journal
 from storetally.runtime import run_together
-from storetally.schemas import BRAND_DAY, COUNTS, DIMENSIONS
+from storetally.schemas import DIMENSIONS
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
 
@@ -57,14 +57,19 @@ def write_product_performance(
     warehouse.replace(tables.PRODUCT_PERFORMANCE, stamped, scope)
 
 
-def write_days_from_counts(
-    warehouse: Warehouse, scope: Scope, counts: DataFrame, mapping: DataFrame, order_lines: DataFrame
+def write_days(
+    warehouse: Warehouse, scope: Scope, count_by: Callable[..., DataFrame], mapping: DataFrame, order_lines: DataFrame
 ) -> None:
-    """Rebuild the snapshot, the daily reports and the summary from visit counts by hour and raw dimensions."""
+    """Rebuild the snapshot, the daily reports and the summary from visits.
+
+    ``count_by`` gives the visit counts per brand and the keys that it is called with.
+    """
 
     def daily() -> None:
-        write_snapshot(warehouse, scope, counts.groupBy(*BRAND_DAY, *DIMENSIONS).agg(*summed(*COUNTS)), mapping)
+        write_snapshot(warehouse, scope, scope.select(count_by("date", *DIMENSIONS)), mapping)
         write_daily_reports(warehouse, scope, mapping, order_lines)
 
-    totals = counts.groupBy(*BRAND_DAY, "hour").agg(*summed(*COUNTS))
-    run_together(warehouse.spark, daily, lambda: write_hourly_summary(warehouse, scope, totals))
+    def summary() -> None:
+        write_hourly_summary(warehouse, scope, scope.select(count_by("date", "hour")))
+
+    run_together(warehouse.spark, daily, summary)

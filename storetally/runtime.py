@@ -61,13 +61,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def absolute_path(spark: SparkSession, folder: str) -> str:
+    """A path with its file system and all its parents spelled out."""
+    files, path = _on_file_system(spark, folder)
+    return files.makeQualified(path).toString()
+
+
 def create_folder(spark: SparkSession, folder: str) -> bool:
     """Create a folder on any file system that the session can reach. Returns False if it was there already."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, path = _on_file_system(spark, folder)
     return not files.exists(path) and files.mkdirs(path)
 
 
+def _on_file_system(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storetally.functions.clock import DayRange
 from storetally.operators.scope import Scope
-from storetally.runtime import create_folder, materialize
+from storetally.runtime import absolute_path, create_folder, materialize
 from storetally.sinks.tables import COPY, GENERATION, SHARD, Table
 
 CORES_PER_SHARD = 32
@@ -33,7 +33,7 @@ class Warehouse:
         self, spark: SparkSession, location: str, database: str | None = None, shards: int | None = None
     ) -> None:
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self.location = absolute_path(spark, str(location))
         self.database = database or f"storetally_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.shards = shards or max(1, spark.sparkContext.defaultParallelism // CORES_PER_SHARD)
         self._ensured: set[Table] = set()

@@ -69,7 +69,11 @@ class Service(Protocol):
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from a table of earlier responses. Only their headers enter the request loop."""
+    """Answers from a table of earlier responses.
+
+    Bodies are judged where they lie and copies are dropped, so a task sees only one short header for each
+    request of a run. Those requests were made one after another, which bounds how many there can be.
+    """
 
     recording: DataFrame
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators.scope import Scope
 from storetally.operators.visits import count_marks, mark_visits
 from storetally.schemas import COUNTS, INPUT_COLUMNS
 from storetally.sinks.tables import Table
@@ -27,9 +26,9 @@ class VisitLedger:
         """Remember a batch of counted visits."""
         self.warehouse.append(self.table, mark_visits(visits, *self.keys))
 
-    def counts(self, scope: Scope) -> DataFrame:
-        """Distinct visits and cart visits so far, inside a scope."""
-        return scope.select(count_marks(self.warehouse.read(self.table), *self.keys))
+    def count_by(self, *keys: str) -> DataFrame:
+        """Distinct visits and cart visits so far, per brand and any of the ledger's keys."""
+        return count_marks(self.warehouse.read(self.table), *keys)
 
 
 class LineLedger:

@@ -11,7 +11,7 @@ from storetally.operators.orders import hourly_sales_lines
 from storetally.operators.scope import Scope
 from storetally.operators.visits import counted_visits
 from storetally.plans import steps
-from storetally.runtime import materialize, run_together
+from storetally.runtime import run_together
 from storetally.schemas import BRAND_DAY, BRAND_HOUR, DIMENSIONS, PATH
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
@@ -40,8 +40,8 @@ def refresh_reports(
             lambda: seen_visits.record(visits),
             lambda: seen_lines.record(lines, number),
         )
-        counts, mapping = materialize(seen_visits.counts(scope)), warehouse.read(tables.PRODUCT_MAPPING)
-        steps.write_days_from_counts(warehouse, scope, counts, mapping, seen_lines.lines())
+        mapping = warehouse.read(tables.PRODUCT_MAPPING)
+        steps.write_days(warehouse, scope, seen_visits.count_by, mapping, seen_lines.lines())
 
     return start_job(warehouse, job, _interleaved(sessions, order_lines), handle, every)
 
@@ -67,7 +67,8 @@ def refresh_product_performance(
             lambda: seen_lines.record(lines, number),
         )
         mapping = warehouse.read(tables.PRODUCT_MAPPING)
-        facts = lookup_product(seen_visits.counts(scope), mapping, "product_id", "product_title", how="inner")
+        counts = scope.select(seen_visits.count_by("date", "hour", PATH))
+        facts = lookup_product(counts, mapping, "product_id", "product_title", how="inner")
         steps.write_product_performance(warehouse, scope, facts, seen_lines.lines())
 
     return start_job(warehouse, job, _interleaved(sessions, order_lines), handle, every)
@@ -85,7 +86,7 @@ def refresh_hourly_totals(
         scope, _ = run_together(
             warehouse.spark, lambda: Scope.touched_by(visits, *BRAND_HOUR), lambda: seen_visits.record(visits)
         )
-        warehouse.replace(tables.HOURLY_TOTALS, seen_visits.counts(scope), scope)
+        warehouse.replace(tables.HOURLY_TOTALS, scope.select(seen_visits.count_by("date", "hour")), scope)
 
     return start_job(warehouse, job, sessions, handle, every)
 
@@ -110,7 +111,7 @@ def refresh_trending_products(
             warehouse.spark, lambda: _days_around(visits, window_hours - 1, 0), lambda: seen_visits.record(visits)
         )
         day_ends = changed.keys.select("brand", slot_of("date", F.lit(23)).alias("slot"))
-        counts = seen_visits.counts(_days_around(day_ends, 0, window_hours - 1))
+        counts = _days_around(day_ends, 0, window_hours - 1).select(seen_visits.count_by("date", "hour", PATH))
         top = trending_products(counts, warehouse.read(tables.PRODUCT_MAPPING), window_hours, leaders)
         warehouse.replace(tables.TRENDING_PRODUCTS, changed.select(top), changed)
 

@@ -1,10 +1,12 @@
 """Publishing to a relational database, here one that is embedded in the test's own process."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from storetally.operators.scope import Scope
 from storetally.schemas import BRAND_DAY
 from storetally.sinks.serving import ServingDatabase, embedded_database
 from tests.rows import TODAY, YESTERDAY, assert_rows, fact, rows_of, table
@@ -28,21 +30,27 @@ def test_every_value_comes_back_unchanged(spark):
     awkward = fact("/crème/茶 \U0001f48d ", None, None, utm_campaign="it's\n" * 10_000, utm_term="")
     snapshot, database = table(spark, "session_snapshot", [awkward, awkward, fact()]), embedded_database(spark)
     database.publish(snapshot, "facts")
-    assert Counter(rows_of(database.read(spark, "facts"))) == Counter(rows_of(snapshot))
+    assert Counter(rows_of(database.read("facts"))) == Counter(rows_of(snapshot))
 
 
 def test_publishing_again_replaces_exactly_the_brand_days_given(spark, database):
-    days = facts(spark, STORED[:2]).select(*BRAND_DAY)
+    days = Scope.touched_by(facts(spark, STORED[:2]), *BRAND_DAY)
     for _ in range(2):
         database.publish(facts(spark, [("a", TODAY, 5), ("a", TODAY, 5), ("unlisted", TODAY, 5)]), "facts", days)
-    assert_rows(database.read(spark, "facts"), "brand date sessions", [("a", TODAY, 5)] * 2 + STORED[2:])
+    assert_rows(database.read("facts"), "brand date sessions", [("a", TODAY, 5)] * 2 + STORED[2:])
+
+
+def test_a_new_column_is_added_and_is_null_in_old_rows(spark, database):
+    rate = Decimal("3.5938")
+    database.publish(facts(spark, [("b", TODAY, 5)]).withColumn("rate", F.lit(rate)), "facts")
+    assert_rows(database.read("facts"), "sessions rate", [(1, None)] * len(STORED) + [(5, rate)])
 
 
 def test_a_day_that_the_database_refuses_stays_whole(spark, database):
     too_large = facts(spark, [("a", TODAY, 0), ("a", TODAY, 5)]).withColumn("sessions", F.col("sessions") * 2**40)
     with pytest.raises(Exception, match="outside the range"):
         database.publish(too_large, "facts")
-    assert_rows(database.read(spark, "facts"), "brand date sessions", STORED)
+    assert_rows(database.read("facts"), "brand date sessions", STORED)
 
 
 def test_rows_that_a_retried_task_staged_twice_are_published_once(spark, database, monkeypatch):
@@ -58,4 +66,4 @@ def test_rows_that_a_retried_task_staged_twice_are_published_once(spark, databas
     new = [("b", TODAY, 5), ("b", TODAY, 5), ("b", TODAY, 6)]
     database.publish(facts(spark, new), "facts")
     assert retried
-    assert_rows(database.read(spark, "facts"), "brand date sessions", STORED + new)
+    assert_rows(database.read("facts"), "brand date sessions", STORED + new)
