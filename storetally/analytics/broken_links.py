@@ -1,44 +1,37 @@
-"""Product pages whose visits reach no product, and the catalogue path that was probably meant.
-
-Paths are not compared each with each. A catalogue path is cut into segments; ``d`` edits touch at most ``d``
-of them, so the others must recur unchanged. A *signature* hashes what is left for one choice of touched
-segments, and only paths that share a signature have their edit distance computed. No match is missed.
-"""
-
-from collections.abc import Sequence
-from itertools import accumulate, combinations, product
+"""Product pages whose visits reach no product, and the catalogue path that was probably meant."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.text import PRODUCT_PREFIX
 from storetally.operators.attribution import lookup_product, loosely_matching
-from storetally.operators.joins import lookup_join, stack, tiled_join
+from storetally.operators.joins import lookup_join, stack
+from storetally.operators.similarity import within_edits
 from storetally.operators.visits import count_visits
 from storetally.runtime import materialize
 from storetally.schemas import CARTS, COUNTS, PATH
 
-SEGMENTS = 6
-
 
 def unmatched_product_paths(visits: DataFrame, mapping: DataFrame, max_distance: int = 2) -> DataFrame:
     """Visits per unmatched product path, with the nearest mapping path if one is within ``max_distance`` edits.
 
     Query strings, trailing slashes and spaces, and upper case are removed before the distance is taken.
     """
-    if not 1 <= max_distance < SEGMENTS:
-        raise ValueError(f"The distance must be from 1 to {SEGMENTS - 1}, got {max_distance}.")
     paths = count_visits(visits.where(F.col(PATH).startswith(PRODUCT_PREFIX)), PATH).drop(CARTS)
     tidied = F.lower(F.rtrim(F.substring_index(PATH, "?", 1), F.lit("/ ")))
-    unmatched = materialize(lookup_product(paths, mapping, how="left_anti").withColumn("typed", tidied))
+    unmatched = materialize(lookup_product(paths, mapping, how="left_anti").withColumn("sought", tidied))
+    by_path = mapping.groupBy("brand", F.col(PATH).alias("suggested_path"))
+    owners = materialize(by_path.agg(F.min("product_id").alias("product_id")))
+    known = owners.select("brand", F.col("suggested_path").alias("known"))
 
     # Most typos are one edit away, which takes far fewer signatures to find. Only the rest look further.
-    waiting, found = unmatched.select("brand", "typed").distinct(), []
-    for distance in range(1, max_distance + 1):
-        found.append(materialize(_nearest_paths(waiting, mapping, distance)))
-        waiting = waiting.join(found[-1], ["brand", "typed"], "left_anti")
+    waiting, found = unmatched.select("brand", "sought").distinct(), []
+    for edits in range(1, max_distance + 1):
+        found.append(materialize(_nearest_paths(waiting, known, edits)))
+        waiting = waiting.join(found[-1], ["brand", "sought"], "left_anti")
 
-    suggested = lookup_join(unmatched, stack(*found), ["brand", "typed"], "left")
+    suggestions = lookup_join(stack(*found), owners, ["brand", "suggested_path"])
+    suggested = lookup_join(unmatched, suggestions, ["brand", "sought"], "left")
     return suggested.select("brand", PATH, "sessions", "suggested_path", "distance", "product_id")
 
 
@@ -52,37 +45,7 @@ def loose_matches(visits: DataFrame, mapping: DataFrame) -> DataFrame:
     return matched.select("brand", PATH, "product_id", "product_title", *COUNTS)
 
 
-def _nearest_paths(typed: DataFrame, mapping: DataFrame, edits: int) -> DataFrame:
-    known = mapping.select("brand", F.col(PATH).alias("suggested_path"), "product_id")
-    growths = [change for change in product(range(-edits, edits + 1), repeat=edits) if sum(map(abs, change)) <= edits]
-    sought, offered = _signatures(typed, "typed", growths), _signatures(known, "suggested_path", [(0,) * edits])
-    return (
-        tiled_join(sought, offered, ["brand", "signature"])
-        .withColumn("distance", F.levenshtein("typed", "suggested_path", edits))
-        .where(F.col("distance") >= 0)
-        .groupBy("brand", "typed")
-        .agg(F.min(F.struct("distance", "suggested_path", "product_id")).alias("nearest"))
-        .select("brand", "typed", "nearest.*")
-    )
-
-
-def _signatures(paths: DataFrame, column: str, growths: Sequence[tuple[int, ...]]) -> DataFrame:
-    """One row per path, choice of touched segments, and guess at how much each has grown from the catalogue's."""
-    edits = len(growths[0])
-    choices = combinations(range(SEGMENTS), edits)
-    guesses = [(*segments, *accumulate(growth)) for segments in choices for growth in growths]
-    touched, shifts = ([f"{name}_{number}" for number in range(edits)] for name in ("touched", "shift"))
-    listed = F.expr(f"array({', '.join(f'struct{guess}' for guess in guesses)})")
-
-    # All paths start alike. Dropping equally many characters from two texts never raises their distance.
-    guessed = paths.withColumn("text", F.substr(column, F.lit(len(PRODUCT_PREFIX) + 1))).select(
-        "*", F.inline(listed).alias(*touched, *shifts)
-    )
-    length = F.length("text") - F.col(shifts[-1])
-    firsts = [F.lit(0), *(F.col(name) + 1 for name in touched)]
-    lasts = [*map(F.col, touched), F.lit(SEGMENTS)]
-    intact = []
-    for first, last, shift in zip(firsts, lasts, [F.lit(0), *map(F.col, shifts)]):
-        start, end = ((length * border / SEGMENTS).cast("int") for border in (first, last))
-        intact.append(F.substr("text", start + shift + 1, end - start))
-    return guessed.select(*paths.columns, F.xxhash64(length, *touched, *intact).alias("signature"))
+def _nearest_paths(sought: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    nearest = F.min(F.struct("distance", F.col("known").alias("suggested_path"))).alias("nearest")
+    close = within_edits(sought, known, edits, skip=len(PRODUCT_PREFIX))
+    return close.groupBy("brand", "sought").agg(nearest).select("brand", "sought", "nearest.*")

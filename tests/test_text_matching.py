@@ -2,8 +2,11 @@
 
 from random import Random
 
+import pytest
+
 from storetally.analytics.broken_links import loose_matches, unmatched_product_paths
 from storetally.analytics.campaigns import folded_totals
+from storetally.operators.similarity import within_edits
 from storetally.operators.visits import counted_visits
 from storetally.schemas import PATH
 from tests.rows import RING, assert_rows, inputs, mapped, visit
@@ -45,6 +48,20 @@ def test_suggestions_equal_a_comparison_of_every_pair(spark):
     assert_rows(found, f"{PATH} suggested_path distance", expected)
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_cutting_crowded_signatures_finer_misses_no_pair(spark, edits):
+    random = Random(edits)
+    known = {mistyped(random, stem) for stem in ("", "ab-a", "plain-cotton-shirt") for _ in range(25)}
+    sought = {mistyped(random, text) for text in sorted(known) for _ in range(2)}
+    distances = ((text, other, edit_distance(text, other)) for text in sought for other in known)
+
+    def texts(name, values):
+        return spark.createDataFrame([("a", value) for value in values], f"brand string, {name} string")
+
+    pairs = within_edits(texts("sought", sought), texts("known", known), edits, crowd=1)
+    assert_rows(pairs, "sought known distance", [pair for pair in distances if pair[2] <= edits])
+
+
 def test_loose_matches_are_those_that_exact_matching_misses(spark):
     visits = [visit(path) for path in (RING, "/products/RING/", "/products/RING/", "/products/rïng", "/other", None)]
     given = inputs(spark, store_sessions=visits * 2, product_mapping=[mapped(1, RING)])
