@@ -51,6 +51,8 @@ def incremental_sales(visits: DataFrame, mapping: DataFrame, order_lines: DataFr
     uncertainty = F.sqrt(own.variance + F.pow(1 - own.trust, 2) * F.max("brand_variance"))
     return (
         lookup_join(exposures, _brand_slopes(products, days), ["brand"])
+        # A product that never sold shows no scatter, but a few visits to it prove nothing.
+        .withColumn("noise", F.when(F.col("noise") > NO_VARIATION, F.col("noise")).otherwise(F.col("prior")))
         .groupBy("brand", "utm_campaign")
         .agg(
             F.count("*").alias("products"),

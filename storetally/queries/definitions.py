@@ -1,6 +1,7 @@
 """Plain DuckDB SQL that states what the ready-made queries return, independently of how Spark computes it.
 
 ``sql/<query>.sql`` is one statement over the input tables and the named steps in ``sql/common``.
+DuckDB divides decimals as doubles, so rates are spelled in integers: ``(2 * a + b) // (2 * b)`` is a / b, half up.
 """
 
 import re

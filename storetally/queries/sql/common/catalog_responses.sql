@@ -1,3 +1,4 @@
+-- Distinct catalogue responses, parsed.
 SELECT * EXCLUDE (body, doc), coalesce(status = 200 AND json_type(doc) = 'OBJECT', false) AS ok,
     coalesce(json_extract(doc, '$.products[*]'), []) AS entries,
     nullif(regexp_extract(

@@ -1,3 +1,4 @@
+-- Every product of every ok catalogue response.
 SELECT brand, run_at, page, attempt, position, CAST(entry ->> 'id' AS BIGINT) AS product_id,
     nullif(entry ->> 'handle', '') AS handle, '/products/' || handle AS landing_page_path,
     nullif(entry ->> 'status', '') AS status, nullif(entry ->> 'title', '') AS title,

@@ -1,3 +1,4 @@
+-- The one mapping row that each path, without trailing slashes, resolves to.
 SELECT brand, if(landing_page_path = '/', '/', rtrim(landing_page_path, '/')) AS path_key,
     product_id AS catalog_id, CAST(product_id AS VARCHAR) AS product_id, title AS product_title, product_type, status
 FROM product_mapping

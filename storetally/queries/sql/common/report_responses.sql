@@ -1,3 +1,4 @@
+-- Distinct analytics responses, classified and parsed.
 SELECT * EXCLUDE (report_date, body, doc), report_date AS date,
     CASE
         WHEN status = 429 OR list_contains(json_extract_string(doc, '$.errors[*].extensions.code'), 'THROTTLED')

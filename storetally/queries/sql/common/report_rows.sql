@@ -1,3 +1,4 @@
+-- The typed rows of every ok analytics response.
 WITH listed AS (
     SELECT brand, date, report, run_at, page_offset, attempt, column_names,
         unnest(entries) AS entry, CAST(generate_subscripts(entries, 1) - 1 AS INT) AS position
@@ -8,7 +9,8 @@ WITH listed AS (
         ['hour_of_day', 'sessions', 'sessions_with_cart_additions', 'landing_page_type', 'landing_page_path',
             'utm_source', 'utm_medium', 'utm_campaign', 'utm_content', 'utm_term', 'referrer_name'],
         lambda name: json_extract_string(
-            entry, if(json_type(entry) = 'OBJECT', '$.' || name, '$[' || (list_position(column_names, name) - 1) || ']'))
+            entry,
+            if(json_type(entry) = 'OBJECT', '$.' || name, '$[' || (list_position(column_names, name) - 1) || ']'))
     ) AS cells,
     list_transform(cells, lambda cell: TRY_CAST(regexp_extract(cell, '^([0-9]{1,9})(\.0)?$', 1) AS BIGINT)) AS numbers
     FROM listed

@@ -1,3 +1,4 @@
+-- Rows of the chosen fetches whose hours and counts can be trusted.
 SELECT report_rows.* RENAME (sessions AS visit_count, sessions_with_cart_additions AS cart_count),
     if(landing_page_path = '/', '/', rtrim(landing_page_path, '/')) AS path_key
 FROM report_rows

@@ -1,3 +1,4 @@
+-- The mapping after today's catalogue sync.
 WITH incoming AS (
     SELECT brand, landing_page_path, product_id, status, title, product_type, run_at AS last_synced_at
     FROM synced_products JOIN todays_syncs USING (brand, run_at)

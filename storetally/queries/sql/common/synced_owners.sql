@@ -1,3 +1,4 @@
+-- What each path resolves to after today's catalogue sync.
 SELECT brand, if(landing_page_path = '/', '/', rtrim(landing_page_path, '/')) AS path_key,
     CAST(product_id AS VARCHAR) AS product_id, title AS product_title, product_type
 FROM synced_mapping

@@ -1,3 +1,4 @@
+-- Distinct counted visits, with their local date and hour.
 SELECT DISTINCT *,
     CAST(started_at + INTERVAL 330 MINUTE AS DATE) AS date,
     CAST(hour(started_at + INTERVAL 330 MINUTE) AS INT) AS hour,

@@ -1,3 +1,4 @@
+-- The responses that make up complete fetches.
 WITH counted AS (
     SELECT brand, date, report, run_at, page_offset, min(attempt) AS attempt, arg_min(len(entries), attempt) AS size
     FROM report_responses

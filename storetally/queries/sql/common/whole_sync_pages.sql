@@ -1,3 +1,4 @@
+-- The responses that make up complete syncs.
 WITH counted AS (
     SELECT brand, run_at, page, min(attempt) AS attempt, arg_min(len(entries) = 0 OR next_link IS NULL, attempt) AS ends
     FROM catalog_responses

@@ -6,7 +6,8 @@ SELECT brand, date,
     product_id, product_title, sessions, sessions_with_cart_additions
 FROM (
     SELECT brand, date, path_key,
-        landing_page_type, landing_page_path, utm_source, utm_medium, utm_campaign, utm_content, utm_term, referrer_name,
+        landing_page_type, landing_page_path, utm_source, utm_medium, utm_campaign, utm_content, utm_term,
+            referrer_name,
         count(*) AS sessions, count(*) FILTER (added_to_cart) AS sessions_with_cart_additions
     FROM visits
     WHERE landing_page_path <> ''

@@ -10,7 +10,8 @@ SELECT *, (gross_sales - discounts)::DECIMAL(18, 2) AS total_sales,
         NULL)::DECIMAL(18, 4) AS discount_pct
 FROM (
     SELECT brand, date_trunc('week', date)::DATE AS week_start, coalesce(product_type, 'Unknown') AS product_type,
-        sum(units)::BIGINT AS units_sold, sum(if(line_item_quantity < 0, -line_item_quantity, 0))::BIGINT AS units_returned,
+        sum(units)::BIGINT AS units_sold, sum(if(line_item_quantity < 0, -line_item_quantity, 0))::BIGINT
+            AS units_returned,
         sum(coalesce(line_item_price, 0) * units)::DECIMAL(18, 2) AS gross_sales,
         sum(coalesce(line_item_total_discount, 0))::DECIMAL(18, 2) AS discounts
     FROM sales_lines LEFT JOIN types USING (brand, product_id)

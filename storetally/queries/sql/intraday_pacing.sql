@@ -5,7 +5,8 @@ WITH running AS (
     LEFT JOIN visits USING (brand, date, hour)
     GROUP BY brand, date, hour
 )
-SELECT *, ((2000000 * running_sessions + running_last_week) // nullif(2 * running_last_week, 0) * 0.0001)::DECIMAL(18, 4)
+SELECT *, ((2000000 * running_sessions + running_last_week)
+    // nullif(2 * running_last_week, 0) * 0.0001)::DECIMAL(18, 4)
     AS pace_pct
 FROM running
 LEFT JOIN (SELECT brand, date + 7 AS date, hour, running_sessions AS running_last_week FROM running)

@@ -11,6 +11,9 @@ WITH sales AS (
 )
 SELECT brand, product_id, total_sales, position,
     ((2000000 * so_far + total) // nullif(2 * total, 0) * 0.0001)::DECIMAL(18, 4) AS cumulative_share_pct,
-    CASE WHEN 100 * (so_far - cents) < 80 * total THEN 'A' WHEN 100 * (so_far - cents) < 95 * total THEN 'B' ELSE 'C' END
-        AS abc_class
+    CASE
+        WHEN 100 * (so_far - cents) < 80 * total THEN 'A'
+        WHEN 100 * (so_far - cents) < 95 * total THEN 'B'
+        ELSE 'C'
+    END AS abc_class
 FROM ranked

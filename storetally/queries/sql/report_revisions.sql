@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE sessions + sessions_with_cart_additions IS NOT NULL
         AND (hour IS NOT NULL OR report NOT IN ('hourly_dims', 'hourly_totals'))
     QUALIFY report <> 'hourly_totals'
-        OR row_number() OVER (PARTITION BY brand, date, report, run_at, hour ORDER BY page_offset DESC, position DESC) = 1
+        OR row_number() OVER (
+            PARTITION BY brand, date, report, run_at, hour ORDER BY page_offset DESC, position DESC) = 1
     UNION ALL
     SELECT brand, date, report, run_at, 0 FROM whole_fetch_pages
 ), totals AS (

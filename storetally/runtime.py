@@ -81,7 +81,8 @@ def _on_file_system(spark: SparkSession, folder: str) -> tuple[Any, Any]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # A checkpoint's columns pass for those of its source, which can break a join of the two; renamed ones do not.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -114,6 +114,11 @@ def test_a_scope_is_broadcast_only_once_it_was_measured_to_be_small(spark, folde
         assert scope.select(snapshot).count() == snapshot.count()
 
 
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, folders):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert not ingestion.quarantine_report_rows(spark, folders["odd"]).isEmpty()
+
+
 def test_counting_spreads_a_hot_page_over_tasks(hot_visits):
     assert largest_share(mark_visits(hot_visits.where(F.col(PATH) == RING), PATH)) < 0.15
 
