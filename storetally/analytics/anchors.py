@@ -22,14 +22,14 @@ def anchor_rank(
 ) -> DataFrame:
     """The ``score`` and the number of ``neighbours`` of every product that shares a basket with another.
 
-    Brands with at most ``items_per_task`` basket items, as most have, are hashed into batches of about that
-    size and iterated inside tasks. Larger brands are iterated with joins across the cluster. Both ways give
-    the same result.
+    Brands with at most ``items_per_task`` basket items, as most have, are hashed into batches of up to about
+    that size and iterated inside tasks. Larger brands are iterated with joins across the cluster. Both ways
+    give the same result.
     """
     items = basket_items(order_lines).where(F.col("size") > 1)
     sizes = materialize(items.groupBy("brand").count())
     total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    batches = total // items_per_task + 1
+    batches = max(total // items_per_task + 1, items.sparkSession.sparkContext.defaultParallelism)
     if largest <= items_per_task:
         scores = _scores_within_tasks(items, batches, iterations)
     else:

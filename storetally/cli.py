@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from inspect import signature
 from pathlib import Path
 
@@ -140,32 +140,39 @@ def _warehouse(inputs: Inputs, args: Namespace) -> Warehouse:
     return Warehouse(inputs.spark, args.warehouse, shards=args.shards)
 
 
+def _summaries(functions: Mapping[str, Callable]) -> dict[str, str]:
+    return {name: function.__doc__.splitlines()[0] for name, function in functions.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("storetally", description="Traffic and conversion reports for online shops.")
     parser.set_defaults(inputs=None, shards=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[[Inputs, Namespace], None], options: str, choices: Sequence[str] = ()) -> None:
+    def add(name: str, run: Callable, options: str, choices: Mapping[str, str] | None = None) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         if choices:
-            command.add_argument("which", choices=choices, metavar="which", help="one of: %(choices)s")
+            command.add_argument("which", choices=list(choices), metavar="which", help="one of those listed below")
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{choice:32}{about}".rstrip() for choice, about in choices.items())
         for option in options.split():
             command.add_argument(f"--{option}", **OPTIONS[option])
 
-    served = [table.name for table in tables.SERVED_TABLES]
+    served = {table.name: "" for table in tables.SERVED_TABLES}
+    streams = _summaries({name: job for name, (job, *_) in STREAMS.items()})
     add("init", _init, "inputs warehouse shards")
     add("migrate", _migrate, "warehouse")
     add("sync-catalog", _sync_catalog, "inputs warehouse shards tag index today zone")
     add("refresh", _refresh, "inputs warehouse shards tag index today zone")
-    add("backfill", _backfill, "inputs warehouse shards start end tag index today zone name", list(BACKFILLS))
+    add("backfill", _backfill, "inputs warehouse shards start end tag index today zone name", _summaries(BACKFILLS))
     add("rebuild", _rebuild, "inputs warehouse shards start end zone")
     add("restate", _restate, "inputs warehouse shards zone")
     add("repair", _repair, "warehouse")
     add("adjust", _adjust, "inputs warehouse start end")
     add("publish", _publish, "inputs warehouse start end tag index jdbc-url jdbc-properties", served)
-    add("stream", _stream, "inputs warehouse shards every batch-bytes zone", list(STREAMS))
-    add("query", _query, "inputs days today output", list(ready_made()))
+    add("stream", _stream, "inputs warehouse shards every batch-bytes zone", streams)
+    add("query", _query, "inputs days today output", _summaries(ready_made()))
     return parser
 
 

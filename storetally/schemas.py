@@ -25,6 +25,9 @@ MARKER_KEY = "last_product_sync_date"
 
 DIMENSION_COLUMNS = dict.fromkeys(DIMENSIONS, "string")
 
+# What landing found out about an analytics response. Where an input has these, no body is parsed to plan a load.
+JUDGEMENT_COLUMNS = {"response_class": "string", "entries": "int"}
+
 INPUT_COLUMNS = {
     "brands": {
         "brand": "string",

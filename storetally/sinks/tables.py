@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field, replace
 
-from storetally.schemas import CARTS, DIMENSION_COLUMNS, INPUT_COLUMNS, PATH, UNKNOWN
+from storetally.schemas import CARTS, DIMENSION_COLUMNS, INPUT_COLUMNS, JUDGEMENT_COLUMNS, PATH, UNKNOWN
 
 # Columns that the warehouse fills in itself.
 SHARD = "shard"
@@ -123,9 +123,11 @@ ORDER_SKETCHES = Table("order_sketches", _DAY | {"product_id": "string", "sketch
 
 # Landed inputs, and what was set aside from them
 
-REPORT_PAGES = Table("report_pages", _RESPONSE | {"status": "int", "retry_after": "string", "body": "string"})
+REPORT_PAGES = Table(
+    "report_pages", _RESPONSE | {"status": "int", "retry_after": "string", "body": "string"} | JUDGEMENT_COLUMNS
+)
 CATALOG_PAGES = Table("catalog_pages", INPUT_COLUMNS["catalog_pages"] | {"date": "date"})
-HELD_PAGES = Table("held_pages", REPORT_PAGES.columns | {"response_class": "string", "entries": "int"})
+HELD_PAGES = replace(REPORT_PAGES, name="held_pages")
 LOADED_FETCHES = Table("loaded_fetches", _FETCH)
 REPORT_ROWS = Table("report_rows", _REPORT_ROW | {"hour": "int"} | DIMENSION_COLUMNS | _COUNTS)
 ACCEPTED_REPORT_ROWS = replace(REPORT_ROWS, name="accepted_report_rows")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetally.schemas import INPUT_COLUMNS, ddl
+from storetally.schemas import INPUT_COLUMNS, JUDGEMENT_COLUMNS, ddl
 
 
 class Inputs:
@@ -35,8 +35,10 @@ class Inputs:
 def conform(source: DataFrame, name: str) -> DataFrame:
     """The declared columns of an input table, with their declared types. A missing column is an error."""
     _require_columns(source, name)
-    given = dict(source.dtypes)
-    typed = (f"{_converted(column, given[column], kind)} AS {column}" for column, kind in INPUT_COLUMNS[name].items())
+    given, declared = dict(source.dtypes), INPUT_COLUMNS[name]
+    if name == "report_pages" and JUDGEMENT_COLUMNS.items() <= given.items():
+        declared = declared | JUDGEMENT_COLUMNS
+    typed = (f"{_converted(column, given[column], kind)} AS {column}" for column, kind in declared.items())
     return source.selectExpr(*typed).withColumnRenamed("report_date", "date")
 
 

@@ -60,9 +60,10 @@ class ReportPaging:
         query = _value_at(document, "data", "reportQuery")
         if response["status"] == 429 or any(_value_at(error, "extensions", "code") == "THROTTLED" for error in errors):
             return {"response_class": "throttled"}
-        has_table = isinstance(_value_at(query, "tableData"), dict) and not _list_at(query, "parseErrors")
-        if response["status"] != 200 or errors or not has_table:
+        if response["status"] != 200 or errors:
             return {"response_class": "failed"}
+        if not isinstance(_value_at(query, "tableData"), dict) or _list_at(query, "parseErrors"):
+            return {"response_class": "rejected"}
         rows = _list_at(query, "tableData", "rows")
         return {"response_class": "ok", "entries": sum(isinstance(row, dict | list) for row in rows)}
 

@@ -12,7 +12,7 @@ from storetally.functions.text import non_empty
 from storetally.operators.joins import lookup_join
 from storetally.operators.ranking import last_row_per_key
 from storetally.runtime import materialize
-from storetally.schemas import BRAND_DAY, CARTS, COUNTS, DIMENSIONS, PATH
+from storetally.schemas import BRAND_DAY, CARTS, COUNTS, DIMENSIONS, JUDGEMENT_COLUMNS, PATH
 from storetally.sources.responses import (
     ANY_ARRAY,
     ANY_OBJECT,
@@ -59,7 +59,9 @@ def _entries_as(kind: str) -> Column:
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
-    """Add each response's ``response_class`` and, as ``entries``, the number of its rows."""
+    """Add each response's ``response_class`` and, as ``entries``, the number of its rows, unless landing did."""
+    if JUDGEMENT_COLUMNS.keys() <= set(pages.columns):
+        return pages
     objects, arrays = (entry_count(F.array_compact(_entries_as(kind))) for kind in (ANY_OBJECT, ANY_ARRAY))
     return with_document(pages).select(
         *pages.columns, _response_class().alias("response_class"), (objects + arrays).alias("entries")

@@ -15,15 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storetally.runtime import materialize
-from storetally.schemas import INPUT_COLUMNS, ddl
+from storetally.schemas import INPUT_COLUMNS, JUDGEMENT_COLUMNS, ddl
 from storetally.sinks.tables import REPORT_PAGES
 from storetally.sources import catalog_pages, report_pages
 from storetally.sources.paging import CatalogPaging, Paging, Record, ReportPaging, replay_runs, request_runs
-from storetally.sources.responses import bodies_of
 
 CONNECTIONS = 6
 
-_STEP_COLUMNS = {"response_class": "string", "entries": "int", "outcome": "string"}
+_STEP_COLUMNS = JUDGEMENT_COLUMNS | {"outcome": "string"}
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,10 @@ class RecordedService:
         schema = StructType.fromDDL(ddl({name: api.columns[name] for name in api.response} | _STEP_COLUMNS))
         task = partial(replay_runs, paging=api.paging, run=api.run, schema=to_arrow_schema(schema))
         steps = materialize(headers.repartition(*api.run).sortWithinPartitions(*api.response).mapInArrow(task, schema))
-        return Reading(bodies_of(self.recording, steps, api.response), _outcomes(steps, api))
+        responses = self.recording.drop(*JUDGEMENT_COLUMNS).dropDuplicates(list(api.response))
+        # Bodies are far larger than their files suggest, so they must never be chosen for a broadcast.
+        used = responses.join(steps.hint("merge"), list(api.response))
+        return Reading(used.select(*api.columns), _outcomes(steps, api))
 
 
 @dataclass(frozen=True)

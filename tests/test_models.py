@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DayRange
-from storetally.models import campaign_lift, hourly_traffic, visit_scores
+from storetally.models import campaign_lift, cart_rates, hourly_traffic, segments, visit_scores
 from storetally.models.product_types import infer_product_types
 from storetally.operators.facts import hourly_session_totals
 from storetally.operators.scope import Scope
@@ -61,6 +61,18 @@ def test_a_visit_is_scored_without_its_own_label(spark):
     assert with_cart[0] > with_cart[2] > with_cart[1]
 
 
+def test_visits_of_any_other_class_get_a_bot_score_whatever_their_date(spark):
+    referrers = {"bot": None, "human": "web"}
+    earlier = [
+        visit(started=at(YESTERDAY), human_or_bot_session=kind, referrer_name=referrer)
+        for kind, referrer in [*referrers.items()] * 80 + [(None, None), ("Human", "web"), ("", "never seen")]
+    ]
+    scored = visit_scores.bot_scores(with_local_time(table(spark, "store_sessions", earlier * 2)), TODAY)
+    labels, chances = zip(*rows_of(scored.orderBy("session_id"), "is_bot", "bot_probability"))
+    assert labels == (None, None, None)
+    assert chances[0] > 0.7 > chances[2] > 0.3 > chances[1]
+
+
 def test_product_types_of_held_out_products(spark, sample):
     held_out = estimates.infer_product_type(spark, sample).toPandas().dropna(subset="known_type")
     assert len(held_out) >= 100
@@ -110,6 +122,28 @@ def test_segments_are_compact_and_settled(spark, sample):
     assert distances[products.index, products.segment].sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
 
+def test_alike_products_share_a_segment_even_if_there_are_too_few_kinds(spark):
+    carts = {1: True, 2: True, 3: None, 4: None}
+    visits = [visit(f"/{product}", cart=carts[product]) for product in carts for _ in range(20)] + [visit("/5")] * 20
+    given = inputs(spark, store_sessions=visits, product_mapping=[mapped(n, f"/{n}") for n in range(1, 6)])
+    segmented = segments.segment_products(given.store_sessions, given.product_mapping)
+    segment = dict(rows_of(segmented, "product_id", "segment"))
+    assert segment.keys() == carts.keys()
+    assert segment[1] == segment[2] != segment[3] == segment[4]
+
+
+def test_brands_that_always_or_never_convert_keep_their_rate(spark):
+    carts = {"always": [True] * 4, "never": [None] * 4, "split": [True, False] * 20}
+    given = inputs(
+        spark,
+        store_sessions=[visit(f"/{n % 2}", cart=cart, brand=tag) for tag in carts for n, cart in enumerate(carts[tag])],
+        product_mapping=[mapped(n, f"/{n}", brand=tag) for tag in carts for n in (0, 1)],
+    )
+    smoothed = cart_rates.smoothed_cart_rates(given.store_sessions, given.product_mapping)
+    expected = [("always", 1.0), ("never", 0.0)] * 2 + [("split", 20.5 / 21), ("split", 0.5 / 21)]
+    assert_rows(smoothed, "brand smoothed_rate", expected)
+
+
 def test_the_prior_strength_maximises_the_likelihood(spark, sample):
     def likelihood(products, strength):
         hits, misses = strength * products[0].brand_rate, strength * (1 - products[0].brand_rate)

@@ -17,6 +17,7 @@ from storetally.sinks import tables
 from storetally.sources import http
 from storetally.sources.inputs import Inputs
 from storetally.sources.paging import CatalogPaging, PatientReportPaging, ReportPaging
+from storetally.sources.report_pages import report_completeness
 from storetally.sources.services import CATALOG_API, REPORT_API, RecordedService, RemoteService
 from tests.rows import (
     THROTTLED,
@@ -115,9 +116,16 @@ def test_a_recording_lands_only_the_responses_that_were_asked_for(spark, warehou
 @pytest.mark.parametrize(("api", "name"), [(REPORT_API, "report_pages"), (CATALOG_API, "catalog_pages")])
 def test_the_request_loop_judges_responses_as_later_loads_do(spark, folders, api, name):
     for row in api.classify(getattr(Inputs(spark, folders["odd"]), name)).collect():
-        judged = api.paging.judge(row.asDict())
-        assert judged.pop("response_class") == row.response_class.replace("rejected", "failed")
-        assert judged.items() <= row.asDict().items()
+        assert api.paging.judge(row.asDict()).items() <= row.asDict().items()
+
+
+def test_landed_reports_are_not_parsed_again_to_be_judged(spark, folders, warehouse):
+    landing.land_report_pages(warehouse, RecordedService(Inputs(spark, folders["odd"]).report_pages))
+    landed = warehouse.read(tables.REPORT_PAGES).withColumnRenamed("date", "report_date")
+    without_bodies = Inputs(spark, report_pages=landed.withColumn("body", F.lit(None)))
+    unjudged = Inputs(spark, report_pages=landed.drop("response_class", "entries"))
+    expected = rows_of(report_completeness(unjudged.report_pages))
+    assert_rows(report_completeness(without_bodies.report_pages), "*", expected)
 
 
 def test_pauses_double_unless_the_service_names_one():
