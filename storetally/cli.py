@@ -18,6 +18,7 @@ from storetally.sinks import tables
 from storetally.sinks.serving import ServingDatabase
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.inputs import Inputs, stream_table
+from storetally.sources.report_pages import PAGE_SIZE
 from storetally.streaming import ingest, reports
 
 BACKFILLS = {
@@ -47,6 +48,8 @@ OPTIONS = {
     "today": {"type": parse_day, "help": "the current local day, if not the clock's"},
     "zone": {"default": DEFAULT_ZONE, "help": "time zone of the business day (default: %(default)s)"},
     "name": {"help": "record progress under this name, and resume a stopped run that had it"},
+    "page-size": {"type": int, "default": PAGE_SIZE, "help": "rows in a full report page (default: %(default)s)"},
+    "loose-paths": {"action": "store_true", "help": "match landing paths whatever their case and accents"},
     "every": {"help": "keep running at this interval, such as '1 hour'; by default stop when caught up"},
     "batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
     "jdbc-url": {"required": True, "help": "the serving database"},
@@ -74,14 +77,12 @@ def _sync_catalog(inputs: Inputs, args: Namespace) -> None:
 
 def _refresh(inputs: Inputs, args: Namespace) -> None:
     """Do the hourly run: sync catalogues, then reload today's snapshot, daily reports and summary."""
-    options = backfill.RunOptions(args.tag, args.index, args.today, args.zone)
-    backfill.refresh_today(inputs, _warehouse(inputs, args), options)
+    backfill.refresh_today(inputs, _warehouse(inputs, args), _run_options(args))
 
 
 def _backfill(inputs: Inputs, args: Namespace) -> None:
     """Reload a range of days from landed API responses."""
-    options = backfill.RunOptions(args.tag, args.index, args.today, args.zone, name=args.name)
-    BACKFILLS[args.which](inputs, _warehouse(inputs, args), args.start, args.end, options)
+    BACKFILLS[args.which](inputs, _warehouse(inputs, args), args.start, args.end, _run_options(args))
 
 
 def _rebuild(inputs: Inputs, args: Namespace) -> None:
@@ -140,13 +141,17 @@ def _warehouse(inputs: Inputs, args: Namespace) -> Warehouse:
     return Warehouse(inputs.spark, args.warehouse, shards=args.shards)
 
 
+def _run_options(args: Namespace) -> backfill.RunOptions:
+    return backfill.RunOptions(args.tag, args.index, args.today, args.zone, args.page_size, args.name, args.loose_paths)
+
+
 def _summaries(functions: Mapping[str, Callable]) -> dict[str, str]:
     return {name: function.__doc__.splitlines()[0] for name, function in functions.items()}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("storetally", description="Traffic and conversion reports for online shops.")
-    parser.set_defaults(inputs=None, shards=None)
+    parser.set_defaults(inputs=None, shards=None, name=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable, options: str, choices: Mapping[str, str] | None = None) -> None:
@@ -159,13 +164,14 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(f"--{option}", **OPTIONS[option])
 
+    loading = "inputs warehouse shards tag index today zone page-size loose-paths"
     served = {table.name: "" for table in tables.SERVED_TABLES}
     streams = _summaries({name: job for name, (job, *_) in STREAMS.items()})
     add("init", _init, "inputs warehouse shards")
     add("migrate", _migrate, "warehouse")
     add("sync-catalog", _sync_catalog, "inputs warehouse shards tag index today zone")
-    add("refresh", _refresh, "inputs warehouse shards tag index today zone")
-    add("backfill", _backfill, "inputs warehouse shards start end tag index today zone name", _summaries(BACKFILLS))
+    add("refresh", _refresh, loading)
+    add("backfill", _backfill, f"{loading} start end name", _summaries(BACKFILLS))
     add("rebuild", _rebuild, "inputs warehouse shards start end zone")
     add("restate", _restate, "inputs warehouse shards zone")
     add("repair", _repair, "warehouse")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, Day, DayRange, business_day
+from storetally.operators.attribution import loosely_matching
 from storetally.operators.tenants import select_brands
 from storetally.plans import steps
 from storetally.plans.catalog import sync_catalog
@@ -29,7 +30,8 @@ class RunOptions:
 
     ``tag`` and ``index`` restrict it to one tenant; given both, both must match. ``today`` is the real local
     day, which decides whether catalogues are due, whatever days are being loaded. A run with a ``name``
-    records its progress, and running it again under that name does only the steps that are left.
+    records its progress, and running it again under that name does only the steps that are left. With
+    ``loose_paths``, landing paths match products whatever their case and accents.
     """
 
     tag: str | None = None
@@ -38,6 +40,7 @@ class RunOptions:
     zone: str = DEFAULT_ZONE
     page_size: int = PAGE_SIZE
     name: str | None = None
+    loose_paths: bool = False
 
 
 class _Run:
@@ -46,14 +49,18 @@ class _Run:
     def __init__(self, job: str, inputs: Inputs, warehouse: Warehouse, days: DayRange, options: RunOptions) -> None:
         self.inputs, self.warehouse, self.days, self.options = inputs, warehouse, days, options
         self.brands = select_brands(inputs.brands, options.tag, options.index)
-        self.journal = Journal(warehouse, options.name, (job, days, options.tag, options.index))
+        self.journal = Journal(warehouse, options.name, (job, days, options.tag, options.index, options.loose_paths))
 
     def of_tenant(self, rows: DataFrame) -> DataFrame:
         return rows if self.options.tag is None else rows.where(F.col("brand") == self.options.tag)
 
-    def synced_mapping(self) -> DataFrame:
-        pages = self.of_tenant(self.inputs.catalog_pages)
-        return self.of_tenant(sync_catalog(self.warehouse, self.brands, pages, self.options.today, self.options.zone))
+    def mapping(self, sync: bool = True) -> DataFrame:
+        if sync:
+            pages = self.of_tenant(self.inputs.catalog_pages)
+            mapping = sync_catalog(self.warehouse, self.brands, pages, self.options.today, self.options.zone)
+        else:
+            mapping = self.warehouse.read(tables.PRODUCT_MAPPING)
+        return self.of_tenant(loosely_matching(mapping) if self.options.loose_paths else mapping)
 
     def plan(self, *reports: str) -> LoadPlan:
         pages, page_size = self.of_tenant(self.inputs.report_pages), self.options.page_size
@@ -86,9 +93,7 @@ def backfill_daily(
     """
     run = _Run("daily", inputs, warehouse, DayRange.parse(start, end), options)
     mapping, plan = run_together(
-        warehouse.spark,
-        run.synced_mapping if sync else lambda: warehouse.read(tables.PRODUCT_MAPPING),
-        lambda: run.plan(DAILY_DIMS, HOURLY_TOTALS),
+        warehouse.spark, lambda: run.mapping(sync), lambda: run.plan(DAILY_DIMS, HOURLY_TOTALS)
     )
 
     def daily() -> None:
@@ -120,7 +125,7 @@ def backfill_product_performance(
     run = _Run("performance", inputs, warehouse, DayRange.parse(start, end), options)
     if run.brands.isEmpty():
         raise LookupError("No brand is configured.")
-    mapping, plan = run_together(warehouse.spark, run.synced_mapping, lambda: run.plan(HOURLY_DIMS))
+    mapping, plan = run_together(warehouse.spark, run.mapping, lambda: run.plan(HOURLY_DIMS))
 
     def performance() -> None:
         facts, order_lines = map(run.of_tenant, (warehouse.read(tables.HOURLY_FACTS), inputs.order_lines))
