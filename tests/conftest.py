@@ -19,7 +19,7 @@ TEST_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     # Tests run thousands of tiny jobs, whose time goes into planning and compiling.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-Xms4g -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
 }
