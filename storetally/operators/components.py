@@ -1,9 +1,11 @@
-"""Connected components of links within each brand.
+"""Connected components of links, by default within each brand.
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). The number of passes grows with the logarithm of a chain's length, and links never multiply.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,39 +13,42 @@ from storetally.operators.joins import lookup_join
 from storetally.runtime import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From (brand, node, other), the smallest node of each component as the ``root`` of every other node in it."""
-    links = _downward(links)
-    while not _only_stars(links := materialize(links)):
-        links = _small_star(materialize(_large_star(links)))
+def connected_components(links: DataFrame, within: Sequence[str] = ("brand",)) -> DataFrame:
+    """From (node, other), the smallest node of each component as the ``root`` of every other node in it.
+
+    Nodes are the same only if they also agree in the columns ``within``.
+    """
+    links = _downward(links, within)
+    while not _only_stars(links := materialize(links), within):
+        links = _small_star(materialize(_large_star(links, within)), within)
     return links.withColumnRenamed("other", "root")
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    ends = links.select("brand", F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+def _downward(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    ends = links.select(*within, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     return ends.where(F.col("node") != F.col("other")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("brand", "node").agg(F.min("other").alias("lowest"))
+def _lowest_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    return links.groupBy(*within, "node").agg(F.min("other").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "other")
-    moved = lookup_join(links, lowest, ["brand", "other"], "left")
-    return moved.select("brand", "node", F.coalesce("lowest", "other").alias("other"))
+    lowest = _lowest_neighbours(links, within).withColumnRenamed("node", "other")
+    moved = lookup_join(links, lowest, [*within, "other"], "left")
+    return moved.select(*within, "node", F.coalesce("lowest", "other").alias("other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     member = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    tied = lookup_join(links, _lowest_neighbours(links), ["brand", "node"])
-    return tied.select("brand", member.alias("node"), F.col("lowest").alias("other")).distinct()
+    tied = lookup_join(links, _lowest_neighbours(links, within), [*within, "node"])
+    return tied.select(*within, member.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
+def _only_stars(links: DataFrame, within: Sequence[str]) -> bool:
     """Whether every node that links downward has that link and no other."""
-    ends = links.select("brand", F.posexplode(F.array("node", "other")).alias("side", "end"))
-    degrees = ends.groupBy("brand", "end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+    ends = links.select(*within, F.posexplode(F.array("node", "other")).alias("side", "end"))
+    degrees = ends.groupBy(*within, "end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
     return degrees.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
