@@ -3,8 +3,8 @@
 Two fingerprints that differ in at most d bits, cut into b blocks, agree in at least b - d whole blocks. So each
 distinct fingerprint goes into one bucket for every choice of d blocks to ignore, and only fingerprints that share a
 bucket are compared (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). The members of a crowded
-bucket can differ only in the ignored bits, so the same argument splits it again on those. No link is lost, and no
-bucket that is paired has more than a fixed number of members.
+bucket differ only in some of the ignored bits, so the same argument splits it again on those. No link is lost, and
+no bucket that is paired has more than a fixed number of members.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from storetally.operators.joins import lookup_join, salted_join, stack
 from storetally.runtime import materialize
 
 HASH_SEED = 42
-_ALL_BITS = -1
+_SINGLE_BITS = [*(1 << place for place in range(63)), -(1 << 63)]
 _BUCKET = ["shared_bits", "ignored"]
 
 
@@ -90,17 +90,18 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def close_pairs(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """All pairs (``node`` < ``other``) of distinct ``fingerprint`` values within the distance, each at least once."""
-    crowded, masks, paired = fingerprints.select("fingerprint", F.lit(_ALL_BITS).alias("ignored")), [_ALL_BITS], []
-    while not paired or not crowded.isEmpty():
-        finer = {mask: _masks_to_ignore(mask, settings) for mask in masks}
-        choices = F.map_from_arrays(long_array(list(finer)), F.array(*map(long_array, finer.values())))
-        members = crowded.select("fingerprint", F.explode(choices[F.col("ignored").cast("long")]).alias("ignored"))
+    (first_masks,) = fingerprints.sparkSession.range(1).select(_masks_to_ignore(F.lit(-1), settings)).first()
+    members, paired = fingerprints.select("fingerprint", F.explode(long_array(first_masks)).alias("ignored")), []
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    while True:
         members = members.withColumn("shared_bits", F.col("fingerprint").bitwiseAND(F.bitwise_not("ignored")))
-        sizes = members.groupBy(*_BUCKET).count().where(F.col("count") > 1)
+        sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), varying).where(F.col("size") > 1)
         sized = materialize(lookup_join(members, sizes, _BUCKET))
-        paired.append(sized.where(F.col("count") <= settings.bucket_limit))
-        crowded = sized.where(F.col("count") > settings.bucket_limit)
-        masks = sorted({mask for choice in finer.values() for mask in choice})
+        paired.append(sized.where(F.col("size") <= settings.bucket_limit))
+        if (crowded := sized.where(F.col("size") > settings.bucket_limit)).isEmpty():
+            break
+        finer = F.explode(_masks_to_ignore(F.col("varying"), settings))
+        members = crowded.select("fingerprint", finer.alias("ignored")).distinct()
     nodes, others = (stack(*paired).select(*_BUCKET, F.col("fingerprint").alias(end)) for end in ("node", "other"))
     close = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= settings.max_distance
     return nodes.join(others, _BUCKET).where((F.col("node") < F.col("other")) & close).select("node", "other")
@@ -117,8 +118,13 @@ def _group_leaders(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataF
     return prints, lookup_join(rooted, leaders, ["root"]).select("fingerprint", "leader")
 
 
-def _masks_to_ignore(mask: int, settings: SimHash) -> list[int]:
-    """Cut the set bits of a signed mask into blocks, and give the union of each choice of ``max_distance`` blocks."""
-    bits = [1 << place if place < 63 else -(1 << 63) for place in range(64) if mask >> place & 1]
-    blocks = [sum(bits[first :: settings.blocks]) for first in range(min(settings.blocks, len(bits)))]
-    return [sum(chosen) for chosen in combinations(blocks, min(settings.max_distance, len(blocks)))]
+def _masks_to_ignore(mask: Column, settings: SimHash) -> Column:
+    """Deal the set bits of a mask into blocks, and give the union of each choice of ``max_distance`` blocks."""
+    bits = F.filter(long_array(_SINGLE_BITS), lambda bit: bit.bitwiseAND(mask) != 0)
+    choices = F.lit(list(map(list, combinations(range(settings.blocks), settings.max_distance))))
+
+    def union(blocks: Column) -> Column:
+        chosen = F.filter(bits, lambda _, place: F.array_contains(blocks, place % settings.blocks))
+        return F.aggregate(chosen, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(choices.cast("array<array<int>>"), union)
