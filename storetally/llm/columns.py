@@ -35,7 +35,7 @@ def spare_name(frame: DataFrame, stem: str) -> str:
 
 def row_digest(frame: DataFrame) -> Column:
     """A hash of a whole row, whatever its types, to put rows that tie on their key in a repeatable order."""
-    cells = [frame[index].cast("string") for index in range(len(frame.columns))]
+    cells = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in frame.columns]
     return F.xxhash64(*cells, *(cell.isNull() for cell in cells))
 
 
