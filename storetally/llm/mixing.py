@@ -59,7 +59,8 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: int | None = None, max_e
     turns = documents.where((F.col("size") > 0) & (F.col("target") > 0))
     turns = turns.select("queue", "document", "size", "target", F.explode(F.sequence(F.lit(1), epochs)).alias("epoch"))
     sent = running_total(turns, ["queue"], ["epoch", F.xxhash64(F.lit(seed), "epoch", "document"), "document"], "size")
-    timed = sent.select("queue", "document", "size", "epoch", (F.col("running_total") / F.col("target")).alias("finish"))
+    finish = (F.col("running_total") / F.col("target")).alias("finish")
+    timed = sent.select("queue", "document", "size", "epoch", finish)
     merged = running_total(materialize(timed), [], ["finish", "queue", "epoch", "document"], "size")
     schedule = merged.where(F.col("running_total") <= budget).select("document", "epoch", "finish", "position")
     return Mix(documents.drop("queue"), schedule)

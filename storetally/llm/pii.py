@@ -42,7 +42,7 @@ def fit_personal_data(examples: DataFrame, max_rows: int = 20_000, seed: int = 0
     Spans must not overlap. One that is no candidate segment teaches nothing. Null texts and null lists count as
     empty, and a model trained without any span adds nothing to the patterns.
     """
-    sample = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans", F.lit(seed))).limit(max_rows).collect()
+    sample = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans", F.lit(seed))).take(max_rows)
     marked = {(row, span.start, span.end): span.kind for row, each in enumerate(sample) for span in each.spans or []}
     kinds = tuple(sorted(set(marked.values()) - {None}))
     labels = {place: kinds.index(kind) + 1 for place, kind in marked.items() if kind in kinds}
