@@ -31,8 +31,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, with its size and checksum. Shards are balanced by ``rows``."""
-    utf8 = F.col("text").cast("binary")
-    size = (F.zeroifnull(F.length(utf8)).cast("long") + 1).alias("size")
+    utf8 = F.coalesce("text", F.lit("")).cast("binary")
+    size = (F.length(utf8).cast("long") + 1).alias("size")
     placed = sharding.assign_shards(read_table(spark, folder), SHARDS)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", size, F.crc32(utf8).alias("text_crc32"), law, "shard", "slot", grown, "row_number")
