@@ -4,68 +4,49 @@ The product graph is never built. Score flows from products to their baskets and
 numbers for work that grows with the order lines rather than with the squares of basket sizes.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.analytics.baskets import BASKET, basket_items, largest_basket
 from storetally.operators.joins import lookup_join, stack, tiled_join
-from storetally.runtime import materialize
+from storetally.runtime import materialize, run_together
 from storetally.schemas import PRODUCT
 
 DAMPING = 0.85
+ITERATIONS_PER_CHECKPOINT = 2
 
 
-def anchor_rank(
-    order_lines: DataFrame, iterations: int = 20, items_per_task: int = 500_000, wide_basket: int = 32
-) -> DataFrame:
-    """The ``score`` and the number of ``neighbours`` of every product that shares a basket with another.
-
-    Brands with at most ``items_per_task`` basket items, as most have, are hashed into batches of up to about
-    that size and iterated inside tasks. Larger brands are iterated with joins across the cluster. Both ways
-    give the same result.
-    """
+def anchor_rank(order_lines: DataFrame, iterations: int = 20, wide_basket: int = 32) -> DataFrame:
+    """The ``score`` and the number of ``neighbours`` of every product that shares a basket with another."""
     items = basket_items(order_lines).where(F.col("size") > 1)
-    sizes = materialize(items.groupBy("brand").count())
-    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    batches = max(total // items_per_task + 1, items.sparkSession.sparkContext.defaultParallelism)
-    if largest <= items_per_task:
-        scores = _scores_within_tasks(items, batches, iterations)
-    else:
-        large = sizes.where(F.col("count") > items_per_task).select("brand")
-        of_small, of_large = (lookup_join(items, large, ["brand"], how) for how in ("left_anti", "left_semi"))
-        scores = _scores_within_tasks(of_small, batches, iterations).unionByName(_scores_by_joins(of_large, iterations))
-    return _neighbour_counts(items, wide_basket).join(scores, list(PRODUCT))
-
-
-def _scores_within_tasks(items: DataFrame, batches: int, iterations: int) -> DataFrame:
-    def iterate(batch: pd.DataFrame) -> pd.DataFrame:
-        product, basket = (batch.groupby(list(keys), sort=False).ngroup().to_numpy() for keys in (PRODUCT, BASKET))
-        products = batch[list(PRODUCT)].drop_duplicates()
-        score = even_share = 1 / products.groupby("brand")["brand"].transform("size").to_numpy()
-        weight = np.bincount(product, batch["size"] - 1)
-        for _ in range(iterations):
-            sent = (score / weight)[product]
-            received = np.bincount(product, np.bincount(basket, sent)[basket] - sent)
-            score = (1 - DAMPING) * even_share + DAMPING * received
-        return products.assign(score=score)
+    neighbours, scores = run_together(
+        items.sparkSession,
+        lambda: materialize(_neighbour_counts(items, wide_basket)),
+        lambda: _scores(items, iterations),
+    )
+    return neighbours.join(scores, list(PRODUCT))
 
-    batched = items.groupBy(F.pmod(F.xxhash64("brand"), F.lit(batches)))
-    return batched.applyInPandas(iterate, "brand string, product_id string, score double")
 
+def _scores(items: DataFrame, iterations: int) -> DataFrame:
+    """Each iteration pools what products send in their baskets, and hands every pool to the basket's products.
 
-def _scores_by_joins(items: DataFrame, iterations: int) -> DataFrame:
-    weights = items.groupBy(*PRODUCT).agg(F.sum(F.col("size") - 1).alias("weight"))
+    That would return a product's own share to it once per basket. So each product also has a pool to itself, named
+    by the empty order id, which takes those shares off again. Only the scores are ever checkpointed again.
+    """
+    weights = items.groupBy(*PRODUCT).agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
     even_shares = weights.groupBy("brand").agg((1 / F.count("*")).alias("even_share"))
     products = materialize(lookup_join(weights, even_shares, ["brand"]))
-    members = materialize(lookup_join(items.drop("size"), products, PRODUCT))
+    shared = lookup_join(items, products, PRODUCT).withColumns({"owner": F.lit(""), "gain": F.lit(1)})
+    own = products.withColumns({"order_id": F.lit(""), "owner": F.col("product_id"), "gain": -F.col("baskets")})
+    members, pool = materialize(stack(shared, own).drop("size", "baskets")), [*BASKET, "owner"]
+    score = (1 - DAMPING) * F.max("even_share") + DAMPING * F.sum(F.col("gain") * F.col("pooled"))
     scores = products.select(*PRODUCT, F.col("even_share").alias("score"))
-    for _ in range(iterations):
-        sent = materialize(lookup_join(members, scores, PRODUCT).withColumn("sent", F.col("score") / F.col("weight")))
-        pooled = sent.groupBy(*BASKET).agg(F.sum("sent").alias("pooled"))
-        score = (1 - DAMPING) * F.max("even_share") + DAMPING * F.sum(F.col("pooled") - F.col("sent"))
-        scores = materialize(lookup_join(sent, pooled, BASKET).groupBy(*PRODUCT).agg(score.alias("score")))
+    for done in range(1, iterations + 1):
+        sent = lookup_join(members, scores, PRODUCT)
+        pooled = sent.groupBy(*pool).agg(F.sum(F.col("score") / F.col("weight")).alias("pooled"))
+        scores = lookup_join(members, pooled, pool).groupBy(*PRODUCT).agg(score.alias("score"))
+        if done % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
     return scores
 
 

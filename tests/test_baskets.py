@@ -56,12 +56,8 @@ def test_bundles(baskets, order_lines):
     assert_rows(bundles, "brand products set_size orders", expected)
 
 
-@pytest.mark.parametrize(
-    ("iterations", "limits"),
-    [(20, {}), (3, {"items_per_task": 100, "wide_basket": 3})],
-    ids=["within tasks", "by joins"],
-)
-def test_anchor_rank(baskets, order_lines, iterations, limits):
+@pytest.mark.parametrize(("iterations", "wide_basket"), [(20, 32), (3, 3)])
+def test_anchor_rank(baskets, order_lines, iterations, wide_basket):
     expected = {}
     for tag in baskets:
         weights = defaultdict(Counter)
@@ -76,7 +72,7 @@ def test_anchor_rank(baskets, order_lines, iterations, limits):
             }
         expected |= {(tag, product, len(weights[product])): score[product] for product in weights}
 
-    ranked = rows_of(anchor_rank(order_lines, iterations, **limits), "brand", "product_id", "neighbours", "score")
+    ranked = rows_of(anchor_rank(order_lines, iterations, wide_basket), "brand", "product_id", "neighbours", "score")
     assert {row[:3]: row[3] for row in ranked} == pytest.approx(expected, rel=1e-9)
 
 
