@@ -1,10 +1,9 @@
 """Campaign-level views of traffic and sales."""
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetally.functions.folding import fold_spelling
 from storetally.functions.measures import percent_or_zero, summed
 from storetally.functions.text import fill_default, non_empty
 from storetally.operators.attribution import lookup_product, product_visits
@@ -41,28 +40,6 @@ def sales_allocation(visits: DataFrame, mapping: DataFrame, order_lines: DataFra
     return rows.groupBy(*BRAND_DAY, "utm_campaign").agg(*summed("sessions", *allocated))
 
 
-def fold_spelling(text: str) -> Column:
-    """Text without letter case and without accents on Latin letters.
-
-    Spark's accent-blind collations would also drop the vowel signs of other scripts and control characters.
-    """
-
-    def fold(spelling: str | None) -> str | None:
-        if spelling is None:
-            return None
-        kept, on_latin = [], False
-        for character in unicodedata.normalize("NFD", spelling.upper().casefold()):
-            if not unicodedata.combining(character):
-                on_latin = unicodedata.name(character, "").startswith("LATIN")
-            elif on_latin:
-                continue
-            kept.append(character)
-        return "".join(kept)
-
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), F.col(text))
-    return F.coalesce(F.udf(fold, "string", useArrow=True)(beyond_ascii), F.lower(text))
-
-
 def folded_totals(visits: DataFrame) -> DataFrame:
     """Campaign totals that ignore case and accents, each shown under its most frequent spelling."""
     spellings = (

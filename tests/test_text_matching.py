@@ -6,9 +6,11 @@ import pytest
 
 from storetally.analytics.broken_links import loose_matches, unmatched_product_paths
 from storetally.analytics.campaigns import folded_totals
+from storetally.functions.folding import fold_spelling
 from storetally.operators.similarity import within_edits
 from storetally.operators.visits import counted_visits
 from storetally.schemas import PATH
+from tests.plans import plan_of
 from tests.rows import RING, assert_rows, inputs, mapped, visit
 
 LETTERS = "ab-é茶"
@@ -77,3 +79,19 @@ def test_only_case_and_latin_accents_are_folded(spark):
         "utm_campaign spellings sessions",
         [("été", 3, 4), ("Й", 2, 2), *((other, 1, 1) for other in ("ete ", "e-te", "и", "कु", "क"))],
     )
+
+
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["Straße", "STRASSE", "STRAẞE"],
+        ["İzmir", "izmir"],
+        ["Việt", "VIE\u0323\u0302T"],
+        ["ΟΔΟΣ", "οδος"],
+        ["й", "И\u0306"],
+    ],
+)
+def test_spellings_fold_alike_without_python(spark, spellings):
+    folded = spark.createDataFrame([(each,) for each in spellings], "text string").select(fold_spelling("text"))
+    assert len(set(folded.collect())) == 1
+    assert "Python" not in plan_of(folded).replace("applySchemaToPythonRDD", "")
