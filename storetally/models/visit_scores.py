@@ -1,7 +1,8 @@
 """Scoring single visits by logistic regression on hashed labels: will it add to the cart, and is it a bot?
 
 Hashing keeps the model a fixed size however many paths and campaigns there are, and gives null and unseen
-values a place without a vocabulary.
+values a place without a vocabulary. Every brand's pages and campaigns share that space, so ``features`` should be
+raised with the number of tenants.
 """
 
 from collections.abc import Mapping
@@ -24,17 +25,18 @@ PRIOR_PRECISION = 10.0
 MAX_ITERATIONS = 30
 
 
-def cart_propensity(visits: DataFrame, cutoff: date) -> DataFrame:
+def cart_propensity(visits: DataFrame, cutoff: date, features: int = HASHED_FEATURES) -> DataFrame:
     """The chance that each human visit from ``cutoff`` on adds to the cart, learned from those before."""
     humans = visits.where(F.col("human_or_bot_session") == "human").fillna({"added_to_cart": False})
-    return _score(humans, "added_to_cart", F.col("date") < F.lit(cutoff), _traits(), "cart_probability")
+    return _score(humans, "added_to_cart", F.col("date") < F.lit(cutoff), _traits(), features, "cart_probability")
 
 
-def bot_scores(visits: DataFrame, cutoff: date) -> DataFrame:
+def bot_scores(visits: DataFrame, cutoff: date, features: int = HASHED_FEATURES) -> DataFrame:
     """The chance that a visit is a bot, learned from classified visits before ``cutoff``, for all the others."""
     labelled = visits.withColumn("is_bot", F.when(is_counted(), F.col("human_or_bot_session") == "bot"))
     traits = _traits() | {"cart": F.col("added_to_cart").cast("string")}
-    return _score(labelled, "is_bot", is_counted() & (F.col("date") < F.lit(cutoff)), traits, "bot_probability")
+    learn_from = is_counted() & (F.col("date") < F.lit(cutoff))
+    return _score(labelled, "is_bot", learn_from, traits, features, "bot_probability")
 
 
 def _traits() -> dict[str, Column]:
@@ -52,10 +54,12 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _score(visits: DataFrame, label: str, learn_from: Column, traits: Mapping[str, Column], output: str) -> DataFrame:
+def _score(
+    visits: DataFrame, label: str, learn_from: Column, traits: Mapping[str, Column], features: int, output: str
+) -> DataFrame:
     # The hasher would skip nulls, but a missing referrer says as much as a present one.
     described = visits.withColumns({name: F.coalesce(value, F.lit("(null)")) for name, value in traits.items()})
-    hasher = FeatureHasher(inputCols=["brand", *traits], outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=["brand", *traits], outputCol="features", numFeatures=features)
     # Visits that look alike become one weighted example.
     groups = hasher.transform(count_visits(described.where(learn_from), *traits, label))
     examples = materialize(groups.select("features", F.col(label).cast("double").alias("label"), "sessions"))
