@@ -1,11 +1,11 @@
 """What a brand's hours usually bring: the basis of forecasts and of repairs to the hourly summary."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import DayRange, each_hour
+from storetally.functions.clock import DEFAULT_ZONE, DayRange, each_hour, instant_literal, local_slot, slot_of
 from storetally.functions.measures import summed
 from storetally.operators.orders import hourly_sales_lines
 from storetally.operators.reports import fill_hours
@@ -48,7 +48,10 @@ def _far_above(expected: str) -> Column:
 
 
 def _fit_week(counts: DataFrame, days: DayRange, is_odd: Column) -> DataFrame:
-    """Fit to the ordinary hours, whose totals are scaled up to stand for the odd ones too."""
+    """Fit to the ordinary hours, whose totals are scaled up to stand for the odd ones too.
+
+    A weekday or an hour of the day that has no ordinary hour at all is taken to be an average one.
+    """
     weekdays = [(days.start + timedelta(days=offset)).weekday() for offset in range(len(days))]
     occurrences = [weekdays.count(weekday) for weekday in range(7)]
     hours_in = {"weekday": [24 * times for times in occurrences], "hour": [len(days)] * 24}
@@ -58,7 +61,8 @@ def _fit_week(counts: DataFrame, days: DayRange, is_odd: Column) -> DataFrame:
     def tally(period: str, value: int) -> Column:
         visits, odd = (f"sum(if({period} = {value}, {name}, 0))" for name in ("ordinary", "odd"))
         hours = hours_in[period][value]
-        return F.expr(f"{visits} * {hours} / greatest({hours} - {odd}, 1)").alias(f"{period}_{value}")
+        average = f"sum(ordinary) / greatest({24 * len(days)} - sum(odd), 1)"
+        return F.expr(f"coalesce(try_divide({visits}, {hours} - {odd}), {average}) * {hours} AS {period}_{value}")
 
     tallies = (tally(period, value) for period in hours_in for value in range(len(hours_in[period])))
     brands = materialize(cells.groupBy("brand").agg(*tallies))
@@ -99,32 +103,33 @@ def forecast_week(visits: DataFrame, learning: DayRange) -> DataFrame:
     )
 
 
-def adjust_summary(summary: DataFrame, order_lines: DataFrame, days: DayRange) -> DataFrame:
+def adjust_summary(
+    summary: DataFrame, order_lines: DataFrame, days: DayRange, as_of: datetime | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """The hourly summary with ``adjusted_number_of_sessions`` filled in, and the ``adjustment`` made, if any.
 
     An ``outage`` is a stretch without visits in which many were due. A ``spike`` is an hour far above its
     expectation whose orders did not follow. Both get the expected visits, scaled by how the orders of that
     hour compare with usual ones. All other hours keep their count.
+
+    Only the hours from a brand's first visit or order to its last are learned from and judged, and only those that
+    had ended at ``as_of``, by default now. A shop that has not opened yet, or has closed, has no outage.
     """
-    counts = materialize(summary.where(days.covers("date")).withColumnRenamed("number_of_sessions", "sessions"))
+    counts = summary.where(days.covers("date")).withColumnRenamed("number_of_sessions", "sessions")
     lines = hourly_sales_lines(order_lines).where(days.covers("date"))
     sales = lines.groupBy(*BRAND_HOUR).agg(F.count_distinct("order_id").alias("orders"))
-    # A brand has 24 rows per day here, however busy it is, so windows over a brand are even.
-    flagged = materialize(
-        counts.join(sales, list(BRAND_HOUR), "left")
-        .fillna({"orders": 0})
-        .withColumn("weekday", F.weekday("date"))
-        .transform(_with_usual, usual_week(counts, days))
-        .transform(_with_outages)
-        .withColumn("is_odd", F.col("is_outage") | _far_above("usual"))
-        .drop("usual")
-    )
+    hours = counts.join(sales, list(BRAND_HOUR), "left").fillna({"orders": 0}).withColumn("weekday", F.weekday("date"))
+    hours = materialize(_with_trading(hours, local_slot(instant_literal(as_of or datetime.now(UTC)), zone)))
+    is_odd = ~F.col("is_trading") | _far_above("usual")
+    roughly_fitted = _with_usual(hours, _fit_week(hours, days, ~F.col("is_trading")))
+    flagged = _with_outages(_with_usual(hours, _fit_week(roughly_fitted, days, is_odd)))
+    flagged = materialize(flagged.withColumn("is_odd", F.col("is_outage") | is_odd).drop("usual"))
     hours = _with_expectations(_with_usual(flagged, _fit_week(flagged, days, F.col("is_odd"))))
 
     sessions, expected, orders, conversion = map(F.col, ("sessions", "expected", "orders", "conversion"))
     # The Poisson log-likelihood ratio of the hour's orders, had the visits been real rather than the expected ones.
     evidence = orders * F.log(F.try_divide(sessions, expected)) - conversion * (sessions - expected)
-    is_spike = _far_above("expected") & (evidence <= REAL_RUSH_EVIDENCE)
+    is_spike = F.col("is_trading") & _far_above("expected") & (evidence <= REAL_RUSH_EVIDENCE)
     adjustment = F.when(F.col("is_outage"), "outage").when(is_spike, "spike")
     estimate = F.round(expected * (orders + ORDER_PRIOR) / (conversion * expected + ORDER_PRIOR)).cast("bigint")
     return hours.select(
@@ -138,13 +143,23 @@ def adjust_summary(summary: DataFrame, order_lines: DataFrame, days: DayRange) -
     )
 
 
+def _with_trading(hours: DataFrame, current_slot: Column) -> DataFrame:
+    """Flag the past hours from each brand's first sign of life to its last, as ``is_trading``."""
+    slot = slot_of("date", "hour")
+    alive = F.when((F.col("sessions") + F.col("orders") > 0) & (slot <= current_slot), slot)
+    # A brand has 24 rows per day here, however busy it is, so windows over a brand are even.
+    brand = Window.partitionBy("brand")
+    in_business = slot.between(F.min(alive).over(brand), F.max(alive).over(brand))
+    return hours.withColumn("is_trading", in_business.eqNullSafe(True) & (slot < current_slot))
+
+
 def _with_usual(hours: DataFrame, week: DataFrame) -> DataFrame:
     return hours.join(week, list(WEEK_HOUR), "left").fillna({"usual": 0.0})
 
 
 def _with_outages(hours: DataFrame) -> DataFrame:
     """Flag the hours of stretches that are too silent to be chance, as ``is_outage``."""
-    is_silent = F.col("sessions") == 0
+    is_silent = F.col("is_trading") & (F.col("sessions") == 0)
     # The running total stands still during a silence, which makes it the name of that stretch.
     so_far = F.sum("sessions").over(Window.partitionBy("brand").orderBy("date", "hour"))
     stretch = Window.partitionBy("brand", "so_far", is_silent)

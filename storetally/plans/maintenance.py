@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import DayRange
+from storetally.functions.clock import DEFAULT_ZONE, DayRange
 from storetally.functions.measures import zero_filled
 from storetally.models.hourly_traffic import adjust_summary
 from storetally.operators.attribution import enrich_with_product, newest_mapping_rows
@@ -52,24 +53,31 @@ def list_skipped_brands(warehouse: Warehouse, brands: DataFrame) -> DataFrame:
     return warehouse.read(SKIPPED_BRANDS)
 
 
-def repair_products(warehouse: Warehouse, mapping: DataFrame, table: Table = SESSION_SNAPSHOT) -> DataFrame:
-    """Fill in missing product ids and titles in a fact table, rewriting only days that have a row to fill.
+def repair_products(
+    warehouse: Warehouse, mapping: DataFrame, table: Table = SESSION_SNAPSHOT, days: DayRange | None = None
+) -> DataFrame:
+    """Fill in missing product ids and titles in all or some days of a fact table. Returns the rows that matched.
 
-    Returns those rows as they are now.
+    Only days on which a value changes are rewritten, so a product that has no title costs nothing on later runs.
     """
-    facts = warehouse.read(table)
+    facts, product = warehouse.read(table, days), F.struct("product_id", "product_title")
     incomplete = F.col("product_id").isNull() | F.col("product_title").isNull()
-    examined = materialize(enrich_with_product(facts.where(incomplete), mapping))
-    repaired = examined.where("overwritten")
-    scope = Scope.touched_by(repaired, *BRAND_DAY)
-    rows = facts.where(~incomplete).unionByName(examined.drop("overwritten"))
+    examined = materialize(enrich_with_product(facts.where(incomplete).withColumn("before", product), mapping))
+    scope = Scope.touched_by(examined.where(F.col("before") != product), *BRAND_DAY)
+    rows = facts.where(~incomplete).unionByName(examined.select(*facts.columns))
     warehouse.replace(table, scope.select(rows), scope)
-    return repaired
+    return examined.where("overwritten").drop("before")
 
 
-def fill_adjusted_sessions(warehouse: Warehouse, order_lines: DataFrame, days: DayRange) -> DataFrame:
+def fill_adjusted_sessions(
+    warehouse: Warehouse,
+    order_lines: DataFrame,
+    days: DayRange,
+    as_of: datetime | None = None,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
     """Fill the stored summary's adjusted count for some days. Returns their hours with the ``adjustment`` made."""
-    adjusted = materialize(adjust_summary(warehouse.read(HOURLY_SUMMARY, days), order_lines, days))
+    adjusted = materialize(adjust_summary(warehouse.read(HOURLY_SUMMARY, days), order_lines, days, as_of, zone))
     warehouse.replace(HOURLY_SUMMARY, adjusted, Scope.of_all_brands(warehouse.spark, days))
     return adjusted
 

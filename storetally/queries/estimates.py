@@ -1,6 +1,6 @@
 """Sketched figures and fitted models."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +71,14 @@ def forecast_hourly_sessions(
     return hourly_traffic.forecast_week(counted_visits(Inputs(spark, data_dir).store_sessions, days=needed), learning)
 
 
-def adjust_hourly_sessions(spark: SparkSession, data_dir: str, days: DayRange = SEASON) -> DataFrame:
+def adjust_hourly_sessions(
+    spark: SparkSession, data_dir: str, days: DayRange = SEASON, as_of: datetime | None = None
+) -> DataFrame:
     """The hourly summary with an adjusted count that undoes tracking outages and spikes."""
     inputs = Inputs(spark, data_dir)
     totals = materialize(hourly_session_totals(counted_visits(inputs.store_sessions, days=days)))
     summary = hourly_summary(totals, brand_days(totals.select("brand").distinct(), days))
-    return hourly_traffic.adjust_summary(summary, inputs.order_lines, days)
+    return hourly_traffic.adjust_summary(summary, inputs.order_lines, days, as_of)
 
 
 def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:

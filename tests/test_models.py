@@ -189,6 +189,22 @@ def test_adjusting_undoes_an_outage_and_a_spike_but_not_a_real_rush(spark, wareh
     )
 
 
+def test_no_traffic_is_made_up_before_a_shop_opens_after_it_closes_or_for_hours_to_come(spark):
+    hours, now = [(day, hour) for day in DAYS for hour in range(24)], 26 * 24 + 12
+    trading = {"opens late": range(22 * 24, now), "closes early": range(10 * 24), "a": [*range(now), len(hours) - 1]}
+    outages = {"opens late": range(570, 573), "closes early": range(100, 103), "a": range(300, 303)}
+    rows = [
+        (tag, *hour, 10 * (number in trading[tag] and number not in outages[tag]), 0)
+        for tag in trading
+        for number, hour in enumerate(hours)
+    ]
+    columns = "brand string, date date, hour int, number_of_sessions long, number_of_atc_sessions long"
+    given = (spark.createDataFrame(rows, columns), table(spark, "order_lines", []))
+    adjusted = hourly_traffic.adjust_summary(*given, WEEKS, as_of=at(*hours[now])).where("adjustment IS NOT NULL")
+    expected = [(tag, *hours[number], "outage", 10) for tag in outages for number in outages[tag]]
+    assert_rows(adjusted, "brand date hour adjustment adjusted_number_of_sessions", expected)
+
+
 def test_lift_tells_a_campaign_that_sells_from_one_that_rides_on_demand(spark):
     random, visits, lines, caused = np.random.default_rng(2), [], [], 0
     for day in DAYS:
@@ -208,3 +224,27 @@ def test_lift_tells_a_campaign_that_sells_from_one_that_rides_on_demand(spark):
     rides, sells = campaign_lift.incremental_sales(*sources, WEEKS).orderBy("utm_campaign").collect()
     assert sells.incremental_sales == pytest.approx(caused, rel=0.05)
     assert abs(rides.incremental_sales) < 3 * rides.standard_error < 0.1 * rides.attributed_sales
+
+
+def test_the_standard_errors_of_many_noisy_overlapping_campaigns_are_calibrated(spark):
+    random, visits, lines, mapping, caused = np.random.default_rng(5), [], [], [], defaultdict(float)
+    for tag in map(str, range(30)):
+        effects = random.normal(2, 2, 6)
+        for product in range(4):
+            mapping.append(mapped(product, f"/{product}", brand=tag))
+            campaigns = random.choice(6, 3, replace=False).tolist()
+            for day in DAYS:
+                paid = [each for each in campaigns for _ in range(random.poisson(4 * (random.random() < 0.5)))]
+                names = [None] * 4 + list(map(str, paid))
+                visits += [visit(f"/{product}", at(day), brand=tag, utm_campaign=name) for name in names]
+                for campaign in paid:
+                    caused[tag, str(campaign)] += effects[campaign]
+                sales = round(30 + float(effects[paid].sum()) + random.normal(0, 15), 2)
+                lines.append(line(f"{day}/{product}", str(product), 1, sales, created_dt=day, brand=tag))
+    given = inputs(spark, store_sessions=visits, order_lines=lines, product_mapping=mapping)
+
+    sources = (counted_visits(given.store_sessions), given.product_mapping, given.order_lines)
+    estimated = campaign_lift.incremental_sales(*sources, WEEKS).collect()
+    errors = [(row.incremental_sales - caused[row.brand, row.utm_campaign]) / row.standard_error for row in estimated]
+    assert len(errors) > 150 and abs(np.mean(errors)) < 0.25
+    assert 0.7 < np.std(errors) < 1.2 and np.mean(np.abs(errors) < 2) > 0.92
