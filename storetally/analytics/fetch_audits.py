@@ -22,6 +22,7 @@ from storetally.sources.report_pages import (
     REPORTS,
     RESPONSE,
     classify_responses,
+    deciding_headers,
     fetches_of,
     latest_complete_fetches,
     page_headers,
@@ -57,7 +58,7 @@ def reconcile_report_totals(pages: DataFrame) -> DataFrame:
 
     The two dimension reports must be equal. The hourly totals may be higher, as they count visits without a path.
     """
-    chosen = materialize(pages_to_load(page_headers(classify_responses(pages.where(F.col("report").isin(*REPORTS))))))
+    chosen = materialize(pages_to_load(deciding_headers(pages.where(F.col("report").isin(*REPORTS)))))
     names = {"daily_sessions": DAILY_DIMS, "hourly_sessions": HOURLY_DIMS, "summary_sessions": HOURLY_TOTALS}
     daily, hourly, summary = map(F.col, names)
     verdict = (
@@ -109,7 +110,7 @@ def repeated_rows(pages: DataFrame) -> DataFrame:
     ``surplus_sessions`` is what such groups hold beyond their largest row.
     """
     pages = pages.where(F.col("report").isin(DAILY_DIMS, HOURLY_DIMS))
-    chosen = materialize(pages_to_load(page_headers(classify_responses(pages))))
+    chosen = materialize(pages_to_load(deciding_headers(pages)))
     return (
         sound_rows(pages, chosen)
         .groupBy(*FETCH, "hour", *DIMENSIONS)
@@ -144,7 +145,7 @@ def ranges_to_refetch(pages: DataFrame, brands: DataFrame, days: DayRange, zone:
         brand_days(brands, days)
         .withColumn("report", F.explode(F.lit(list(REPORTS))))
         .join(tried, list(REPORT_DAY), "left")
-        .join(latest_complete_fetches(page_headers(classify_responses(pages))), list(REPORT_DAY), "left")
+        .join(latest_complete_fetches(deciding_headers(pages)), list(REPORT_DAY), "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .withColumn("stretch", stretch)

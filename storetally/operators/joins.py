@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 No table is ever forced into a broadcast: Spark broadcasts a side only when its size is under the session's
-threshold. The one hinted broadcast here is a list of at most ``HOT_KEYS`` keys.
+threshold. The hinted broadcasts here are a list of at most ``HOT_KEYS`` keys and a Bloom filter of at most
+``FILTER_WORDS`` rows.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from storetally.runtime import materialize
 
 HOT_KEYS = 1000
+FILTER_WORDS = 1 << 20
 
 
 def lookup_join(
@@ -76,6 +78,20 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int
     return copies.join(shares.hint("merge"), tiled).drop("_tile")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and a few others, without a shuffle of ``rows``.
+
+    It spares wide rows the work that comes before an exact join. The filter has a fixed size: it lets through about
+    one stranger in a hundred at three million keys, and stops helping at a hundred million.
+    """
+    types = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(bloom, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, repeats included, with null in the columns that a frame lacks.
 

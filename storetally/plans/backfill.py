@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, Day, DayRange, business_day
 from storetally.operators.attribution import loosely_matching
-from storetally.operators.tenants import select_brands
+from storetally.operators.scope import Scope
+from storetally.operators.tenants import brand_days, select_brands
 from storetally.plans import steps
 from storetally.plans.catalog import sync_catalog
 from storetally.plans.journal import Journal
-from storetally.plans.loads import LoadPlan, load_hourly_facts, load_hourly_summary, load_snapshot
+from storetally.plans.loads import LoadPlan, load_hourly_facts, load_hourly_summary, load_snapshot, record_plan
 from storetally.plans.maintenance import list_skipped_brands
 from storetally.runtime import run_together
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.inputs import Inputs
-from storetally.sources.report_pages import DAILY_DIMS, HOURLY_DIMS, HOURLY_TOTALS, PAGE_SIZE
+from storetally.sources.report_pages import (
+    DAILY_DIMS,
+    ENVELOPE,
+    HOURLY_DIMS,
+    HOURLY_TOTALS,
+    PAGE_SIZE,
+    deciding_headers,
+    pages_to_load,
+)
+
+# Up to this many brands are named in the filter of every scan. Several can share an index.
+NAMED_BRANDS = 100
 
 
 @dataclass(frozen=True)
@@ -31,7 +43,8 @@ class RunOptions:
     ``tag`` and ``index`` restrict it to one tenant; given both, both must match. ``today`` is the real local
     day, which decides whether catalogues are due, whatever days are being loaded. A run with a ``name``
     records its progress, and running it again under that name does only the steps that are left. With
-    ``loose_paths``, landing paths match products whatever their case and accents.
+    ``loose_paths``, landing paths match products whatever their case and accents. ``page_size`` and ``envelope``
+    say how many rows fill a report page, and under which key the service answers.
     """
 
     tag: str | None = None
@@ -41,35 +54,73 @@ class RunOptions:
     page_size: int = PAGE_SIZE
     name: str | None = None
     loose_paths: bool = False
+    envelope: str = ENVELOPE
 
 
-class _Run:
-    """What the jobs share: validated days and brands, the journal, and inputs narrowed to the tenant."""
+class Run:
+    """What the loading jobs share: validated days and brands, the journal, and reads narrowed to the tenant."""
 
     def __init__(self, job: str, inputs: Inputs, warehouse: Warehouse, days: DayRange, options: RunOptions) -> None:
-        self.inputs, self.warehouse, self.days, self.options = inputs, warehouse, days, options
-        self.brands = select_brands(inputs.brands, options.tag, options.index)
+        self.inputs, self.days, self.options = inputs, days, options
+        self.brands, self.tags = select_brands(inputs.brands, options.tag, options.index), []
+        if options.tag is not None or options.index is not None:
+            tags = [row.brand for row in self.brands.select("brand").take(NAMED_BRANDS + 1)]
+            self.tags = tags if len(tags) <= NAMED_BRANDS else []
+        self.warehouse = warehouse.of_brands(self.tags)
         self.journal = Journal(warehouse, options.name, (job, days, options.tag, options.index, options.loose_paths))
 
     def of_tenant(self, rows: DataFrame) -> DataFrame:
-        return rows if self.options.tag is None else rows.where(F.col("brand") == self.options.tag)
+        """An input without the rows of other tenants, by a filter that reaches the scan."""
+        return rows.where(F.col("brand").isin(self.tags)) if self.tags else rows
 
-    def mapping(self, sync: bool = True) -> DataFrame:
-        if sync:
-            pages = self.of_tenant(self.inputs.catalog_pages)
-            mapping = sync_catalog(self.warehouse, self.brands, pages, self.options.today, self.options.zone)
-        else:
+    def mapping(self, catalog_pages: DataFrame | None) -> DataFrame:
+        """The mapping, after the due brands' catalogues were applied from the given pages, if any."""
+        if catalog_pages is None:
             mapping = self.warehouse.read(tables.PRODUCT_MAPPING)
-        return self.of_tenant(loosely_matching(mapping) if self.options.loose_paths else mapping)
+        else:
+            pages = self.of_tenant(catalog_pages)
+            mapping = sync_catalog(self.warehouse, self.brands, pages, self.options.today, self.options.zone)
+        return loosely_matching(mapping) if self.options.loose_paths else mapping
+
+    def requests(self, *reports: str) -> DataFrame:
+        """One row per brand and date of the run and each of the reports."""
+        return brand_days(self.brands, self.days).withColumn("report", F.explode(F.lit(list(reports))))
 
     def plan(self, *reports: str) -> LoadPlan:
-        pages, page_size = self.of_tenant(self.inputs.report_pages), self.options.page_size
-        plan, _ = run_together(
-            self.warehouse.spark,
-            lambda: LoadPlan.of_request(self.journal, pages, self.brands, self.days, *reports, page_size=page_size),
-            lambda: list_skipped_brands(self.warehouse, self.inputs.brands),
-        )
-        return plan
+        """Choose among the input's fetches, unless this run has done so before."""
+        pages, requested = self.of_tenant(self.inputs.report_pages), Scope(self.requests(*reports))
+        pages = pages.where(F.col("report").isin(*reports) & self.days.covers("date"))
+
+        def choose() -> None:
+            headers, _ = run_together(
+                self.warehouse.spark,
+                lambda: deciding_headers(pages, self.options.page_size, self.options.envelope),
+                lambda: list_skipped_brands(self.warehouse, self.inputs.brands),
+            )
+            record_plan(self.warehouse, pages_to_load(headers), requested)
+
+        self.journal.once(tables.PLANNED_PAGES.name, choose)
+        return LoadPlan.stored(self.warehouse, pages, requested, self.options.envelope)
+
+    def load_daily(self, plan: LoadPlan, mapping: DataFrame) -> None:
+        """Replace the planned days in the snapshot and the three daily reports."""
+        self.journal.once(tables.SESSION_SNAPSHOT.name, lambda: load_snapshot(self.warehouse, plan, mapping))
+        order_lines = self.of_tenant(self.inputs.order_lines)
+        steps.write_daily_reports(self.warehouse, plan.scope(DAILY_DIMS), mapping, order_lines, self.journal)
+
+    def load_summary(self, plan: LoadPlan) -> None:
+        """Replace the planned days in the 24-hour summary."""
+        self.journal.once(tables.HOURLY_SUMMARY.name, lambda: load_hourly_summary(self.warehouse, plan))
+
+    def load_performance(self, plan: LoadPlan, mapping: DataFrame) -> None:
+        """Replace the planned days in the hourly facts and the product-hour report."""
+
+        def report() -> None:
+            facts, order_lines = self.warehouse.read(tables.HOURLY_FACTS), self.of_tenant(self.inputs.order_lines)
+            steps.write_product_performance(self.warehouse, plan.scope(HOURLY_DIMS), facts, order_lines)
+
+        self.journal.once(tables.HOURLY_FACTS.name, lambda: load_hourly_facts(self.warehouse, plan, mapping))
+        self.journal.once(tables.PRODUCT_PERFORMANCE.name, report)
 
 
 def refresh_today(inputs: Inputs, warehouse: Warehouse, options: RunOptions = RunOptions()) -> LoadPlan:
@@ -91,20 +142,13 @@ def backfill_daily(
 
     Without ``sync``, the stored mapping is used as it is.
     """
-    run = _Run("daily", inputs, warehouse, DayRange.parse(start, end), options)
+    run = Run("daily", inputs, warehouse, DayRange.parse(start, end), options)
     mapping, plan = run_together(
-        warehouse.spark, lambda: run.mapping(sync), lambda: run.plan(DAILY_DIMS, HOURLY_TOTALS)
+        warehouse.spark,
+        lambda: run.mapping(inputs.catalog_pages if sync else None),
+        lambda: run.plan(DAILY_DIMS, HOURLY_TOTALS),
     )
-
-    def daily() -> None:
-        run.journal.once(tables.SESSION_SNAPSHOT.name, lambda: load_snapshot(warehouse, plan, mapping))
-        order_lines = run.of_tenant(inputs.order_lines)
-        steps.write_daily_reports(warehouse, plan.scope(DAILY_DIMS), mapping, order_lines, run.journal)
-
-    def summary() -> None:
-        run.journal.once(tables.HOURLY_SUMMARY.name, lambda: load_hourly_summary(warehouse, plan))
-
-    run_together(warehouse.spark, daily, summary)
+    run_together(warehouse.spark, lambda: run.load_daily(plan, mapping), lambda: run.load_summary(plan))
     return plan
 
 
@@ -112,9 +156,9 @@ def backfill_hourly_summary(
     inputs: Inputs, warehouse: Warehouse, start: Day, end: Day, options: RunOptions = RunOptions()
 ) -> LoadPlan:
     """Replace the fetched days in the 24-hour summary, and in no other report."""
-    run = _Run("summary", inputs, warehouse, DayRange.parse(start, end), options)
+    run = Run("summary", inputs, warehouse, DayRange.parse(start, end), options)
     plan = run.plan(HOURLY_TOTALS)
-    run.journal.once(tables.HOURLY_SUMMARY.name, lambda: load_hourly_summary(warehouse, plan))
+    run.load_summary(plan)
     return plan
 
 
@@ -122,15 +166,11 @@ def backfill_product_performance(
     inputs: Inputs, warehouse: Warehouse, start: Day, end: Day, options: RunOptions = RunOptions()
 ) -> LoadPlan:
     """Sync catalogues, then replace the fetched days in the hourly facts and the product-hour report."""
-    run = _Run("performance", inputs, warehouse, DayRange.parse(start, end), options)
+    run = Run("performance", inputs, warehouse, DayRange.parse(start, end), options)
     if run.brands.isEmpty():
         raise LookupError("No brand is configured.")
-    mapping, plan = run_together(warehouse.spark, run.mapping, lambda: run.plan(HOURLY_DIMS))
-
-    def performance() -> None:
-        facts, order_lines = map(run.of_tenant, (warehouse.read(tables.HOURLY_FACTS), inputs.order_lines))
-        steps.write_product_performance(warehouse, plan.scope(HOURLY_DIMS), facts, order_lines)
-
-    run.journal.once(tables.HOURLY_FACTS.name, lambda: load_hourly_facts(warehouse, plan, mapping))
-    run.journal.once(tables.PRODUCT_PERFORMANCE.name, performance)
+    mapping, plan = run_together(
+        warehouse.spark, lambda: run.mapping(inputs.catalog_pages), lambda: run.plan(HOURLY_DIMS)
+    )
+    run.load_performance(plan, mapping)
     return plan

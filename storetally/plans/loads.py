@@ -1,30 +1,28 @@
 """Loading landed analytics responses: which fetches to use, and the tables they go into."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import DayRange
+from storetally.operators.joins import lookup_join, stack
 from storetally.operators.scope import Scope
-from storetally.operators.tenants import brand_days
 from storetally.plans import steps
-from storetally.plans.journal import Journal
 from storetally.runtime import materialize
 from storetally.schemas import BRAND_DAY
-from storetally.sinks.tables import LOAD_PLANS
+from storetally.sinks.tables import PLANNED_PAGES
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.report_pages import (
     DAILY_DIMS,
+    ENVELOPE,
     HOURLY_DIMS,
     HOURLY_TOTALS,
     PAGE_SIZE,
     REPORT_DAY,
-    classify_responses,
+    deciding_headers,
     fetches_of,
     last_row_per_hour,
-    page_headers,
     pages_to_load,
     sound_rows,
 )
@@ -38,45 +36,29 @@ class LoadPlan:
 
     pages: DataFrame
     chosen: DataFrame
+    envelope: str = ENVELOPE
+    _scopes: dict[str, Scope] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
-    def of_all(cls, pages: DataFrame, *reports: str, page_size: int = PAGE_SIZE) -> "LoadPlan":
+    def of_all(
+        cls, pages: DataFrame, *reports: str, page_size: int = PAGE_SIZE, envelope: str = ENVELOPE
+    ) -> "LoadPlan":
         """Use every brand-day for which one of the reports has a complete fetch."""
         pages = pages.where(F.col("report").isin(*reports))
-        return cls(pages, materialize(pages_to_load(page_headers(classify_responses(pages), page_size))))
+        return cls(pages, materialize(pages_to_load(deciding_headers(pages, page_size, envelope))), envelope)
 
     @classmethod
-    def of_request(
-        cls,
-        journal: Journal,
-        pages: DataFrame,
-        brands: DataFrame,
-        days: DayRange,
-        *reports: str,
-        page_size: int = PAGE_SIZE,
+    def stored(
+        cls, warehouse: Warehouse, pages: DataFrame, requested: Scope, envelope: str = ENVELOPE
     ) -> "LoadPlan":
-        """Choose fetches for the requested brands and days, and store the choice.
+        """Use what ``record_plan`` has stored for the requested brands, dates and reports.
 
-        The stored plan says afterwards what a run loaded and skipped. A restart reads it back, so it finishes
-        with the same fetches even if newer ones have landed since.
+        A restart therefore finishes with the fetches it began with, or with newer ones that another run has
+        loaded since, and never puts older figures over those.
         """
-        pages = pages.where(F.col("report").isin(*reports) & days.covers("date"))
-
-        def choose() -> None:
-            requested = brand_days(brands, days).withColumn("report", F.explode(F.lit(list(reports))))
-            available = pages_to_load(page_headers(classify_responses(pages), page_size))
-            plan = requested.join(available, list(REPORT_DAY), "left").withColumn("run_id", F.lit(journal.run_id))
-            journal.warehouse.overwrite_partitions(LOAD_PLANS, plan)
-
-        journal.once(LOAD_PLANS.name, choose)
-        plan = cls(pages, journal.warehouse.read(LOAD_PLANS).where(F.col("run_id") == journal.run_id))
+        plan = cls(pages, materialize(requested.select(warehouse.read(PLANNED_PAGES))), envelope)
         if skipped := plan.skipped.count():
-            log.warning(
-                "%d requested reports have no complete fetch and stay as stored; see run %s in %s.",
-                skipped,
-                journal.run_id,
-                LOAD_PLANS.name,
-            )
+            log.warning("%d requested reports have no complete fetch and stay as stored.", skipped)
         return plan
 
     @property
@@ -86,12 +68,28 @@ class LoadPlan:
 
     def scope(self, report: str) -> Scope:
         """The brand-days that a report's load replaces, those whose fetch has no rows included."""
-        return Scope(fetches_of(self.chosen).where(F.col("report") == report).select(*BRAND_DAY))
+        days = fetches_of(self.chosen).where(F.col("report") == report).select(*BRAND_DAY)
+        return self._scopes.setdefault(report, Scope(days))
 
     def rows(self, report: str) -> DataFrame:
         """The sound rows of a report."""
         of_report = F.col("report") == report
-        return sound_rows(self.pages.where(of_report), self.chosen.where(of_report))
+        return sound_rows(self.pages.where(of_report), self.chosen.where(of_report).dropna(), self.envelope)
+
+
+def record_plan(warehouse: Warehouse, available: DataFrame, requested: Scope) -> None:
+    """Store which responses each requested brand, date and report is loaded from, before any of them is loaded.
+
+    These are the ``available`` ones, unless a newer fetch was planned before.
+    """
+    offered = requested.keys.join(available, list(REPORT_DAY), "left")
+    earlier = requested.on_dates(warehouse.read(PLANNED_PAGES))
+    if not earlier.isEmpty():
+        both = materialize(stack(offered.withColumn("is_offer", F.lit(True)), requested.select(earlier)))
+        rank = F.struct("run_at", "is_offer")
+        best = both.groupBy(*REPORT_DAY).agg(F.max(rank).alias("best"))
+        offered = lookup_join(both, best, REPORT_DAY).where(rank == F.col("best"))
+    warehouse.replace(PLANNED_PAGES, offered, requested)
 
 
 def load_snapshot(warehouse: Warehouse, plan: LoadPlan, mapping: DataFrame) -> None:

@@ -15,8 +15,8 @@ SEASON = DayRange(date(2025, 10, 1), TODAY)
 TRAINING_CUTOFF = date(2025, 11, 1)
 
 
-def new_warehouse(inputs: Inputs, *imported: Table) -> Warehouse:
+def new_warehouse(inputs: Inputs, *imported: Table, shards: int | None = None) -> Warehouse:
     """An empty warehouse in the shared folder, with the given tables started from the inputs."""
-    warehouse = Warehouse(inputs.spark, scratch_folder(inputs.spark, "warehouse"))
+    warehouse = Warehouse(inputs.spark, scratch_folder(inputs.spark, "warehouse"), shards=shards)
     import_tables(inputs, warehouse, *imported)
     return warehouse

@@ -8,6 +8,7 @@ from storetally.schemas import CARTS, DIMENSION_COLUMNS, INPUT_COLUMNS, JUDGEMEN
 SHARD = "shard"
 COPY = "copy"
 GENERATION = "generation"
+WRITE_ID = "write_id"
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,7 +31,8 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         """The table's own columns, and those that the warehouse adds."""
         shard = {SHARD: "string"} if SHARD in self.partitioned_by else {}
-        return self.columns | shard | ({COPY: "int", GENERATION: "int"} if self.key else {})
+        copies = {COPY: "int", GENERATION: "int"} if self.key else {}
+        return self.columns | shard | copies | {WRITE_ID: "string"}
 
     def without(self, *names: str) -> "Table":
         """The layout from before the given columns were added."""
@@ -127,21 +129,23 @@ REPORT_PAGES = Table(
     "report_pages", _RESPONSE | {"status": "int", "retry_after": "string", "body": "string"} | JUDGEMENT_COLUMNS
 )
 CATALOG_PAGES = Table("catalog_pages", INPUT_COLUMNS["catalog_pages"] | {"date": "date"})
-HELD_PAGES = replace(REPORT_PAGES, name="held_pages")
+ARCHIVED_PAGES = replace(REPORT_PAGES, name="archived_pages")
+HELD_PAGES = Table("held_pages", REPORT_PAGES.columns | {"batch": "bigint"})
 LOADED_FETCHES = Table("loaded_fetches", _FETCH)
 REPORT_ROWS = Table("report_rows", _REPORT_ROW | {"hour": "int"} | DIMENSION_COLUMNS | _COUNTS)
 ACCEPTED_REPORT_ROWS = replace(REPORT_ROWS, name="accepted_report_rows")
 REFUSED_REPORT_ROWS = Table("refused_report_rows", _REPORT_ROW | {"reason": "string", "raw_row": "string"})
 ACCEPTED_VISITS = Table("accepted_visits", _DAY | INPUT_COLUMNS["store_sessions"])
 REFUSED_VISITS = replace(ACCEPTED_VISITS, name="refused_visits")
-ACCEPTED_LINES = Table("accepted_order_lines", INPUT_COLUMNS["order_lines"], partitioned_by=("created_dt", SHARD))
+ORDER_LINES = Table("order_lines", INPUT_COLUMNS["order_lines"], partitioned_by=("created_dt", SHARD))
+ACCEPTED_LINES = replace(ORDER_LINES, name="accepted_order_lines")
 REFUSED_LINES = Table(
     "refused_order_lines", INPUT_COLUMNS["order_lines"] | {"verdict": "string"}, partitioned_by=("verdict",)
 )
 
 # Job state
 
-LOAD_PLANS = Table("load_plans", _RESPONSE | {"run_id": "string"}, partitioned_by=("run_id",))
+PLANNED_PAGES = Table("planned_pages", _RESPONSE | {"entries": "int"})
 FINISHED_STEPS = Table(
     "finished_steps",
     {"finished_at": "timestamp_ntz", "run_id": "string", "step": "string"},
@@ -152,7 +156,12 @@ SKIPPED_BRANDS = Table(
     {"brand": "string", "brand_index": "bigint", "missing_settings": "string"},
     partitioned_by=(SHARD,),
 )
-ARRIVAL_CUTOFFS = Table("arrival_cutoffs", {"cutoff": "timestamp_ntz", "source": "string"}, partitioned_by=("source",))
+# For each source, one row with its cutoff, and one for each brand-day with rows that were seen beyond the cutoff.
+ARRIVAL_CUTOFFS = Table(
+    "arrival_cutoffs",
+    {"cutoff": "timestamp_ntz", **_DAY, "seen_ahead": "bigint", "source": "string"},
+    partitioned_by=("source",),
+)
 
 DAILY_REPORTS = (TYPE_REPORT, PATH_REPORT, CAMPAIGN_REPORT)
 IMPORTED_TABLES = (PRODUCT_MAPPING, SYNC_STATE, SESSION_SNAPSHOT)

@@ -8,7 +8,9 @@ An overwrite stages its files and swaps them in only when every task has succeed
 lost executor leaves a table as it was. Each table must have one writer at a time.
 """
 
+import copy
 import hashlib
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +19,16 @@ from pyspark.sql import functions as F
 from storetally.functions.clock import DayRange
 from storetally.operators.scope import Scope
 from storetally.runtime import absolute_path, create_folder, materialize
-from storetally.sinks.tables import COPY, GENERATION, SHARD, Table
+from storetally.sinks.tables import COPY, GENERATION, SHARD, WRITE_ID, Table
 
-CORES_PER_SHARD = 32
+SHARDS_SETTING = "spark.storetally.shards"
 
 
 class Warehouse:
     """The tables under ``location``, registered in the session's catalog as ``database``.
 
-    ``shards`` applies to tables that are still empty and by default grows with the cluster. A table that
-    has rows keeps its own number, which is part of its partition names.
+    New tables are cut into ``shards``, by default the session's ``spark.storetally.shards`` or else 1. A table keeps
+    its number as a property and in its partition names.
     """
 
     def __init__(
@@ -35,34 +37,47 @@ class Warehouse:
         self.spark = spark
         self.location = absolute_path(spark, str(location))
         self.database = database or f"storetally_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        self.shards = shards or max(1, spark.sparkContext.defaultParallelism // CORES_PER_SHARD)
-        self._ensured: set[Table] = set()
+        self.shards = shards or int(spark.conf.get(SHARDS_SETTING, "1"))
+        self._brands: Sequence[str] = ()
+        self._shard_counts: dict[Table, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
 
+    def of_brands(self, brands: Sequence[str]) -> "Warehouse":
+        """The same warehouse, but one whose reads open only the shards of a few brands and return only their rows."""
+        narrowed = copy.copy(self)
+        narrowed._brands = tuple(brands)
+        return narrowed
+
     def name_of(self, table: Table) -> str:
         """The name under which SQL finds a table."""
         return f"`{self.database}`.`{table.name}`"
 
     def ensure(self, table: Table) -> list[str]:
         """Create a table if it is missing, and add and return the columns it lacks. No row is rewritten."""
-        if table in self._ensured:
+        if table in self._shard_counts:
             return []
         name, missing = self.name_of(table), []
         if self.spark.catalog.tableExists(name):
             present = self.spark.table(name).columns
-            missing = [column for column in table.columns if column not in present]
+            missing = [column for column in table.stored_columns if column not in present]
             if missing:
                 self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_definitions(table, missing)})")
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            self._shard_counts[table] = int(properties.get("shards") or self._adopt_shards(table))
         else:
-            self._create(table)
-        self._ensured.add(table)
-        return missing
+            self._shard_counts[table] = self._create(table)
+        return [column for column in missing if column in table.columns]
 
     def read(self, table: Table, days: DayRange | None = None) -> DataFrame:
         """A table's current rows, or only the partitions of some days. Read it again after writing to it."""
         rows = self._stored(table)
+        if self._brands and SHARD in table.partitioned_by:
+            shards = (_shard_of_brand(self._shards_of(table), _quoted(brand)) for brand in self._brands)
+            rows = rows.where(f"{SHARD} IN ({', '.join(shards)})")
         if table.key:
-            rows = rows.where(_is_current(self._generations(table)))
+            rows = rows.where(_is_current(self._generations(table, rows)))
+        if self._brands and "brand" in table.columns:
+            rows = rows.where(F.col("brand").isin(*self._brands))
         if days is not None:
             rows = rows.where(days.covers("date"))
         return rows.select(*table.columns)
@@ -86,7 +101,7 @@ class Warehouse:
         reached = Scope(rows.select(SHARD)).partitions(SHARD)
         if not reached:
             return
-        stored = self._generations(table)
+        stored = self._generations(table, self._stored(table).where(F.col(SHARD).isin(reached)))
         generations = {shard: stored.get(shard, -1) for shard in reached}
         kept = self._stored(table).where(_is_current(generations)).join(rows, list(table.key), "left_anti")
         following = ", ".join(f"{_quoted(shard)}, {number + 1}" for shard, number in generations.items())
@@ -101,38 +116,46 @@ class Warehouse:
         """
         if table.key and scope is not None:
             raise ValueError(f"{table.name} has a key, so it is upserted or replaced as a whole.")
-        if not self._partition_names(table).take(1):
-            self._insert(table, _laid_out(rows, table, self.shards))
-            return
-
         shards = self._shards_of(table)
         reached = F.lit(True) if scope is None else _partitions_reached(scope, table, shards)
         if reached is None:
             return
         rows, stored = _laid_out(rows, table, shards), self._stored(table).where(reached)
-        old_files = set(stored.inputFiles())
+        has_rows = not stored.isEmpty()
         if scope is not None:
             rows = _confined(rows, table, reached)
-            if old_files:
+            if has_rows:
                 rows = rows.unionByName(scope.exclude(stored))
 
-        self._insert(table, rows)
-        if old_files:
-            # An overwrite passes over partitions for which it has no rows. Those still hold their old files.
-            passed_over = old_files.intersection(self._stored(table).where(reached).inputFiles())
-            for partition in {_partition_of(file, table) for file in passed_over}:
-                self._empty_partition(table, partition)
+        write_id = self._insert(table, rows)
+        if has_rows:
+            # An overwrite passes over partitions for which it has no rows. Those still hold rows of an earlier write.
+            left_over = self._stored(table).where(reached & ~F.col(WRITE_ID).eqNullSafe(write_id))
+            for partition in left_over.select(*table.partitioned_by).distinct().collect():
+                self._empty_partition(table, partition.asDict())
 
-    def _create(self, table: Table) -> None:
+    def _create(self, table: Table) -> int:
+        """Register a table, and return into how many shards it is cut."""
         folder = f"{self.location}/{table.name}"
         is_new = create_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_definitions(table, table.stored_columns)}) "
             f"USING parquet PARTITIONED BY ({', '.join(table.partitioned_by)}) LOCATION {_quoted(folder)}"
+            + (f" TBLPROPERTIES (shards = {self.shards})" if is_new else "")
         )
+        if is_new:
+            return self.shards
         # Without a lasting metastore, every session meets the files of earlier ones anew.
-        if not is_new:
-            self.spark.catalog.recoverPartitions(self.name_of(table))
+        self.spark.catalog.recoverPartitions(self.name_of(table))
+        return self._adopt_shards(table)
+
+    def _adopt_shards(self, table: Table) -> int:
+        """Record as a property how many shards the partition names of a table speak of."""
+        any_partition, shards = self._partition_names(table).first(), self.shards
+        if any_partition and SHARD in table.partitioned_by:
+            shards = int(_partition_values(any_partition[0])[SHARD].rpartition("-of-")[2])
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET TBLPROPERTIES (shards = {shards})")
+        return shards
 
     def _stored(self, table: Table) -> DataFrame:
         self.ensure(table)
@@ -140,34 +163,34 @@ class Warehouse:
         return self.spark.table(self.name_of(table))
 
     def _partition_names(self, table: Table) -> DataFrame:
-        self.ensure(table)
         return self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}")
 
     def _shards_of(self, table: Table) -> int:
-        """Into how many shards a table is cut, or will be once it has rows."""
-        any_partition = self._partition_names(table).first()
-        if any_partition is None or SHARD not in table.partitioned_by:
-            return self.shards
-        return int(_partition_values(any_partition[0])[SHARD].rpartition("-of-")[2])
+        self.ensure(table)
+        return self._shard_counts[table]
 
-    def _generations(self, table: Table) -> dict[str, int]:
-        """The newest generation of each shard of a keyed table."""
+    def _generations(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """The newest generation of the shards that hold some rows of a keyed table, which has two partitions each."""
         partitions = [_partition_values(name) for (name,) in self._partition_names(table).collect()]
         if all(partition[COPY] == "0" for partition in partitions):
             return {partition[SHARD]: 0 for partition in partitions}
-        return dict(self._stored(table).groupBy(SHARD).max(GENERATION).collect())
+        return dict(rows.groupBy(SHARD).max(GENERATION).collect())
 
-    def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool = True) -> None:
+    def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool = True) -> str:
+        """Write rows, and return the id that marks them as those of this write."""
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         order = [*table.partitioned_by, *(["brand"] if "brand" in table.columns else [])]
         arranged = rows.hint("rebalance", *table.partitioned_by).sortWithinPartitions(*order)
+        write_id = uuid.uuid4().hex
         rows.sparkSession.sql(
             f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.name_of(table)} "
             "WITH (partitionOverwriteMode = 'dynamic') BY NAME SELECT * FROM {rows}",
-            rows=arranged,
+            rows=arranged.withColumn(WRITE_ID, F.lit(write_id)),
         )
+        return write_id
 
-    def _empty_partition(self, table: Table, partition: str) -> None:
+    def _empty_partition(self, table: Table, values: Mapping[str, object]) -> None:
+        partition = ", ".join(f"{name} = {_quoted(value)}" for name, value in values.items())
         nothing = ", ".join("NULL" for name in table.stored_columns if name not in table.partitioned_by)
         self.spark.sql(f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({partition}) SELECT {nothing} WHERE false")
 
@@ -180,23 +203,18 @@ def _partition_values(path: str) -> dict[str, str]:
     return dict(folder.split("=", 1) for folder in path.split("/") if "=" in folder)
 
 
-def _partition_of(file: str, table: Table) -> str:
-    values = _partition_values(file)
-    return ", ".join(f"{name} = {_quoted(values[name])}" for name in table.partitioned_by)
-
-
 def _definitions(table: Table, names: Iterable[str]) -> str:
     defaults = {name: f" DEFAULT {_quoted(value)}" for name, value in table.defaults.items()}
     return ", ".join(f"`{name}` {table.stored_columns[name]}{defaults.get(name, '')}" for name in names)
 
 
-def _shard_of_brand(shards: int) -> str:
-    return f"concat(pmod(xxhash64(brand), {shards}), '-of-{shards}')"
+def _shard_of_brand(shards: int, brand: str = "brand") -> str:
+    return f"concat(pmod(xxhash64({brand}), {shards}), '-of-{shards}')"
 
 
 def _laid_out(rows: DataFrame, table: Table, shards: int) -> DataFrame:
     filled_in = {name: "NULL" for name in table.optional if name not in rows.columns}
-    filled_in |= {SHARD: _shard_of_brand(shards), COPY: "0", GENERATION: "0"}
+    filled_in |= {SHARD: _shard_of_brand(shards), COPY: "0", GENERATION: "0", WRITE_ID: "NULL"}
     columns = table.stored_columns.items()
     return rows.selectExpr(*(f"CAST({filled_in.get(name, name)} AS {kind}) AS {name}" for name, kind in columns))
 
@@ -220,7 +238,12 @@ def _partitions_reached(scope: Scope, table: Table, shards: int) -> Column | Non
         known[SHARD] = _shard_of_brand(shards)
     names = [name for name in table.partitioned_by if name in known]
     labels = scope.partitions(_label([known[name] for name in names]))
-    return F.expr(f"{_label(names)} IN ({', '.join(map(_quoted, labels))})") if labels else None
+    if not labels:
+        return None
+    # A metastore can prune only by the plain lists. The labels then leave out the combinations that are not reached.
+    lists = dict(zip(names, zip(*(label.split("/") for label in labels)))) | {_label(names): labels}
+    tests = (f"{name} IN ({', '.join(map(_quoted, sorted(set(values))))})" for name, values in lists.items())
+    return F.expr(" AND ".join(tests))
 
 
 def _label(parts: Sequence[str]) -> str:

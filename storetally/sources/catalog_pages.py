@@ -13,6 +13,7 @@ from storetally.runtime import materialize
 from storetally.schemas import PATH
 from storetally.sources.responses import (
     ANY_OBJECT,
+    answered,
     bodies_of,
     complete_runs,
     entry_count,
@@ -58,7 +59,7 @@ def decode_products(responses: DataFrame) -> DataFrame:
     """One row per product of each ok response, numbered from 0 as ``position``. Empty values become null."""
     products = F.posexplode(field(".products", f"array<{_PRODUCT}>"))
     return (
-        with_document(responses.where(F.col("status") == 200))
+        with_document(answered(responses))
         .select(*RESPONSE, products.alias("position", "product"))
         .select(
             *RESPONSE,
@@ -77,14 +78,14 @@ def usable(products: DataFrame) -> DataFrame:
 
 def all_products(pages: DataFrame) -> DataFrame:
     """The products of every distinct ok response, whether or not its sync is complete."""
-    return decode_products(pages.dropDuplicates(list(RESPONSE)))
+    return decode_products(answered(pages).dropDuplicates(list(RESPONSE)))
 
 
 def page_headers(pages: DataFrame) -> DataFrame:
     """The header of the response that counts for each sync and page: the first ok attempt."""
     is_final = (F.col("entries") == 0) | F.col("next_link").isNull()
     first = (
-        classify_responses(pages.where(F.col("page") >= 1))
+        classify_responses(answered(pages).where(F.col("page") >= 1))
         .where(F.col("response_class") == "ok")
         .groupBy(*SYNC, "page")
         .agg(

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from storetally.functions.cells import to_count, to_hour
 from storetally.functions.text import non_empty
-from storetally.operators.joins import lookup_join
+from storetally.operators.joins import likely_among, lookup_join, stack
 from storetally.operators.ranking import last_row_per_key
 from storetally.runtime import materialize
 from storetally.schemas import BRAND_DAY, CARTS, COUNTS, DIMENSIONS, JUDGEMENT_COLUMNS, PATH
 from storetally.sources.responses import (
     ANY_ARRAY,
     ANY_OBJECT,
+    answered,
     bodies_of,
     complete_runs,
     entry_count,
@@ -23,6 +24,7 @@ from storetally.sources.responses import (
     is_object,
     pages_of,
     with_document,
+    with_numbers_as_written,
 )
 
 DAILY_DIMS = "daily_dims"
@@ -31,63 +33,71 @@ HOURLY_TOTALS = "hourly_totals"
 REPORTS = (DAILY_DIMS, HOURLY_DIMS, HOURLY_TOTALS)
 
 PAGE_SIZE = 1000
+# The key inside "data" under which the service answers.
+ENVELOPE = "reportQuery"
 RESPONSE_CLASSES = ("ok", "throttled", "failed", "rejected")
 
 REPORT_DAY = (*BRAND_DAY, "report")
 FETCH = (*REPORT_DAY, "run_at")
 RESPONSE = (*FETCH, "page_offset", "attempt")
 
-_QUERY = ".data.reportQuery"
-_TABLE = f"{_QUERY}.tableData"
 _CELLS = ("hour_of_day", *DIMENSIONS, *COUNTS)
 
 
-def _response_class() -> Column:
+def _response_class(envelope: str) -> Column:
     errors = field(".errors", "array<struct<extensions:struct<code:string>>>")
-    has_table = is_object(_TABLE) & (entry_count(field(f"{_QUERY}.parseErrors", ANY_ARRAY)) == 0)
+    parse_errors = field(f".data.{envelope}.parseErrors", ANY_ARRAY)
     return (
         F.when((F.col("status") == 429) | F.array_contains(errors["extensions"]["code"], "THROTTLED"), "throttled")
         .when(~F.col("status").eqNullSafe(200) | (entry_count(errors) > 0), "failed")
-        .when(has_table, "ok")
+        .when(is_object(f".data.{envelope}.tableData") & (entry_count(parse_errors) == 0), "ok")
         .otherwise("rejected")
     )
 
 
-def _entries_as(kind: str) -> Column:
+def _entries_as(kind: str, envelope: str, document: str = "document") -> Column:
     """The entries of the row list, each null unless it is of the given kind."""
-    return field(f"{_TABLE}.rows", f"array<{kind}>")
+    return field(f".data.{envelope}.tableData.rows", f"array<{kind}>", document)
 
 
-def classify_responses(pages: DataFrame) -> DataFrame:
+def _is_classified(pages: DataFrame) -> bool:
+    return JUDGEMENT_COLUMNS.keys() <= set(pages.columns)
+
+
+def classify_responses(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
     """Add each response's ``response_class`` and, as ``entries``, the number of its rows, unless landing did."""
-    if JUDGEMENT_COLUMNS.keys() <= set(pages.columns):
+    if _is_classified(pages):
         return pages
-    objects, arrays = (entry_count(F.array_compact(_entries_as(kind))) for kind in (ANY_OBJECT, ANY_ARRAY))
+    objects, arrays = (entry_count(F.array_compact(_entries_as(kind, envelope))) for kind in (ANY_OBJECT, ANY_ARRAY))
     return with_document(pages).select(
-        *pages.columns, _response_class().alias("response_class"), (objects + arrays).alias("entries")
+        *pages.columns, _response_class(envelope).alias("response_class"), (objects + arrays).alias("entries")
     )
 
 
-def decode_rows(responses: DataFrame, *, keep_source: bool = False) -> DataFrame:
+def decode_rows(responses: DataFrame, envelope: str = ENVELOPE, *, keep_source: bool = False) -> DataFrame:
     """One typed row per row of each ok response, numbered from 0 as ``position``.
 
     A row is an object with named cells or an array in the order of the response's columns. ``hour`` is
     null unless valid, and a count is null if it is junk. ``keep_source`` adds the row's JSON as ``source``.
+    Where responses say how many ``entries`` they have, any other number of rows fails the query, so that a
+    load never replaces a day with less than it planned to.
     """
+    parsed = with_document(responses, with_numbers_as_written())
     forms = [
-        _entries_as(f"struct<{', '.join(f'{name}:string' for name in _CELLS)}>").alias("named"),
-        _entries_as("array<string>").alias("listed"),
-        *([_entries_as("variant").alias("source")] if keep_source else []),
+        _entries_as(f"struct<{', '.join(f'{name}:string' for name in _CELLS)}>", envelope).alias("named"),
+        _entries_as("array<string>", envelope).alias("listed"),
     ]
+    if keep_source:
+        parsed = with_document(parsed, name="unaltered")
+        forms.append(_entries_as("variant", envelope, "unaltered").alias("source"))
     rows = F.filter(F.arrays_zip(*forms), lambda row: row["named"].isNotNull() | row["listed"].isNotNull())
-    names = field(f"{_TABLE}.columns", "array<struct<name:string>>")["name"]
+    names = field(f".data.{envelope}.tableData.columns", "array<struct<name:string>>")["name"]
+    parsed = parsed.withColumns({"rows": F.when(_response_class(envelope) == "ok", rows), "names": names})
+    rows = _as_many_as_planned("rows") if "entries" in responses.columns else F.col("rows")
     places = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in _CELLS)
     cells = (f"coalesce(row.named.{name}, get(row.listed, places.{name})) AS {name}" for name in _CELLS)
     return (
-        with_document(responses.where(F.col("status") == 200))
-        .where(_response_class() == "ok")
-        .withColumn("names", names)
-        .withColumn("places", F.expr(f"struct({places})"))
+        parsed.withColumn("places", F.expr(f"struct({places})"))
         .select(*RESPONSE, "places", F.posexplode(rows).alias("position", "row"))
         .selectExpr("*", *cells)
         .select(
@@ -101,9 +111,15 @@ def decode_rows(responses: DataFrame, *, keep_source: bool = False) -> DataFrame
     )
 
 
-def decode_report_pages(pages: DataFrame) -> DataFrame:
+def _as_many_as_planned(rows: str) -> Column:
+    complaint = F.concat_ws(" ", F.lit("A response is gone or lacks the rows it was planned with:"), *RESPONSE)
+    as_planned = F.col(rows).isNotNull() & (F.size(rows) == F.col("entries"))
+    return F.when(as_planned | (F.col("entries") == 0), F.col(rows)).otherwise(F.raise_error(complaint))
+
+
+def decode_report_pages(pages: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
     """The rows of every distinct ok response, whether or not its fetch is complete."""
-    return decode_rows(pages.dropDuplicates(list(RESPONSE)))
+    return decode_rows(answered(pages).drop(*JUDGEMENT_COLUMNS).dropDuplicates(list(RESPONSE)), envelope)
 
 
 def unsound_reason() -> Column:
@@ -129,14 +145,32 @@ def page_headers(classified: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     return materialize(first.withColumns(numbered))
 
 
+def deciding_headers(pages: DataFrame, page_size: int = PAGE_SIZE, envelope: str = ENVELOPE) -> DataFrame:
+    """Enough page headers to tell the latest complete fetch of each brand, day and report.
+
+    A day is fetched again every hour, so only its newest fetch is parsed at first. The earlier ones are looked at
+    where that one is not plainly complete.
+    """
+    pages = answered(pages)
+    if _is_classified(pages):
+        return page_headers(pages, page_size)
+    newest = pages.groupBy(*REPORT_DAY).agg(F.max("run_at").alias("run_at"))
+    headers = page_headers(classify_responses(likely_among(pages, newest, FETCH), envelope), page_size)
+    is_whole = F.bool_or("is_final") & (F.count("*") == F.max("page_number") + 1)
+    whole = headers.groupBy(*FETCH).agg(is_whole.alias("is_whole")).where("is_whole")
+    earlier = likely_among(pages, newest.join(whole, list(FETCH), "left_anti"), REPORT_DAY)
+    known = headers.select(*RESPONSE, "entries", F.lit("ok").alias("response_class"))
+    return page_headers(stack(known, classify_responses(earlier, envelope)), page_size)
+
+
 def latest_complete_fetches(headers: DataFrame) -> DataFrame:
     """The fetch that a load should use for each brand, day and report."""
     return last_row_per_key(complete_runs(headers, FETCH), REPORT_DAY, ["run_at"])
 
 
 def pages_to_load(headers: DataFrame) -> DataFrame:
-    """The keys of the responses that make up the latest complete fetches."""
-    return pages_of(headers, latest_complete_fetches(headers), FETCH).select(*RESPONSE)
+    """The keys and ``entries`` of the responses that make up the latest complete fetches."""
+    return pages_of(headers, latest_complete_fetches(headers), FETCH).select(*RESPONSE, "entries")
 
 
 def fetches_of(chosen: DataFrame) -> DataFrame:
@@ -144,9 +178,9 @@ def fetches_of(chosen: DataFrame) -> DataFrame:
     return chosen.where(F.col("page_offset") == 0).select(*FETCH)
 
 
-def sound_rows(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+def sound_rows(pages: DataFrame, chosen: DataFrame, envelope: str = ENVELOPE) -> DataFrame:
     """The sound rows of the chosen responses."""
-    return decode_rows(bodies_of(pages, chosen, RESPONSE)).where(unsound_reason().isNull())
+    return decode_rows(bodies_of(pages, chosen, RESPONSE), envelope).where(unsound_reason().isNull())
 
 
 def last_row_per_hour(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.columns import once
-from storetally.operators.joins import lookup_join
+from storetally.operators.joins import likely_among, lookup_join
 
 # Types that any JSON object and any JSON array can be read as.
 ANY_OBJECT = "struct<any:int>"
@@ -18,18 +18,31 @@ ANY_ARRAY = "array<variant>"
 
 _END = "end of body"
 
+# Everything up to the next bare number that is not plainly an integer, with or without ".0"; and then that number.
+_UP_TO_ODD_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|[0-9]++(?:\.0)?+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}])"
+)
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Parse each ``body`` once, for ``field`` to read."""
+
+def with_document(responses: DataFrame, body: Column | str = "body", name: str = "document") -> DataFrame:
+    """Parse each body once, for ``field`` to read. Of a key that an object repeats, the last value counts."""
+    # Spark offers that only as a setting of the session. Without it, such a body would pass for malformed.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Only a body with nothing behind that value reaches the sentinel.
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
-    return responses.withColumn("document", once(parsed))
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    return responses.withColumn(name, once(parsed))
+
+
+def with_numbers_as_written(body: str = "body") -> Column:
+    """The body with quotes around numbers such as ``7.00``, ``1e3`` and ``-0``, which parsing would make whole."""
+    return F.regexp_replace(body, _UP_TO_ODD_NUMBER, '$1"$2"')
 
 
-def field(path: str, kind: str) -> Column:
+def field(path: str, kind: str, document: str = "document") -> Column:
     """A value of the body; null if it is absent, is of another kind, or the body is not well-formed JSON."""
-    well_formed = f"try_variant_get(document, '$[1]', 'string') = '{_END}'"
-    return F.expr(f"if({well_formed}, try_variant_get(document, '$[0]{path}', '{kind}'), NULL)")
+    well_formed = f"try_variant_get({document}, '$[1]', 'string') = '{_END}'"
+    return F.expr(f"if({well_formed}, try_variant_get({document}, '$[0]{path}', '{kind}'), NULL)")
 
 
 def is_object(path: str) -> Column:
@@ -63,6 +76,21 @@ def pages_of(headers: DataFrame, runs: DataFrame, run: Sequence[str]) -> DataFra
     return joined.where(F.col("page_number") <= F.col("final_page"))
 
 
+def answered(responses: DataFrame) -> DataFrame:
+    """The responses that can be ok at all, by a filter that reaches the scan."""
+    return responses.where(F.col("status") == 200)
+
+
 def bodies_of(responses: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One copy of each wanted response. Copies go before the shuffle, which then serves the join too."""
-    return responses.dropDuplicates(list(key)).join(wanted.select(*key), list(key), "left_semi")
+    """Each row of ``wanted`` with the ``status`` and ``body`` of its ok response, which are null if that is gone."""
+    return one_copy_of(answered(responses).select(*key, "status", "body"), wanted, key)
+
+
+def one_copy_of(responses: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of ``wanted`` with the other columns of its response.
+
+    Hardly any other body leaves its scan, and copies go before the one shuffle, which then serves the join too.
+    """
+    likely = likely_among(responses, wanted, key).dropDuplicates(list(key))
+    # Bodies are far larger than their files suggest, so they must never be chosen for a broadcast.
+    return wanted.hint("merge").join(likely, list(key), "left")

@@ -1,14 +1,12 @@
 """The properties of physical plans that decide whether a query still works on far more data."""
 
 import re
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from storetally.operators.attribution import lookup_product
-from storetally.operators.joins import salted_join
+from storetally.operators.joins import likely_among, salted_join
 from storetally.operators.scope import Scope
 from storetally.operators.visits import mark_visits
 from storetally.queries import ingestion, reports
@@ -16,38 +14,15 @@ from storetally.schemas import PATH
 from storetally.sources.inputs import Inputs
 from storetally.sources.report_pages import RESPONSE
 from storetally.sources.responses import bodies_of
+from tests.plans import NO_BROADCASTS, configured, plan_of, steps_of
 from tests.rows import RING, mapped, table
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def plan_of(frame):
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
-def steps_of(frame):
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
-
 
 def largest_share(frame):
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def hot_visits(spark):
     """Visits of which half land on one page, in a session that shuffles them as if they were many."""
@@ -96,11 +71,16 @@ def test_filters_reach_the_scan(spark, folders, query, pushed):
     assert pushed in "".join(re.findall("PushedFilters: .*", plan_of(query(spark, folders["sample"]))))
 
 
-def test_response_bodies_are_shuffled_once(spark, folders):
+def test_only_the_wanted_response_bodies_are_shuffled_and_only_once(spark, folders):
     pages = Inputs(spark, folders["sample"]).report_pages
+    wanted = pages.where("day(date) = 11").select(*RESPONSE)
     with configured(spark, NO_BROADCASTS):
-        plan = plan_of(bodies_of(pages, pages.where("status = 200"), RESPONSE))
-    assert len(re.findall(r"\) Exchange\n", plan)) == 2
+        bodies = bodies_of(pages, wanted, RESPONSE)
+        plan, steps = plan_of(bodies), steps_of(bodies)
+    (shuffle,) = re.findall(r"\((\d+)\) Exchange\nInput .*(?:body|first)#", plan)
+    assert steps.index("BroadcastHashJoin") < int(shuffle)
+    assert "EqualTo(status,200)" in "".join(re.findall("PushedFilters: .*", plan))
+    assert likely_among(pages, wanted, RESPONSE).count() == wanted.count()
 
 
 def test_a_scope_is_broadcast_only_once_it_was_measured_to_be_small(spark, folders, monkeypatch):

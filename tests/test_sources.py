@@ -68,6 +68,33 @@ def test_object_and_array_rows_decode_alike(spark):
     )
 
 
+def test_bare_numbers_are_judged_as_they_are_written(spark):
+    cells = {"7": 7, "7.0": 7, "0": 0, **dict.fromkeys(["7.00", "1e3", "1.5e1", "-0", "7.0E0", "1234567890"])}
+    text = 'a \\" 1e3, -0]'
+    page = report_page(["rows here"], ["utm_term", "sessions"])
+    page["body"] = page["body"].replace('"rows here"', ",".join(f"[{json.dumps(text)}, {cell} ]" for cell in cells))
+    decoded = report_pages.decode_report_pages(table(spark, "report_pages", [page]))
+    assert_rows(decoded, "position sessions utm_term", [(*row, text) for row in enumerate(cells.values())])
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    report, catalogue = report_page([counted(RING, 8)]), catalog_page([listed(1)])
+    report["body"] = report["body"].replace('"sessions"', '"x": 1, "x": 1, "sessions": 3, "sessions"')
+    catalogue["body"] = catalogue["body"].replace('"id"', '"id": 9, "id"')
+    pages = table(spark, "report_pages", [report])
+    assert_rows(report_pages.report_completeness(pages), "complete row_count", [(True, 1)])
+    assert_rows(report_pages.decode_report_pages(pages), "sessions", [(8,)])
+    assert_rows(catalog_pages.all_products(table(spark, "catalog_pages", [catalogue])), "product_id", [(1,)])
+
+
+def test_earlier_fetches_are_parsed_only_where_the_newest_is_broken(spark):
+    pages = [report_page([counted()], brand=tag, run_at=at(TODAY, hour)) for tag in ("a", "b") for hour in range(24)]
+    pages[-1]["body"] = "{"
+    headers = report_pages.deciding_headers(table(spark, "report_pages", pages))
+    assert_rows(headers.groupBy("brand").count(), "*", [("a", 1), ("b", 23)])
+    assert_rows(report_pages.pages_to_load(headers), "brand run_at", [("a", at(TODAY, 23)), ("b", at(TODAY, 22))])
+
+
 def test_a_fetch_is_complete_from_its_first_page_to_a_short_one(spark):
     def fetch(name, *sizes, hour=12):
         return [

@@ -11,7 +11,7 @@ from storetally.plans.maintenance import import_tables, migrate
 from storetally.runtime import shared_folder
 from storetally.schemas import BRAND_DAY, PATH
 from storetally.sinks.tables import CORE_TABLES, PRODUCT_MAPPING, SESSION_SNAPSHOT, TYPE_REPORT
-from storetally.sinks.warehouse import Warehouse
+from storetally.sinks.warehouse import SHARDS_SETTING, Warehouse
 from tests.failures import lost_once
 from tests.rows import BOLT, RING, TODAY, YESTERDAY, assert_rows, fact, inputs, mapped, table
 
@@ -81,6 +81,25 @@ def test_reading_some_days_opens_only_their_files(filled):
     assert files and all(f"date={TODAY}" in file for file in files)
 
 
+def test_reading_one_brand_opens_only_its_shard(filled):
+    for tag in TAGS:
+        rows = filled.of_brands([tag]).read(SESSION_SNAPSHOT)
+        assert_rows(rows, "brand date", [(tag, YESTERDAY), (tag, TODAY)])
+        assert len(rows.inputFiles()) == 2
+
+
+def test_the_number_of_shards_is_a_setting_and_stays_with_the_table(spark, tmp_path):
+    assert Warehouse(spark, str(tmp_path)).shards == 1
+    spark.conf.set(SHARDS_SETTING, "3")
+    try:
+        Warehouse(spark, str(tmp_path)).ensure(SESSION_SNAPSHOT)
+    finally:
+        spark.conf.unset(SHARDS_SETTING)
+    later = Warehouse(spark, str(tmp_path))
+    later.replace(SESSION_SNAPSHOT, facts(spark, STORED))
+    assert all("-of-3/" in file for file in later.read(SESSION_SNAPSHOT).inputFiles())
+
+
 def test_an_upsert_adds_and_overwrites_but_never_deletes(spark, warehouse):
     import_tables(inputs(spark, product_mapping=[mapped(1, RING), mapped(2, "/old")]), warehouse, PRODUCT_MAPPING)
     incoming = table(spark, "product_mapping", [mapped(3, RING, None), mapped(2, BOLT, "Bolt")])
