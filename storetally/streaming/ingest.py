@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetally.functions.clock import DEFAULT_ZONE
+from storetally.operators.joins import lookup_join, stack
 from storetally.operators.scope import Scope
 from storetally.operators.visits import is_counted, with_local_time
 from storetally.plans.catalog import apply_newer_pages
@@ -12,6 +13,7 @@ from storetally.runtime import materialize, run_together
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.report_pages import (
+    ENVELOPE,
     FETCH,
     PAGE_SIZE,
     REPORT_DAY,
@@ -23,6 +25,9 @@ from storetally.sources.report_pages import (
 )
 from storetally.streaming.runner import start_job
 
+# The held pages of a date are compacted once this many batches have added to them.
+HELD_BATCHES = 8
+
 
 def land_visits(
     warehouse: Warehouse, sessions: DataFrame, *, every: str | None = None, zone: str = DEFAULT_ZONE
@@ -48,30 +53,36 @@ def land_visits(
 
 
 def load_report_pages(
-    warehouse: Warehouse, pages: DataFrame, *, page_size: int = PAGE_SIZE, every: str | None = None
+    warehouse: Warehouse,
+    pages: DataFrame,
+    *,
+    page_size: int = PAGE_SIZE,
+    envelope: str = ENVELOPE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the sound rows of the latest complete fetch of every brand, day and report.
 
-    Ok responses are held, with their sizes, until the rest of their fetch has landed.
+    Responses are held, the ok ones with their bodies, until the rest of their fetch has landed. An earlier attempt
+    that lands late can undo a complete fetch; its day then falls back to the fetch before, or is cleared.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        arrived = materialize(classify_responses(batch).where(F.col("response_class") == "ok"))
+    def handle(batch: DataFrame, number: int) -> None:
+        kept = {"body": F.when(F.col("response_class") == "ok", F.col("body")), "batch": F.lit(number)}
+        arrived = materialize(classify_responses(batch, envelope).withColumns(kept))
         touched, _ = run_together(
             warehouse.spark,
-            lambda: Scope.touched_by(arrived, *FETCH),
+            lambda: Scope.touched_by(arrived, *REPORT_DAY),
             lambda: warehouse.append(tables.HELD_PAGES, arrived),
         )
         held = touched.on_dates(warehouse.read(tables.HELD_PAGES))
-        # All held fetches compete for a day; the winner needs loading only if this batch added to it.
-        chosen = materialize(touched.select(pages_to_load(page_headers(held, page_size))))
-        fetches = fetches_of(chosen)
-        reloaded = Scope(fetches.select(*REPORT_DAY))
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.replace(tables.REPORT_ROWS, sound_rows(held, chosen), reloaded),
-            lambda: warehouse.replace(tables.LOADED_FETCHES, fetches, reloaded),
-        )
+        chosen = materialize(pages_to_load(page_headers(held, page_size)))
+        winners, loaded = fetches_of(chosen), touched.on_dates(warehouse.read(tables.LOADED_FETCHES))
+        grown = winners.join(arrived, list(FETCH), "left_semi")
+        changed = Scope.touched_by(stack(grown, loaded.join(winners, list(FETCH), "left_anti")), *REPORT_DAY)
+        # The loaded fetches move last, so that a replay finds the same days changed.
+        warehouse.replace(tables.REPORT_ROWS, sound_rows(held, changed.select(chosen), envelope), changed)
+        warehouse.replace(tables.LOADED_FETCHES, changed.select(winners), changed)
+        _compact_held_pages(warehouse, held, chosen)
 
     return start_job(warehouse, "report_loads", pages, handle, every)
 
@@ -79,3 +90,22 @@ def load_report_pages(
 def apply_catalog_pages(warehouse: Warehouse, pages: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Apply catalogue pages to the mapping as they land. An older page never overwrites a newer row."""
     return start_job(warehouse, "catalog", pages, lambda batch, _: apply_newer_pages(warehouse, batch), every)
+
+
+def _compact_held_pages(warehouse: Warehouse, held: DataFrame, chosen: DataFrame) -> None:
+    """Merge the files of dates that many batches added to, without the fetches that can never win again.
+
+    Those are the ones before a chosen fetch of which every earlier attempt has landed, so that nothing can undo it.
+    """
+    batches = held.groupBy("date").agg(F.count_distinct("batch").alias("batches"))
+    crowded = Scope(batches.where(F.col("batches") >= HELD_BATCHES).select("date"))
+    if not crowded.dates:
+        return
+    held, page = crowded.on_dates(held), [*FETCH, "page_offset"]
+    tries = lookup_join(held.select(*page, "attempt"), chosen.withColumnRenamed("attempt", "used"), page)
+    known = tries.where("attempt <= used").groupBy(*page).agg(F.expr("count(DISTINCT attempt) = max(used) AS known"))
+    final = known.groupBy(*FETCH).agg(F.bool_and("known").alias("known")).where("known")
+    final = final.select(*REPORT_DAY, F.col("run_at").alias("final_run"))
+    needed = lookup_join(held, final, REPORT_DAY, "left_anti", where=F.col("run_at") < F.col("final_run"))
+    merged = needed.dropDuplicates([*page, "attempt"]).withColumn("batch", F.lit(None))
+    warehouse.replace(tables.HELD_PAGES, merged, crowded)

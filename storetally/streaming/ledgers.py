@@ -1,51 +1,85 @@
-"""What a streaming job remembers of the visits and order lines it has seen."""
+"""What a streaming job remembers of the visits and order lines it has seen.
+
+A ledger has ``LANES`` partitions for each date, which batches use in turn. A batch rewrites only its own lane of the
+dates it touches, with what earlier batches left there. So files never pile up, no separate compaction is needed, and a
+batch that is replayed finds its own earlier rows by their batch number and takes their place.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetally.operators.visits import count_marks, mark_visits
-from storetally.schemas import COUNTS, INPUT_COLUMNS
+from storetally.functions.measures import summed
+from storetally.operators.joins import lookup_join, stack
+from storetally.operators.scope import Scope
+from storetally.operators.visits import mark_visits
+from storetally.runtime import materialize
+from storetally.schemas import BRAND_DAY, COUNTS, INPUT_COLUMNS
 from storetally.sinks.tables import Table
 from storetally.sinks.warehouse import Warehouse
 
+LANES = 8
+
+_BATCH_COLUMNS = {"batch": "bigint", "lane": "int"}
+_ID_BLOCK = (*BRAND_DAY, "id_block")
+
 
 class VisitLedger:
-    """Marks of the visits seen, by hour and some dimensions. Recording a visit again changes no count."""
+    """Counts of the visits seen, by hour and some dimensions. Recording a visit again changes no count.
+
+    Copies are recognised by narrow rows that have one bit for each visit in a block of ids. They share the counts'
+    partitions, so that the two always change together.
+    """
 
     def __init__(self, warehouse: Warehouse, job: str, *dimensions: str) -> None:
         self.warehouse = warehouse
         self.keys = ("date", "hour", *dimensions)
         self.table = Table(
-            f"{job}_visit_marks",
+            f"{job}_visit_ledger",
             {"brand": "string", "date": "date", "hour": "int"}
             | dict.fromkeys(dimensions, "string")
-            | dict.fromkeys(("id_block", *(f"{name}_mark" for name in COUNTS)), "bigint"),
+            | dict.fromkeys((*COUNTS, "id_block", "seen"), "bigint")
+            | _BATCH_COLUMNS,
+            partitioned_by=("date", "lane"),
         )
 
-    def record(self, visits: DataFrame) -> None:
-        """Remember a batch of counted visits."""
-        self.warehouse.append(self.table, mark_visits(visits, *self.keys))
+    def record(self, visits: DataFrame, batch: int) -> None:
+        """Add those of a batch's counted visits that no earlier batch had."""
+        marks = materialize(mark_visits(visits, *self.keys))
+        earlier = Scope(marks.select("date")).on_dates(self.warehouse.read(self.table)).where(F.col("batch") < batch)
+        seen = earlier.where(F.col("id_block").isNotNull()).groupBy(*_ID_BLOCK).agg(F.bit_or("seen").alias("seen"))
+        unseen = (F.expr(f"bit_count({name}_mark & ~coalesce(seen, 0)) AS {name}") for name in COUNTS)
+        counts = lookup_join(marks, seen, _ID_BLOCK, "left").select("brand", *self.keys, *unseen).where("sessions > 0")
+        lane = _lane_with(stack(counts, marks.select(*_ID_BLOCK, F.col("sessions_mark").alias("seen"))), earlier, batch)
+        merged = lane.groupBy("brand", *self.keys, "id_block", *_BATCH_COLUMNS)
+        self.warehouse.overwrite_partitions(self.table, merged.agg(*summed(*COUNTS), F.bit_or("seen").alias("seen")))
 
     def count_by(self, *keys: str) -> DataFrame:
         """Distinct visits and cart visits so far, per brand and any of the ledger's keys."""
-        return count_marks(self.warehouse.read(self.table), *keys)
+        counts = self.warehouse.read(self.table).where(F.col("id_block").isNull())
+        return counts.groupBy("brand", *keys).agg(*summed(*COUNTS))
 
 
 class LineLedger:
-    """The order lines seen. Equal lines all count, so a replay is recognised by its batch number instead."""
+    """The order lines seen. Equal lines all count."""
 
     def __init__(self, warehouse: Warehouse, job: str) -> None:
         self.warehouse = warehouse
-        self.table = Table(
-            f"{job}_order_lines",
-            INPUT_COLUMNS["order_lines"] | {"batch": "bigint"},
-            partitioned_by=("created_dt", "batch"),
-        )
+        columns = INPUT_COLUMNS["order_lines"] | _BATCH_COLUMNS
+        self.table = Table(f"{job}_line_ledger", columns, partitioned_by=("created_dt", "lane"))
 
     def record(self, dated_lines: DataFrame, batch: int) -> None:
-        """Remember a batch of lines, in place of whatever an earlier try of that batch left."""
-        self.warehouse.overwrite_partitions(self.table, dated_lines.withColumn("batch", F.lit(batch)))
+        """Add a batch of lines."""
+        days = Scope(dated_lines.select(F.col("created_dt").alias("date")))
+        earlier = days.on_dates(self.warehouse.read(self.table), "created_dt").where(F.col("batch") < batch)
+        lines = dated_lines.select(*INPUT_COLUMNS["order_lines"])
+        self.warehouse.overwrite_partitions(self.table, _lane_with(lines, earlier, batch))
 
     def lines(self) -> DataFrame:
         """All lines so far."""
-        return self.warehouse.read(self.table).drop("batch")
+        return self.warehouse.read(self.table).drop(*_BATCH_COLUMNS)
+
+
+def _lane_with(rows: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+    """A batch's rows and the earlier ones of its lane. Those cannot be replayed any more and need no number."""
+    settled = earlier.where(F.col("lane") == batch % LANES).withColumn("batch", F.lit(-1))
+    return stack(rows.withColumns({"batch": F.lit(batch), "lane": F.lit(batch % LANES)}), settled)

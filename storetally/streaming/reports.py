@@ -37,7 +37,7 @@ def refresh_reports(
         scope, _, _ = run_together(
             warehouse.spark,
             lambda: Scope.touched_by(visits.select(*BRAND_DAY).union(lines.select(*BRAND_DAY)), *BRAND_DAY),
-            lambda: seen_visits.record(visits),
+            lambda: seen_visits.record(visits, number),
             lambda: seen_lines.record(lines, number),
         )
         mapping = warehouse.read(tables.PRODUCT_MAPPING)
@@ -63,7 +63,7 @@ def refresh_product_performance(
         scope, _, _ = run_together(
             warehouse.spark,
             lambda: Scope.touched_by(visits.select(*BRAND_HOUR).union(lines.select(*BRAND_HOUR)), *BRAND_HOUR),
-            lambda: seen_visits.record(visits),
+            lambda: seen_visits.record(visits, number),
             lambda: seen_lines.record(lines, number),
         )
         mapping = warehouse.read(tables.PRODUCT_MAPPING)
@@ -81,10 +81,10 @@ def refresh_hourly_totals(
     job = "totals"
     seen_visits = VisitLedger(warehouse, job)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         visits = counted_visits(batch, zone)
         scope, _ = run_together(
-            warehouse.spark, lambda: Scope.touched_by(visits, *BRAND_HOUR), lambda: seen_visits.record(visits)
+            warehouse.spark, lambda: Scope.touched_by(visits, *BRAND_HOUR), lambda: seen_visits.record(visits, number)
         )
         warehouse.replace(tables.HOURLY_TOTALS, scope.select(seen_visits.count_by("date", "hour")), scope)
 
@@ -104,11 +104,13 @@ def refresh_trending_products(
     job = "trending"
     seen_visits = VisitLedger(warehouse, job, PATH)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         visits = counted_visits(batch, zone)
         # Windows cross midnight: a visit can change the day before its own, and a day needs the next one's visits.
         changed, _ = run_together(
-            warehouse.spark, lambda: _days_around(visits, window_hours - 1, 0), lambda: seen_visits.record(visits)
+            warehouse.spark,
+            lambda: _days_around(visits, window_hours - 1, 0),
+            lambda: seen_visits.record(visits, number),
         )
         day_ends = changed.keys.select("brand", slot_of("date", F.lit(23)).alias("slot"))
         counts = _days_around(day_ends, 0, window_hours - 1).select(seen_visits.count_by("date", "hour", PATH))

@@ -14,7 +14,7 @@ from storetally.plans.maintenance import import_tables
 from storetally.schemas import CARTS, PATH
 from storetally.sinks import tables
 from storetally.sources.inputs import Inputs, stream_table
-from storetally.streaming import ingest, live, reports
+from storetally.streaming import ingest, ledgers, live, reports
 from tests.failures import stopped_at
 from tests.odd_tables import odd_tables
 from tests.rows import (
@@ -134,6 +134,35 @@ def test_pages_wait_for_their_fetch_and_an_older_fetch_replaces_nothing(warehous
     assert_rows(warehouse.read(tables.LOADED_FETCHES), "run_at", [(at(TODAY, 11),)])
 
 
+def test_a_late_attempt_that_undoes_a_fetch_gives_the_result_of_one_batch(warehouse, run, monkeypatch):
+    def load(*pages):
+        run(lambda *given: ingest.load_report_pages(*given, page_size=2), report_pages=pages)
+        return sorted(rows_of(warehouse.read(tables.REPORT_ROWS), "brand", "sessions"))
+
+    monkeypatch.setattr(ingest, "HELD_BATCHES", 1)
+    older = report_page([counted(RING, 5)], run_at=at(TODAY, 10))
+    short = [report_page([counted(RING, 9)], attempt=2, brand=tag) for tag in "ab"]
+    assert load(older, *short) == [("a", 9), ("b", 9)]
+    assert load(*(report_page([counted()] * 2, brand=tag) for tag in "ab")) == [("a", 5)]
+    assert_rows(warehouse.read(tables.LOADED_FETCHES), "brand run_at", [("a", at(TODAY, 10))])
+    assert load(report_page([], page_offset=2)) == [("a", 1), ("a", 1)]
+    held = warehouse.read(tables.HELD_PAGES)
+    assert set(rows_of(held, "run_at")) == {(at(),)} and len(held.inputFiles()) <= warehouse.shards
+
+
+def test_ledgers_stay_exact_and_small_over_many_batches_and_replays(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ledgers, "LANES", 2)
+    seen_visits, seen_lines = ledgers.VisitLedger(warehouse, "job", PATH), ledgers.LineLedger(warehouse, "job")
+    visits = [visit([RING, BOLT][number % 2], cart=number < 4, session_id=number * 20) for number in range(12)]
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        given = inputs(spark, store_sessions=visits[: 4 + 2 * batch], order_lines=[line()])
+        seen_visits.record(counted_visits(given.store_sessions), batch)
+        seen_lines.record(given.order_lines, batch)
+    assert_rows(seen_visits.count_by(PATH), f"{PATH} sessions {CARTS}", [(RING, 6, 2), (BOLT, 6, 2)])
+    assert seen_lines.lines().count() == 5
+    assert [len(warehouse.read(ledger.table).inputFiles()) for ledger in (seen_visits, seen_lines)] == [2, 2]
+
+
 def test_an_older_catalogue_page_never_overwrites_a_newer_row(catalogued, run):
     run(ingest.apply_catalog_pages, catalog_pages=[catalog_page([listed(2, "ring")], page=2)])
     earlier_page = catalog_page([listed(1, "ring"), listed(3, "new")])
