@@ -1,7 +1,7 @@
 """Asking the APIs for what a load needs, for installations in which nothing else lands the responses.
 
-Each job returns the landed table, which can be passed to ``Inputs`` as it is. The request that ``send``
-receives carries the brand's settings.
+``fetch_and_load`` does everything in one run. The other two jobs only fetch and return the landed table, which can be
+passed to ``Inputs`` as it is. The request that ``send`` receives carries the brand's settings.
 """
 
 from collections.abc import Callable
@@ -10,13 +10,63 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.functions.clock import DEFAULT_ZONE, DayRange, business_day, load_time
+from storetally.functions.clock import DEFAULT_ZONE, Day, DayRange, business_day, load_time
+from storetally.operators.joins import stack
+from storetally.operators.scope import Scope
+from storetally.plans.backfill import Run, RunOptions
 from storetally.plans.catalog import due_brands
-from storetally.plans.landing import land_catalog_pages, land_report_pages
+from storetally.plans.landing import land_catalog_pages, land_reading, land_report_pages
+from storetally.plans.loads import LoadPlan, record_plan
+from storetally.plans.maintenance import list_skipped_brands
+from storetally.runtime import materialize, run_together
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
-from storetally.sources.paging import Record, ReportPaging
-from storetally.sources.services import CONNECTIONS, REPORT_API, RemoteService
+from storetally.sources.inputs import Inputs
+from storetally.sources.paging import PatientReportPaging, Record, ReportPaging
+from storetally.sources.report_pages import (
+    DAILY_DIMS,
+    HOURLY_DIMS,
+    HOURLY_TOTALS,
+    REPORT_DAY,
+    REPORTS,
+    page_headers,
+    pages_to_load,
+)
+from storetally.sources.services import Reading, RemoteService, report_api
+from storetally.sources.storefronts import Storefront
+
+
+def fetch_and_load(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    storefront: Storefront,
+    start: Day,
+    end: Day,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Fetch the due catalogues and all reports of a range of days, land them, and load every fact table and report.
+
+    ``inputs`` gives the brands and order lines. Returns one row per brand, date and report: the fetch's ``outcome``,
+    its ``requests``, and whether it was ``loaded``. A day that was not stays as stored. Every call fetches anew, so
+    a run's ``name`` is ignored.
+    """
+    run = Run("fetch", inputs, warehouse, DayRange.parse(start, end), replace(options, name=None))
+    mapping, outcomes, _ = run_together(
+        warehouse.spark,
+        lambda: _fetch_mapping(run, storefront),
+        lambda: _fetch_all_reports(run, storefront),
+        lambda: list_skipped_brands(warehouse, inputs.brands),
+    )
+    landed, fetched = run.warehouse.read(tables.REPORT_PAGES, run.days), Scope(outcomes.where("loaded")[[*REPORT_DAY]])
+    record_plan(run.warehouse, pages_to_load(page_headers(landed, options.page_size)), fetched)
+    plan = LoadPlan.stored(run.warehouse, landed, fetched, options.envelope)
+    run_together(
+        warehouse.spark,
+        lambda: run.load_daily(plan, mapping),
+        lambda: run.load_summary(plan),
+        lambda: run.load_performance(plan, mapping),
+    )
+    return outcomes
 
 
 def fetch_reports(
@@ -26,7 +76,7 @@ def fetch_reports(
     *reports: str,
     send: Callable[[Record], Record],
     paging: ReportPaging = ReportPaging(),
-    connections: int = CONNECTIONS,
+    connections: int | None = None,
 ) -> DataFrame:
     """Fetch the given reports for every brand and day of a range."""
     fetches = (
@@ -34,7 +84,7 @@ def fetch_reports(
         .withColumn("report", F.explode(F.lit(list(reports))))
         .withColumn("run_at", load_time())
     )
-    land_report_pages(warehouse, RemoteService(fetches, send, connections), replace(REPORT_API, paging=paging))
+    land_report_pages(warehouse, RemoteService(fetches, send, connections), report_api(paging))
     return warehouse.read(tables.REPORT_PAGES, days).withColumnRenamed("date", "report_date")
 
 
@@ -45,10 +95,33 @@ def fetch_catalogs(
     *,
     send: Callable[[Record], Record],
     zone: str = DEFAULT_ZONE,
-    connections: int = CONNECTIONS,
+    connections: int | None = None,
 ) -> DataFrame:
     """Fetch the catalogue of every brand that has not been synced today, from a URL built of its settings."""
     today = business_day(None, zone)
     syncs = due_brands(warehouse, brands, today).withColumns({"request_url": first_url, "run_at": load_time()})
     land_catalog_pages(warehouse, RemoteService(syncs, send, connections), zone=zone)
     return warehouse.read(tables.CATALOG_PAGES).where(F.col("date") >= F.lit(today))
+
+
+def _fetch_mapping(run: Run, storefront: Storefront) -> DataFrame:
+    zone = run.options.zone
+    day = business_day(run.options.today, zone)
+    today, due = DayRange(day, day), due_brands(run.warehouse, run.brands, day)
+    land_catalog_pages(run.warehouse, storefront.catalogs(due, today.covers_instant("run_at", zone)), zone=zone)
+    return run.mapping(run.warehouse.read(tables.CATALOG_PAGES, today))
+
+
+def _fetch_all_reports(run: Run, storefront: Storefront) -> DataFrame:
+    """The hourly dimension report has the most pages by far, so it alone is retried without a limit."""
+
+    def read(paging: type[ReportPaging], *reports: str) -> Reading:
+        api = report_api(paging(page_size=run.options.page_size, envelope=run.options.envelope))
+        return storefront.reports(run.requests(*reports).join(run.brands, "brand")).read(api)
+
+    readings = read(ReportPaging, DAILY_DIMS, HOURLY_TOTALS), read(PatientReportPaging, HOURLY_DIMS)
+    ended = land_reading(run.warehouse, Reading(*map(stack, *readings)))
+    outcomes = run.requests(*REPORTS).join(ended, list(REPORT_DAY), "left")
+    outcomes = outcomes.fillna({"outcome": "missing", "requests": 0})
+    loaded = (F.col("outcome") == "complete").alias("loaded")
+    return materialize(outcomes.select(*REPORT_DAY, "outcome", loaded, "requests"))

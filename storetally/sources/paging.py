@@ -1,15 +1,18 @@
 """The request loop of both APIs, as it runs inside a task.
 
-Each request depends on the previous answer, so one run is sequential by nature; Spark spreads the runs.
+Each request depends on the previous answer, so one run is sequential by nature; Spark spreads the brands.
 """
 
+import heapq
 import json
 import re
 import sys
+import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from storetally.sources.catalog_pages import LINK_TARGET, NEXT_RELATION
-from storetally.sources.report_pages import PAGE_SIZE
+from storetally.sources.report_pages import ENVELOPE, PAGE_SIZE
 
 Record = dict[str, Any]
 Ask = Callable[[Record], Record | None]
@@ -38,6 +41,7 @@ class ReportPaging:
 
     page_size: int = PAGE_SIZE
     max_attempts: int | None = MAX_ATTEMPTS
+    envelope: str = ENVELOPE
 
     def first_request(self, run: Record) -> Record:
         """The request that opens a fetch."""
@@ -57,7 +61,7 @@ class ReportPaging:
         """The class and size of a response that has just arrived."""
         document = _document(response["body"])
         errors = _list_at(document, "errors")
-        query = _value_at(document, "data", "reportQuery")
+        query = _value_at(document, "data", self.envelope)
         if response["status"] == 429 or any(_value_at(error, "extensions", "code") == "THROTTLED" for error in errors):
             return {"response_class": "throttled"}
         if response["status"] != 200 or errors:
@@ -146,7 +150,8 @@ def walk(paging: Paging, request: Record, ask: Ask) -> Iterator[Record]:
     outcome = "missing"
     while reply := ask(request):
         yield reply
-        if reply["response_class"] == "throttled" and request["attempt"] != paging.max_attempts:
+        is_last_try = reply.get("is_last_try") or request["attempt"] == paging.max_attempts
+        if reply["response_class"] == "throttled" and not is_last_try:
             request = request | {"attempt": request["attempt"] + 1}
         elif reply["response_class"] == "ok" and (following := paging.next_request(reply)):
             request = following
@@ -170,28 +175,49 @@ def request_runs(
     paging: Paging,
     send: Callable[[Record], Record],
     sleep: Callable[[float], None],
+    patience: float,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Walk each run of a partition by sending its requests. A network error fails only its own run."""
+    """Send the requests of a partition of runs, sorted by brand. A network error fails only its own run.
 
-    def steps_of(run: Record) -> Iterator[Record]:
-        pause = 0.0
+    A brand sends one request at a time, and others go on while it waits out a rate limit. Once it has waited
+    ``patience`` seconds without an ok reply, its runs give up when throttled.
+    """
 
-        def ask(request: Record) -> Record:
-            nonlocal pause
-            if pause:
-                sleep(pause)
+    def steps_of(runs: list[Record]) -> Iterator[tuple[Record, float]]:
+        waited = 0.0
+
+        def ask(run: Record, request: Record) -> Record:
             try:
                 response = send(run | request)
             except OSError:
                 response = {"status": None, "body": None}
-            reply = request | response | paging.judge(response)
-            pause = paging.pause(reply) if reply["response_class"] == "throttled" else 0.0
-            return reply
-
-        return (run | step for step in walk(paging, paging.first_request(run), ask))
-
-    return _batches((step for run in _records(batches) for step in steps_of(run)), schema, size=32)
+            is_last_try = waited >= patience or request["attempt"] == paging.max_attempts
+            return request | response | paging.judge(response) | {"is_last_try": is_last_try}
+
+        for run in runs:
+            for step in walk(paging, paging.first_request(run), partial(ask, run)):
+                verdict = step.get("response_class")
+                pause = paging.pause(step) if verdict == "throttled" and not step["is_last_try"] else 0.0
+                waited = 0.0 if verdict == "ok" else waited + pause
+                yield run | step, min(pause, patience)
+
+    brands = (steps_of(list(runs)) for _, runs in groupby(_records(batches), key=itemgetter("brand")))
+    return _batches(_taking_turns(brands, sleep), schema, size=32)
+
+
+def _taking_turns(brands: Iterable[Iterator[tuple[Record, float]]], sleep: Callable[[float], None]) -> Iterator[Record]:
+    """The steps of all brands, each followed by its pause. The task sleeps only when every brand left is waiting."""
+    waiting = [(0.0, number, steps) for number, steps in enumerate(brands)]
+    while waiting:
+        due, number, steps = heapq.heappop(waiting)
+        if (remaining := due - time.monotonic()) > 0:
+            sleep(remaining)
+        for step, pause in steps:
+            yield step
+            if pause:
+                heapq.heappush(waiting, (time.monotonic() + pause, number, steps))
+                break
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:

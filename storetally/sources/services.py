@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storetally.operators.joins import spread
+from storetally.operators.tenants import restrict_to
 from storetally.runtime import materialize
 from storetally.schemas import INPUT_COLUMNS, JUDGEMENT_COLUMNS, ddl
 from storetally.sinks.tables import REPORT_PAGES
 from storetally.sources import catalog_pages, report_pages
 from storetally.sources.paging import CatalogPaging, Paging, Record, ReportPaging, replay_runs, request_runs
 
-CONNECTIONS = 6
+# Seconds that a brand may wait in vain for its rate limit to lift.
+PATIENCE = 900
 
 _STEP_COLUMNS = JUDGEMENT_COLUMNS | {"outcome": "string"}
 
@@ -36,13 +39,13 @@ class Api:
     classify: Callable[[DataFrame], DataFrame]
 
 
-REPORT_API = Api(
-    report_pages.FETCH,
-    report_pages.RESPONSE,
-    REPORT_PAGES.columns,
-    ReportPaging(),
-    report_pages.classify_responses,
-)
+def report_api(paging: ReportPaging) -> Api:
+    """The analytics API with the page size, envelope key and retry rules of ``paging``."""
+    classify = partial(report_pages.classify_responses, envelope=paging.envelope)
+    return Api(report_pages.FETCH, report_pages.RESPONSE, REPORT_PAGES.columns, paging, classify)
+
+
+REPORT_API = report_api(ReportPaging())
 CATALOG_API = Api(
     catalog_pages.SYNC,
     catalog_pages.RESPONSE,
@@ -68,17 +71,19 @@ class Service(Protocol):
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from a table of earlier responses.
+    """Answers from a table of earlier responses, for all its runs or ``only`` those listed.
 
     Bodies are judged where they lie and copies are dropped, so a task sees only one short header for each
     request of a run. Those requests were made one after another, which bounds how many there can be.
     """
 
     recording: DataFrame
+    only: DataFrame | None = None
 
     def read(self, api: Api) -> Reading:
         """Page through every run of the recording."""
         headers = api.classify(self.recording).drop("body", "link", "retry_after", "status").distinct()
+        headers = headers if self.only is None else restrict_to(headers, self.only)
         schema = StructType.fromDDL(ddl({name: api.columns[name] for name in api.response} | _STEP_COLUMNS))
         task = partial(replay_runs, paging=api.paging, run=api.run, schema=to_arrow_schema(schema))
         steps = materialize(headers.repartition(*api.run).sortWithinPartitions(*api.response).mapInArrow(task, schema))
@@ -90,24 +95,27 @@ class RecordedService:
 
 @dataclass(frozen=True)
 class RemoteService:
-    """Sends requests from at most ``connections`` tasks at a time.
+    """Sends requests from the executors, one at a time for each brand, and from at most ``connections`` tasks if given.
 
     ``runs`` has one row per fetch (brand, date, report, run_at) or sync (brand, run_at, request_url), and any
     further columns that ``send`` needs. ``send`` gets such a row with the page to ask for, does the HTTP call
-    and returns ``status``, ``body`` and, where present, the headers ``retry_after`` and ``link``.
+    and returns ``status``, ``body`` and, where present, the headers ``retry_after`` and ``link``. A throttled brand
+    holds up no other, and is given up after waiting ``patience`` seconds in vain.
     """
 
     runs: DataFrame
     send: Callable[[Record], Record]
-    connections: int = CONNECTIONS
+    connections: int | None = None
     sleep: Callable[[float], None] = time.sleep
+    patience: float = PATIENCE
 
     def read(self, api: Api) -> Reading:
         """Page through every run once; using the result again sends nothing."""
         schema = StructType.fromDDL(ddl(api.columns | _STEP_COLUMNS))
-        layout = to_arrow_schema(schema)
-        task = partial(request_runs, paging=api.paging, send=self.send, sleep=self.sleep, schema=layout)
-        steps = materialize(self.runs.repartition(self.connections, *api.run).mapInArrow(task, schema))
+        rules = {"paging": api.paging, "send": self.send, "sleep": self.sleep, "patience": self.patience}
+        task = partial(request_runs, schema=to_arrow_schema(schema), **rules)
+        runs = self.runs.repartition(self.connections, "brand") if self.connections else spread(self.runs, "brand")
+        steps = materialize(runs.sortWithinPartitions(*api.run).mapInArrow(task, schema))
         return Reading(steps.where(F.col("outcome").isNull()).select(*api.columns), _outcomes(steps, api))
 
 

@@ -19,6 +19,7 @@ from storetally.sources.inputs import Inputs
 from storetally.sources.paging import CatalogPaging, PatientReportPaging, ReportPaging
 from storetally.sources.report_pages import report_completeness
 from storetally.sources.services import CATALOG_API, REPORT_API, RecordedService, RemoteService
+from storetally.sources.storefronts import LiveStorefront
 from tests.rows import (
     THROTTLED,
     TODAY,
@@ -27,6 +28,7 @@ from tests.rows import (
     brand,
     catalog_page,
     counted,
+    inputs,
     line,
     listed,
     page_url,
@@ -78,7 +80,45 @@ def test_catalogues_follow_next_links_and_wait_out_rate_limits(spark, warehouse,
     outcomes = landing.land_catalog_pages(warehouse, RemoteService(syncs, send, connections=1, sleep=sleep))
     assert_rows(outcomes, "outcome requests pages products", [("complete", 13, 3, 6)])
     assert warehouse.read(tables.CATALOG_PAGES).count() == 13
-    assert pauses.read_text().split() == ["0.5"] * 10
+    assert list(map(float, pauses.read_text().split())) == pytest.approx([0.5] * 10, abs=0.1)
+
+
+def test_a_throttled_brand_holds_up_no_other_and_is_given_up_in_the_end(spark, warehouse, tmp_path):
+    events, body = tmp_path / "events", catalog_page([listed()])["body"]
+
+    def note(event):
+        with events.open("a") as log:
+            print(event, file=log)
+
+    def send(request):
+        note(request["brand"])
+        return {"status": 429 if request["brand"] == "a" else 200, "body": body, "retry_after": "50"}
+
+    syncs = table(spark, "catalog_pages", [catalog_page(brand=tag) for tag in "abc"])
+    runs = syncs.select(*CATALOG_API.run, "request_url")
+    service = RemoteService(runs, send, connections=1, sleep=lambda _: note("wait"), patience=100)
+    outcomes = landing.land_catalog_pages(warehouse, service)
+    assert_rows(outcomes, "brand outcome", [("a", "gave_up"), ("b", "complete"), ("c", "complete")])
+    assert events.read_text().split() == ["a", "b", "c", "wait", "a", "wait", "a"]
+
+
+def test_one_run_fetches_lands_and_loads_with_another_envelope_and_page_size(spark, warehouse):
+    pages = [report_page([counted(sessions=hour, hour_of_day=hour) for hour in hours]) for hours in ([3, 5], [12])]
+    bodies = [page["body"].replace("reportQuery", "answer").replace('"hour', '"x": 1, "x": 1, "hour') for page in pages]
+    catalogue = catalog_page([listed(1)])["body"]
+    storefront = LiveStorefront(
+        lambda asked: {"status": 200 if asked["brand"] == "a" else 500, "body": bodies[asked["page_offset"] // 2]},
+        lambda asked: {"status": 200, "body": catalogue},
+        F.format_string("https://%s.example", "shop_name"),
+    )
+    given = inputs(spark, brands=[brand("a"), brand("down")], order_lines=[line()])
+    options = backfill.RunOptions(page_size=2, envelope="answer")
+    outcomes = fetch.fetch_and_load(given, warehouse, storefront, TODAY, TODAY, options)
+    assert_rows(outcomes, "brand loaded requests", [("a", True, 2), ("down", False, 1)] * 3)
+    assert warehouse.read(tables.REPORT_PAGES).count() == 9
+    assert_rows(warehouse.read(tables.PATH_REPORT), "product_id sessions conversion_rate_pct", [("1", 20, 5)])
+    assert_rows(warehouse.read(tables.PRODUCT_PERFORMANCE), "sessions orders", [(3, 0), (5, 0), (12, 1)])
+    assert_rows(warehouse.read(tables.HOURLY_SUMMARY).where("number_of_sessions > 0"), "hour", [(3,), (5,), (12,)])
 
 
 def test_fetched_responses_feed_a_backfill_and_a_catalogue_is_fetched_once_a_day(spark, warehouse):
