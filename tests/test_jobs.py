@@ -5,12 +5,15 @@ from collections import Counter
 import pytest
 
 from storetally.functions.clock import DayRange
-from storetally.plans import backfill, catalog, landing, maintenance, rebuild
+from storetally.plans import backfill, catalog, compaction, landing, maintenance, rebuild
 from storetally.plans.backfill import RunOptions
 from storetally.schemas import CARTS, PATH
 from storetally.sinks import tables
 from storetally.sinks.warehouse import Warehouse
+from storetally.sources.inputs import Inputs
+from storetally.sources.report_pages import classify_responses
 from tests.failures import stopped_at
+from tests.plans import plan_of
 from tests.rows import (
     BOLT,
     RING,
@@ -31,6 +34,7 @@ from tests.rows import (
     rows_of,
     table,
     visit,
+    write_tables,
 )
 
 OPTIONS = RunOptions(today=TODAY)
@@ -99,7 +103,7 @@ def test_a_backfill_builds_reports_on_the_synced_catalogue(backfilled):
 def test_a_backfill_records_what_it_synced_and_skipped(backfilled):
     assert_rows(backfilled.read(tables.SYNC_STATE), "brand key_value", [("a", str(TODAY)), ("b", str(TODAY))])
     assert_rows(backfilled.read(tables.SKIPPED_BRANDS), "brand missing_settings", [("unset", "api_version")])
-    skipped = backfilled.read(tables.LOAD_PLANS).where("run_at IS NULL AND report = 'daily_dims'")
+    skipped = backfilled.read(tables.PLANNED_PAGES).where("run_at IS NULL AND report = 'daily_dims'")
     assert_rows(skipped, "brand date", [("b", TODAY)])
 
 
@@ -133,6 +137,47 @@ def test_a_restart_finishes_with_the_fetches_it_began_with(spark, shops, started
     assert sorted(restarted.read(tables.TYPE_REPORT).inputFiles()) == sorted(written)
 
 
+def test_a_restart_never_puts_older_figures_over_a_newer_load(spark, shops, started):
+    options = RunOptions(today=TODAY, name="two-days")
+    with stopped_at(started, tables.PATH_REPORT, tables.HOURLY_SUMMARY):
+        backfill.backfill_daily(shops, started, YESTERDAY, TODAY, options)
+    rows, reports = [counted(RING, 500, hour_of_day=12)], ("daily_dims", "hourly_totals")
+    newer = [report_page(rows, report=report, run_at=at(TODAY, 13)) for report in reports]
+    meanwhile = inputs(spark, **SHOPS | {"report_pages": SHOPS["report_pages"] + newer})
+    backfill.refresh_today(meanwhile, started, OPTIONS)
+
+    backfill.backfill_daily(meanwhile, started, YESTERDAY, TODAY, options)
+    with pytest.raises(Exception, match="is gone or lacks the rows"):
+        backfill.backfill_hourly_summary(shops, started, TODAY, TODAY)
+    for stored in (tables.SESSION_SNAPSHOT, tables.TYPE_REPORT, tables.PATH_REPORT):
+        assert_rows(started.read(stored).where("brand = 'a'"), "date sessions", [(TODAY, 500), (YESTERDAY, 3)])
+    assert_rows(started.read(tables.HOURLY_SUMMARY).where("hour = 12"), "number_of_sessions", [(500,)])
+
+
+def test_a_run_by_index_scans_only_that_brand(spark, started, tmp_path):
+    stored = Inputs(spark, write_tables(tmp_path, **SHOPS))
+    run = backfill.Run("daily", stored, started, DayRange(TODAY, TODAY), RunOptions(index=1))
+    assert "EqualTo(brand,b)" in plan_of(run.of_tenant(stored.report_pages))
+    for rows in (run.warehouse.read(tables.SESSION_SNAPSHOT), run.mapping(None)):
+        assert "EqualTo(brand,b)" in plan_of(rows) and "-of-2" in plan_of(rows).partition("PartitionFilters")[2]
+
+
+def test_compaction_survives_a_stop_and_then_has_nothing_left_to_do(spark, warehouse):
+    statuses = enumerate([500, 200, 200, 429])
+    fetches = [report_page([counted()], run_at=at(TODAY, hour), status=status) for hour, status in statuses]
+    pages = table(spark, "report_pages", [*fetches * 2, report_page(day=YESTERDAY)])
+    warehouse.append(tables.REPORT_PAGES, classify_responses(pages))
+    untouched = warehouse.read(tables.REPORT_PAGES, DayRange(YESTERDAY, YESTERDAY)).inputFiles()
+    with stopped_at(warehouse, tables.REPORT_PAGES):
+        compaction.compact_responses(warehouse)
+    compaction.compact_responses(warehouse)
+    assert_rows(warehouse.read(tables.ARCHIVED_PAGES), "run_at", [(at(TODAY, 0),), (at(TODAY, 1),)])
+    assert_rows(warehouse.read(tables.REPORT_PAGES), "run_at", [(at(TODAY, 2),), (at(TODAY, 3),), (at(YESTERDAY),)])
+    files = set(warehouse.read(tables.REPORT_PAGES).inputFiles())
+    compaction.compact_responses(warehouse)
+    assert set(warehouse.read(tables.REPORT_PAGES).inputFiles()) == files >= set(untouched)
+
+
 def test_the_summary_backfill_writes_no_other_report(spark, shops, warehouse, backfilled):
     plan = backfill.backfill_hourly_summary(shops, warehouse, YESTERDAY, TODAY)
     assert contents(warehouse, tables.HOURLY_SUMMARY) == contents(backfilled, tables.HOURLY_SUMMARY)
@@ -223,6 +268,28 @@ def test_restating_follows_each_feed_and_moves_on_only_after_success(spark, ware
     assert rebuild.restate_touched_days(second, warehouse).isEmpty()
 
 
+def test_a_visit_stamped_in_the_future_hides_no_later_arrival_and_is_new_only_once(spark, warehouse):
+    def restate(visits, hour):
+        touched = rebuild.restate_touched_days(inputs(spark, store_sessions=visits), warehouse, as_of=at(TODAY, hour))
+        return dict(rows_of(touched, "date", "new_sessions"))
+
+    early = [visit(), visit(started=at(YESTERDAY), received_at=at(TODAY, 1000))]
+    later = [*early, visit(started=at(TODAY, 14)), visit(started=at(TODAY, 14))]
+    assert restate(early, 13) == {TODAY: 1, YESTERDAY: 1}
+    assert restate(early, 14) == {}
+    assert restate(later, 15) == {TODAY: 2}
+    assert restate(later, 2000) == {}
+
+
+def test_a_product_without_a_title_is_repaired_only_once(spark, started):
+    mapping = table(spark, "product_mapping", [mapped(title=None)])
+    assert maintenance.repair_products(started, mapping, days=DayRange(TODAY, TODAY)).count() == 1
+    assert_rows(started.read(tables.SESSION_SNAPSHOT).where("product_id = '1'"), "brand date", [("a", TODAY)])
+    files = set(started.read(tables.SESSION_SNAPSHOT).inputFiles())
+    maintenance.repair_products(started, mapping, days=DayRange(TODAY, TODAY))
+    assert set(started.read(tables.SESSION_SNAPSHOT).inputFiles()) == files
+
+
 def test_repairing_products_changes_no_other_column(shops, started):
     others = [name for name in tables.SESSION_SNAPSHOT.columns if not name.startswith("product_")]
     before = Counter(rows_of(started.read(tables.SESSION_SNAPSHOT), *others))
