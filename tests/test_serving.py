@@ -1,15 +1,21 @@
-"""Publishing to a relational database, here one that is embedded in the test's own process."""
+"""Publishing to relational databases and importing from them, here ones that need no server."""
 
 from collections import Counter
+from contextlib import closing
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from storetally.operators.scope import Scope
+from storetally.plans import landing, publishing, steps
 from storetally.schemas import BRAND_DAY
+from storetally.sinks import tables
 from storetally.sinks.serving import ServingDatabase, embedded_database
-from tests.rows import TODAY, YESTERDAY, assert_rows, fact, rows_of, table
+from storetally.sinks.tenant_databases import sqlite_databases
+from storetally.sources.order_database import OrderDatabase
+from tests.rows import TODAY, YESTERDAY, assert_rows, brand, fact, inputs, line, mapped, rows_of, table
 
 STORED = [("a", YESTERDAY, 1), ("a", TODAY, 1), ("a ", TODAY, 1), ("A", TODAY, 1)]
 
@@ -67,3 +73,61 @@ def test_rows_that_a_retried_task_staged_twice_are_published_once(spark, databas
     database.publish(facts(spark, new), "facts")
     assert retried
     assert_rows(database.read("facts"), "brand date sessions", STORED + new)
+
+
+def test_days_are_replaced_in_a_table_that_something_else_created(spark):
+    database = embedded_database(spark)
+    database._execute("CREATE TABLE facts (brand VARCHAR(50), date DATE, sessions INT, note VARCHAR(9))")
+    database._execute(*(f"INSERT INTO facts VALUES ('{tag}', '{day}', {count}, 'old')" for tag, day, count in STORED))
+    for _ in range(2):
+        database.publish(facts(spark, [("a", TODAY, 5)]), "facts")
+    kept = [(*row, "old") for row in STORED if row[:2] != ("a", TODAY)]
+    assert_rows(database.read("facts"), "brand date sessions note", [*kept, ("a", TODAY, 5, None)])
+
+
+def test_each_tenant_gets_only_its_own_rows_and_a_failing_one_stops_nobody(spark, warehouse, tmp_path):
+    homes = {"a": "shared", "A": "shared", "own": "own", "strict": "strict", "down": "down", "unset": ""}
+    given = inputs(
+        spark,
+        brands=[brand(tag, db_database=name) for tag, name in homes.items()],
+        session_snapshot=[fact(sessions=3, carts=1, brand=tag, utm_campaign="é") for tag in homes],
+        product_mapping=[mapped()],
+    )
+    warehouse.replace(tables.SESSION_SNAPSHOT, given.session_snapshot)
+    everything = Scope.touched_by(given.session_snapshot, "date")
+    steps.write_daily_reports(warehouse, everything, given.product_mapping, given.order_lines)
+    files = sqlite_databases(str(tmp_path))
+    for name, rule in {"own": "", "strict": "CHECK (SESSIONS > 50)"}.items():
+        with closing(files.connect(name)) as connection, connection:
+            connection.execute(f"CREATE TABLE daily_by_type (DATE DATE, SESSIONS INT {rule})")
+            connection.execute(f"INSERT INTO daily_by_type VALUES ('{TODAY}', 99), ('{YESTERDAY}', 98)")
+    databases = replace(files, connect=lambda name: files.connect(None if name == "down" else name))
+
+    for _ in range(2):
+        outcomes = publishing.publish_tenant_reports(warehouse, given.brands, databases, TODAY, TODAY)
+    unserved = [("strict", "failed"), ("down", "failed"), ("unset", "skipped")]
+    assert_rows(outcomes.where("outcome <> 'published'"), "brand outcome", unserved)
+    reachable = given.brands.where("brand NOT IN ('down', 'unset')")
+    served = [(homes[tag], tag, 3) for tag in ("a", "A", "own")]
+    earlier = [("own", None, 98), ("strict", None, 98), ("strict", None, 99)]
+    by_type, by_path, by_campaign = (publishing.read_published(reachable, files, each) for each in tables.DAILY_REPORTS)
+    assert_rows(by_type, "db_database brand sessions", served + earlier)
+    assert_rows(by_path, "db_database brand sessions", served)
+    stored = warehouse.read(tables.CAMPAIGN_REPORT).where("brand IN ('a', 'A', 'own')")
+    assert_rows(by_campaign.drop("db_database"), "*", rows_of(stored))
+
+
+def test_importing_order_lines_replaces_exactly_the_requested_days(spark, warehouse):
+    source = OrderDatabase(spark, embedded_database(spark).url, date_column='"created_dt"')
+    brands = table(spark, "brands", [brand()])
+
+    def import_from(start, lines):
+        table(spark, "order_lines", lines).write.jdbc(source.url, source.table, mode="overwrite")
+        return landing.import_order_lines(warehouse, source, brands, start, TODAY)
+
+    earlier = [line("é ", None, -1, None, created_dt=YESTERDAY, created_hr=99)] * 2
+    first = import_from(YESTERDAY, [*earlier, line(), line(brand="a "), line(created_dt=None)])
+    assert_rows(first, "*", rows_of(table(spark, "order_lines", [*earlier, line()])))
+    assert_rows(import_from(TODAY, [line(created_dt=YESTERDAY)]), "*", rows_of(table(spark, "order_lines", earlier)))
+    with pytest.raises(ValueError):
+        landing.import_order_lines(warehouse, source, brands, TODAY, YESTERDAY)
