@@ -7,18 +7,20 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from inspect import signature
 from pathlib import Path
+from pkgutil import resolve_name
 
 from storetally.functions.clock import DEFAULT_ZONE, DayRange, parse_day
 from storetally.operators.scope import Scope
 from storetally.operators.tenants import select_brands
-from storetally.plans import backfill, catalog, maintenance, rebuild
+from storetally.plans import backfill, catalog, compaction, fetch, landing, maintenance, publishing, rebuild
 from storetally.queries import ready_made
 from storetally.runtime import build_session
 from storetally.sinks import tables
 from storetally.sinks.serving import ServingDatabase
 from storetally.sinks.warehouse import Warehouse
 from storetally.sources.inputs import Inputs, stream_table
-from storetally.sources.report_pages import PAGE_SIZE
+from storetally.sources.order_database import OrderDatabase
+from storetally.sources.report_pages import ENVELOPE, PAGE_SIZE
 from storetally.streaming import ingest, reports
 
 BACKFILLS = {
@@ -39,7 +41,7 @@ STREAMS = {
 OPTIONS = {
     "inputs": {"required": True, "help": "folder that holds <table>.parquet for each input table"},
     "warehouse": {"required": True, "help": "folder of the tables that jobs write"},
-    "shards": {"type": int, "help": "partitions per day in new tables; by default one for every 32 cores"},
+    "shards": {"type": int, "help": "partitions per day in new tables; by default spark.storetally.shards, or 1"},
     "start": {"required": True, "type": parse_day, "help": "first local day, YYYY-MM-DD"},
     "end": {"required": True, "type": parse_day, "help": "last local day, included"},
     "days": {"type": DayRange.from_text, "help": "the period to cover, as YYYY-MM-DD..YYYY-MM-DD"},
@@ -49,10 +51,15 @@ OPTIONS = {
     "zone": {"default": DEFAULT_ZONE, "help": "time zone of the business day (default: %(default)s)"},
     "name": {"help": "record progress under this name, and resume a stopped run that had it"},
     "page-size": {"type": int, "default": PAGE_SIZE, "help": "rows in a full report page (default: %(default)s)"},
+    "envelope": {"default": ENVELOPE, "help": "key under which reports are answered (default: %(default)s)"},
+    "storefront": {"required": True, "type": resolve_name, "help": "module:function that returns a LiveStorefront"},
+    "databases": {"required": True, "type": resolve_name, "help": "module:function that returns TenantDatabases"},
+    "imported-orders": {"action": "store_true", "help": "read order lines from where import-orders stored them"},
+    "table": {"default": "order_lines", "help": "the database's table of order lines (default: %(default)s)"},
     "loose-paths": {"action": "store_true", "help": "match landing paths whatever their case and accents"},
     "every": {"help": "keep running at this interval, such as '1 hour'; by default stop when caught up"},
     "batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
-    "jdbc-url": {"required": True, "help": "the serving database"},
+    "jdbc-url": {"required": True, "help": "address of the database"},
     "jdbc-properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
     "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
@@ -85,6 +92,25 @@ def _backfill(inputs: Inputs, args: Namespace) -> None:
     BACKFILLS[args.which](inputs, _warehouse(inputs, args), args.start, args.end, _run_options(args))
 
 
+def _fetch(inputs: Inputs, args: Namespace) -> None:
+    """Fetch a range of days from the shops' APIs, land the responses, and load every fact table and report."""
+    warehouse, storefront = _warehouse(inputs, args), args.storefront()
+    outcomes = fetch.fetch_and_load(inputs, warehouse, storefront, args.start, args.end, _run_options(args))
+    outcomes.where("NOT loaded").show()
+
+
+def _compact(inputs: Inputs, args: Namespace) -> None:
+    """Drop repeated analytics responses and archive superseded fetches."""
+    compaction.compact_responses(_warehouse(inputs, args), args.days, args.page_size)
+
+
+def _import_orders(inputs: Inputs, args: Namespace) -> None:
+    """Replace a range of days of the stored order lines with those of the shops' database."""
+    source = OrderDatabase(inputs.spark, args.jdbc_url, args.table, _jdbc_properties(args))
+    brands = select_brands(inputs.brands, args.tag, args.index)
+    landing.import_order_lines(_warehouse(inputs, args), source, brands, args.start, args.end)
+
+
 def _rebuild(inputs: Inputs, args: Namespace) -> None:
     """Rebuild every fact table and report for a range of days from raw visits."""
     rebuild.rebuild_from_visits(inputs, _warehouse(inputs, args), args.start, args.end, args.zone)
@@ -99,29 +125,38 @@ def _repair(inputs: Inputs, args: Namespace) -> None:
     """Fill in missing product ids and titles in both fact tables."""
     warehouse = _warehouse(inputs, args)
     for table in (tables.SESSION_SNAPSHOT, tables.HOURLY_FACTS):
-        maintenance.repair_products(warehouse, warehouse.read(tables.PRODUCT_MAPPING), table)
+        maintenance.repair_products(warehouse, warehouse.read(tables.PRODUCT_MAPPING), table, args.days)
 
 
 def _adjust(inputs: Inputs, args: Namespace) -> None:
     """Fill the summary's adjusted session count for a range of at least seven days."""
-    maintenance.fill_adjusted_sessions(_warehouse(inputs, args), inputs.order_lines, DayRange(args.start, args.end))
+    days = DayRange(args.start, args.end)
+    maintenance.fill_adjusted_sessions(_warehouse(inputs, args), inputs.order_lines, days, zone=args.zone)
 
 
 def _publish(inputs: Inputs, args: Namespace) -> None:
     """Replace a range of days of one table in the serving database."""
     table = next(table for table in tables.SERVED_TABLES if table.name == args.which)
     days, brands = DayRange(args.start, args.end), select_brands(inputs.brands, args.tag, args.index)
-    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    rows = _warehouse(inputs, args).read(table, days)
-    ServingDatabase(inputs.spark, args.jdbc_url, properties).publish(rows, table.name, Scope.of_range(brands, days))
+    database = ServingDatabase(inputs.spark, args.jdbc_url, _jdbc_properties(args))
+    database.publish(_warehouse(inputs, args).read(table, days), table.name, Scope.of_range(brands, days))
+
+
+def _publish_tenants(inputs: Inputs, args: Namespace) -> None:
+    """Replace a range of days of the three daily reports in every brand's own database."""
+    warehouse = _warehouse(inputs, args)
+    brands = publishing.publish_tenant_reports(warehouse, inputs.brands, args.databases(), args.start, args.end)
+    brands.where("outcome <> 'published'").orderBy("outcome", "brand").show(truncate=80)
+    if failed := brands.where("outcome = 'failed'").count():
+        raise SystemExit(f"{failed} brands could not be published.")
 
 
 def _stream(inputs: Inputs, args: Namespace) -> None:
     """Follow input folders as files arrive in them, resuming where the job last stopped."""
     job, *feeds = STREAMS[args.which]
     streams = (stream_table(inputs.spark, inputs.path_of(name), name, args.batch_bytes) for name in feeds)
-    zone = {"zone": args.zone} if "store_sessions" in feeds else {}
-    job(_warehouse(inputs, args), *streams, every=args.every, **zone).awaitTermination()
+    taken = signature(job).parameters.keys() & {"every", "zone", "page_size", "envelope"}
+    job(_warehouse(inputs, args), *streams, **{name: getattr(args, name) for name in taken}).awaitTermination()
 
 
 def _query(inputs: Inputs, args: Namespace) -> None:
@@ -142,7 +177,11 @@ def _warehouse(inputs: Inputs, args: Namespace) -> Warehouse:
 
 
 def _run_options(args: Namespace) -> backfill.RunOptions:
-    return backfill.RunOptions(args.tag, args.index, args.today, args.zone, args.page_size, args.name, args.loose_paths)
+    return backfill.RunOptions(**{name: getattr(args, name) for name in signature(backfill.RunOptions).parameters})
+
+
+def _jdbc_properties(args: Namespace) -> dict[str, str]:
+    return json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
 
 
 def _summaries(functions: Mapping[str, Callable]) -> dict[str, str]:
@@ -151,7 +190,7 @@ def _summaries(functions: Mapping[str, Callable]) -> dict[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("storetally", description="Traffic and conversion reports for online shops.")
-    parser.set_defaults(inputs=None, shards=None, name=None)
+    parser.set_defaults(inputs=None, shards=None, name=None, imported_orders=False)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable, options: str, choices: Mapping[str, str] | None = None) -> None:
@@ -164,20 +203,24 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(f"--{option}", **OPTIONS[option])
 
-    loading = "inputs warehouse shards tag index today zone page-size loose-paths"
+    loading = "inputs warehouse shards tag index today zone page-size envelope loose-paths imported-orders"
     served = {table.name: "" for table in tables.SERVED_TABLES}
     streams = _summaries({name: job for name, (job, *_) in STREAMS.items()})
     add("init", _init, "inputs warehouse shards")
-    add("migrate", _migrate, "warehouse")
+    add("migrate", _migrate, "warehouse shards")
     add("sync-catalog", _sync_catalog, "inputs warehouse shards tag index today zone")
     add("refresh", _refresh, loading)
     add("backfill", _backfill, f"{loading} start end name", _summaries(BACKFILLS))
-    add("rebuild", _rebuild, "inputs warehouse shards start end zone")
-    add("restate", _restate, "inputs warehouse shards zone")
-    add("repair", _repair, "warehouse")
-    add("adjust", _adjust, "inputs warehouse start end")
+    add("fetch", _fetch, f"{loading} start end storefront")
+    add("compact", _compact, "warehouse shards days page-size")
+    add("import-orders", _import_orders, "inputs warehouse shards start end tag index jdbc-url jdbc-properties table")
+    add("rebuild", _rebuild, "inputs warehouse shards start end zone imported-orders")
+    add("restate", _restate, "inputs warehouse shards zone imported-orders")
+    add("repair", _repair, "warehouse days")
+    add("adjust", _adjust, "inputs warehouse start end zone imported-orders")
     add("publish", _publish, "inputs warehouse start end tag index jdbc-url jdbc-properties", served)
-    add("stream", _stream, "inputs warehouse shards every batch-bytes zone", streams)
+    add("publish-tenants", _publish_tenants, "inputs warehouse start end databases")
+    add("stream", _stream, "inputs warehouse shards every batch-bytes zone page-size envelope", streams)
     add("query", _query, "inputs days today output", _summaries(ready_made()))
     return parser
 
@@ -187,4 +230,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("storetally").setLevel(logging.INFO)
-    args.run(Inputs(build_session(), args.inputs), args)
+    inputs = Inputs(build_session(), args.inputs)
+    if args.imported_orders:
+        inputs = Inputs(inputs.spark, args.inputs, order_lines=_warehouse(inputs, args).read(tables.ORDER_LINES))
+    args.run(inputs, args)
