@@ -24,6 +24,17 @@ def long_array(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(str(list(values))), "array<long>")
 
 
+def cuts_reached(value: Column, cuts: Sequence[int]) -> Column:
+    """How many of the ascending cuts are at most the value, by binary search."""
+    table = long_array(cuts)
+    strides = long_array([1 << power for power in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
+
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(table, reached + stride - 1) <= value, reached + stride).otherwise(reached)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {name.lower() for name in frame.columns}

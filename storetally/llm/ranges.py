@@ -6,9 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.llm.columns import long_array
+from storetally.llm.columns import cuts_reached, long_array
 
 SMALLEST_ID = -(2**63)
+_SAMPLED_IDS_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -23,18 +24,20 @@ class IdRanges:
 
     @classmethod
     def of(cls, docs: DataFrame) -> "IdRanges":
-        """Ranges of near-equal size, found in two passes over the id column alone."""
+        """Ranges of near-equal size. A bounded sample of the ids says where to cut, and then all are counted."""
         wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ids = docs.select(_id().alias("id"))
-        quantiles = ids.approxQuantile("id", [part / wanted for part in range(wanted)], 0.1 / wanted)
-        cuts = sorted({min(int(quantile), -SMALLEST_ID - 1) for quantile in quantiles[1:]})
-        found = ids.groupBy(_cuts_reached(F.col("id"), cuts)).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+        sample = ids.sample(min(wanted * _SAMPLED_IDS_PER_RANGE / max(ids.count(), 1), 1.0), seed=0)
+        stride = F.ceil(F.size("ids") / wanted)
+        in_order = sample.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        (cuts,) = in_order.select(F.filter("ids", lambda _, place: place % stride == 0)).first()
+        found = ids.groupBy(cuts_reached(F.col("id"), cuts)).agg(F.min("id").alias("first"), F.count("*").alias("n"))
         ranges = sorted(found.select("first", "n").collect())
         return cls(tuple(row.first for row in ranges), tuple(row.n for row in ranges))
 
     def index(self) -> Column:
         """The range that a row belongs to, from 0."""
-        return _cuts_reached(_id(), list(self.firsts[1:]))
+        return cuts_reached(_id(), self.firsts[1:])
 
     def is_first(self, index: Column) -> Column:
         """Whether a row has the first id of its range."""
@@ -51,14 +54,3 @@ class IdRanges:
 
 def _id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(SMALLEST_ID))
-
-
-def _cuts_reached(value: Column, cuts: list[int]) -> Column:
-    """How many of the ascending cuts are at most the value, by binary search."""
-    table = long_array(cuts)
-    strides = long_array([1 << power for power in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
-
-    def advance(reached: Column, stride: Column) -> Column:
-        return F.when(F.get(table, reached + stride - 1) <= value, reached + stride).otherwise(reached)
-
-    return F.aggregate(strides, F.lit(0), advance)
