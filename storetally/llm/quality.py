@@ -3,27 +3,36 @@
 Prose compresses to a narrow band of ratios that sinks as texts get longer. Spam and loops fall below the band;
 encoded or random data stay above it. Whole documents are held to the band of their length. Chunks of a fixed size
 are held to theirs too, which catches a document whose bad part the overall ratio averages away.
+
+The default bands are wide enough for any prose. ``fit_bands`` raises their lower limits to what a corpus supports.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from storetally.functions.columns import once
 from storetally.llm.batches import each_utf8
-from storetally.llm.columns import spare_name
+from storetally.llm.columns import cuts_reached, spare_name
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     n_bytes long, ratio double, chunk_ratios array<double>"""
 
+_CLASSES_PER_DOUBLING = 16
+_RATIO_STEP = 0.002
+# The most that one class of lengths may weigh in a fit, so that a large group of copies cannot set the limits.
+_LARGEST_CLASS_SHARE = 0.03
+_NARROWEST_MARGIN = 0.02
+
 
 class Band(NamedTuple):
     """The compressed share of its size that a text of at least ``from_bytes`` may have."""
@@ -50,26 +59,25 @@ PROSE_BANDS = (
 @dataclass(frozen=True)
 class QualityRules:
     """A document needs ``min_words`` words, at most ``max_repeat_percent`` of them in repeated three-word windows,
-    a ratio within its band, and at most ``max_bad_chunks`` of its chunks outside theirs."""
+    a ratio within its own of the ascending ``bands``, and at most the share ``max_bad_chunks`` of its chunks outside
+    ``chunk_band``, which also gives their size."""
 
     bands: tuple[Band, ...] = PROSE_BANDS
     level: int = 3
-    chunk_bytes: int = 1024
+    chunk_band: Band = Band(1024, 0.30, 0.71)
     max_bad_chunks: float = 0.25
     min_words: int = 50
     max_repeat_percent: int = 50
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add the measures of each whole text, ``base_failed``, the first ``reason`` to reject it, and ``kept``.
+def measure_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add the ``MEASURES`` of each whole text, without a shuffle.
 
-    The measures are its words, their code points, its ``SYMBOLS``, its lines that repeat an earlier one, its words in
+    They are its words, their code points, its ``SYMBOLS``, its lines that repeat an earlier one, its words in
     three-word windows that occur twice, its UTF-8 size, and its compression ``ratio`` and ``chunk_ratios``.
-    ``base_failed`` covers the two word rules alone.
 
-    Rows are judged one by one, without a shuffle, so ids, repeated rows and the size of the table do not matter. A
-    null or empty text has zero counts and a null ratio, and is too short. A ratio exactly on a limit passes. Input
-    columns named like the new ones are replaced.
+    Rows are measured one by one, so ids, repeated rows and the size of the table do not matter. A null or empty text
+    has zero counts and a null ratio. Input columns named like the new ones are replaced.
     """
     schema = StructType.fromDDL(MEASURES)
     layout, working = to_arrow_type(schema), spare_name(docs, "measures")
@@ -77,33 +85,80 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     @F.arrow_udf(schema)
     def measure(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=rules.level)
-        rows = [_word_counts(text) + _ratios(text, compressor, rules.chunk_bytes) for text in each_utf8(texts)]
-        return pa.array(rows, layout)
+        size = rules.chunk_band.from_bytes
+        return pa.array([_word_counts(text) + _ratios(text, compressor, size) for text in each_utf8(texts)], layout)
 
     measured = docs.withColumn(working, once(measure(F.col("text").cast("string"))))
-    measured = measured.withColumns({name: F.col(working)[name] for name in schema.names}).drop(working)
+    return measured.withColumns({name: F.col(working)[name] for name in schema.names}).drop(working)
+
+
+def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add to each row of ``measure_texts`` the first ``reason`` to reject it, and ``kept`` if there is none.
+
+    ``base_failed`` covers the two word rules alone. Null and empty texts are too short, and a ratio exactly on a
+    limit passes. Input columns named like the new ones are replaced.
+    """
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    whole, chunk = _band(F.col("n_bytes"), rules.bands), _band(F.lit(rules.chunk_bytes), rules.bands)
-    bad_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(chunk["lowest"], chunk["highest"])))
+    starts, *limits = zip(*rules.bands)
+    lowest, highest = (F.get(F.lit(list(side)), cuts_reached(F.col("n_bytes"), starts) - 1) for side in limits)
+    chunk = rules.chunk_band
+    bad_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(chunk.lowest, chunk.highest)))
     reason = (
         F.when(too_short, "too_short")
         .when(repeats, "repeated_words")
-        .when(F.col("ratio") < whole["lowest"], "repetitive")
-        .when(F.col("ratio") > whole["highest"], "incompressible")
+        .when(F.col("ratio") < lowest, "repetitive")
+        .when(F.col("ratio") > highest, "incompressible")
         .when(bad_chunks > rules.max_bad_chunks * F.size("chunk_ratios"), "bad_chunks")
     )
     judged = measured.withColumns({"base_failed": too_short | repeats, "reason": reason})
     return judged.withColumn("kept", F.col("reason").isNull())
 
 
-def _band(size: Column, bands: tuple[Band, ...]) -> Column:
-    """The limits for a size, or null if it lies below all bands."""
-    limits = F.lit(None).cast("struct<lowest: double, highest: double>")
-    for band in sorted(bands):
-        own = F.struct(F.lit(band.lowest).alias("lowest"), F.lit(band.highest).alias("highest"))
-        limits = F.when(size >= band.from_bytes, own).otherwise(limits)
-    return limits
+def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules(), fence: float = 1.5) -> QualityRules:
+    """The rules with lower limits fitted to all documents that they keep. Scripts that compress differently need
+    fits of their own.
+
+    The usual ratio, and the usual distance from it, are each a line in 1 / sqrt(length). The limit lies ``fence``
+    interquartile ranges below the lower quartile, and further off while there are only a few documents. The shortest
+    and longest half percent of lengths keep their wide limits, as do all if no document is kept. Only a histogram of
+    fixed size is collected.
+    """
+    length_class = F.floor(F.log2("n_bytes") * _CLASSES_PER_DOUBLING)
+    kept = judge_quality(measured, rules).where(F.col("kept") & (F.col("n_bytes") > 0))
+    cells = sorted(kept.groupBy(length_class, F.floor(F.col("ratio") / _RATIO_STEP)).count().collect())
+    if not cells:
+        return rules
+    classes, steps, counts = np.array(cells).T
+    weights = counts * np.minimum(_LARGEST_CLASS_SHARE * counts.sum() / np.bincount(classes, counts)[classes], 1)
+
+    def terms(of: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(of)), 2 ** (-(of + 0.5) / _CLASSES_PER_DOUBLING / 2)])
+
+    def line_through(values: np.ndarray) -> np.ndarray:
+        return np.linalg.lstsq(terms(classes) * np.sqrt(weights)[:, None], values * np.sqrt(weights))[0]
+
+    def quantiles(values: np.ndarray, *shares: float) -> np.ndarray:
+        return np.quantile(values, shares, method="inverted_cdf", weights=weights)
+
+    usual = line_through((steps + 0.5) * _RATIO_STEP)
+    residuals = (steps + 0.5) * _RATIO_STEP - terms(classes) @ usual
+    spread = line_through(np.abs(residuals))
+    lower, upper = quantiles(residuals / np.maximum(terms(classes) @ spread, _RATIO_STEP), 0.25, 0.75)
+    shortest, longest = quantiles(classes, 0.005, 0.995)
+    fitted = terms(np.arange(shortest, longest + 1))
+    margins = np.maximum((fence * (upper - lower) - lower) * (fitted @ spread), _NARROWEST_MARGIN) + 1 / counts.sum()
+    starts = np.ceil(2 ** (np.arange(shortest, longest + 2) / _CLASSES_PER_DOUBLING)).astype(int).tolist()
+    return replace(rules, bands=_raised(rules.bands, dict(zip(starts, [*(fitted @ usual - margins).tolist(), 0.0]))))
+
+
+def _raised(bands: tuple[Band, ...], floors: dict[int, float]) -> tuple[Band, ...]:
+    """The bands with no lower limit under the floor that holds from each length on."""
+    given, raised, band, floor = {band.from_bytes: band for band in bands}, [], Band(0, 0.0, float("inf")), 0.0
+    for start in sorted(given | floors):
+        band, floor = given.get(start, band), floors.get(start, floor)
+        raised.append(Band(start, max(band.lowest, floor), band.highest))
+    return tuple(raised)
 
 
 def _word_counts(text: bytes) -> tuple[int, int, int, int, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storetally.llm import line_templates, mixing, packing, pii, quality, sharding, simhash, toxicity
 from storetally.llm.pii_patterns import PATTERN_KINDS
+from storetally.runtime import materialize
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
@@ -61,9 +62,10 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's word counts and compression ratio, and whether it is kept."""
+    """Every document's word counts and compression ratio, and whether bands fitted to the corpus keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_quality(read_table(spark, folder))
+    measured = materialize(quality.measure_texts(read_table(spark, folder).select("doc_id", "text")).drop("text"))
+    judged = quality.judge_quality(measured, quality.fit_bands(measured))
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

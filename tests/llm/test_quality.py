@@ -3,12 +3,17 @@
 import random
 import string
 
+import pytest
 import zstandard
 
-from storetally.llm.quality import Band, QualityRules, judge_quality
+from storetally.llm.quality import Band, QualityRules, fit_bands, judge_quality, measure_texts
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
 
+def verdicts(docs, rules=QualityRules()):
+    return judge_quality(measure_texts(docs, rules), rules)
+
+
 def noise(words: int) -> str:
     chance = random.Random(words)
     return " ".join("".join(chance.choices(string.ascii_letters + string.digits + "+/", k=12)) for _ in range(words))
@@ -28,7 +33,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         (f"{prose(2, 2000)} {noise(300)} {padded_table(100)}", "bad_chunks"),
         (f"{prose(2, 2000)} {noise(80)}", None),
     ]
-    judged = judge_quality(documents(spark, [text for text, _ in cases]))
+    judged = verdicts(documents(spark, [text for text, _ in cases]))
     expected = [(reason, reason is None, reason in ("too_short", "repeated_words")) for _, reason in cases]
     assert [(row.reason, row.kept, row.base_failed) for row in judged.collect()] == expected
     assert plan_of(judged.where("kept")).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(judged)
@@ -40,17 +45,38 @@ def test_limits_depend_on_length_and_a_tie_passes(spark):
     ratio = len(zstandard.ZstdCompressor(level=3).compress(text.encode())) / size
     for from_bytes, kept in ((size, True), (size + 1, False)):
         rules = QualityRules(bands=(Band(0, 0.99, 1.0), Band(from_bytes, ratio, ratio)))
-        assert judge_quality(documents(spark, [text]), rules).first().kept == kept
+        assert verdicts(documents(spark, [text]), rules).first().kept == kept
 
 
 def test_counts_worked_out_by_hand(spark):
-    row = judge_quality(documents(spark, ["a b é\n \n#x <y>\n \na b é\na b é\r\nz"])).first()
+    row = verdicts(documents(spark, ["a b é\n \n#x <y>\n \na b é\na b é\r\nz"])).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (12, 15, 3, 1, 9)
 
 
 def test_odd_and_repeated_rows_are_each_judged(spark):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "kept", "ratio")
-    judged = judge_quality(docs).collect()
+    judged = verdicts(docs).collect()
     assert [row.kept for row in judged] == ([False] * (len(ODD_TEXTS) - 1) + [True]) * 2
     assert (judged[0].n_words, judged[0].ratio, judged[0].chunk_ratios, judged[0]["_measures"]) == (0, None, [], "mine")
-    assert judge_quality(documents(spark, [])).count() == 0
+    assert verdicts(documents(spark, [])).count() == 0
+
+
+def test_fitted_bands_catch_junk_that_the_wide_ones_pass_even_among_many_copies(spark, samples):
+    docs, labels = (spark.read.parquet(str(samples / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
+    measured = measure_texts(docs)
+    copies = measured.where("doc_id = 0").selectExpr("*", "explode(sequence(1, 500))").drop("col")
+
+    def kept_by_label(rules):
+        judged = judge_quality(measured, rules).where("NOT base_failed").join(labels, "doc_id")
+        return dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+
+    assert kept_by_label(QualityRules()) == {0: 1, 1: 1}
+    for corpus in (measured, measured.unionByName(copies)):
+        kept = kept_by_label(fit_bands(corpus))
+        assert kept[0] < 0.3 and kept[1] > 0.99
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [300], [300] * 200, [60, 5000], [80, 200, 900, 4000]], ids=len)
+def test_a_fit_to_few_texts_rejects_none_of_them(spark, sizes):
+    measured = measure_texts(documents(spark, [prose(size, size) for size in sizes]))
+    assert judge_quality(measured, fit_bands(measured)).where("kept").count() == sum(map(bool, sizes))
