@@ -35,6 +35,8 @@ DICTIONARY = tuple(
     session set setting size source state status storage string system test text the this time token true type update
     user util value version view with your""".split()
 )
+# How the keys of widely used services begin.
+KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|[rs]k_live_|xox[abp]-|eyJ"
 # Words near a value that suggest a credential, and those that suggest a harmless identifier.
 SECRET_CUES = "pass|pwd|secret|token|key|auth|bearer|credential"
 HARMLESS_CUES = r"commit|revision|sha-?\d|md5|checksum|digest|hash|uuid|etag|(?:\b|_)id\b|example|public|version"
@@ -155,6 +157,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "digits": coverage("[0-9]"),
         "capitals": coverage("[A-Z]"),
         "symbols": coverage("[^a-zA-Z0-9]"),
+        "key_prefix": value.rlike(f"^(?:{KEY_PREFIXES})"),
         "dictionary_coverage": coverage(f"(?i){words}"),
         "settings_path": path.rlike(f"(?i){SETTINGS_PATHS}"),
         "sample_path": path.rlike(f"(?i){SAMPLE_PATHS}"),
