@@ -2,13 +2,17 @@
 
 Toxic documents go, then boilerplate lines, then near duplicates. What is left is mixed to the sources' target weights
 and packed. Every stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+
+Usage: spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetally.llm import line_templates, mixing, packing, queries, simhash, toxicity
-from storetally.runtime import scratch_folder
+from storetally.runtime import build_session, scratch_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("inputs", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
