@@ -2,10 +2,12 @@
 
 import logging
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetally.functions.clock import week_start
 from storetally.operators.joins import lookup_join, stack
 from storetally.operators.scope import Scope
 from storetally.plans import steps
@@ -56,7 +58,7 @@ class LoadPlan:
         A restart therefore finishes with the fetches it began with, or with newer ones that another run has
         loaded since, and never puts older figures over those.
         """
-        plan = cls(pages, materialize(requested.select(warehouse.read(PLANNED_PAGES))), envelope)
+        plan = cls(pages, materialize(requested.select(_planned_weeks(warehouse, requested))), envelope)
         if skipped := plan.skipped.count():
             log.warning("%d requested reports have no complete fetch and stay as stored.", skipped)
         return plan
@@ -83,13 +85,19 @@ def record_plan(warehouse: Warehouse, available: DataFrame, requested: Scope) ->
     These are the ``available`` ones, unless a newer fetch was planned before.
     """
     offered = requested.keys.join(available, list(REPORT_DAY), "left")
-    earlier = requested.on_dates(warehouse.read(PLANNED_PAGES))
+    earlier = _planned_weeks(warehouse, requested)
     if not earlier.isEmpty():
         both = materialize(stack(offered.withColumn("is_offer", F.lit(True)), requested.select(earlier)))
         rank = F.struct("run_at", "is_offer")
         best = both.groupBy(*REPORT_DAY).agg(F.max(rank).alias("best"))
         offered = lookup_join(both, best, REPORT_DAY).where(rank == F.col("best"))
-    warehouse.replace(PLANNED_PAGES, offered, requested)
+    week = week_start("date").alias("week")
+    warehouse.replace(PLANNED_PAGES, offered.select("*", week), Scope(requested.keys.select("*", week)))
+
+
+def _planned_weeks(warehouse: Warehouse, requested: Scope) -> DataFrame:
+    mondays = sorted({day - timedelta(days=day.weekday()) for day in requested.dates})
+    return warehouse.read(PLANNED_PAGES).where(F.col("week").isin(mondays)).drop("week")
 
 
 def load_snapshot(warehouse: Warehouse, plan: LoadPlan, mapping: DataFrame) -> None:

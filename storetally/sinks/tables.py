@@ -145,7 +145,8 @@ REFUSED_LINES = Table(
 
 # Job state
 
-PLANNED_PAGES = Table("planned_pages", _RESPONSE | {"entries": "int"})
+# A plan has a few bytes per response, too few for a partition per day.
+PLANNED_PAGES = Table("planned_pages", _RESPONSE | {"entries": "int", "week": "date"}, partitioned_by=("week", SHARD))
 FINISHED_STEPS = Table(
     "finished_steps",
     {"finished_at": "timestamp_ntz", "run_id": "string", "step": "string"},

@@ -92,8 +92,9 @@ def decode_rows(responses: DataFrame, envelope: str = ENVELOPE, *, keep_source:
         forms.append(_entries_as("variant", envelope, "unaltered").alias("source"))
     rows = F.filter(F.arrays_zip(*forms), lambda row: row["named"].isNotNull() | row["listed"].isNotNull())
     names = field(f".data.{envelope}.tableData.columns", "array<struct<name:string>>")["name"]
-    parsed = parsed.withColumns({"rows": F.when(_response_class(envelope) == "ok", rows), "names": names})
-    rows = _as_many_as_planned("rows") if "entries" in responses.columns else F.col("rows")
+    parsed, rows = parsed.withColumn("names", names), F.when(_response_class(envelope) == "ok", rows)
+    if "entries" in responses.columns:
+        parsed, rows = parsed.withColumn("rows", rows), _as_many_as_planned("rows")
     places = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in _CELLS)
     cells = (f"coalesce(row.named.{name}, get(row.listed, places.{name})) AS {name}" for name in _CELLS)
     return (
