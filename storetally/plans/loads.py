@@ -18,6 +18,7 @@ from storetally.sinks.warehouse import Warehouse
 from storetally.sources.report_pages import (
     DAILY_DIMS,
     ENVELOPE,
+    FETCH,
     HOURLY_DIMS,
     HOURLY_TOTALS,
     PAGE_SIZE,
@@ -50,15 +51,15 @@ class LoadPlan:
         return cls(pages, materialize(pages_to_load(deciding_headers(pages, page_size, envelope))), envelope)
 
     @classmethod
-    def stored(
-        cls, warehouse: Warehouse, pages: DataFrame, requested: Scope, envelope: str = ENVELOPE
-    ) -> "LoadPlan":
+    def stored(cls, warehouse: Warehouse, pages: DataFrame, requested: Scope, envelope: str = ENVELOPE) -> "LoadPlan":
         """Use what ``record_plan`` has stored for the requested brands, dates and reports.
 
         A restart therefore finishes with the fetches it began with, or with newer ones that another run has
-        loaded since, and never puts older figures over those.
+        loaded since, and never puts older figures over those. A day whose fetch is not among ``pages`` is skipped.
         """
-        plan = cls(pages, materialize(requested.select(_planned_weeks(warehouse, requested))), envelope)
+        planned = requested.select(_planned_weeks(warehouse, requested))
+        at_hand = lookup_join(planned, fetches_of(pages).distinct(), FETCH, "left_semi")
+        plan = cls(pages, materialize(requested.keys.join(at_hand, list(REPORT_DAY), "left")), envelope)
         if skipped := plan.skipped.count():
             log.warning("%d requested reports have no complete fetch and stay as stored.", skipped)
         return plan

@@ -46,6 +46,7 @@ class TenantDatabases:
         def create(cursor: Any, commit: Callable[[], None], rows: Iterable[dict]) -> None:
             for table, columns in layouts.items():
                 definitions = {name: f"{self._name(name)} {_sql_type(name, kind)}" for name, kind in columns.items()}
+                # A new table starts with one column and is then completed like any other that lacks some.
                 cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({definitions['date']})")
                 cursor.execute(f"SELECT * FROM {table} WHERE 1 = 0")
                 missing = definitions.keys() - {name.lower() for name, *_ in cursor.description}

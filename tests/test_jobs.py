@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from storetally.functions.clock import DayRange
-from storetally.plans import backfill, catalog, compaction, landing, maintenance, rebuild
+from storetally.plans import backfill, catalog, compaction, landing, loads, maintenance, rebuild
 from storetally.plans.backfill import RunOptions
 from storetally.schemas import CARTS, PATH
 from storetally.sinks import tables
@@ -147,13 +147,21 @@ def test_a_restart_never_puts_older_figures_over_a_newer_load(spark, shops, star
     backfill.refresh_today(meanwhile, started, OPTIONS)
 
     backfill.backfill_daily(meanwhile, started, YESTERDAY, TODAY, options)
-    with pytest.raises(Exception, match="is gone or lacks the rows"):
-        backfill.backfill_hourly_summary(shops, started, TODAY, TODAY)
+    from_stale_input = backfill.backfill_hourly_summary(shops, started, TODAY, TODAY)
+    assert_rows(from_stale_input.skipped, "brand", [("a",), ("b",)])
     for stored in (tables.SESSION_SNAPSHOT, tables.TYPE_REPORT, tables.PATH_REPORT):
         assert_rows(started.read(stored).where("brand = 'a'"), "date sessions", [(TODAY, 500), (YESTERDAY, 3)])
     assert_rows(started.read(tables.HOURLY_SUMMARY).where("hour = 12"), "number_of_sessions", [(500,)])
 
 
+def test_a_page_that_lacks_the_rows_it_was_landed_with_clears_no_day(spark, started):
+    landed = classify_responses(table(spark, "report_pages", [report_page([counted()])]))
+    plan = loads.LoadPlan.of_all(landed.withColumn("body", landed["body"].substr(1, 20)), "daily_dims")
+    with pytest.raises(Exception, match="lacks the rows it was planned with"):
+        loads.load_snapshot(started, plan, started.read(tables.PRODUCT_MAPPING))
+    assert_rows(started.read(tables.SESSION_SNAPSHOT), "sessions", [(99,)] * 4)
+
+
 def test_a_run_by_index_scans_only_that_brand(spark, started, tmp_path):
     stored = Inputs(spark, write_tables(tmp_path, **SHOPS))
     run = backfill.Run("daily", stored, started, DayRange(TODAY, TODAY), RunOptions(index=1))
