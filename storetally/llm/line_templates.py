@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from storetally.functions.columns import once
 from storetally.llm.columns import WORD, document_key, spare_name, words_of
-from storetally.operators.joins import lookup_join, salted_join
+from storetally.operators.joins import likely_among, lookup_join, salted_join
 from storetally.runtime import materialize
 
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
-_FILTER_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -77,15 +76,14 @@ def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, Da
     """The template of each distinct line in a busy leaf, where those lines occur, and the templates that recur."""
     lines = _parsed_lines(docs, tree)
     busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    lines = lookup_join(_possibly_in(lines, busy), busy, ["leaf"], "left_semi")
+    lines = lookup_join(likely_among(lines, busy, ["leaf"]), busy, ["leaf"], "left_semi")
     lines = materialize(lines.withColumn("line_key", _key("line")))
     distinct = lines.groupBy("leaf", "line_key", "line").agg(F.count_distinct("document.digest").alias("texts"))
     templates = materialize(_generalise(materialize(distinct), tree))
     places = lines.select("line_key", "document", "line_number")
     uses = materialize(salted_join(places, templates.drop("template"), ["line_key"]).drop("line_key"))
-    counted = uses.groupBy("template_key").agg(
-        F.count_distinct("document.digest").alias("texts"), F.min("document").alias("first")
-    )
+    by_text = uses.groupBy("template_key", "document.digest").agg(F.min("document").alias("first"))
+    counted = by_text.groupBy("template_key").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
     return templates, uses, counted.where(F.col("texts") >= tree.min_documents)
 
 
@@ -100,33 +98,44 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return split.select("document", "line_number", leaf.alias("leaf"), F.array_join("tokens", " ").alias("line"))
 
 
-def _possibly_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Spare the shuffle most lines of other leaves, with a bit set of at most ``_FILTER_WORDS`` rows."""
-    word, bit = F.pmod(F.shiftright("leaf", 6), F.lit(_FILTER_WORDS)), F.expr("shiftleft(1L, int(leaf & 63))")
-    bit_set = F.broadcast(leaves.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    return lines.join(bit_set, (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
-
-
 def _generalise(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The template of each distinct line whose backbone is common enough to recur."""
-    tokens = distinct.select("leaf", "line_key", "texts", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    tokens = tokens.withColumn("field", F.xxhash64("leaf", "place", "token"))
-    support = tokens.groupBy("field").agg(F.sum("texts").alias("support")).where(F.col("support") >= tree.min_documents)
-    supported = lookup_join(tokens.drop("leaf", "texts"), support, ["field"], "left").fillna({"support": 0})
-    fields = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
-    words = F.filter("fields", lambda field: field["token"] != WILDCARD)["support"]
-    needed = F.ceil(F.round(F.size(words) * tree.similarity, 9)).cast("int")
-    lines = supported.groupBy("line_key").agg(fields)
-    lines = lines.withColumn("backbone", once(F.get(F.sort_array(words, asc=False), needed - 1)))
-
-    def spelling(field: Column) -> Column:
-        return F.when(2 * field["support"] >= F.col("backbone"), field["token"]).otherwise(WILDCARD)
-
-    templates = lines.where(F.col("backbone") >= tree.min_documents)
-    templates = templates.select("line_key", F.array_join(F.transform("fields", spelling), " ").alias("template"))
+    """The template of each distinct line whose backbone is common enough to recur.
+
+    Rare words can only be variable fields, so they are counted but go no further.
+    """
+    split = distinct.withColumn("tokens", once(F.split("line", " ")))
+    needed = F.ceil(F.round(F.size(F.array_remove("tokens", WILDCARD)) * tree.similarity, 9)).cast("int")
+    line = ["line_key", "size", "needed"]
+    words = (
+        split.withColumns({"size": F.size("tokens"), "needed": needed})
+        .select(*line, "leaf", "texts", F.posexplode("tokens").alias("place", "token"))
+        .where(F.col("token") != WILDCARD)
+        .withColumn("field", F.xxhash64("leaf", "place", "token"))
+    )
+    common = words.groupBy("field").agg(F.sum("texts").alias("support")).where(F.col("support") >= tree.min_documents)
+    common = materialize(common)
+    supported = lookup_join(likely_among(words, common, ["field"]), common, ["field"])
+    lines = supported.groupBy(*line).agg(F.collect_list(F.struct("place", "token", "support")).alias("fields"))
+    backbone = F.get(F.sort_array(F.col("fields.support"), asc=False), F.col("needed") - 1)
+    lines = lines.where(F.size("fields") >= F.col("needed")).withColumn("backbone", once(backbone))
+    constants = F.sort_array(F.filter("fields", lambda field: 2 * field["support"] >= F.col("backbone")))
+    templates = lines.withColumn("constants", once(constants)).select("line_key", _spelled_out().alias("template"))
     return templates.withColumn("template_key", _key("template"))
 
 
+def _spelled_out() -> Column:
+    """A line of ``size`` tokens with the ``constants`` in their places, and wildcards in all others."""
+
+    def wildcards_between(index: Column, place: Column) -> Column:
+        return F.repeat(F.lit(f"{WILDCARD} "), place - F.coalesce(F.get("constants", index)["place"] + 1, F.lit(0)))
+
+    def up_to(field: Column, index: Column) -> Column:
+        return F.concat(wildcards_between(index - 1, field["place"]), field["token"], F.lit(" "))
+
+    rest = wildcards_between(F.size("constants") - 1, F.col("size"))
+    return F.rtrim(F.concat(F.array_join(F.transform("constants", up_to), ""), rest))
+
+
 def _key(text: str) -> Column:
     """128 bits, since a corpus can have enough lines for 64 to collide."""
     return F.unhex(F.md5(text))
