@@ -2,15 +2,18 @@
 
 The ids are those that the ``tokenizers`` library gives for the same file. Such a tokenizer never merges across the
 space that follows a word, so a batch is cut there and each distinct word is merged only once, by ``tiktoken``.
+That is several times as fast except on very long words, which are left to ``tokenizers`` itself.
 """
 
 import json
 import os
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 
 from storetally.llm.batches import utf8_buffer
 
@@ -19,6 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level tokenizers split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_WORD_BYTES = 10_000
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a ``tokenizers`` JSON file, by default ``DEFAULT_TOKENIZER`` in the folder ``TOKENIZER_DIR``.
@@ -42,6 +47,7 @@ class Encoder:
     """The tokenizer that ``read_tokenizer`` returned, ready for use inside a task."""
 
     def __init__(self, definition: str):
+        self._definition = definition
         parsed, spelling = json.loads(definition), _byte_spelling()
         added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         learned = {token: rank for token, rank in parsed["model"]["vocab"].items() if token not in added}
@@ -65,16 +71,34 @@ class Encoder:
     def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
         """Neighbours that cannot merge are encoded in one call, and told apart again by the widths of their ids."""
         data, bounds = utf8_buffer(words)
-        runs = np.split(data, bounds[~_safe_cuts(data)[bounds]])
-        ids = np.concatenate([self._merger.encode_to_numpy(str(run, "utf-8"), allowed_special="all") for run in runs])
+        long_words = np.flatnonzero(np.diff(bounds) > _LONG_WORD_BYTES)
+        breaks = np.union1d(np.flatnonzero(~_safe_cuts(data)[bounds]), [long_words, long_words + 1])
+        runs = (str(run, "utf-8") for run in np.split(data, bounds[breaks])[1:])
+        ids = np.concatenate(list(map(self._encode_run, runs, np.isin(breaks, long_words))))
         return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._widths[ids]), bounds, "right"), ids)
 
+    def _encode_run(self, text: str, is_long_word: bool) -> np.ndarray:
+        if is_long_word:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._merger.encode_to_numpy(text, allowed_special="all")
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each byte offset up to the end, whether a space starts there right after a visible ASCII character."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    return cuts
+    """For each byte offset up to the end, whether a space starts there after a character that is surely no space.
+
+    Those are visible ASCII, and the two-byte characters from U+00C0 on.
+    """
+    after_word = np.zeros(len(data) + 1, bool)
+    after_word[1:] = (data > ord(" ")) & (data <= ord("~"))
+    after_word[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return after_word & np.append(data == ord(" "), False)
 
 
 def _byte_spelling() -> dict[int, int]:
