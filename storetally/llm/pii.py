@@ -69,8 +69,8 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
         field = SemiMarkovField(shared.value, transitions)
         learned = [[] for _ in range(len(texts))]
         for stretches in _in_groups(_decoded(texts)):
-            lattice, places = segments_of(stretches)
-            labels = field.best_labels(lattice)
+            lattice, places, own = segments_of(stretches)
+            labels = field.best_labels(lattice) * own
             for (row, start, end), label in zip(places[labels > 0].tolist(), labels[labels > 0]):
                 learned[row].append((start, end, kinds[label - 1], False))
         return pa.array(list(map(_with_patterns, _decoded(texts), learned)), layout)
@@ -81,16 +81,21 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
 def masked_text(text: Column, spans: Column) -> Column:
     """The text with each of its ordered spans replaced by its kind, as in ``[EMAIL]``. Null stays null."""
 
-    def mask(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
-        label = F.when(span["start"] >= done["upto"], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        upto = F.greatest(done["upto"], span["end"])
-        return F.struct(F.concat_ws("", done["text"], label).alias("text"), upto.alias("upto"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["upto"] + 1))
-
-    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")), mask, finish)
+    def mask(plain: pa.StringScalar, found: pa.ListScalar) -> str | None:
+        if not plain.is_valid:
+            return None
+        whole, parts, upto = plain.as_py(), [], 0
+        for span in found.as_py() or []:
+            if span["start"] >= upto:
+                parts += [whole[upto : span["start"]], f"[{span['kind'].upper()}]"]
+            upto = max(upto, span["end"])
+        return "".join([*parts, whole[upto:]])
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(list(map(mask, texts, found)), pa.string())
+
+    return masked(text, spans)
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:

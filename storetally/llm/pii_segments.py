@@ -2,11 +2,13 @@
 
 Personal data holds a digit, a plain or spelled-out at sign, or two capitalised words in a row. Every segment of up to
 ``MAX_TOKENS`` tokens that covers such an anchor is a candidate. Tokens that no candidate can reach are outside in any
-labelling, so only the stretches around anchors need decoding, and the result is that of the whole text.
+labelling, so only the stretches around anchors need decoding. A very long one, such as a table of numbers, is decoded
+in overlapping parts, which bounds the memory that it takes.
 """
 
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,8 @@ from storetally.llm.semi_markov import FEATURE_SLOTS, Lattice
 
 MAX_TOKENS = 10
 CONTEXT_TOKENS = 2
+PART_TOKENS = 1000
+OVERLAP_TOKENS = 10 * MAX_TOKENS
 
 _TOKEN = regex.compile(r"\w++(?:[.@+%'/:-]\w++)*+|\S|\n")
 _ANCHOR = regex.compile(r"[0-9@]|[\[(](?:at|AT)[\])]|\p{Lu}\p{Ll}++ (?=\p{Lu}\p{Ll})")
@@ -25,19 +29,24 @@ _RUN = regex.compile(r"([0-9]+)|(\p{Lu}\p{Ll}+)|(\p{Lu}+)|\p{L}+")
 
 
 class Stretch(NamedTuple):
-    """Consecutive tokens of the text in row ``row``: their spelling, their (start, end) and which are anchors."""
+    """Consecutive tokens of the text in row ``row``: their spelling, their (start, end) and which are anchors.
+
+    Those that are not its ``own`` belong to a neighbouring part.
+    """
 
     row: int
     tokens: list[str]
     bounds: np.ndarray
     anchors: np.ndarray
+    own: np.ndarray
 
 
 class Segments(NamedTuple):
-    """A lattice, and the row, start and end in the text of each of its candidates."""
+    """A lattice, each candidate's row, start and end in the text, and which are their part's ``own``."""
 
     lattice: Lattice
     places: np.ndarray
+    own: np.ndarray
 
 
 def stretches_of(row: int, text: str) -> Iterator[Stretch]:
@@ -46,14 +55,17 @@ def stretches_of(row: int, text: str) -> Iterator[Stretch]:
     if not hits:
         return
     found = (match.span() for match in _TOKEN.finditer(text))
-    bounds = np.array([*[(0, 0)] * CONTEXT_TOKENS, *found, *[(len(text), len(text))] * CONTEXT_TOKENS])
+    padded = chain([(0, 0)] * CONTEXT_TOKENS, found, [(len(text), len(text))] * CONTEXT_TOKENS)
+    bounds = np.fromiter(chain.from_iterable(padded), np.int64).reshape(-1, 2)
     anchors = np.zeros(len(bounds), bool)
     anchors[np.searchsorted(bounds[:, 1], hits, "right")] = True
     places, reach = np.flatnonzero(anchors), MAX_TOKENS - 1 + CONTEXT_TOKENS
     for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
-        near = slice(max(group[0] - reach, 0), group[-1] + reach + 1)
-        tokens = [text[start:end] for start, end in bounds[near].tolist()]
-        yield Stretch(row, tokens, bounds[near].copy(), anchors[near].copy())
+        first, beyond = max(group[0] - reach, 0), min(group[-1] + reach + 1, len(bounds))
+        for part in range(first, beyond, PART_TOKENS):
+            near = np.arange(max(part - OVERLAP_TOKENS, first), min(part + PART_TOKENS + OVERLAP_TOKENS, beyond))
+            tokens = [text[start:end] for start, end in bounds[near].tolist()]
+            yield Stretch(row, tokens, bounds[near], anchors[near], (part <= near) & (near < part + PART_TOKENS))
 
 
 def segments_of(stretches: Sequence[Stretch]) -> Segments:
@@ -71,7 +83,8 @@ def segments_of(stretches: Sequence[Stretch]) -> Segments:
     features = _features([token for stretch in stretches for token in stretch.tokens], first, last)
     rows = np.repeat([stretch.row for stretch in stretches], lengths)
     places = np.column_stack([rows[last], bounds[first, 0], bounds[last, 1]])
-    return Segments(Lattice(lengths, last, last - first + 1, features), places)
+    own = np.concatenate([stretch.own for stretch in stretches])[first]
+    return Segments(Lattice(lengths, last, last - first + 1, features), places, own)
 
 
 def _features(tokens: list[str], first: np.ndarray, last: np.ndarray) -> np.ndarray:

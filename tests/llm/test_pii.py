@@ -124,6 +124,11 @@ def test_odd_rows_are_masked_only_where_they_hold_personal_data(spark, model):
     assert texts == [*ODD_TEXTS, masked, masked, f"{ODD_TEXTS[-1]} {masked}"]
 
 
+def test_a_text_that_is_all_anchors_is_decoded_in_parts_without_losing_a_span(spark, model):
+    (row,) = find_personal_data(documents(spark, ["or (123) 555-0123 " * 5000]), model).collect()
+    assert [(span.start, span.end) for span in row.spans] == [(at + 3, at + 17) for at in range(0, 90_000, 18)]
+
+
 def test_without_examples_only_the_patterns_find_spans(spark):
     untrained = fit_personal_data(spark.createDataFrame([], EXAMPLES))
     (row,) = find_personal_data(documents(spark, ["Dr. Kalem Nosto at 10.0.0.1"]), untrained).collect()
