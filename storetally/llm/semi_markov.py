@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-FEATURE_SLOTS = 1 << 17
+FEATURE_SLOTS = 1 << 18
 _IMPOSSIBLE = -1e9
 
 
@@ -39,13 +39,15 @@ class SemiMarkovField:
         cls, batches: Sequence[tuple[Lattice, np.ndarray]], labels: int, epochs: int = 8, pace: float = 0.3
     ) -> "SemiMarkovField":
         """Maximise the conditional likelihood by AdaGrad. Each lattice comes with the label of each candidate."""
-        field = cls(np.zeros((FEATURE_SLOTS, labels), np.float32), np.zeros((labels + 1, labels + 1)))
-        squares = [np.ones_like(field.weights), np.ones_like(field.transitions)]
-        for lattice, truth in [*batches] * epochs:
-            for values, square, slope in zip((field.weights, field.transitions), squares, field.slopes(lattice, truth)):
-                square += slope**2
-                values += pace * slope / np.sqrt(square)
-        return field
+        weights, transitions = np.zeros((FEATURE_SLOTS, labels), np.float32), np.zeros((labels + 1, labels + 1))
+        weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
+        for used, lattice, truth in [(*_renumbered(lattice), truth) for lattice, truth in batches] * epochs:
+            by_weight, by_transition = cls(weights[used], transitions).slopes(lattice, truth)
+            weight_squares[used] += by_weight**2
+            weights[used] += pace * by_weight / np.sqrt(weight_squares[used])
+            transition_squares += by_transition**2
+            transitions += pace * by_transition / np.sqrt(transition_squares)
+        return cls(weights, transitions)
 
     def best_labels(self, lattice: Lattice) -> np.ndarray:
         """The label of each candidate in the best labelling, or 0 if it is not one of its segments."""
@@ -74,7 +76,7 @@ class SemiMarkovField:
         surplus = np.eye(len(self.transitions))[truth, 1:]
         surplus -= np.exp(entering[first, 1:] + own + leaving[lattice.last, 1:] - log_total[first, None])
         slots, per_segment = lattice.features.ravel(), lattice.features.shape[1]
-        by_weight = [np.bincount(slots, np.repeat(column, per_segment), FEATURE_SLOTS) for column in surplus.T]
+        by_weight = [np.bincount(slots, np.repeat(column, per_segment), len(self.weights)) for column in surplus.T]
 
         inner = np.setdiff1d(np.arange(tokens), ends)
         joints = ending[inner, :, None] + self.transitions + starting[inner + 1, None, :]
@@ -91,6 +93,12 @@ class SemiMarkovField:
         return sum(self.weights[slots] for slots in lattice.features.T)
 
 
+def _renumbered(lattice: Lattice) -> tuple[np.ndarray, Lattice]:
+    """The weight slots that a lattice uses, and the same lattice over those alone."""
+    used, features = np.unique(lattice.features, return_inverse=True)
+    return used, lattice._replace(features=features.reshape(lattice.features.shape).astype(np.int32))
+
+
 def _by_token(lattice: Lattice, last: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Segment scores by last token, width less one, and label."""
     scores = np.full((lattice.lengths.sum(), lattice.width.max(initial=1), own.shape[1] + 1), _IMPOSSIBLE, np.float32)
