@@ -1,5 +1,7 @@
 """Cutting a table into consecutive ranges of its ids, so that work in id order needs no global window."""
 
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -12,36 +14,34 @@ SMALLEST_ID = -(2**63)
 _SAMPLED_IDS_PER_RANGE = 100
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class IdRanges:
-    """Non-empty ranges of ``doc_id`` in ascending order: the first id of each, and its number of rows.
+    """Non-empty ranges of ``ordered_id`` in ascending order, at most one more than there are shuffle partitions.
 
-    There are at most as many as shuffle partitions. A null id counts as the smallest possible one.
+    ``index`` is the range of a row, from 0. ``firsts`` has the first id of each range, and ``counts`` its rows.
     """
 
+    index: Column
     firsts: tuple[int, ...]
     counts: tuple[int, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "IdRanges":
-        """Ranges of near-equal size. A bounded sample of the ids says where to cut, and then all are counted."""
-        wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ids = docs.select(_id().alias("id"))
-        sample = ids.sample(min(wanted * _SAMPLED_IDS_PER_RANGE / max(ids.count(), 1), 1.0), seed=0)
-        stride = F.ceil(F.size("ids") / wanted)
-        in_order = sample.agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        (cuts,) = in_order.select(F.filter("ids", lambda _, place: place % stride == 0)).first()
-        found = ids.groupBy(cuts_reached(F.col("id"), cuts)).agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        ranges = sorted(found.select("first", "n").collect())
-        return cls(tuple(row.first for row in ranges), tuple(row.n for row in ranges))
-
-    def index(self) -> Column:
-        """The range that a row belongs to, from 0."""
-        return cuts_reached(_id(), self.firsts[1:])
+    def of(cls, docs: DataFrame, tie_break: Column | None = None) -> "IdRanges":
+        """Ranges of near-equal size. A bounded sample of the ids says where to cut, and then all are counted.
+
+        Given a 64-bit hash as ``tie_break``, an id that fills several ranges is spread over them in its order.
+        """
+        cuts = _sampled_cuts(docs)
+        place = _place_among(cuts, tie_break)
+        found = docs.groupBy(place.alias("place")).agg(F.min(ordered_id()).alias("first"), F.count("*").alias("n"))
+        ranges = sorted(found.collect())
+        occupied = [row.place for row in ranges]
+        index = F.get(long_array([bisect_left(occupied, each) for each in range(len(cuts) + 1)]), place).cast("int")
+        return cls(index, tuple(row.first for row in ranges), tuple(row.n for row in ranges))
 
     def is_first(self, index: Column) -> Column:
         """Whether a row has the first id of its range."""
-        return _id() == F.get(long_array(self.firsts), index)
+        return ordered_id() == F.get(long_array(self.firsts), index)
 
     def rows_before(self, index: Column) -> Column:
         """The number of rows in all earlier ranges."""
@@ -52,5 +52,26 @@ class IdRanges:
         return rows.repartitionById(max(len(self.firsts), 1), F.col(index))
 
 
-def _id() -> Column:
+def ordered_id() -> Column:
+    """A row's ``doc_id``, where null counts as the smallest possible one."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(SMALLEST_ID))
+
+
+def _sampled_cuts(docs: DataFrame) -> list[int]:
+    wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = docs.select(ordered_id().alias("id"))
+    sample = ids.sample(min(wanted * _SAMPLED_IDS_PER_RANGE / max(ids.count(), 1), 1.0), seed=0)
+    stride = F.ceil(F.size("ids") / wanted)
+    in_order = sample.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return in_order.select(F.filter("ids", lambda _, place: place % stride == 0)).first()[0]
+
+
+def _place_among(cuts: list[int], tie_break: Column | None) -> Column:
+    """How many cuts lie before a row. The columns of the tie-break are read only if some id is cut more than once."""
+    place = cuts_reached(ordered_id(), cuts)
+    crowded = {cut: times for cut, times in Counter(cuts).items() if times > 1}
+    if tie_break is None or not crowded:
+        return place
+    times_cut = F.map_from_arrays(long_array(list(crowded)), long_array(list(crowded.values())))
+    share_after = 0.5 - tie_break / 2.0**64
+    return (place - F.floor(F.zeroifnull(F.try_element_at(times_cut, ordered_id())) * share_after)).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storetally.llm.batches import scramble
 from storetally.llm.columns import row_digest, spare_name
-from storetally.llm.ranges import IdRanges
+from storetally.llm.ranges import IdRanges, ordered_id
 
 FEISTEL_PASSES = 6
 
@@ -59,21 +59,23 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's ``row_number`` in id order, its ``shard`` and its ``slot`` there, all gapless from 0.
 
     Shards differ by at most one row, and the result does not depend on how the input is partitioned. Rows are
-    shuffled once. Every row is placed, whatever its text: null ids come first, rows that share an id are ordered by
-    a hash of their content, and repeated rows each get a slot. Input columns named like the new ones are replaced.
-    An empty table stays empty. The ids are read more than once, so the input must not change between reads.
+    shuffled once. Every row is placed, whatever its text: a null id counts as the smallest, rows that share an id are
+    ordered by a hash of their content, over several tasks if they are many, and repeated rows each get a slot. Input
+    columns named like the new ones are replaced. An empty table stays empty. The ids are read more than once, so the
+    input must not change between reads.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    ranges, index = IdRanges.of(docs), spare_name(docs, "range")
+    content, index = row_digest(docs), spare_name(docs, "range")
+    ranges = IdRanges.of(docs, content)
     permutation = Permutation(sum(ranges.counts), seed)
 
     @F.arrow_udf("long")
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(numbers.to_numpy()))
 
-    ranged = ranges.partition(docs.withColumn(index, ranges.index()), index)
-    within = F.row_number().over(Window.partitionBy(index).orderBy("doc_id", row_digest(ranged))) - 1
+    ranged = ranges.partition(docs.withColumn(index, ranges.index), index)
+    within = F.row_number().over(Window.partitionBy(index).orderBy(ordered_id(), content)) - 1
     numbered = ranged.withColumn("row_number", ranges.rows_before(F.col(index)) + within).drop(index)
     placed = numbered.withColumn("slot", shuffled("row_number"))
     return placed.withColumns({"shard": (F.col("slot") % shards).cast("int"), "slot": F.expr(f"slot DIV {shards}")})
