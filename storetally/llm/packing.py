@@ -47,6 +47,7 @@ def pack_sequences(
     end_id: int = 0,
     classes: int = 20,
     max_gap: int = 24,
+    in_order: bool = False,
 ) -> DataFrame:
     """One row per sequence of at most ``capacity`` ids: ``sequence_id``, ``ids`` and the ``pieces`` it is made of.
 
@@ -57,6 +58,9 @@ def pack_sequences(
     A null or empty text is the end id alone. Every row is packed, also repeated ones and those without an id; other
     columns are ignored, and no rows give no sequences. Sequence ids are unique but not consecutive. The same
     partitions give the same sequences, in whatever order their rows arrive, so a retried task repeats itself.
+
+    With ``in_order``, each task instead takes its rows as they arrive, which follows the order of a mix and keeps the
+    copies of a document apart. That order must be the same on every read, as that of files is.
     """
     if capacity < 1 or classes < 1 or max_gap < 0:
         raise ValueError("capacity and classes must be positive, and max_gap must not be negative.")
@@ -78,7 +82,9 @@ def pack_sequences(
             yield pa.RecordBatch.from_pylist([_sequence_row(next(numbers), each) for each in filled], layout)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").mapInArrow(pack, schema)
+    if not in_order:
+        texts = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    return texts.mapInArrow(pack, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
