@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of at most 1,024."""
-    return queries.piece_index(packing.pack_sequences(docs))
+    return queries.piece_index(packing.pack_sequences(docs, in_order=True))
 
 
 STAGES = [
