@@ -76,9 +76,10 @@ def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, Da
     """The template of each distinct line in a busy leaf, where those lines occur, and the templates that recur."""
     lines = _parsed_lines(docs, tree)
     busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    lines = lookup_join(likely_among(lines, busy, ["leaf"]), busy, ["leaf"], "left_semi")
-    lines = materialize(lines.withColumn("line_key", _key("line")))
-    distinct = lines.groupBy("leaf", "line_key", "line").agg(F.count_distinct("document.digest").alias("texts"))
+    # A quiet leaf that slips through the filter does no harm, since none of its words can be common.
+    lines = materialize(likely_among(lines, busy, ["leaf"]).withColumn("line_key", _key("line")))
+    copies = lines.groupBy("line_key").agg(F.count_distinct("document.digest").alias("texts"))
+    distinct = lines.select("line_key", "leaf", "line").dropDuplicates(["line_key"]).join(copies, "line_key")
     templates = materialize(_generalise(materialize(distinct), tree))
     places = lines.select("line_key", "document", "line_number")
     uses = materialize(salted_join(places, templates.drop("template"), ["line_key"]).drop("line_key"))
