@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.columns import once
-from storetally.llm.columns import WORD, document_key, spare_name, words_of
+from storetally.llm.columns import document_key, spare_name, words_of
 from storetally.operators.joins import likely_among, lookup_join, salted_join
 from storetally.runtime import materialize
 
@@ -89,14 +89,16 @@ def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, Da
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with a token, masked and single-spaced, and its leaf."""
+    """Each line with a token, masked and single-spaced, and its leaf. Most lines are that already and are not split."""
     texts = docs.select(document_key("text").alias("document"), F.col("text").cast("string"))
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     masked = F.regexp_replace("line", _TOKEN_WITH_DIGIT, WILDCARD)
-    line = F.when(F.col("line").rlike(r"\d") & masked.rlike(r"\p{L}"), masked).otherwise(F.col("line"))
-    split = lines.where(F.col("line").rlike(WORD)).withColumn("tokens", once(words_of(line)))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return split.select("document", "line_number", leaf.alias("leaf"), F.array_join("tokens", " ").alias("line"))
+    tokens = words_of(F.when(masked.rlike(r"\p{L}"), masked).otherwise(F.col("line")))
+    irregular = F.col("line").rlike(r"[\x09-\x0D\d]") | F.col("line").contains("  ")
+    lines = lines.withColumn("line", once(F.when(irregular, F.array_join(tokens, " ")).otherwise(F.trim("line"))))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leaf = F.xxhash64(spaces, F.substring_index("line", " ", tree.leading_tokens))
+    return lines.where(F.col("line") != "").withColumn("leaf", leaf)
 
 
 def _generalise(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
