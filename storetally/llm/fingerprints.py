@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetally.llm.columns import spare_name, words_of
+from storetally.llm.columns import spare_name
 
 HEX_DIGITS = 6
 
@@ -40,18 +40,19 @@ def fingerprint_documents(
     """
     if samples < 1:
         raise ValueError("A fingerprint needs at least one sample.")
-    digest, listing, horizon, run, term, weight, log_weight, lowest = (
-        spare_name(docs, stem)
-        for stem in ("digest", "listing", "horizon", "run", "term", "weight", "log_weight", "lowest")
+    digest, listing, horizon, run, term, count, unit, lowest = (
+        spare_name(docs, stem) for stem in ("digest", "listing", "horizon", "run", "term", "count", "unit", "lowest")
     )
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    sorted_words = F.concat(F.array_join(F.sort_array(words_of(F.lower(text))), " "), F.lit(" "))
+    words = F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
+    sorted_words = F.concat(F.ltrim(F.array_join(F.sort_array(words), " ")), F.lit(" "))
     runs = docs.select(*keep, F.xxhash64(text).alias(digest), sorted_words.alias(listing))
     runs = runs.withColumn(horizon, _RANK_HORIZON / F.length(listing))
     runs = runs.withColumn(run, F.explode_outer(F.regexp_extract_all(listing, F.lit(_RUN_OF_ONE_WORD), 0)))
-    terms = runs.withColumns({term: F.xxhash64(F.lit(seed), F.substring_index(run, " ", 1)), weight: F.length(run)})
-    terms = terms.withColumns({log_weight: F.log(weight), horizon: F.col(horizon) * F.col(weight)})
-    ranks = [F.min(F.expr(_log_rank(sample, term, log_weight, horizon))) for sample in range(samples)]
+    terms = runs.withColumn(term, F.substring_index(run, " ", 1))
+    weight = {count: F.octet_length(run) / (F.octet_length(term) + 1), unit: 1 / (F.length(term) + 1)}
+    terms = terms.withColumns(weight).withColumn(term, F.xxhash64(F.lit(seed), term))
+    ranks = [F.min(F.expr(_rank(sample, term, count, unit, horizon))) for sample in range(samples)]
     sampled = terms.groupBy(*keep, digest).agg(F.array(*ranks).alias(lowest))
     return sampled.select(*keep, F.array_join(F.transform(lowest, _label), "").alias("fingerprint"))
 
@@ -62,20 +63,24 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(F.zip_with(left, right, F.equal_null), False)), F.array_size(left))
 
 
-def _log_rank(sample: int, term: str, log_weight: str, horizon: str) -> str:
-    """SQL for the logarithm of a term's rank, or null if the term is too far behind to be the lowest.
+def _rank(sample: int, term: str, count: str, unit: str, horizon: str) -> str:
+    """SQL for the rank of a term that weighs ``count / unit``, or null if it is too far behind to be the lowest.
 
-    Logarithms are most of the cost, so they are taken only if a bound without them leaves the term a chance:
-    with ``step = -ln(p)`` and ``scale = -ln(q)``, the rank is at least ``p * (1 - q) / weight``.
+    Four uniform values come from one hash. The step between levels of ``ln(count)`` is ``-ln(below * above)`` and the
+    scale ``-ln(q)``, both Gamma(2, 1); the share of the step that ``below`` makes up is the uniform phase. The rank is
+    the scale over the weight at which the next level begins. Logarithms are costly, so they are taken only if a bound
+    without them leaves the term a chance, and level 0, on which most terms are, needs just one.
     """
 
-    def uniform(draw: int, part: int) -> str:
-        return f"(((shiftright(xxhash64({term}, {2 * sample + draw}), {16 * part}) & 65535) + 0.5D) * {2**-16}D)"
+    def uniform(first_bit: int, bits: int) -> str:
+        return f"(((shiftright(xxhash64({term} ^ {sample}), {first_bit}) & {2**bits - 1}) + 0.5D) * {2.0**-bits}D)"
 
-    p, q, phase = f"({uniform(0, 0)} * {uniform(0, 1)})", f"({uniform(0, 2)} * {uniform(0, 3)})", uniform(1, 0)
-    step, scale = f"(-ln({p}))", f"(-ln({q}))"
-    level = f"floor({log_weight} / {step} + {phase})"
-    return f"IF({p} * (1 - {q}) < {horizon}, ln({scale}) - {step} * ({level} - {phase} + 1), NULL)"
+    above, below, q = uniform(0, 24), uniform(24, 16), f"({uniform(40, 12)} * {uniform(52, 12)})"
+    level = f"floor(ln({below} / {count}) / ln({below} * {above}))"
+    on_level_0 = f"{count} * {above} < 1"
+    at_least = f"(1 - {q}) * {above} * {unit} * IF({on_level_0}, 1D, {below} / {count})"
+    rank = f"-ln({q}) * {above} * {unit} * IF({on_level_0}, 1D, pow({below} * {above}, {level}))"
+    return f"IF({at_least} < {horizon}, {rank}, NULL)"
 
 
 def _label(rank: Column) -> Column:

@@ -1,9 +1,12 @@
 """Fingerprints by consistent weighted sampling."""
 
+import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from storetally.llm import fingerprints
@@ -19,6 +22,21 @@ def generalised_jaccard(first: str, second: str) -> float:
     return shared / either
 
 
+def textbook_sample(text: str, sample: int) -> tuple[str, int]:
+    """The word and level that the published formulas choose, given the same random draws."""
+
+    def ranked(word: str, count: int) -> tuple[float, str, int]:
+        term = xxhash.xxh64_intdigest(word.encode(), xxhash.xxh64_intdigest(bytes(4), 42))
+        draw = xxhash.xxh64_intdigest((term ^ sample).to_bytes(8, "little"), 42)
+        fields = [(0, 24), (24, 16), (40, 12), (52, 12)]
+        above, below, *scale = (-math.log(((draw >> first) % 2**bits + 0.5) / 2**bits) for first, bits in fields)
+        step, phase = above + below, below / (above + below)
+        level = math.floor(math.log(count) / step + phase)
+        return sum(scale) / ((len(word) + 1) * math.exp(step * (level - phase)) * math.exp(step)), word, level
+
+    return min(ranked(*counted) for counted in Counter(text.split()).items())[1:]
+
+
 def pair(kind: int, seed: int) -> tuple[str, str]:
     """Two texts over words that no other pair uses, so that the pairs' errors are independent."""
     texts = [
@@ -43,6 +61,16 @@ def test_samples_collide_as_often_as_the_generalised_jaccard_similarity(spark):
     assert plan_of(printed).count("Exchange") == 1
 
 
+def test_samples_agree_exactly_where_the_published_formulas_choose_alike(spark):
+    texts = [prose(seed % 3, 5 + 10 * seed) for seed in range(40)]
+    printed = dict(fingerprint_documents(documents(spark, texts), samples=16).collect())
+    named = {
+        ((sample, textbook_sample(text, sample)), printed[at][sample * HEX_DIGITS :][:HEX_DIGITS])
+        for (at, text), sample in product(enumerate(texts), range(16))
+    }
+    assert len(named) == len(dict(named)) == len(set(dict(named).values())) < len(texts) * 16 / 2
+
+
 def test_skipping_hopeless_terms_changes_no_sample(spark, monkeypatch):
     docs = documents(spark, [prose(seed, 1 + seed**2) for seed in range(80)])
     skipping = sorted(fingerprint_documents(docs, samples=16).collect())
