@@ -5,6 +5,8 @@ Fixed Depth Tree", 2017). Tokens with a digit become ``<*>``; the number of toke
 to a leaf. The original clusters a leaf's lines one after another. Here each token is counted per leaf and position
 instead, which needs no order and lets one leaf spread over many tasks. A line's best-supported words are its
 backbone, and the words with under half the backbone's support are variable fields.
+
+A long line is also a passage: a template as it stands, counted by its hash however quiet its leaf or rare its words.
 """
 
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storetally.functions.columns import once
 from storetally.llm.columns import document_key, spare_name, words_of
-from storetally.operators.joins import likely_among, lookup_join, salted_join
+from storetally.operators.joins import likely_among, lookup_join, salted_join, stack
 from storetally.runtime import materialize
 
 WILDCARD = "<*>"
@@ -27,16 +29,20 @@ class TemplateTree:
     """A template recurs if ``min_documents`` different texts have a line that follows it.
 
     Lines of one template agree in their number of tokens, their ``leading_tokens`` and at least the share
-    ``similarity`` of their words without digits.
+    ``similarity`` of their words without digits. A line of more than ``passage_words`` tokens does not repeat by
+    chance, so it recurs as soon as two different texts have it.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError("Expected leading_tokens >= 0, 0 < similarity <= 1 and min_documents >= 2.")
+        if self.passage_words < 0:
+            raise ValueError("Expected passage_words >= 0.")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -73,8 +79,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
 
 def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The template of each distinct line in a busy leaf, where those lines occur, and the templates that recur."""
-    lines = _parsed_lines(docs, tree)
+    """The templates of passages and of lines in busy leaves, where those lines occur, and the templates that recur."""
+    parsed = _parsed_lines(docs, tree)
+    passages, passage_uses = _shared_passages(parsed)
+    lines = parsed.drop("passage")
     busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
     # A quiet leaf that slips through the filter does no harm, since none of its words can be common.
     lines = materialize(likely_among(lines, busy, ["leaf"]).withColumn("line_key", _key("line")))
@@ -83,22 +91,45 @@ def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, Da
     templates = materialize(_generalise(materialize(distinct), tree))
     places = lines.select("line_key", "document", "line_number")
     uses = materialize(salted_join(places, templates.drop("template"), ["line_key"]).drop("line_key"))
-    by_text = uses.groupBy("template_key", "document.digest").agg(F.min("document").alias("first"))
-    counted = by_text.groupBy("template_key").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-    return templates, uses, counted.where(F.col("texts") >= tree.min_documents)
+    uses = stack(uses, passage_uses.withColumn("as_passage", F.lit(True)))
+    first = F.min("document").alias("first")
+    by_text = uses.groupBy("template_key", "document.digest").agg(first, F.max("as_passage").alias("as_passage"))
+    counted = by_text.groupBy("template_key").agg(
+        F.count("*").alias("texts"), F.count("as_passage").alias("passage_texts"), F.min("first").alias("first")
+    )
+    recurring = counted.where((F.col("texts") >= tree.min_documents) | (F.col("passage_texts") > 1))
+    return stack(templates, passages), uses, recurring
+
+
+def _shared_passages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spelling and the places of all passages that different texts share, and of a few others."""
+    passages = lines.withColumn("template", once(F.col("passage"))).where(F.col("template").isNotNull())
+    passages = passages.withColumn("template_key", _key("template"))
+    places = materialize(passages.select("template_key", "document", "line_number"))
+    differ = (F.min("document.digest") != F.max("document.digest")).alias("shared")
+    shared = materialize(places.groupBy("template_key").agg(differ).where("shared").select("template_key"))
+    spelled = passages.select("template_key", "template")
+    return likely_among(spelled, shared, ["template_key"]), materialize(likely_among(places, shared, ["template_key"]))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with a token, masked and single-spaced, and its leaf. Most lines are that already and are not split."""
+    """Each line with a token, masked and single-spaced, and its leaf. Most lines are that already and are not split.
+
+    A long line has a ``passage``. It keeps its digits if most tokens have one, since little else tells it apart.
+    """
     texts = docs.select(document_key("text").alias("document"), F.col("text").cast("string"))
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     masked = F.regexp_replace("line", _TOKEN_WITH_DIGIT, WILDCARD)
     tokens = words_of(F.when(masked.rlike(r"\p{L}"), masked).otherwise(F.col("line")))
     irregular = F.col("line").rlike(r"[\x09-\x0D\d]") | F.col("line").contains("  ")
+    lines = lines.withColumn("written", F.col("line"))
     lines = lines.withColumn("line", once(F.when(irregular, F.array_join(tokens, " ")).otherwise(F.trim("line"))))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     leaf = F.xxhash64(spaces, F.substring_index("line", " ", tree.leading_tokens))
-    return lines.where(F.col("line") != "").withColumn("leaf", leaf)
+    wildcards = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(WILDCARD)))) / len(WILDCARD)
+    spelled = F.when(2 * wildcards > spaces + 1, F.array_join(words_of("written"), " ")).otherwise(F.col("line"))
+    passage = F.when(spaces + 1 > tree.passage_words, spelled)
+    return lines.where(F.col("line") != "").withColumns({"leaf": leaf, "passage": passage}).drop("written")
 
 
 def _generalise(distinct: DataFrame, tree: TemplateTree) -> DataFrame:

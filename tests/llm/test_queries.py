@@ -52,7 +52,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, samples, tmp_path
     clean = [(at, prose(at, 200), f"source{at % 3}") for at in range(30)]
     rows = [(at, f"{text}\nPage {at} of 30", source) for at, text, source in clean]
     # The insults are made up for the test.
-    rows += [(40, f"{prose(40, 50)} idiot moron scum loser"), (41, clean[5][1].replace(" ", "  ")), (42, rows[6][1])]
+    rows += [(40, f"{prose(40, 50)} idiot moron scum loser"), (41, clean[5][1].replace(" ", "\n")), (42, rows[6][1])]
     rows += [(None, text, None) for text in ODD_TEXTS[:3]] + [rows[7]]
     docs, results = with_clashing_columns(documents(spark, rows), "toxic").withColumn("n_chars", F.length("text")), {}
     columns = docs.dtypes
