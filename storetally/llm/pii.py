@@ -39,8 +39,8 @@ class PersonalDataModel:
 def fit_personal_data(examples: DataFrame, max_rows: int = 20_000, seed: int = 0) -> PersonalDataModel:
     """Train on at most ``max_rows`` passages, chosen by hash: a ``text`` and all its ``spans`` (kind, start, end).
 
-    Spans must not overlap. One that is no candidate segment teaches nothing. Null texts and null lists count as
-    empty, and a model trained without any span adds nothing to the patterns.
+    Spans must not overlap. One that splits a token or has more than ten teaches nothing. Null texts and null lists
+    count as empty, and a model trained without any span adds nothing to the patterns.
     """
     sample = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans", F.lit(seed))).take(max_rows)
     marked = {(row, span.start, span.end): span.kind for row, each in enumerate(sample) for span in each.spans or []}
@@ -69,7 +69,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
         field = SemiMarkovField(shared.value, transitions)
         learned = [[] for _ in range(len(texts))]
         for stretches in _in_groups(_decoded(texts)):
-            lattice, places, own = segments_of(stretches)
+            lattice, places, own = segments_of(stretches, field)
             labels = field.best_labels(lattice) * own
             for (row, start, end), label in zip(places[labels > 0].tolist(), labels[labels > 0]):
                 learned[row].append((start, end, kinds[label - 1], False))

@@ -1,9 +1,7 @@
 """The candidate segments of a text that could be personal data, and their whole-span features.
 
-Personal data holds a digit, a plain or spelled-out at sign, or two capitalised words in a row. Every segment of up to
-``MAX_TOKENS`` tokens that covers such an anchor is a candidate. Tokens that no candidate can reach are outside in any
-labelling, so only the stretches around anchors need decoding. A very long one, such as a table of numbers, is decoded
-in overlapping parts, which bounds the memory that it takes.
+Every segment of up to ``MAX_TOKENS`` tokens is a candidate, whatever it looks like. A long text is decoded in
+overlapping parts, which bounds the memory that it takes.
 """
 
 import zlib
@@ -16,20 +14,20 @@ import regex
 
 from storetally.llm.batches import scramble
 from storetally.llm.pii_patterns import count_digits, is_ip, passes_luhn
-from storetally.llm.semi_markov import FEATURE_SLOTS, Lattice
+from storetally.llm.semi_markov import FEATURE_SLOTS, Lattice, SemiMarkovField
 
 MAX_TOKENS = 10
 CONTEXT_TOKENS = 2
 PART_TOKENS = 1000
 OVERLAP_TOKENS = 10 * MAX_TOKENS
 
-_TOKEN = regex.compile(r"\w++(?:[.@+%'/:-]\w++)*+|\S|\n")
-_ANCHOR = regex.compile(r"[0-9@]|[\[(](?:at|AT)[\])]|\p{Lu}\p{Ll}++ (?=\p{Lu}\p{Ll})")
+_TOKEN = regex.compile(r"(\w++(?:[.@+%'/:-]\w++)*+|\S|\n)")
+_SPELLED_SIGNS = ("at", "dot")
 _RUN = regex.compile(r"([0-9]+)|(\p{Lu}\p{Ll}+)|(\p{Lu}+)|\p{L}+")
 
 
 class Stretch(NamedTuple):
-    """Consecutive tokens of the text in row ``row``: their spelling, their (start, end) and which are anchors.
+    """Consecutive tokens of the text in row ``row``: their spelling and their (start, end).
 
     Those that are not its ``own`` belong to a neighbouring part.
     """
@@ -37,7 +35,6 @@ class Stretch(NamedTuple):
     row: int
     tokens: list[str]
     bounds: np.ndarray
-    anchors: np.ndarray
     own: np.ndarray
 
 
@@ -50,92 +47,90 @@ class Segments(NamedTuple):
 
 
 def stretches_of(row: int, text: str) -> Iterator[Stretch]:
-    """The parts of a text that candidates and their context reach. Empty tokens stand beyond the text's ends."""
-    hits = [match.start() for match in _ANCHOR.finditer(text)]
-    if not hits:
-        return
-    found = (match.span() for match in _TOKEN.finditer(text))
-    padded = chain([(0, 0)] * CONTEXT_TOKENS, found, [(len(text), len(text))] * CONTEXT_TOKENS)
-    bounds = np.fromiter(chain.from_iterable(padded), np.int64).reshape(-1, 2)
-    anchors = np.zeros(len(bounds), bool)
-    anchors[np.searchsorted(bounds[:, 1], hits, "right")] = True
-    places, reach = np.flatnonzero(anchors), MAX_TOKENS - 1 + CONTEXT_TOKENS
-    for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
-        first, beyond = max(group[0] - reach, 0), min(group[-1] + reach + 1, len(bounds))
-        for part in range(first, beyond, PART_TOKENS):
-            near = np.arange(max(part - OVERLAP_TOKENS, first), min(part + PART_TOKENS + OVERLAP_TOKENS, beyond))
-            tokens = [text[start:end] for start, end in bounds[near].tolist()]
-            yield Stretch(row, tokens, bounds[near], anchors[near], (part <= near) & (near < part + PART_TOKENS))
-
-
-def segments_of(stretches: Sequence[Stretch]) -> Segments:
-    """All candidates of one or more stretches."""
+    """Overlapping parts that cover a whole text. Empty tokens stand beyond the text's ends."""
+    pieces, padding = _TOKEN.split(text), [""] * CONTEXT_TOKENS
+    tokens = [*padding, *pieces[1::2], *padding]
+    edges = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))[:-1]
+    bounds = np.concatenate([[0, 0] * CONTEXT_TOKENS, edges, [len(text), len(text)] * CONTEXT_TOKENS]).reshape(-1, 2)
+    for part in range(0, len(tokens), PART_TOKENS):
+        first, beyond = max(part - OVERLAP_TOKENS, 0), min(part + PART_TOKENS + OVERLAP_TOKENS, len(tokens))
+        near = np.arange(first, beyond)
+        yield Stretch(row, tokens[first:beyond], bounds[first:beyond], (part <= near) & (near < part + PART_TOKENS))
+
+
+def segments_of(stretches: Sequence[Stretch], field: SemiMarkovField | None = None) -> Segments:
+    """All candidates of one or more stretches.
+
+    A ``field`` scores them all and leaves out those that its best labelling cannot need.
+    """
     lengths = np.array([len(stretch.tokens) for stretch in stretches])
     bounds = np.concatenate([stretch.bounds for stretch in stretches])
-    anchors_before = np.cumsum(np.concatenate([[0], *(stretch.anchors for stretch in stretches)]))
     place = np.arange(len(bounds)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    inside = (place[:, None] - np.arange(MAX_TOKENS) >= CONTEXT_TOKENS) & (
-        place < np.repeat(lengths, lengths) - CONTEXT_TOKENS
-    )[:, None]
-    last, extra = np.nonzero(inside)
-    anchored = anchors_before[last + 1] > anchors_before[last - extra]
-    first, last = (last - extra)[anchored], last[anchored]
-    features = _features([token for stretch in stretches for token in stretch.tokens], first, last)
+    room = np.where(place >= CONTEXT_TOKENS, np.repeat(lengths, lengths) - CONTEXT_TOKENS - place, 0)
+    tokens = list(chain.from_iterable(stretch.tokens for stretch in stretches))
+    first, last, features = map(np.concatenate, zip(*_candidates(tokens, room, field)))
     rows = np.repeat([stretch.row for stretch in stretches], lengths)
     places = np.column_stack([rows[last], bounds[first, 0], bounds[last, 1]])
     own = np.concatenate([stretch.own for stretch in stretches])[first]
     return Segments(Lattice(lengths, last, last - first + 1, features), places, own)
 
 
-def _features(tokens: list[str], first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    traits = {token: _traits(token) for token in set(tokens)}
-    word, shape, outline, digits, letters = np.array([traits[token] for token in tokens], np.uint64).T
-    width = (last - first + 1).astype(np.uint64)
-    span_shape, span_outline, span_digits, span_letters = np.zeros((4, len(first)), np.uint64)
-    for step in range(MAX_TOKENS):
-        within = np.flatnonzero(width > step)
-        at = first[within] + step
-        span_shape[within] = scramble(span_shape[within] + shape[at])
-        span_outline[within] = scramble(span_outline[within] + outline[at])
-        span_digits[within] += digits[at]
-        span_letters[within] |= letters[at]
-    check_digit = np.zeros(len(first), np.uint64)
-    for number in np.flatnonzero((span_letters == 0) & (span_digits >= 13) & (span_digits <= 19)):
-        check_digit[number] = 1 + passes_luhn("".join(tokens[first[number] : last[number] + 1]))
-    combinations = (
-        (),
-        (width,),
-        (span_shape, check_digit),
-        (span_outline, check_digit),
-        (span_digits, span_letters, check_digit),
-        (check_digit,),
-        (outline[first],),
-        (outline[last],),
-        (word[last],),
-        (word[first - 1],),
-        (word[first - 2], word[first - 1]),
-        (outline[first - 1], outline[first]),
-        (outline[last], outline[last + 1]),
-    )
-    slots = np.empty((len(first), len(combinations)), np.int32)
-    for column, parts in enumerate(combinations):
-        mixed = scramble(np.full(len(first), column + 1, np.uint64))
+def _candidates(tokens: list[str], room: np.ndarray, field: SemiMarkovField | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Width by width, the first token, last token and features of the segments that have ``room`` where they begin."""
+    numbers = {token: number for number, token in enumerate(set(tokens))}
+    traits = np.array(list(map(_traits, numbers)), np.uint64).T
+    word, shape, outline, digits, letters = traits.take(np.fromiter(map(numbers.get, tokens), np.int64), axis=1)
+    cue = np.roll(word, 1)
+    opening = _slots(100, (outline,), (cue,), (np.roll(word, 2), cue), (np.roll(outline, 1), outline))
+    closing = _slots(200, (outline,), (word,), (outline, np.roll(outline, -1)))
+    if field:
+        by_first, by_last = field.scores(opening), field.scores(closing)
+    span_shape, span_outline, span_digits, span_letters = np.zeros((4, len(tokens)), np.uint64)
+    for extra in range(MAX_TOKENS):
+        span_shape = scramble(span_shape + np.roll(shape, -extra))
+        span_outline = scramble(span_outline + np.roll(outline, -extra))
+        span_digits += np.roll(digits, -extra)
+        span_letters |= np.roll(letters, -extra)
+        wanted, check_digit = room > extra, np.zeros(len(tokens), np.uint64)
+        for at in np.flatnonzero(wanted & (span_letters == 0) & (span_digits >= 13) & (span_digits <= 19)):
+            check_digit[at] = 1 + passes_luhn("".join(tokens[at : at + extra + 1]))
+        sized = _slots(300, (), (np.uint64(extra),))
+        make_up = 8 * span_digits + 4 * span_letters + check_digit
+        whole = _slots(400, (span_shape + check_digit,), (span_outline + check_digit,), (make_up,), (check_digit,))
+        if field:
+            scores = by_first + np.roll(by_last, -extra, axis=0) + field.scores(whole) + field.scores(sized)
+            wanted &= field.may_win(scores, extra + 1)
+        first = np.flatnonzero(wanted)
+        columns = [slots[first] for slots in (*opening, *whole)] + [slots[first + extra] for slots in closing]
+        yield first, first + extra, np.column_stack(columns + [slot.repeat(len(first)) for slot in sized])
+
+
+def _slots(salt: int, *combinations: tuple) -> list[np.ndarray]:
+    """The weight slots of each combination of hashes. Combinations are told apart by counting on from ``salt``."""
+    slots = []
+    for number, parts in enumerate(combinations, salt):
+        mixed = scramble(np.array([number], np.uint64))
         for part in parts:
             mixed = scramble(mixed + part)
-        slots[:, column] = mixed % np.uint64(FEATURE_SLOTS)
+        slots.append((mixed & np.uint64(FEATURE_SLOTS - 1)).astype(np.int32))
     return slots
 
 
 def _traits(token: str) -> tuple[int, int, int, int, bool]:
     """Hashes of a token's spelling, its shape and its outline; its number of digits; whether it has a letter.
 
-    ``Ab-2024`` has the shape ``Aa-9999`` and the outline ``Aa-9``.
+    ``Ab-2024`` has the shape ``Aa-9999`` and the outline ``Aa-9``. A sign that is spelled out has a shape of its own.
     """
 
     def symbol(run: regex.Match) -> str:
         return "9" * len(run[1]) if run[1] else "Aa" if run[2] else "A" if run[3] else "a"
 
-    shape = "ip" if is_ip(token) else _RUN.sub(symbol, token)
+    if token.lower() in _SPELLED_SIGNS:
+        shape = f"a {token.lower()}"
+    elif token.isalpha() and token.islower():
+        shape = "a"
+    else:
+        shape = "ip" if is_ip(token) else _RUN.sub(symbol, token)
     outline = regex.sub("9+", "9", shape) if "99" in shape else shape
     hashes = (zlib.crc32(form.encode()) for form in (token.lower(), shape, outline))
     return *hashes, count_digits(token), "a" in shape.lower()

@@ -5,8 +5,9 @@ label can only go to a candidate segment, which is scored by features of the who
 chooses boundaries and labels together. It steps through token positions, with all sequences side by side in arrays.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,9 +50,26 @@ class SemiMarkovField:
             transitions += pace * by_transition / np.sqrt(transition_squares)
         return cls(weights, transitions)
 
+    def scores(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        """The score of each segment under each label from 1, given one array of weight slots per feature."""
+        return reduce(np.add, (self.weights.take(slots, axis=0) for slots in features))
+
+    def may_win(self, scores: np.ndarray, width: int) -> np.ndarray:
+        """Which segments of a width beat leaving their tokens outside, under some label and between some neighbours.
+
+        Any other can be taken out of a labelling without lowering its score, so decoding needs only these.
+        """
+        entering = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
+        leaving = (self.transitions[1:] - self.transitions[0]).max(axis=1)
+        winning = np.zeros(len(scores), bool)
+        for own, least in zip(scores.T, (width - 1) * self.transitions[0, 0] - entering - leaving):
+            winning |= own > least
+        return winning
+
     def best_labels(self, lattice: Lattice) -> np.ndarray:
         """The label of each candidate in the best labelling, or 0 if it is not one of its segments."""
-        scores = _by_token(lattice, lattice.last, self._scores(lattice))
+        lattice = _without_gaps(lattice)
+        scores = _by_token(lattice, lattice.last, self.scores(lattice.features.T))
         entering, ending = _sweep(scores, lattice.lengths, self.transitions, np.max)
         chosen = np.zeros(scores.shape[:2], np.int64)
         at = np.cumsum(lattice.lengths) - 1
@@ -66,7 +84,7 @@ class SemiMarkovField:
 
     def slopes(self, lattice: Lattice, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the log-likelihood for weights and transitions: true counts less expected ones."""
-        own, tokens, first = self._scores(lattice), lattice.lengths.sum(), lattice.last - lattice.width + 1
+        own, tokens, first = self.scores(lattice.features.T), lattice.lengths.sum(), lattice.last - lattice.width + 1
         entering, ending = _sweep(_by_token(lattice, lattice.last, own), lattice.lengths, self.transitions, _log_sum)
         mirrored = _by_token(lattice, tokens - 1 - first, own)
         leaving, starting = (a[::-1] for a in _sweep(mirrored, lattice.lengths[::-1], self.transitions.T, _log_sum))
@@ -89,8 +107,15 @@ class SemiMarkovField:
         np.add.at(by_transition, (label[inner], label[inner + 1]), 1)
         return np.transpose(by_weight), by_transition
 
-    def _scores(self, lattice: Lattice) -> np.ndarray:
-        return sum(self.weights[slots] for slots in lattice.features.T)
+
+def _without_gaps(lattice: Lattice) -> Lattice:
+    """The same candidates, with one sequence for each run of tokens that they cover. All others are outside anyway."""
+    tokens = lattice.lengths.sum()
+    begun, ended = (np.bincount(lattice.last + 1 - back, minlength=tokens) for back in (lattice.width, 0))
+    covered = np.cumsum(begun - ended) > 0
+    starts, ends = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
+    lengths, run = ends - starts + 2, np.searchsorted(ends, lattice.last, "right")
+    return lattice._replace(lengths=lengths, last=lattice.last + (np.cumsum(lengths) - 1 - ends)[run])
 
 
 def _renumbered(lattice: Lattice) -> tuple[np.ndarray, Lattice]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storetally.llm.pii import find_personal_data, fit_personal_data, masked_text
 from storetally.llm.pii_patterns import pattern_spans
+from storetally.llm.pii_segments import segments_of, stretches_of
 from storetally.llm.semi_markov import FEATURE_SLOTS, Lattice, SemiMarkovField
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
@@ -54,6 +55,20 @@ def example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
     return f"{before}{value} {prose(-seed, chance.randrange(15))}".rstrip(), spans
 
 
+def wordy_example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
+    given, family = prose(seed + 1, 2).title().split()
+    lead, value, kind = [
+        ("Dr. ", family, "name"),
+        ("", f"{given} {family}".upper(), "name"),
+        ("", f"{given} F. {family}", "name"),
+        ("", f"{given} at {family} dot org".lower(), "email"),
+        ("known as ", given.lower(), "name"),
+        ("the ", family, None),
+    ][seed % 6]
+    before = f"{prose(seed, 15)} {lead}"
+    return f"{before}{value} {prose(seed + 2, 15)}", [(kind, len(before), len(before + value))] if kind else []
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_personal_data(spark.createDataFrame([*map(example, range(1500)), (None, None)], EXAMPLES))
@@ -115,6 +130,25 @@ def test_unseen_spans_get_their_boundaries_and_kinds(spark, model):
     assert "Exchange" not in plan_of(found)
 
 
+def test_spans_without_digits_signs_or_two_capitalised_words_are_learned(spark):
+    fitted = fit_personal_data(spark.createDataFrame([*map(wordy_example, range(1500))], EXAMPLES))
+    seeds = range(3000, 3300)
+    found = find_personal_data(documents(spark, [(seed, wordy_example(seed)[0]) for seed in seeds]), fitted)
+    spans = {row.doc_id: [(span.kind, span.start, span.end) for span in row.spans] for row in found.collect()}
+    right = np.array([spans[seed] == wordy_example(seed)[1] for seed in seeds])
+    assert right.reshape(-1, 6).mean(axis=0).min() > 0.9
+
+
+def test_leaving_out_segments_that_cannot_win_changes_no_label(model):
+    stretches = [stretch for seed in range(6000, 6200) for stretch in stretches_of(seed, example(seed)[0])]
+    every, few = segments_of(stretches), segments_of(stretches, model.field)
+    found = [
+        {(*place, label) for place, label in zip(each.places.tolist(), model.field.best_labels(each.lattice)) if label}
+        for each in (every, few)
+    ]
+    assert found[0] and found[0] == found[1] and len(few.places) < len(every.places) / 10
+
+
 def test_odd_rows_are_masked_only_where_they_hold_personal_data(spark, model):
     private = "🙂 ask Dr. Kalem Nosto or jo@example.org, +1 10.20.30.40 end"
     masked = "🙂 ask Dr. [NAME] or [EMAIL], [PHONE] end"
