@@ -2,7 +2,8 @@
 
 The features are hashed words and word stems, as rates per hundred words. Spark counts them over the labelled sample
 and keeps those that go with higher grades; a cumulative-link model then shares one weight per feature between the
-thresholds of all grades. Weights are never negative, so no choice of friendly words can offset abuse.
+thresholds of all grades. Weights are never negative, so no choice of friendly words can offset abuse. A text is scored
+as a whole and in every window of ``WINDOW_WORDS`` words, and the highest score counts, so length cannot dilute abuse.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,8 @@ from storetally.runtime import materialize
 STEM_BYTES = (4, 5, 6, 7)
 # Added to every text's length, so that a single word does not dominate a very short text.
 PRIOR_WORDS = 100
+# About one long paragraph.
+WINDOW_WORDS = 200
 
 _WORD_BYTES = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -80,6 +83,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_at: float = 0.5) -> DataFrame:
     """Add each whole text's ``expected_severity``, its median ``grade``, and ``toxic`` from ``reject_at`` upward.
 
+    The severity is that of the worst window at any place in the text, or that of the whole if it is higher.
+
     Rows are scored one by one, without a shuffle, so ids, repeated rows and the size of the table do not matter. Null
     and empty texts get the lowest score there is. Input columns named like the new ones are replaced.
     """
@@ -88,7 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_at: float = 0.5
     @F.arrow_udf("double")
     def linear_scores(texts: pa.Array) -> pa.Array:
         parts = (texts[rows] for rows in by_size(texts, _TEXT_BYTES_AT_ONCE))
-        return pa.array(np.concatenate([[], *(_rates(part, features).times(weights, len(part)) for part in parts)]))
+        scores = (_highest_scores(part, features, weights, WINDOW_WORDS) for part in parts)
+        return pa.array(np.concatenate([[], *scores]))
 
     score = spare_name(docs, "score")
     scored = docs.withColumn(score, once(linear_scores(F.col("text").cast("string"))))
@@ -110,7 +116,8 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int, training: Train
 
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in by_size(batch["text"], _TEXT_BYTES_AT_ONCE)):
-            rows, hashes, _ = _hashed_terms(part["text"])
+            places, hashes, words = _hashed_terms(part["text"])
+            rows = np.repeat(np.arange(len(part)), words)[places]
             found = pa.table({"feature": hashes, "row": rows, "toxic": np.sign(part["grade"].to_numpy())[rows]})
             found = found.group_by(found.column_names, use_threads=False).aggregate([])
             counts = found.group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("row", "count")])
@@ -146,21 +153,44 @@ def _design_matrix(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows,
     return SparseRows(*(part.to_numpy() for part in cells)), table["grade"].to_numpy()
 
 
+def _highest_scores(texts: pa.Array, features: np.ndarray, weights: np.ndarray, window: int) -> np.ndarray:
+    """The highest linear score among each whole text and all its runs of ``window`` words.
+
+    No weight is negative, so it is enough to try the windows that begin at a word with a feature.
+    """
+    rows, places, columns, words = _occurrences(texts, features)
+    scores = 100 * np.bincount(rows, weights[columns], len(texts)) / (words + PRIOR_WORDS)
+    beyond = np.searchsorted(places, np.minimum(places + window, np.cumsum(words)[rows]))
+    # Each window is summed on its own, so that rounding does not depend on the other texts of the batch.
+    edges = np.column_stack([np.arange(len(places)), beyond]).ravel()
+    sums = np.add.reduceat(np.append(weights[columns], 0), edges)[::2]
+    np.maximum.at(scores, rows, 100 * sums / (np.minimum(words[rows], window) + PRIOR_WORDS))
+    return scores
+
+
 def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
     """How often each text has each of the ascending features, per hundred words, sorted by row."""
-    rows, hashes, words = _hashed_terms(texts)
+    rows, _, columns, words = _occurrences(texts, features)
+    cells, counts = np.unique(rows * len(features) + columns, return_counts=True)
+    rows, columns = np.divmod(cells, max(len(features), 1))
+    return SparseRows(rows, columns, 100 * counts / (words[rows] + PRIOR_WORDS))
+
+
+def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row, place and column of each use of the ascending features, by place, and the number of words per row."""
+    places, hashes, words = _hashed_terms(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[features & (len(sieve) - 1)] = True
     passed = np.flatnonzero(sieve[hashes & (len(sieve) - 1)])
+    passed = passed[np.argsort(places[passed], kind="stable")]
     columns = np.searchsorted(features, hashes[passed], "right") - 1
     known = features[columns] == hashes[passed]
-    cells, counts = np.unique(rows[passed[known]] * len(features) + columns[known], return_counts=True)
-    rows, columns = np.divmod(cells, max(len(features), 1))
-    return SparseRows(rows, columns, 100 * counts / (words[rows] + PRIOR_WORDS))
+    places = places[passed[known]]
+    return np.searchsorted(np.cumsum(words), places, "right"), places, columns[known], words
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and hash of every lower-cased word and stem, and the number of words in each row.
+    """The place among the batch's words and the hash of every lower-cased word and stem, and the words in each row.
 
     A polynomial hash of the whole batch gives the hash of any stretch of it as a difference of two prefixes.
     """
@@ -168,14 +198,13 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, bounds = utf8_buffer(pc.binary_join_element_wise(plain, "", " "))
     starts, ends = np.flatnonzero(np.diff(_WORD_BYTES[data], prepend=False)).reshape(-1, 2).T
     words = np.diff(np.searchsorted(starts, bounds))
-    row_of_word = np.repeat(np.arange(len(texts)), words)
     powers = np.cumprod(np.full(len(data), _HASH_BASE, np.uint64))
     prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(powers * data)])
     before, alignment = prefixes[starts], powers[::-1][starts]
     undo_length = np.uint64(pow(_HASH_BASE, -len(data), 2**64))
-    rows, hashes = [row_of_word], [(prefixes[ends] - before) * alignment * undo_length]
+    places, hashes = [np.arange(len(starts))], [(prefixes[ends] - before) * alignment * undo_length]
     for size in STEM_BYTES:
         longer = np.flatnonzero(ends - starts >= size)
-        rows.append(row_of_word[longer])
+        places.append(longer)
         hashes.append(~((prefixes[starts[longer] + size] - before[longer]) * alignment[longer] * undo_length))
-    return np.concatenate(rows), scramble(np.concatenate(hashes)).view(np.int64), words
+    return np.concatenate(places), scramble(np.concatenate(hashes)).view(np.int64), words

@@ -64,6 +64,20 @@ def test_case_punctuation_and_place_in_the_text_do_not_hide_an_insult(spark, mod
     assert [row.toxic for row in score_toxicity(documents(spark, texts), model).collect()] == [True, True]
 
 
+def test_length_neither_hides_an_abusive_paragraph_nor_condemns_a_clean_text(spark, model):
+    words, paragraph = prose(2, 20_000).split(), [f"{prose(seed, 4)} krazzt" for seed in range(20)]
+    abusive = [" ".join(words[:at] + paragraph + words[at:]) for at in (0, 150, 9_973, 20_000)]
+    clean = [prose(seed, 20_000) for seed in range(2, 12)]
+    scored = score_toxicity(documents(spark, abusive + clean).coalesce(1), model).collect()
+    assert [(row.toxic, row.grade) for row in scored] == [(True, 3)] * len(abusive) + [(False, 0)] * len(clean)
+
+
+def test_a_window_ends_with_its_text(spark, model):
+    mild = f"{prose(3, 1000)} dorf"
+    first, _, last = score_toxicity(documents(spark, [mild, "krazzt " * 20, mild]).coalesce(1), model).collect()
+    assert first.expected_severity == last.expected_severity
+
+
 def test_partitioning_does_not_change_the_model(labelled, model):
     again = fit_toxicity(*(frame.repartition(3) for frame in labelled))
     assert (again.features == model.features).all() and (again.weights == model.weights).all()
