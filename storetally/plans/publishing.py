@@ -15,6 +15,7 @@ from storetally.sinks.tenant_databases import TenantDatabases
 from storetally.sinks.warehouse import Warehouse
 
 _OUTCOME = "db_database string, error string"
+_STORED_DAY = "db_database string, date string"
 
 
 def publish_tenant_reports(
@@ -44,10 +45,14 @@ def publish_tenant_reports(
 
 
 def read_published(brands: DataFrame, databases: TenantDatabases, table: Table) -> DataFrame:
-    """A table as the databases of some brands hold it, each row with the ``db_database`` in which it was found."""
+    """A table as the databases of some brands hold it, each row with the ``db_database`` in which it was found.
+
+    Each date of each database is read on its own, so that many tasks share a large tenant.
+    """
+    days = _destinations(brands).mapInArrow(partial(databases.list_days, table=table.name), _STORED_DAY)
     as_text = ddl(dict.fromkeys(["db_database", *table.columns], "string"))
     scan = partial(databases.scan, table=table.name, columns=list(table.columns))
-    rows = _destinations(brands).mapInArrow(scan, as_text)
+    rows = spread(days, "db_database", "date").sortWithinPartitions("db_database").mapInArrow(scan, as_text)
     return rows.select("db_database", *(F.col(name).cast(kind) for name, kind in table.columns.items()))
 
 

@@ -82,15 +82,32 @@ class TenantDatabases:
 
         return self._with_each_database(batches, replace)
 
-    def scan(self, batches: Iterable[pa.RecordBatch], table: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
-        """All rows of a table in each ``db_database``, every value as text."""
-        layout = pa.schema(dict.fromkeys(["db_database", *columns], pa.string()))
+    def list_days(self, batches: Iterable[pa.RecordBatch], table: str) -> Iterator[pa.RecordBatch]:
+        """Each ``date`` that a table has in each ``db_database``, as text. Null is listed like any other."""
         for name in (name for batch in batches for name in batch["db_database"].to_pylist()):
             with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
-                cursor.execute(f"SELECT {', '.join(map(self._name, columns))} FROM {table}")
-                while rows := cursor.fetchmany(self.rows_per_commit):
-                    cells = ([None if cell is None else str(cell) for cell in column] for column in zip(*rows))
-                    yield pa.record_batch([[name] * len(rows), *cells], schema=layout)
+                cursor.execute(f"SELECT DISTINCT {self._name('date')} FROM {table}")
+                yield from self._fetched(cursor, name, ["date"])
+
+    def scan(self, batches: Iterable[pa.RecordBatch], table: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        """All rows of a table for each ``db_database`` and ``date``, every value as text."""
+        select = f"SELECT {', '.join(map(self._name, columns))} FROM {table} WHERE {self._name('date')}"
+        records = (record for batch in batches for record in batch.to_pylist())
+        for name, days in groupby(records, key=itemgetter("db_database")):
+            with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
+                for day in map(itemgetter("date"), days):
+                    if day is None:
+                        cursor.execute(f"{select} IS NULL")
+                    else:
+                        cursor.execute(f"{select} = {self.placeholder}", (day,))
+                    yield from self._fetched(cursor, name, columns)
+
+    def _fetched(self, cursor: Any, name: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        """The rows of a cursor as text, each after the name of its database."""
+        layout = pa.schema(dict.fromkeys(["db_database", *columns], pa.string()))
+        while rows := cursor.fetchmany(self.rows_per_commit):
+            cells = ([None if cell is None else str(cell) for cell in column] for column in zip(*rows))
+            yield pa.record_batch([[name] * len(rows), *cells], schema=layout)
 
     def _with_each_database(self, batches: Iterable[pa.RecordBatch], work: Callable) -> Iterator[pa.RecordBatch]:
         """Do some work for each database's rows and report its error, if any. One that fails stops no other."""

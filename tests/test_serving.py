@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import closing
 from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -117,6 +118,18 @@ def test_each_tenant_gets_only_its_own_rows_and_a_failing_one_stops_nobody(spark
     assert_rows(by_campaign.drop("db_database"), "*", rows_of(stored))
 
 
+def test_tasks_share_the_reading_of_one_tenant_and_miss_no_row(spark, tmp_path):
+    files, report = sqlite_databases(str(tmp_path)), tables.PATH_REPORT
+    days = [None, *(TODAY - timedelta(back) for back in range(40))] * 2
+    with closing(files.connect("large")) as connection, connection:
+        connection.execute(f"CREATE TABLE {report.name} ({', '.join(report.columns)})")
+        connection.executemany(f"INSERT INTO {report.name} (date) VALUES (?)", [(day and str(day),) for day in days])
+    served = publishing.read_published(table(spark, "brands", [brand(db_database="large")]), files, report)
+    found = served.select("date", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.date for row in found) == Counter(days)
+    assert max(Counter(row.task for row in found).values()) < len(days) / 2
+
+
 def test_importing_order_lines_replaces_exactly_the_requested_days(spark, warehouse):
     source = OrderDatabase(spark, embedded_database(spark).url, date_column='"created_dt"')
     brands = table(spark, "brands", [brand()])
