@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,26 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffles_of(spark: SparkSession, column: str) -> Iterator[list[str]]:
+    """The shuffles that the enclosed checkpoints and table writes plan for a column, if nothing can be broadcast."""
+    frames, computed, found = type(spark.range(0)), [], []
+    checkpoint, sql = frames.checkpoint, SparkSession.sql
+
+    def noted(frame):
+        computed.append(frame)
+        return frame
+
+    def noting_sql(session, statement, **named):
+        return sql(session, statement, **{name: noted(frame) for name, frame in named.items()})
+
+    with (
+        configured(spark, NO_BROADCASTS),
+        patch.object(frames, "checkpoint", lambda frame: checkpoint(noted(frame))),
+        patch.object(SparkSession, "sql", noting_sql),
+    ):
+        yield found
+        # Jobs write from several threads, whose printed plans would mix.
+        found += re.findall(rf"\) Exchange\nInput .*\b{column}#.*", "".join(map(plan_of, computed)))
