@@ -60,7 +60,10 @@ def lookup_product(
         return join(keyed, index, keys, how).drop("_path_key")
     # Splitting a hot page costs the aggregates a shuffle of their own, which only a setting of the session allows.
     rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return join(keyed, index.hint("shuffle_hash"), keys, how).withColumn("_page_hash", F.xxhash64(*keys))
+    # Most paths equal their key, and need not travel twice.
+    plain_key = F.col("_path_key").cast("binary").cast("string")
+    joined = join(keyed.withColumn(PATH, F.nullif(F.col(PATH), plain_key)), index.hint("shuffle_hash"), keys, how)
+    return joined.withColumns({PATH: F.coalesce(PATH, plain_key), "_page_hash": F.xxhash64(*keys)})
 
 
 def product_visits(visits: DataFrame, mapping: DataFrame, *keys: str, id_column: str = "product_id") -> DataFrame:

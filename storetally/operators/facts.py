@@ -6,7 +6,7 @@ Counts come either from raw visits or from the analytics API. Both routes meet i
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetally.functions.measures import zero_filled
+from storetally.functions.measures import summed, zero_filled
 from storetally.functions.text import blank_to_null, fill_default, non_empty
 from storetally.operators.attribution import PAGE, lookup_product
 from storetally.operators.ranking import top_per_group
@@ -52,6 +52,12 @@ def whole_days(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("whole_day").isNotNull()).select(*BRAND_DAY, *DIMENSIONS, *_PRODUCT, "whole_day.*")
 
 
+def attributed_daily_sums(counts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Finer counts summed by day and all dimensions, with their products, from one shuffle."""
+    attributed = lookup_product(counts, mapping, *_PRODUCT, by_page=True)
+    return attributed.groupBy("brand", *_ATTRIBUTED_DAY).agg(*summed(*COUNTS)).drop(*PAGE)
+
+
 def daily_session_facts(visits: DataFrame, mapping: DataFrame) -> DataFrame:
     """Facts by local day, from counted visits."""
     return session_facts(count_visits(visits, "date", *DIMENSIONS), mapping)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storetally.functions.clock import DEFAULT_ZONE, DayRange
 from storetally.operators.joins import lookup_join
-from storetally.operators.tenants import brand_days, restrict_to
+from storetally.operators.tenants import brand_days
 from storetally.runtime import materialize
 
 
@@ -25,6 +25,7 @@ class Scope:
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
         self._sizes: dict[str, dict] = {}
+        self._packed: tuple[DataFrame, int] | None = None
         self._lock = Lock()
 
     @classmethod
@@ -49,8 +50,7 @@ class Scope:
         """
         with self._lock:
             if expression not in self._sizes:
-                size = F.sum(F.octet_length(F.concat_ws("", *self.keys.columns)) + 64)
-                self._sizes[expression] = dict(self.keys.groupBy(F.expr(expression)).agg(size).collect())
+                self._sizes[expression] = dict(self.keys.groupBy(F.expr(expression)).agg(_size(self.keys)).collect())
         return sorted(self._sizes[expression])
 
     @property
@@ -76,15 +76,46 @@ class Scope:
         Apply it to an aggregate rather than to its input: Spark moves the date filter down to the scan, and
         the join too whenever the scope is small enough to broadcast.
         """
-        return restrict_to(self.on_dates(rows), self._for_join())
+        return self._join(self.on_dates(rows), "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows outside the scope."""
-        return lookup_join(rows, self._for_join(), self.keys.columns, "left_anti")
+        return self._join(rows, "left_anti")
 
-    def _for_join(self) -> DataFrame:
-        """Spark overestimates a derived list, and would shuffle a whole table before finding out."""
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        joined = self._join_in_place(rows, how)
+        return lookup_join(rows, self.keys, self.keys.columns, how) if joined is None else joined
+
+    def _join_in_place(self, rows: DataFrame, how: str) -> DataFrame | None:
+        """A broadcast join with the keys, or None unless they were measured to be small, as they are or packed.
+
+        Spark overestimates a derived list, and would shuffle a whole table before finding out.
+        """
+        with self._lock:
+            size = min((sum(sizes.values()) for sizes in self._sizes.values()), default=None)
+        if size is None or self.keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+            return None
+        if size <= BROADCAST_BYTES:
+            return lookup_join(rows, F.broadcast(self.keys), self.keys.columns, how)
+        return self._join_packed(rows, how) if "date" in self.keys.columns else None
+
+    def _join_packed(self, rows: DataFrame, how: str) -> DataFrame | None:
+        """Keys that differ only in their hour, or else in their date, share a row that has a bit for each."""
+        unit, tick = ("hour", F.col("hour")) if "hour" in self.keys.columns else ("date", F.unix_date("date"))
+        place = {"_block": F.shiftright(tick, 6), "_bit": tick.bitwiseAND(63)}
+        shared = [*(name for name in self.keys.columns if name != unit), "_block"]
         with self._lock:
-            is_small = any(sum(sizes.values()) <= BROADCAST_BYTES for sizes in self._sizes.values())
-        is_allowed = not self.keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return F.broadcast(self.keys) if is_small and is_allowed else self.keys
+            if self._packed is None:
+                bits = F.expr("bit_or(shiftleft(1L, _bit)) AS _bits")
+                packed = materialize(self.keys.withColumns(place).groupBy(*shared).agg(bits))
+                self._packed = packed, packed.agg(_size(packed.select(*shared))).first()[0]
+        packed, size = self._packed
+        if size > BROADCAST_BYTES:
+            return None
+        is_listed = F.getbit("_bits", "_bit") == 1
+        return lookup_join(rows.withColumns(place), F.broadcast(packed), shared, how, where=is_listed).drop(*place)
+
+
+def _size(keys: DataFrame) -> Column:
+    """An aggregate of the bytes that keys take in a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + 64))

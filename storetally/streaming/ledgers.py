@@ -5,19 +5,22 @@ dates it touches, with what earlier batches left there. So files never pile up,
 batch that is replayed finds its own earlier rows by their batch number and takes their place.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetally.functions.measures import summed
-from storetally.operators.joins import lookup_join, stack
+from storetally.operators.joins import shuffle_width, stack
 from storetally.operators.scope import Scope
 from storetally.operators.visits import mark_visits
-from storetally.runtime import materialize
 from storetally.schemas import BRAND_DAY, COUNTS, INPUT_COLUMNS
 from storetally.sinks.tables import Table
 from storetally.sinks.warehouse import Warehouse
 
 LANES = 8
+# A date's visits are dealt into slices by brand and range of 2**RANGE_BITS blocks of ids, so a busy brand spreads too.
+RANGE_BITS = 8
 
 _BATCH_COLUMNS = {"batch": "bigint", "lane": "int"}
 _ID_BLOCK = (*BRAND_DAY, "id_block")
@@ -43,20 +46,39 @@ class VisitLedger:
         )
 
     def record(self, visits: DataFrame, batch: int) -> None:
-        """Add those of a batch's counted visits that no earlier batch had."""
-        marks = materialize(mark_visits(visits, *self.keys))
-        earlier = Scope(marks.select("date")).on_dates(self.warehouse.read(self.table)).where(F.col("batch") < batch)
-        seen = earlier.where(F.col("id_block").isNotNull()).groupBy(*_ID_BLOCK).agg(F.bit_or("seen").alias("seen"))
-        unseen = (F.expr(f"bit_count({name}_mark & ~coalesce(seen, 0)) AS {name}") for name in COUNTS)
-        counts = lookup_join(marks, seen, _ID_BLOCK, "left").select("brand", *self.keys, *unseen).where("sessions > 0")
-        lane = _lane_with(stack(counts, marks.select(*_ID_BLOCK, F.col("sessions_mark").alias("seen"))), earlier, batch)
-        merged = lane.groupBy("brand", *self.keys, "id_block", *_BATCH_COLUMNS)
-        self.warehouse.overwrite_partitions(self.table, merged.agg(*summed(*COUNTS), F.bit_or("seen").alias("seen")))
+        """Add those of a batch's counted visits that no earlier batch had.
+
+        They are recognised and counted in one shuffle, by date and slice. The counts of different slices are merged
+        when their lane is next rewritten.
+        """
+        days = Scope(visits.select("date"))
+        earlier = days.on_dates(self.warehouse.read(self.table)).where(F.col("batch") < batch)
+        marks = mark_visits(_unseen(visits, earlier, len(days.dates)), *self.keys, "slice")
+        counted = {key: F.col(key) for key in self.keys if key != "date"}
+        counted |= {name: F.bit_count(f"{name}_mark") for name in COUNTS}
+        remembered = {"id_block": F.col("id_block"), "seen": F.col("sessions_mark")}
+        entries = marks.withColumn("is_count", F.explode(F.lit([True, False]))).select(
+            *BRAND_DAY,
+            "slice",
+            *(F.when(F.col("is_count"), value).alias(name) for name, value in counted.items()),
+            *(F.when(~F.col("is_count"), value).alias(name) for name, value in remembered.items()),
+        )
+        lane = _lane_with(self._merged(entries, "slice"), self._merged(earlier, "lane"), batch)
+        # The new rows lie together by date already. They move again only to share their files with earlier ones.
+        is_shared = not earlier.where(F.col("lane") == batch % LANES).isEmpty()
+        self.warehouse.overwrite_partitions(self.table, lane, rebalance=is_shared)
+
+    def counts(self) -> DataFrame:
+        """Distinct visits and cart visits so far, in rows that may share their keys and then add up."""
+        return self.warehouse.read(self.table).where(F.col("id_block").isNull()).select("brand", *self.keys, *COUNTS)
 
     def count_by(self, *keys: str) -> DataFrame:
         """Distinct visits and cart visits so far, per brand and any of the ledger's keys."""
-        counts = self.warehouse.read(self.table).where(F.col("id_block").isNull())
-        return counts.groupBy("brand", *keys).agg(*summed(*COUNTS))
+        return self.counts().groupBy("brand", *keys).agg(*summed(*COUNTS))
+
+    def _merged(self, entries: DataFrame, within: str) -> DataFrame:
+        alike = entries.groupBy("brand", *self.keys, "id_block", within)
+        return alike.agg(*summed(*COUNTS), F.bit_or("seen").alias("seen"))
 
 
 class LineLedger:
@@ -79,6 +101,17 @@ class LineLedger:
         return self.warehouse.read(self.table).drop(*_BATCH_COLUMNS)
 
 
+def _unseen(visits: DataFrame, earlier: DataFrame, dates: int) -> DataFrame:
+    """The visits that have no bit among earlier ledger rows, partitioned by date and ``slice``."""
+    blocks = earlier.where(F.col("id_block").isNotNull()).select(*_ID_BLOCK, "seen")
+    rows = stack(visits.withColumn("id_block", F.shiftright("session_id", 6)), blocks)
+    slices = F.lit(ceil(2 * shuffle_width(visits) / max(dates, 1)))
+    dealt = rows.withColumn("slice", F.pmod(F.xxhash64("brand", F.shiftright("id_block", RANGE_BITS)), slices))
+    seen = F.bit_or("seen").over(Window.partitionBy(F.xxhash64(*_ID_BLOCK), *_ID_BLOCK, "slice"))
+    known = dealt.repartition("date", "slice").withColumn("seen", F.zeroifnull(seen))
+    return known.where("getbit(seen, int(session_id & 63)) = 0").drop("seen", "id_block")
+
+
 def _lane_with(rows: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
     """A batch's rows and the earlier ones of its lane. Those cannot be replayed any more and need no number."""
     settled = earlier.where(F.col("lane") == batch % LANES).withColumn("batch", F.lit(-1))

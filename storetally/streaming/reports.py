@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storetally.analytics.products import trending_products
 from storetally.functions.clock import DEFAULT_ZONE, slot_date, slot_of
 from storetally.operators.attribution import lookup_product
+from storetally.operators.facts import attributed_daily_sums
 from storetally.operators.orders import hourly_sales_lines
 from storetally.operators.scope import Scope
 from storetally.operators.visits import counted_visits
@@ -41,7 +42,8 @@ def refresh_reports(
             lambda: seen_lines.record(lines, number),
         )
         mapping = warehouse.read(tables.PRODUCT_MAPPING)
-        steps.write_days(warehouse, scope, seen_visits.count_by, mapping, seen_lines.lines())
+        attributed = attributed_daily_sums(seen_visits.counts(), mapping)
+        steps.write_days(warehouse, scope, seen_visits.count_by, mapping, seen_lines.lines(), attributed)
 
     return start_job(warehouse, job, _interleaved(sessions, order_lines), handle, every)
 

@@ -1,15 +1,21 @@
 """How often whole jobs read and move their largest rows."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from storetally.operators.facts import attributed_visit_counts
+from storetally.operators.facts import attributed_daily_sums, attributed_visit_counts
+from storetally.operators.scope import Scope
+from storetally.operators.visits import counted_visits
 from storetally.plans import rebuild
 from storetally.plans.maintenance import import_tables
 from storetally.runtime import materialize
-from storetally.schemas import DIMENSIONS, PATH
+from storetally.schemas import BRAND_DAY, BRAND_HOUR, DIMENSIONS, PATH
 from storetally.sinks import tables
-from tests.plans import configured, plan_of, shuffles_of
-from tests.rows import RING, TODAY, assert_rows, at, brand, inputs, line, mapped, table, visit
+from storetally.streaming.ledgers import VisitLedger
+from tests.plans import configured, plan_of, shuffles_of, steps_of
+from tests.rows import RING, TODAY, assert_rows, at, brand, inputs, line, mapped, rows_of, table, visit
 
 
 def test_a_rebuild_counts_and_attributes_visits_in_one_shuffle(spark, warehouse):
@@ -42,3 +48,28 @@ def test_a_hot_page_is_split_although_its_counts_then_need_another_shuffle(spark
         counts = attributed_visit_counts(materialize(visits), table(spark, "product_mapping", [mapped(10)]))
         assert [(row.product_id, row.whole_day.sessions) for row in counts.collect()] == [("10", 30_000)]
         assert "skew=true" in plan_of(counts)
+
+
+def test_a_ledger_shuffles_visits_once_to_record_and_once_to_attribute_them(spark, warehouse):
+    ledger = VisitLedger(warehouse, "job", *DIMENSIONS)
+    visits = [visit(session_id=number) for number in (-(2**63), -1, 0, 63, 64, 2**14, 2**63 - 1)]
+    ledger.record(counted_visits(table(spark, "store_sessions", visits[::2])), 0)
+    with shuffles_of(spark, "utm_term") as shuffles:
+        ledger.record(counted_visits(table(spark, "store_sessions", visits * 2)), 1)
+        sums = materialize(attributed_daily_sums(ledger.counts(), table(spark, "product_mapping", [mapped(10)])))
+    # The third merges what earlier batches left in the lane.
+    assert len(shuffles) == 3
+    assert_rows(sums, "product_id sessions", [("10", len(visits))])
+
+
+@pytest.mark.parametrize("keys", [BRAND_DAY, BRAND_HOUR])
+def test_a_long_scope_is_packed_instead_of_shuffling_the_table(spark, monkeypatch, keys):
+    day = "date_from_unix_date(nullif(int(id div 48) - 70, 5)) AS date"
+    rows = spark.range(48 * 140).selectExpr("string(id % 2) AS brand", day, "int(id div 2 % 24) AS hour")
+    is_inside = (F.xxhash64(*keys) % 4 != 0) & F.col("date").isNotNull()
+    scope = Scope.touched_by(rows.where(is_inside), *keys)
+    monkeypatch.setattr("storetally.operators.scope.BROADCAST_BYTES", 10 * scope.keys.count())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        for found, wanted in ((scope.select(rows), is_inside), (scope.exclude(rows), ~is_inside)):
+            assert "Exchange" not in steps_of(found)
+            assert Counter(rows_of(found)) == Counter(rows_of(rows.where(wanted)))
