@@ -78,6 +78,12 @@ class Scope:
         """
         return self._join(self.on_dates(rows), "left_semi")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows inside the scope, and the others of its dates too if telling them apart would take a shuffle."""
+        dated = self.on_dates(rows)
+        inside = self._join_in_place(dated, "left_semi")
+        return dated if inside is None else inside
+
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows outside the scope."""
         return self._join(rows, "left_anti")

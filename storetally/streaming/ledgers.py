@@ -45,13 +45,13 @@ class VisitLedger:
             partitioned_by=("date", "lane"),
         )
 
-    def record(self, visits: DataFrame, batch: int) -> None:
+    def record(self, visits: DataFrame, batch: int, days: Scope | None = None) -> None:
         """Add those of a batch's counted visits that no earlier batch had.
 
         They are recognised and counted in one shuffle, by date and slice. The counts of different slices are merged
-        when their lane is next rewritten.
+        when their lane is next rewritten. ``days``, which must cover their dates, saves a pass over them.
         """
-        days = Scope(visits.select("date"))
+        days = days or Scope(visits.select("date"))
         earlier = days.on_dates(self.warehouse.read(self.table)).where(F.col("batch") < batch)
         marks = mark_visits(_unseen(visits, earlier, len(days.dates)), *self.keys, "slice")
         counted = {key: F.col(key) for key in self.keys if key != "date"}
@@ -89,9 +89,9 @@ class LineLedger:
         columns = INPUT_COLUMNS["order_lines"] | _BATCH_COLUMNS
         self.table = Table(f"{job}_line_ledger", columns, partitioned_by=("created_dt", "lane"))
 
-    def record(self, dated_lines: DataFrame, batch: int) -> None:
-        """Add a batch of lines."""
-        days = Scope(dated_lines.select(F.col("created_dt").alias("date")))
+    def record(self, dated_lines: DataFrame, batch: int, days: Scope | None = None) -> None:
+        """Add a batch of lines. ``days``, which must cover their dates, saves a pass over them."""
+        days = days or Scope(dated_lines.select(F.col("created_dt").alias("date")))
         earlier = days.on_dates(self.warehouse.read(self.table), "created_dt").where(F.col("batch") < batch)
         lines = dated_lines.select(*INPUT_COLUMNS["order_lines"])
         self.warehouse.overwrite_partitions(self.table, _lane_with(lines, earlier, batch))

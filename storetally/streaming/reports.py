@@ -1,6 +1,6 @@
 """Reports that are kept current from streams of visits and order lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +8,9 @@ from storetally.analytics.products import trending_products
 from storetally.functions.clock import DEFAULT_ZONE, slot_date, slot_of
 from storetally.operators.attribution import lookup_product
 from storetally.operators.facts import attributed_daily_sums
-from storetally.operators.orders import hourly_sales_lines
+from storetally.operators.orders import ACCEPTED, hourly_sales_lines, line_verdict
 from storetally.operators.scope import Scope
-from storetally.operators.visits import counted_visits
+from storetally.operators.visits import counted_visits, is_counted, with_local_time
 from storetally.plans import steps
 from storetally.runtime import run_together
 from storetally.schemas import BRAND_DAY, BRAND_HOUR, DIMENSIONS, PATH
@@ -33,13 +33,12 @@ def refresh_reports(
     seen_visits, seen_lines = VisitLedger(warehouse, job, *DIMENSIONS), LineLedger(warehouse, job)
 
     def handle(batch: DataFrame, number: int) -> None:
-        visits = counted_visits(batch, zone)
-        lines = batch.where(F.col("created_dt").isNotNull()).withColumn("date", F.col("created_dt"))
-        scope, _, _ = run_together(
+        is_line = F.col("created_dt").isNotNull()
+        scope = _touched(batch, is_line, zone, *BRAND_DAY)
+        run_together(
             warehouse.spark,
-            lambda: Scope.touched_by(visits.select(*BRAND_DAY).union(lines.select(*BRAND_DAY)), *BRAND_DAY),
-            lambda: seen_visits.record(visits, number),
-            lambda: seen_lines.record(lines, number),
+            lambda: seen_visits.record(counted_visits(batch, zone), number, scope),
+            lambda: seen_lines.record(batch.where(is_line), number, scope),
         )
         mapping = warehouse.read(tables.PRODUCT_MAPPING)
         attributed = attributed_daily_sums(seen_visits.counts(), mapping)
@@ -61,16 +60,15 @@ def refresh_product_performance(
     seen_visits, seen_lines = VisitLedger(warehouse, job, PATH), LineLedger(warehouse, job)
 
     def handle(batch: DataFrame, number: int) -> None:
-        visits, lines = counted_visits(batch, zone), hourly_sales_lines(batch)
-        scope, _, _ = run_together(
+        scope = _touched(batch, line_verdict() == ACCEPTED, zone, *BRAND_HOUR)
+        run_together(
             warehouse.spark,
-            lambda: Scope.touched_by(visits.select(*BRAND_HOUR).union(lines.select(*BRAND_HOUR)), *BRAND_HOUR),
-            lambda: seen_visits.record(visits, number),
-            lambda: seen_lines.record(lines, number),
+            lambda: seen_visits.record(counted_visits(batch, zone), number, scope),
+            lambda: seen_lines.record(hourly_sales_lines(batch), number, scope),
         )
         mapping = warehouse.read(tables.PRODUCT_MAPPING)
-        counts = scope.select(seen_visits.count_by("date", "hour", PATH))
-        facts = lookup_product(counts, mapping, "product_id", "product_title", how="inner")
+        # The report sums these by product and keeps only the scope, so neither is worth a shuffle here.
+        facts = lookup_product(scope.narrow(seen_visits.counts()), mapping, "product_id", "product_title", how="inner")
         steps.write_product_performance(warehouse, scope, facts, seen_lines.lines())
 
     return start_job(warehouse, job, _interleaved(sessions, order_lines), handle, every)
@@ -127,6 +125,13 @@ def _interleaved(sessions: DataFrame, order_lines: DataFrame) -> DataFrame:
     return sessions.unionByName(order_lines, allowMissingColumns=True)
 
 
+def _touched(batch: DataFrame, is_line: Column, zone: str, *keys: str) -> Scope:
+    """The keys of an interleaved batch's counted visits and given lines. Every pass reads all of it, so this is one."""
+    rows = with_local_time(batch.where(is_counted() | is_line), zone)
+    placed = rows.withColumns({"date": F.coalesce("date", "created_dt"), "hour": F.coalesce("hour", "created_hr")})
+    return Scope.touched_by(placed, *keys)
+
+
 def _days_around(rows: DataFrame, hours_before: int, hours_after: int) -> Scope:
     """The brand-days that lie within some hours of a row's ``slot``."""
     first, last = (F.unix_date(slot_date(F.col("slot") + hours)) for hours in (-hours_before, hours_after))

@@ -194,3 +194,11 @@ def test_live_totals_use_local_hours_and_drop_copies(spark, feeds):
     feeds.deliver(store_sessions=[visits[0], visit(started=at(TODAY, 9.5)), visit(started=at(LONG_AGO))])
     writer.start().awaitTermination()
     assert latest == {(TODAY, 9): (3, 1), (TODAY, 10): (1, 0)}
+
+
+@pytest.mark.parametrize("job", [reports.refresh_product_performance, reports.refresh_reports])
+def test_a_batch_is_read_once_for_its_scope_and_once_for_each_ledger(catalogued, feeds, job):
+    visits, lines = [visit(), visit(BOLT)], [line("A", "10")]
+    query = job(catalogued, *feeds.deliver(store_sessions=visits, order_lines=lines))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3 * len(visits + lines)
