@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetally.functions.clock import Day, DayRange
-from storetally.operators.joins import lookup_join, spread, stack
+from storetally.operators.joins import lookup_join, shuffle_width, spread, stack
 from storetally.operators.tenants import brand_days, configured_brands, skipped_brands
 from storetally.runtime import materialize
 from storetally.schemas import ddl
@@ -15,7 +15,10 @@ from storetally.sinks.tenant_databases import TenantDatabases
 from storetally.sinks.warehouse import Warehouse
 
 _OUTCOME = "db_database string, error string"
-_STORED_DAY = "db_database string, date string"
+_STORED_DAY = "db_database string, date string, rows bigint, rows_before bigint"
+
+# Slices fall to tasks by their hash, so it takes several for each task to even out the load.
+SLICES_PER_TASK = 8
 
 
 def publish_tenant_reports(
@@ -47,12 +50,16 @@ def publish_tenant_reports(
 def read_published(brands: DataFrame, databases: TenantDatabases, table: Table) -> DataFrame:
     """A table as the databases of some brands hold it, each row with the ``db_database`` in which it was found.
 
-    Each date of each database is read on its own, so that many tasks share a large tenant.
+    Databases are cut between dates into slices of about equally many rows. So many tasks share a large tenant,
+    while a small one is read over one connection.
     """
-    days = _destinations(brands).mapInArrow(partial(databases.list_days, table=table.name), _STORED_DAY)
+    days = materialize(_destinations(brands).mapInArrow(partial(databases.list_days, table=table.name), _STORED_DAY))
+    total = days.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+    slice_rows = total // (SLICES_PER_TASK * shuffle_width(days)) + 1
+    slices = spread(days, "db_database", F.floor(F.col("rows_before") / slice_rows)).select("db_database", "date")
     as_text = ddl(dict.fromkeys(["db_database", *table.columns], "string"))
     scan = partial(databases.scan, table=table.name, columns=list(table.columns))
-    rows = spread(days, "db_database", "date").sortWithinPartitions("db_database").mapInArrow(scan, as_text)
+    rows = slices.sortWithinPartitions("db_database").mapInArrow(scan, as_text)
     return rows.select("db_database", *(F.col(name).cast(kind) for name, kind in table.columns.items()))
 
 

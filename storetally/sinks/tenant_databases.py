@@ -7,12 +7,10 @@ partitioned by destination instead, and each task opens its own connections thro
 import hashlib
 import sqlite3
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from datetime import date
-from decimal import Decimal
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -22,6 +20,10 @@ from pyspark import cloudpickle
 Layouts = Mapping[str, Mapping[str, str]]
 
 OUTCOME = pa.schema({"db_database": pa.string(), "error": pa.string()})
+STORED_DAY = pa.schema({"db_database": pa.string(), "date": pa.string(), "rows": pa.int64(), "rows_before": pa.int64()})
+
+# Rows that go back to Spark at once, from however many databases and days.
+ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class TenantDatabases:
     def prepare(self, batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
         """Create the tables and columns that each ``db_database`` lacks."""
 
-        def create(cursor: Any, commit: Callable[[], None], rows: Iterable[dict]) -> None:
+        def create(cursor: Any, commit: Callable[[], None], rows: Iterable[tuple]) -> None:
             for table, columns in layouts.items():
                 definitions = {name: f"{self._name(name)} {_sql_type(name, kind)}" for name, kind in columns.items()}
                 # A new table starts with one column and is then completed like any other that lacks some.
@@ -55,7 +57,7 @@ class TenantDatabases:
                 if "brand" in missing:
                     cursor.execute(f"CREATE INDEX {table}_by_day ON {table} ({self._name('date')}, brand)")
 
-        return self._with_each_database(batches, create)
+        return self._with_each_database(_records(batches, "db_database"), create)
 
     def replace_days(self, batches: Iterable[pa.RecordBatch], layouts: Layouts) -> Iterator[pa.RecordBatch]:
         """Replace brand-days from rows sorted by database, date, brand and ``report``, the name of their table.
@@ -63,56 +65,80 @@ class TenantDatabases:
         A row without a report only lists its brand-day. Commits fall between brand-days, so a reader sees all tables
         of one wholly old or wholly new, and a task that runs twice does no harm.
         """
-
-        def replace(cursor: Any, commit: Callable[[], None], rows: Iterable[dict]) -> None:
-            pending, mark = 0, self.placeholder
-            of_day = f"{self._name('date')} = {mark} AND (brand = {mark} {self.collation} OR brand IS NULL)"
-            for (day, brand), own in groupby(rows, key=itemgetter("date", "brand")):
-                for table in layouts:
-                    cursor.execute(f"DELETE FROM {table} WHERE {of_day}", (str(day), brand))
-                for table, new in groupby(filter(itemgetter("report"), own), key=itemgetter("report")):
-                    names, marks = ", ".join(map(self._name, layouts[table])), ", ".join([mark] * len(layouts[table]))
+        mark = self.placeholder
+        of_day = f"{self._name('date')} = {mark} AND (brand = {mark} {self.collation} OR brand IS NULL)"
+        inserts = {table: self._insert(table, list(columns)) for table, columns in layouts.items()}
+        keys = ("db_database", "date", "brand", "report")
+        values_of = {table: itemgetter(place) for place, table in enumerate(layouts, len(keys))}
+
+        def replace(cursor: Any, commit: Callable[[], None], rows: Iterable[tuple]) -> None:
+            days, values, pending = [], {table: [] for table in layouts}, 0
+
+            def send() -> None:
+                for table, new in values.items():
+                    if days:
+                        cursor.executemany(f"DELETE FROM {table} WHERE {of_day}", days)
                     for some in batched(new, self.batch_size):
-                        values = [[_parameter(row[name]) for name in layouts[table]] for row in some]
-                        cursor.executemany(f"INSERT INTO {table} ({names}) VALUES ({marks})", values)
+                        cursor.executemany(inserts[table], some)
+                    new.clear()
+                days.clear()
+
+            for day, own in groupby(rows, key=itemgetter(1, 2)):
+                days.append(day)
+                for table, new in groupby(filter(itemgetter(3), own), key=itemgetter(3)):
+                    for some in batched(map(values_of[table], new), self.batch_size):
+                        values[table] += some
                         pending += len(some)
+                        if len(values[table]) >= self.batch_size:
+                            send()
                 if pending >= self.rows_per_commit:
+                    send()
                     commit()
                     pending = 0
+                elif len(days) >= self.batch_size:
+                    send()
+            send()
 
-        return self._with_each_database(batches, replace)
+        return self._with_each_database(_records(batches, *keys, *map(list, layouts.values())), replace)
 
     def list_days(self, batches: Iterable[pa.RecordBatch], table: str) -> Iterator[pa.RecordBatch]:
-        """Each ``date`` that a table has in each ``db_database``, as text. Null is listed like any other."""
-        for name in (name for batch in batches for name in batch["db_database"].to_pylist()):
-            with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
-                cursor.execute(f"SELECT DISTINCT {self._name('date')} FROM {table}")
-                yield from self._fetched(cursor, name, ["date"])
+        """Each ``date`` that a table has in each ``db_database``, as text. Null is listed like any other.
+
+        ``rows`` counts the date's rows, and ``rows_before`` those of the dates listed before it for that database.
+        """
+        column = self._name("date")
+
+        def days() -> Iterator[tuple]:
+            for (name,) in _records(batches, "db_database"):
+                with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
+                    cursor.execute(f"SELECT {column}, COUNT(*) FROM {table} GROUP BY {column}")
+                    before = 0
+                    for day, rows in cursor.fetchall():
+                        yield name, day, rows, before
+                        before += rows
+
+        return _batches(days(), STORED_DAY)
 
     def scan(self, batches: Iterable[pa.RecordBatch], table: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
         """All rows of a table for each ``db_database`` and ``date``, every value as text."""
         select = f"SELECT {', '.join(map(self._name, columns))} FROM {table} WHERE {self._name('date')}"
-        records = (record for batch in batches for record in batch.to_pylist())
-        for name, days in groupby(records, key=itemgetter("db_database")):
-            with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
-                for day in map(itemgetter("date"), days):
-                    if day is None:
-                        cursor.execute(f"{select} IS NULL")
-                    else:
-                        cursor.execute(f"{select} = {self.placeholder}", (day,))
-                    yield from self._fetched(cursor, name, columns)
-
-    def _fetched(self, cursor: Any, name: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
-        """The rows of a cursor as text, each after the name of its database."""
-        layout = pa.schema(dict.fromkeys(["db_database", *columns], pa.string()))
-        while rows := cursor.fetchmany(self.rows_per_commit):
-            cells = ([None if cell is None else str(cell) for cell in column] for column in zip(*rows))
-            yield pa.record_batch([[name] * len(rows), *cells], schema=layout)
-
-    def _with_each_database(self, batches: Iterable[pa.RecordBatch], work: Callable) -> Iterator[pa.RecordBatch]:
+
+        def found() -> Iterator[tuple]:
+            for name, days in groupby(_records(batches, "db_database", "date"), key=itemgetter(0)):
+                with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
+                    for _, day in days:
+                        if day is None:
+                            cursor.execute(f"{select} IS NULL")
+                        else:
+                            cursor.execute(f"{select} = {self.placeholder}", (day,))
+                        while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                            yield from [(name, *row) for row in rows]
+
+        return _batches(found(), pa.schema(dict.fromkeys(["db_database", *columns], pa.string())))
+
+    def _with_each_database(self, records: Iterable[tuple], work: Callable) -> Iterator[pa.RecordBatch]:
         """Do some work for each database's rows and report its error, if any. One that fails stops no other."""
-        records = (record for batch in batches for record in batch.to_pylist())
-        for name, rows in groupby(records, key=itemgetter("db_database")):
+        for name, rows in groupby(records, key=itemgetter(0)):
             error = None
             try:
                 with closing(self.connect(name)) as connection, closing(connection.cursor()) as cursor:
@@ -124,6 +150,10 @@ class TenantDatabases:
                 error = f"{type(failure).__name__}: {failure}"
             yield pa.record_batch([[name], [error]], schema=OUTCOME)
 
+    def _insert(self, table: str, columns: Sequence[str]) -> str:
+        names, marks = ", ".join(map(self._name, columns)), ", ".join([self.placeholder] * len(columns))
+        return f"INSERT INTO {table} ({names}) VALUES ({marks})"
+
     def _name(self, column: str) -> str:
         return f"{self.quote}{column}{self.quote}"
 
@@ -142,7 +172,7 @@ class _InputLost(Exception):
     """The task's own input broke off. That is no fault of a database, and Spark must run the task again."""
 
 
-def _or_abort(rows: Iterator[dict]) -> Iterator[dict]:
+def _or_abort(rows: Iterator[tuple]) -> Iterator[tuple]:
     try:
         yield from rows
     except Exception as cause:
@@ -153,8 +183,34 @@ def _sql_type(name: str, kind: str) -> str:
     return "VARCHAR(255)" if name == "brand" else "TEXT" if kind == "string" else kind.upper()
 
 
-def _parameter(value: Any) -> Any:
-    return str(value) if isinstance(value, date | Decimal) else value
+def _records(batches: Iterable[pa.RecordBatch], *fields: str | list[str]) -> Iterator[tuple]:
+    """Rows as tuples of the given fields, where a list of columns makes a nested tuple."""
+
+    def of_batch(batch: pa.RecordBatch) -> Iterator[tuple]:
+        cells = {name: _parameters(batch[name]) for name in batch.schema.names}
+        return zip(*(cells[field] if isinstance(field, str) else zip(*map(cells.get, field)) for field in fields))
+
+    return chain.from_iterable(map(of_batch, batches))
+
+
+def _parameters(column: pa.Array) -> list:
+    """A column's values as every database module takes them, with dates and decimals as text."""
+    if pa.types.is_date(column.type) or pa.types.is_decimal(column.type):
+        column = column.cast(pa.string())
+    # Going through NumPy is many times as fast as to_pylist.
+    if pa.types.is_integer(column.type):
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(column.type) else column.to_pylist()
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in full batches. Whatever stands in a text column becomes text."""
+    for some in batched(rows, ROWS_PER_BATCH):
+        columns = [
+            [None if cell is None else str(cell) for cell in cells] if kind == pa.string() else list(cells)
+            for kind, cells in zip(schema.types, zip(*some))
+        ]
+        yield pa.record_batch(columns, schema=schema)
 
 
 # Tasks carry this module with them, so executors do not need the package installed.

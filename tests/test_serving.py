@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +145,47 @@ def test_importing_order_lines_replaces_exactly_the_requested_days(spark, wareho
     assert_rows(import_from(TODAY, [line(created_dt=YESTERDAY)]), "*", rows_of(table(spark, "order_lines", earlier)))
     with pytest.raises(ValueError):
         landing.import_order_lines(warehouse, source, brands, TODAY, YESTERDAY)
+
+
+def test_a_small_tenant_is_read_over_one_connection_however_many_days_it_has(spark, tmp_path):
+    files, report, opened = sqlite_databases(str(tmp_path)), tables.PATH_REPORT, spark.sparkContext.accumulator(0)
+    days, copies = [(str(TODAY - timedelta(back)),) for back in range(20)], {"small": 1, "large": 100}
+    for name, times in copies.items():
+        with closing(files.connect(name)) as connection, connection:
+            connection.execute(f"CREATE TABLE {report.name} ({', '.join(report.columns)})")
+            connection.executemany(f"INSERT INTO {report.name} (date) VALUES (?)", days * times)
+
+    def connect(name):
+        opened.add(int(name == "small"))
+        return files.connect(name)
+
+    brands = table(spark, "brands", [brand(name, db_database=name) for name in copies])
+    served = publishing.read_published(brands, replace(files, connect=connect), report)
+    found = served.select("db_database", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.db_database for row in found) == {"small": 20, "large": 2000}
+    assert len({row.task for row in found if row.db_database == "large"}) > 2
+    # One to list its days and one to read them.
+    assert opened.value == 2
+
+
+@pytest.mark.parametrize(("batch_size", "rows_per_commit"), [(1, 1), (2, 5), (500, 50_000)])
+def test_days_are_replaced_alike_wherever_batches_and_commits_fall(tmp_path, batch_size, rows_per_commit):
+    files = replace(sqlite_databases(str(tmp_path)), batch_size=batch_size, rows_per_commit=rows_per_commit)
+    layouts = {"facts": {"brand": "string", "date": "date", "sessions": "bigint"}}
+
+    def publish(sessions_by_day):
+        rows = [
+            {"db_database": "own", "date": day, "brand": "a", "report": report, "sessions": count}
+            for day, counts in sessions_by_day.items()
+            for report, count in [(None, None), *(("facts", count) for count in counts)]
+        ]
+        batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=3)
+        outcomes = [*files.prepare(batches, layouts), *files.replace_days(batches, layouts)]
+        assert [outcome["error"].to_pylist() for outcome in outcomes] == [[None], [None]]
+
+    counts = [2**62 + 1, None, 0, 7, 7, 7, 8]
+    publish({YESTERDAY: [1], TODAY: [2]})
+    publish({YESTERDAY: counts, TODAY: []})
+    with closing(files.connect("own")) as connection:
+        stored = connection.execute("SELECT date, sessions FROM facts").fetchall()
+    assert Counter(stored) == Counter((str(YESTERDAY), count) for count in counts)
