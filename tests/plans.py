@@ -52,5 +52,6 @@ def shuffles_of(spark: SparkSession, column: str) -> Iterator[list[str]]:
         patch.object(SparkSession, "sql", noting_sql),
     ):
         yield found
-        # Jobs write from several threads, whose printed plans would mix.
-        found += re.findall(rf"\) Exchange\nInput .*\b{column}#.*", "".join(map(plan_of, computed)))
+        # Jobs write from several threads, whose printed plans would mix. A frame that ran prints its plan twice.
+        plans = "".join(plan_of(frame.select("*")) for frame in computed)
+        found += re.findall(rf"\) Exchange\nInput .*\b{column}#.*", plans)
