@@ -60,7 +60,7 @@ def daily_reports(
     Facts are shuffled once, by page. There they meet their product and its orders, and are summed for each report.
     """
     if scope is not None:
-        facts, daily_orders = scope.select(facts), scope.on_dates(daily_orders)
+        facts, daily_orders = scope.select(facts), scope.narrow(daily_orders)
     products = _with_orders_by_day(mapping, daily_orders)
     attributed = lookup_product(
         facts.select(*BRAND_DAY, "landing_page_type", *CAMPAIGN_KEYS, *COUNTS),

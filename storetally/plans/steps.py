@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storetally.functions.clock import load_time
 from storetally.operators import reports
@@ -52,7 +53,9 @@ def write_product_performance(
     warehouse: Warehouse, scope: Scope, hourly_facts: DataFrame, order_lines: DataFrame
 ) -> None:
     """Rebuild the product-hour report."""
-    report = reports.hourly_product_performance(scope.on_dates(hourly_facts), scope.on_dates(order_lines, "created_dt"))
+    lines = order_lines.withColumns({"date": F.col("created_dt"), "hour": F.col("created_hr")})
+    # Spark cannot move the scope through the report's full join, and would sum up every other brand's days as well.
+    report = reports.hourly_product_performance(scope.narrow(hourly_facts), scope.narrow(lines))
     stamped = scope.select(report).withColumn("updated_at", load_time())
     warehouse.replace(tables.PRODUCT_PERFORMANCE, stamped, scope)
 

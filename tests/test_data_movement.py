@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storetally.operators.facts import attributed_daily_sums, attributed_visit_counts
 from storetally.operators.scope import Scope
 from storetally.operators.visits import counted_visits
-from storetally.plans import rebuild
+from storetally.plans import rebuild, steps
 from storetally.plans.maintenance import import_tables
 from storetally.runtime import materialize
 from storetally.schemas import BRAND_DAY, BRAND_HOUR, DIMENSIONS, PATH
@@ -73,3 +73,14 @@ def test_a_long_scope_is_packed_instead_of_shuffling_the_table(spark, monkeypatc
         for found, wanted in ((scope.select(rows), is_inside), (scope.exclude(rows), ~is_inside)):
             assert "Exchange" not in steps_of(found)
             assert Counter(rows_of(found)) == Counter(rows_of(rows.where(wanted)))
+
+
+def test_days_that_were_not_loaded_are_left_out_before_their_sales_are_summed(spark, warehouse, monkeypatch):
+    lines = materialize(table(spark, "order_lines", [line("A", "10"), line("B", "10", brand="throttled")]))
+    scope = Scope.touched_by(lines.where("order_id = 'A'").withColumnRenamed("created_dt", "date"), *BRAND_DAY)
+    written = []
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows, scope: written.append(rows))
+    steps.write_product_performance(warehouse, scope, warehouse.read(tables.HOURLY_FACTS), lines)
+    plan = plan_of(*written)
+    assert "LeftSemi" in plan[plan.index("line_item_price#") : plan.index("partial_max(line_item#")]
+    assert_rows(*written, "brand orders", [("a", 1)])
